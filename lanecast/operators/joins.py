@@ -1,0 +1,77 @@
+"""Joins that hold up when one key has a large share of the rows."""
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lanecast.functions.times import ceil_time, floor_time
+from lanecast.sources.storage import materialize
+
+
+def lookup(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join many rows to a computed ``dimension`` that has one row per key.
+
+    The dimension is stored first, which decides the join in two ways. Spark checks its measured
+    size against the broadcast threshold before any fact is shuffled. And beyond the threshold
+    both sides come straight from a shuffle, the only shape in which adaptive execution splits
+    the partition of a hot key; it cannot when the dimension comes straight from an aggregate.
+    """
+    return facts.join(materialize(dimension), list(on), how)
+
+
+def asof_join(
+    events: DataFrame,
+    samples: DataFrame,
+    key: str,
+    event_time: str,
+    sample_time: str,
+    tolerance: timedelta,
+    ties: Sequence[Column] = (),
+    resolution: timedelta = timedelta(minutes=1),
+) -> DataFrame:
+    """Give each event its key's latest sample from ``tolerance`` before it up to its own time.
+
+    Both ends are included and events without such a sample are left out. ``ties`` orders the
+    samples of one instant. Event times must be whole multiples of ``resolution``.
+
+    No event is ever paired with more than one sample. Of the samples between two ticks of the
+    resolution only the last can win, so both sides shrink to one row per key and tick before
+    they are shuffled. Those rows are merged in time order, one key and day at a time.
+    """
+    span = max(timedelta(days=1), tolerance)
+    payload = [name for name in samples.columns if name != key]
+
+    best_first = Window.partitionBy(key, "_tick").orderBy(F.desc(sample_time), *ties)
+    spans_served = F.array_distinct(
+        F.array(floor_time("_tick", span), floor_time(F.col("_tick") + tolerance, span))
+    )
+    offers = (
+        samples.withColumn("_tick", ceil_time(sample_time, resolution))
+        .withColumn("_rank", F.row_number().over(best_first))
+        .where("_rank = 1")
+        .select(key, "_tick", F.struct(*payload).alias("_sample"))
+        .withColumn("_span", F.explode(spans_served))
+    )
+    asks = (
+        events.select(key, F.col(event_time).alias("_tick"))
+        .distinct()
+        .withColumn("_span", floor_time("_tick", span))
+    )
+
+    is_ask = F.col("_sample").isNull()
+    so_far = (
+        Window.partitionBy(key, "_span")
+        .orderBy("_tick", is_ask)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    answers = (
+        offers.unionByName(asks, allowMissingColumns=True)
+        .withColumn("_latest", F.last("_sample", ignorenulls=True).over(so_far))
+        .where(is_ask & (F.col("_latest")[sample_time] >= F.col("_tick") - tolerance))
+        .select(key, F.col("_tick").alias(event_time), "_latest.*")
+    )
+    return lookup(events, answers, [key, event_time])
