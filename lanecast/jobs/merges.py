@@ -50,7 +50,7 @@ def update_priors(warehouse: Warehouse, exports: DataFrame) -> DataFrame:
     together, and a file that is offered again counts once, wherever an earlier run stopped.
     """
     table = AlternatingTable(warehouse, tables.ROAD_TALLIES)
-    stored = table.read()
+    stored = warehouse.table(tables.ROAD_TALLIES)
     unseen = materialize(exports.join(stored.select("source_file"), "source_file", "left_anti"))
     merged = (
         stored.unionByName(unseen.select("source_file"), allowMissingColumns=True)
@@ -110,8 +110,9 @@ def extend_cache(
     could not label is not cached, so the next run tries it again.
     """
     unseen = rows.select("description").where(F.col("description").isNotNull()).distinct()
-    if warehouse.has_table(tables.DESCRIPTION_CACHE):
-        unseen = unseen.join(warehouse.table(tables.DESCRIPTION_CACHE), "description", "left_anti")
+    known = warehouse.stored_so_far(tables.DESCRIPTION_CACHE, unseen.schema)
+    if known is not None:
+        unseen = unseen.join(known, "description", "left_anti")
     labelled = classifier(unseen).where(F.col("incident_category").isNotNull())
     entries = labelled.select("description", "incident_category", F.lit(load).alias("load"))
     warehouse.append(tables.DESCRIPTION_CACHE, entries)

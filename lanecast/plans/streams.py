@@ -10,7 +10,7 @@ from lanecast.sources.storage import materialize
 from lanecast.sources.warehouse import Warehouse
 from lanecast.streaming import live, windows
 from lanecast.streaming.control import finish
-from lanecast.streaming.ingest import start_deduplication
+from lanecast.streaming.ingest import start_deduplication, start_quarantine
 
 
 def stream_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,13 +25,14 @@ def stream_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each corridor's newest reading and the number of readings seen."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     finish(live.start_latest_readings(data.stream("weather_readings"), warehouse))
-    return live.read_latest_readings(warehouse)
+    return warehouse.table(tables.WEATHER_LATEST)
 
 
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each usable reading once, however late it is repeated, and quarantine the rest."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    finish(start_deduplication(data.stream("weather_readings"), warehouse))
+    readings = data.stream("weather_readings")
+    finish(start_deduplication(readings, warehouse), start_quarantine(readings, warehouse))
     return warehouse.table(tables.WEATHER_CLEAN).select(*READING_COLUMNS)
 
 

@@ -49,10 +49,10 @@ def write_marker(spark: SparkSession, folder: str, label: str, number: int) -> N
     file_system.create(location, True).close()
 
 
-def read_marker(spark: SparkSession, folder: str, label: str) -> int | None:
-    """The highest number that :func:`write_marker` noted in a folder, if any."""
+def read_marker(spark: SparkSession, folder: str, label: str) -> int:
+    """The highest number that :func:`write_marker` noted in a folder, or -1."""
     names = _matching(spark, folder, f"_{label}-*")
-    return max((int(name.rpartition("-")[2]) for name in names), default=None)
+    return max((int(name.rpartition("-")[2]) for name in names), default=-1)
 
 
 def own_staging() -> dict[str, str]:

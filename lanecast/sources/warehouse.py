@@ -3,10 +3,11 @@
 import logging
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from lanecast.session import configure
@@ -50,7 +51,7 @@ class Warehouse:
         configure(spark)
         placed = f" LOCATION {_literal(storage.qualify(spark, location))}" if location else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(namespace)}{placed}")
-        folder = spark.catalog.getDatabase(namespace).locationUri.rstrip("/")
+        folder = unquote(spark.catalog.getDatabase(namespace).locationUri).rstrip("/")
         return cls(spark, namespace, folder, _identifier(table_format))
 
     @classmethod
@@ -73,11 +74,13 @@ class Warehouse:
     def register(self, name: str, path: str | None = None, file_format: str | None = None) -> None:
         """Make files known as a table, unless the catalog has it. They stay where they are."""
         catalog, qualified = self.spark.catalog, self.qualified(name)
-        if not catalog.tableExists(qualified):
-            location = storage.qualify(self.spark, path or self.folder(name))
-            catalog.createTable(qualified, location, file_format or self.table_format)
-            if storage.has_partitions(self.spark, location):
-                catalog.recoverPartitions(qualified)
+        if catalog.tableExists(qualified):
+            return
+        path = path or AlternatingTable(self, name).current_folder() or self.folder(name)
+        location = storage.qualify(self.spark, path)
+        catalog.createTable(qualified, location, file_format or self.table_format)
+        if storage.has_partitions(self.spark, location):
+            catalog.recoverPartitions(qualified)
 
     def table(self, name: str) -> DataFrame:
         """The present content of a table or view."""
@@ -85,19 +88,11 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
-    def declare(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> DataFrame:
-        """The content of a table, which is registered with this schema if the catalog lacks it."""
-        qualified = self.qualified(name)
-        if not self.spark.catalog.tableExists(qualified):
-            partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-            self.spark.sql(
-                f"CREATE TABLE {qualified} ({schema.toNullable().toDDL()}) "
-                f"USING {self.table_format} OPTIONS (partitionOverwriteMode 'dynamic') "
-                f"{partitioning} LOCATION {_literal(self.folder(name))}"
-            )
-            if storage.has_partitions(self.spark, self.folder(name)):
-                self.spark.catalog.recoverPartitions(qualified)
-        return self.table(name)
+    def stored_so_far(self, name: str, schema: StructType) -> DataFrame | None:
+        """What a table that grows step by step holds, also after a stop. None before any step."""
+        if not self.has_table(name):
+            return None
+        return self.spark.read.load(self.folder(name), self.table_format, schema)
 
     def report_rows(self, name: str) -> int:
         """Log and return the number of rows in a table or view."""
@@ -111,25 +106,35 @@ class Warehouse:
         writer.mode("overwrite").saveAsTable(self.qualified(name))
         return self.table(name)
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows to a table, which is created if it is missing."""
-        writer = self._aligned(name, rows, partition_by).write.options(**storage.own_staging())
-        writer.insertInto(self.qualified(name))
-        self.spark.catalog.refreshTable(self.qualified(name))
+        writer = rows.write.mode("append").options(**storage.own_staging())
+        self._extend(name, writer, rows.schema, partition_by)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
         """Replace the partitions in which ``rows`` fall and leave the others as they are."""
-        writer = self._aligned(name, rows, partition_by).write
-        writer.insertInto(self.qualified(name), overwrite=True)
-        self.spark.catalog.refreshTable(self.qualified(name))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        self._extend(name, writer, rows.schema, partition_by)
 
     def publish_view(self, name: str, query: str) -> DataFrame:
         """Store a SQL query under a name. It is evaluated anew on every read."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
         return self.spark.table(self.qualified(name))
 
-    def _aligned(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-        return rows.select(*self.declare(name, rows.schema, partition_by).columns)
+    def _extend(
+        self, name: str, writer: DataFrameWriter, schema: StructType, partition_by: str | None
+    ) -> None:
+        # The files are written by path, because an insert by table name ignores write options.
+        folder, qualified = self.folder(name), self.qualified(name)
+        writer.save(folder, self.table_format, partitionBy=partition_by)
+        partitioning = f"PARTITIONED BY ({_identifier(partition_by)})" if partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {qualified} ({schema.toNullable().toDDL()}) "
+            f"USING {self.table_format} {partitioning} LOCATION {_literal(folder)}"
+        )
+        if partition_by:
+            self.spark.catalog.recoverPartitions(qualified)
+        self.spark.catalog.refreshTable(qualified)
 
 
 @dataclass(frozen=True)
@@ -144,46 +149,35 @@ class AlternatingTable:
     warehouse: Warehouse
     name: str
 
-    def read(self) -> DataFrame:
-        """The last complete generation."""
-        generation = self._last_generation()
-        if generation < 0:
-            raise LookupError(f"{self.warehouse.qualified(self.name)} has not been written yet.")
-        return self._load(generation)
+    def current_folder(self) -> str | None:
+        """The folder of the last complete generation, if there is one."""
+        generation, folder = max(self._generations())
+        return folder if generation >= 0 else None
 
     def update(
         self, build: Callable[[DataFrame | None], DataFrame], generation: int | None = None
     ) -> DataFrame:
-        """Store ``build(previous generation)``, which gets None the first time, and return it.
+        """Store ``build(present rows)``, which gets None the first time, and return the table.
 
-        A stream passes its batch id as ``generation``. A batch that is delivered again then
-        starts from the same rows as the first time, so it is not applied twice.
+        A stream passes its batch id as ``generation``. A batch that is delivered again is then
+        recognised and changes nothing.
         """
-        if generation is None:
-            generation = self._last_generation() + 1
-        return self.store(build(self._load(generation - 1) if generation else None), generation)
-
-    def store(self, rows: DataFrame, generation: int) -> DataFrame:
-        """Make ``rows`` the given generation, unless that one is complete already."""
-        spark, folder = self.warehouse.spark, self._folder(generation)
-        if storage.read_marker(spark, folder, "generation") != generation:
-            rows.write.save(folder, self.warehouse.table_format, "overwrite")
-            storage.write_marker(spark, folder, "generation", generation)
-        qualified = self.warehouse.qualified(self.name)
+        (_, spare_folder), (last, _) = sorted(self._generations())
+        generation = last + 1 if generation is None else generation
+        if generation > last:
+            rows = build(self._publish() if last >= 0 else None)
+            rows.write.save(spare_folder, self.warehouse.table_format, "overwrite")
+            storage.write_marker(self.warehouse.spark, spare_folder, "generation", generation)
+        return self._publish()
+
+    def _publish(self) -> DataFrame:
+        spark, qualified = self.warehouse.spark, self.warehouse.qualified(self.name)
         if spark.catalog.tableExists(qualified):
-            spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_literal(folder)}")
-        else:
-            schema = rows.schema.toNullable()
-            spark.catalog.createTable(qualified, folder, self.warehouse.table_format, schema)
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_literal(self.current_folder())}")
         return self.warehouse.table(self.name)
 
-    def _folder(self, generation: int) -> str:
-        return f"{self.warehouse.folder(self.name)}/{'odd' if generation % 2 else 'even'}"
-
-    def _load(self, generation: int) -> DataFrame:
-        return self.warehouse.spark.read.load(self._folder(generation), self.warehouse.table_format)
-
-    def _last_generation(self) -> int:
-        spark = self.warehouse.spark
-        found = [storage.read_marker(spark, self._folder(parity), "generation") for parity in (0, 1)]
-        return max((generation for generation in found if generation is not None), default=-1)
+    def _generations(self) -> list[tuple[int, str]]:
+        """Both folders, each after the generation that is complete in it, or -1."""
+        spark, parent = self.warehouse.spark, self.warehouse.folder(self.name)
+        folders = (f"{parent}/a", f"{parent}/b")
+        return [(storage.read_marker(spark, folder, "generation"), folder) for folder in folders]

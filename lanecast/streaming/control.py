@@ -44,12 +44,14 @@ def prepare(
     return writer.queryName(warehouse.qualified(table)).option("checkpointLocation", checkpoint)
 
 
-def finish(query: StreamingQuery) -> None:
-    """Wait for a stream to end. It is stopped also if it fails or the wait is interrupted."""
+def finish(*queries: StreamingQuery) -> None:
+    """Wait for streams to end. All are stopped also if one fails or the wait is interrupted."""
     try:
-        query.awaitTermination()
+        for query in queries:
+            query.awaitTermination()
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
 
 
 def stop_streams(warehouse: Warehouse) -> list[str]:

@@ -6,51 +6,59 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lanecast import tables
 from lanecast.functions.times import reading_time
+from lanecast.operators.rows import where_computed
 from lanecast.schemas import READING_COLUMNS
 from lanecast.sources.warehouse import Warehouse
 from lanecast.streaming.control import CATCH_UP, RunMode, prepare
 from lanecast.streaming.merging import cached, days_of
 
 
+def _append(rows: DataFrame, warehouse: Warehouse, table: str, mode: RunMode) -> StreamingQuery:
+    return prepare(rows.writeStream, warehouse, table, mode).toTable(
+        warehouse.qualified(table), warehouse.table_format, "append", path=warehouse.folder(table)
+    )
+
+
 def start_ingest(
     readings: DataFrame, warehouse: Warehouse, mode: RunMode = CATCH_UP
 ) -> StreamingQuery:
     """Append a stream of readings to the readings table unchanged, late and repeated ones too."""
-    table = tables.WEATHER_LIVE
-    writer = prepare(readings.writeStream, warehouse, table, mode)
-    return writer.toTable(
-        warehouse.qualified(table), warehouse.table_format, "append", path=warehouse.folder(table)
-    )
+    return _append(readings, warehouse, tables.WEATHER_LIVE, mode)
+
+
+def _with_day(readings: DataFrame) -> DataFrame:
+    return readings.select(*READING_COLUMNS, F.to_date(reading_time("ts")).alias("day"))
 
 
 def start_deduplication(
     readings: DataFrame, warehouse: Warehouse, mode: RunMode = CATCH_UP
 ) -> StreamingQuery:
-    """Append first deliveries to the clean table, and unusable rows to the quarantine table.
+    """Append the first delivery of each reading that has a corridor and a well-formed time.
 
     A repeat has the same time as its original, so a batch is compared only with the stored days
     on which it has readings, however late it comes. That comparison also makes a replayed batch
-    harmless. A row is unusable without a corridor or a well-formed time.
+    harmless.
     """
+    table = tables.WEATHER_CLEAN
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            unusable = batch.where("reason IS NOT NULL").drop("day")
-            warehouse.replace_partitions(
-                tables.READING_QUARANTINE,
-                unusable.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                ["batch_id"],
-            )
-            usable = batch.where("reason IS NULL").drop("reason")
-            fresh = usable.distinct()
-            if warehouse.has_table(tables.WEATHER_CLEAN):
-                clean = warehouse.declare(tables.WEATHER_CLEAN, usable.schema, ["day"])
-                stored = clean.where(days_of(usable))
-                same = [fresh[name].eqNullSafe(stored[name]) for name in fresh.columns]
-                fresh = fresh.join(stored, same, "left_anti")
-            warehouse.append(tables.WEATHER_CLEAN, fresh, ["day"])
+        stored = warehouse.stored_so_far(table, batch.schema)
+        if stored is None:
+            warehouse.append(table, batch.distinct(), "day")
+            return
+        with cached(batch.distinct()) as arrivals:
+            same = [arrivals[name].eqNullSafe(stored[name]) for name in arrivals.columns]
+            unseen = arrivals.join(stored.where(days_of(arrivals)), same, "left_anti")
+            warehouse.append(table, unseen, "day")
+
+    usable = where_computed(_with_day(readings), F.isnotnull("corridor") & F.isnotnull("day"))
+    return prepare(usable.writeStream.foreachBatch(store), warehouse, table, mode).start()
 
+
+def start_quarantine(
+    readings: DataFrame, warehouse: Warehouse, mode: RunMode = CATCH_UP
+) -> StreamingQuery:
+    """Append the rows that :func:`start_deduplication` cannot use, each with the ``reason``."""
     reason = F.when(F.isnull("corridor"), "missing_corridor").when(F.isnull("day"), "bad_ts")
-    checked = readings.select(*READING_COLUMNS, F.to_date(reading_time("ts")).alias("day"))
-    writer = checked.withColumn("reason", reason).writeStream.foreachBatch(store)
-    return prepare(writer, warehouse, tables.WEATHER_CLEAN, mode).start()
+    judged = _with_day(readings).select(*READING_COLUMNS, reason.alias("reason"))
+    return _append(judged.where("reason IS NOT NULL"), warehouse, tables.READING_QUARANTINE, mode)

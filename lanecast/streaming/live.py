@@ -42,11 +42,6 @@ def start_latest_readings(
     return prepare(writer, warehouse, tables.WEATHER_LATEST, mode).start()
 
 
-def read_latest_readings(warehouse: Warehouse) -> DataFrame:
-    """What :func:`start_latest_readings` has stored so far."""
-    return AlternatingTable(warehouse, tables.WEATHER_LATEST).read()
-
-
 def start_live_risk(
     readings: DataFrame,
     warehouse: Warehouse,
@@ -59,14 +54,16 @@ def start_live_risk(
     The state is one reading per corridor. The namespace's priors table is read anew for each
     batch, so a history refresh takes effect without a restart.
     """
+    risk_table = AlternatingTable(warehouse, tables.LIVE_RISK)
+    alert_table = AlternatingTable(warehouse, tables.LIVE_ALERTS)
 
     def refresh(latest: DataFrame, batch_id: int) -> None:
         # A stateful batch runs without adaptive execution. Its stored copy gets that back for
         # the join, in which many corridors can share one road.
         conditions = warehouse.replace(tables.LIVE_CONDITIONS, latest)
         scored = score_latest(conditions, warehouse.table(tables.ROAD_PRIORS), rules)
-        risk = AlternatingTable(warehouse, tables.LIVE_RISK).store(scored, batch_id)
-        AlternatingTable(warehouse, tables.LIVE_ALERTS).store(generate_alerts(risk, model), batch_id)
+        risk = risk_table.update(lambda _: scored, batch_id)
+        alert_table.update(lambda _: generate_alerts(risk, model), batch_id)
 
     writer = latest_readings(readings).writeStream.outputMode("complete").foreachBatch(refresh)
     return prepare(writer, warehouse, tables.LIVE_RISK, mode).start()
@@ -74,5 +71,4 @@ def start_live_risk(
 
 def read_live_risk(warehouse: Warehouse) -> DataFrame:
     """The scores that :func:`start_live_risk` stored last, and whether each is ``alerted``."""
-    risk = AlternatingTable(warehouse, tables.LIVE_RISK).read()
-    return mark_alerted(risk, AlternatingTable(warehouse, tables.LIVE_ALERTS).read())
+    return mark_alerted(warehouse.table(tables.LIVE_RISK), warehouse.table(tables.LIVE_ALERTS))

@@ -57,16 +57,16 @@ class Rollup:
         there, and does not add the batch to days that may already hold it.
         """
         if batch_id == 0:
-            warehouse.replace_partitions(self.table, self._combine(batch), ["day"])
+            warehouse.replace_partitions(self.table, self._combine(batch), "day")
             return
         journal = f"{self.table}_journal"
         folder = warehouse.folder(journal)
         if storage.read_marker(warehouse.spark, folder, "batch") != batch_id:
             with cached(self._combine(batch)) as added:
-                stored = warehouse.declare(self.table, added.schema, ["day"]).where(days_of(added))
+                stored = warehouse.stored_so_far(self.table, added.schema).where(days_of(added))
                 warehouse.replace(journal, self._combine(added.unionByName(stored)))
             storage.write_marker(warehouse.spark, folder, "batch", batch_id)
-        warehouse.replace_partitions(self.table, warehouse.table(journal), ["day"])
+        warehouse.replace_partitions(self.table, warehouse.table(journal), "day")
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         combined = rows.groupBy(*self.keys, self.time).agg(
