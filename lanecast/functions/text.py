@@ -29,8 +29,8 @@ def _has_word(text: Column, words: Sequence[str]) -> Column:
 
 
 def _leftmost(text: Column, pattern: str, needs_one_of: Sequence[str]) -> Column:
-    found = F.when(_contains_any(text, needs_one_of), F.regexp_extract(text, pattern, 0))
-    return F.nullif(found, F.lit(""))
+    finds = F.regexp_extract_all(text, F.lit(pattern), 0)
+    return F.when(_contains_any(text, needs_one_of), F.get(finds, 0))
 
 
 def keyword_category(

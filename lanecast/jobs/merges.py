@@ -16,6 +16,7 @@ from lanecast.operators.incidents import (
 )
 from lanecast.operators.priors import TALLY_COUNTS, TALLY_KEYS, priors_from_tallies, tally_incidents
 from lanecast.operators.ranking import first_per_key
+from lanecast.operators.skew import salted_join
 from lanecast.schemas import INCIDENT_COLUMNS
 from lanecast.sources.storage import materialize
 from lanecast.sources.warehouse import AlternatingTable, Warehouse
@@ -126,7 +127,7 @@ def caching_enricher(
 
     def enrich(rows: DataFrame) -> DataFrame:
         cache = extend_cache(warehouse, rows, load, classifier)
-        return rows.join(cache, "description", "left").select(
+        return salted_join(rows, cache, ["description"], "left").select(
             *rows.columns,
             "incident_category",
             extracted_fields("description").alias("extracted_fields"),

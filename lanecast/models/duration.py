@@ -1,6 +1,6 @@
 """Predicting how long an incident will last from what is known when it is reported."""
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +11,7 @@ from lanecast.operators.rows import where_computed
 
 # Few enough features for the normal equations, which take one pass and cache nothing.
 _FEATURES = 2**10
-_PENALTY = 0.001
+_PENALTY = 0.05
 _TEST_EVERY_DAYS = 5
 
 
@@ -38,15 +38,16 @@ def _featured(incidents: DataFrame) -> DataFrame:
     return with_features(incidents, F.concat(words("description"), F.array(*tags)), _FEATURES)
 
 
-def train(incidents: DataFrame) -> LinearRegressionModel | None:
+def train(incidents: DataFrame) -> GeneralizedLinearRegressionModel | None:
     """Fit a ridge regression to the logarithm of the duration. None without any incident."""
     if incidents.isEmpty():
         return None
-    estimator = LinearRegression(solver="normal", regParam=_PENALTY, standardization=False)
+    # LinearRegression would solve the same equations, but read all rows again for its summary.
+    estimator = GeneralizedLinearRegression(family="gaussian", regParam=_PENALTY)
     return estimator.fit(_featured(incidents).withColumn("label", F.log1p("duration_min")))
 
 
-def predict(incidents: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
+def predict(incidents: DataFrame, model: GeneralizedLinearRegressionModel | None) -> DataFrame:
     """Add ``predicted_min``, which is never negative and uses neither end nor duration."""
     if model is None:
         return incidents.withColumn("predicted_min", F.lit(0.0))

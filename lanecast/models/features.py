@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 
 def words(text: str) -> Column:
-    """All runs of letters in a text, in lower case."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+    """All runs of letters in a text, in lower case. A null text counts as an empty one."""
+    return F.split(F.lower(F.coalesce(text, F.lit(""))), r"\P{L}+")
 
 
 def with_features(rows: DataFrame, tokens: Column, size: int) -> DataFrame:

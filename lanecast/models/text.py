@@ -78,7 +78,11 @@ def train(labels: DataFrame, target: Target) -> TextClassifier:
     estimator = LogisticRegression(
         weightCol="weight", regParam=_PENALTY, elasticNetParam=1.0, maxIter=_ITERATIONS
     )
-    return TextClassifier(target, estimator.fit(_featured(weighted)))
+    model = estimator.fit(_featured(weighted))
+    # The training summary holds the session, which Spark 4.1 cannot send to executors once
+    # anything in the application has used an Observation.
+    model._java_obj.setSummary(labels.sparkSession._jvm.scala.Option.empty())
+    return TextClassifier(target, model.setRawPredictionCol("").setProbabilityCol(""))
 
 
 def predict(rows: DataFrame, classifiers: Sequence[TextClassifier], prefix: str = "") -> DataFrame:

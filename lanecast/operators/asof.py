@@ -1,4 +1,4 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""The as-of join: each event with the last sample taken before it."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -7,20 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanecast.functions.times import ceil_time, floor_time
-from lanecast.sources.storage import materialize
-
-
-def lookup(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join many rows to a computed ``dimension`` that has one row per key.
-
-    The dimension is stored first, which decides the join in two ways. Spark checks its measured
-    size against the broadcast threshold before any fact is shuffled. And beyond the threshold
-    both sides come straight from a shuffle, the only shape in which adaptive execution splits
-    the partition of a hot key; it cannot when the dimension comes straight from an aggregate.
-    """
-    return facts.join(materialize(dimension), list(on), how)
+from lanecast.operators.skew import lookup
 
 
 def asof_join(

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from lanecast.functions.names import name_key
 from lanecast.functions.times import incident_time
 from lanecast.operators.incidents import classify_by_keywords
-from lanecast.operators.joins import lookup
 from lanecast.operators.rows import where_computed
+from lanecast.operators.skew import lookup
 
 # The condition under which a row fails each check.
 _CHECKS = {

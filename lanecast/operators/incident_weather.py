@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.functions.stats import correlation
+from lanecast.operators.asof import asof_join
 from lanecast.operators.incidents import on_named_roads
-from lanecast.operators.joins import asof_join, lookup
 from lanecast.operators.readings import timed_readings
 from lanecast.operators.rows import aggregate_with_total, where_computed
+from lanecast.operators.skew import lookup
 from lanecast.schemas import MEASUREMENTS
 
 
@@ -27,7 +28,7 @@ def weather_at_start(
         "incident_id", "road", "start_time", "duration_min", "incident_category"
     )
     measured = ["corridor", "reading_time", *MEASUREMENTS]
-    on_roads = lookup(timed_readings(readings), roads, ["corridor"]).select("road", *measured)
+    on_roads = timed_readings(lookup(readings, roads, ["corridor"])).select("road", *measured)
     ties = [F.asc("corridor"), *(F.desc(name) for name in MEASUREMENTS)]
     joined = asof_join(incidents, on_roads, "road", "start_time", "reading_time", max_age, ties)
     return joined.select(*incidents.columns, *measured)

@@ -20,26 +20,34 @@ Match = Literal["contains", "exact"]
 
 _BEST_FIRST = "length(road) DESC, incident_count DESC, road"
 
-# A piece is worth trying only if some road key starts like it and is as long. Of equal pieces
-# in one name the first is kept.
+# A piece is worth trying only if some road key starts with the same three characters, its head,
+# and is about as long. There are at most 37^3 heads whatever the data, so they are broadcast.
+# Of equal pieces in one name the first is kept.
 _CONTAINED_PIECES = f"""
-    SELECT * EXCEPT (start, head)
-    FROM (
-        SELECT *, substring(corridor_key, start, width) AS piece
-        FROM (
-            SELECT *, explode(if(
-                length(corridor_key) >= {MIN_KEY_LENGTH},
-                sequence(1, length(corridor_key) - {MIN_KEY_LENGTH - 1}),
-                NULL
-            )) AS start
-            FROM keyed_corridors
-        )
-        JOIN (
-            SELECT DISTINCT left(road_key, {MIN_KEY_LENGTH}) AS head, length(road_key) AS width
-            FROM keyed_roads
-        ) ON head = substring(corridor_key, start, {MIN_KEY_LENGTH})
+    WITH heads AS (
+        SELECT left(road_key, {MIN_KEY_LENGTH}) AS head,
+               min(length(road_key)) AS shortest, max(length(road_key)) AS longest
+        FROM keyed_roads
+        GROUP BY head
+    ),
+    starts AS (
+        SELECT *, explode(if(
+            length(corridor_key) >= {MIN_KEY_LENGTH},
+            sequence(1, length(corridor_key) - {MIN_KEY_LENGTH - 1}),
+            NULL
+        )) AS start
+        FROM keyed_corridors
+    ),
+    cuts AS (
+        SELECT /*+ BROADCAST(heads) */ starts.*,
+               explode(sequence(shortest, least(longest, length(corridor_key) - start + 1))) AS width
+        FROM starts JOIN heads
+          ON head = substring(corridor_key, start, {MIN_KEY_LENGTH})
+         AND shortest <= length(corridor_key) - start + 1
     )
-    WHERE instr(corridor_key, piece) = start"""
+    SELECT * EXCEPT (start), substring(corridor_key, start, width) AS piece
+    FROM cuts
+    WHERE instr(corridor_key, substring(corridor_key, start, width)) = start"""
 
 _ROUTE_PIECE = f"""
     SELECT *, length(piece) AS width

@@ -9,7 +9,7 @@ from lanecast import rules
 from lanecast.functions.text import extracted_fields, keyword_category
 from lanecast.operators.incidents import Enricher, enrich_by_rules
 from lanecast.operators.inference import TextModel, ask_model
-from lanecast.operators.joins import lookup
+from lanecast.operators.skew import lookup
 
 log = logging.getLogger(__name__)
 

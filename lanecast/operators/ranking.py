@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanecast.operators.joins import lookup
 from lanecast.sources.storage import materialize
 
 Ordering = Sequence[Column | str]
@@ -47,6 +46,7 @@ def number_rows(rows: DataFrame, order: Ordering, within: Sequence[str] = ()) ->
     )
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_range"))
     shifts = pieces.select(*within, "_range", (rows_so_far - F.col("_last")).alias("_shift"))
-    return lookup(ranged, shifts, [*within, "_range"]).select(
+    # Stored, the shifts have a size that Spark can check before it shuffles the rows again.
+    return ranged.join(materialize(shifts), [*within, "_range"]).select(
         *rows.columns, (F.col("_index") + F.col("_shift")).alias("position")
     )

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.functions import scoring
-from lanecast.operators.joins import lookup
 from lanecast.operators.matching import Match, best_match, best_match_sql
 from lanecast.operators.readings import latest_readings_sql, polled_corridors
+from lanecast.operators.skew import lookup
 from lanecast.rules import DEFAULT_SCORING, ScoreRules
 from lanecast.schemas import MEASUREMENTS
 

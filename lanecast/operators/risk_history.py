@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from lanecast.functions.times import clock_hour
 from lanecast.operators.incidents import on_named_roads
-from lanecast.operators.joins import lookup
 from lanecast.operators.readings import timed_readings
 from lanecast.operators.risk import SCORE_TERMS, with_live_points, with_score
-from lanecast.operators.sequences import find_runs
+from lanecast.operators.sequences import find_runs, split_by_time
+from lanecast.operators.skew import busiest_keys, lookup
 from lanecast.rules import DEFAULT_SCORING, ScoreRules
+from lanecast.sources.storage import materialize
 
 
 def _peak_scores(readings: DataFrame, roads: DataFrame, at: Column, rules: ScoreRules) -> DataFrame:
@@ -22,7 +23,7 @@ def _peak_scores(readings: DataFrame, roads: DataFrame, at: Column, rules: Score
         .groupBy("corridor", at.alias("at"))
         .agg(*(F.max(name).alias(name) for name in live))
     )
-    return with_score(lookup(peaks, roads, ["corridor"]), rules)
+    return with_score(lookup(peaks, roads, ["corridor"], key_source=readings), rules)
 
 
 def high_risk_episodes(
@@ -30,9 +31,9 @@ def high_risk_episodes(
 ) -> DataFrame:
     """Each stretch in which a corridor scored ``threshold`` or more. Silence doesn't end one."""
     points = _peak_scores(readings, roads, F.col("reading_time"), rules)
+    timelines = split_by_time(points, busiest_keys(readings, ["corridor"]), "at")
     is_high = F.col("risk_score") >= threshold
-    runs = find_runs(points, "corridor", "at", is_high, {"risk_score": F.max})
-    return runs.where(F.col("length") > 0).select(
+    return find_runs(timelines, "corridor", "at", is_high, {"risk_score": F.max}).select(
         "corridor",
         F.col("first_at").alias("started_at"),
         F.col("last_at").alias("last_high_at"),
@@ -49,7 +50,9 @@ def hourly_outcomes(
     hours = _peak_scores(readings, roads, clock_hour("reading_time"), rules)
     hour_before = clock_hour("start_time") - timedelta(hours=1)
     followed = on_named_roads(enriched).select("road", hour_before.alias("at")).distinct()
-    marked = lookup(hours, followed.withColumn("_hit", F.lit(True)), ["road", "at"], "left")
+    # Both sides are down to hours, which spread a busy road over as many join keys.
+    hits = materialize(followed.withColumn("_hit", F.lit(True)))
+    marked = hours.join(hits, ["road", "at"], "left")
     return marked.select(
         "corridor",
         F.col("at").alias("hour_start"),

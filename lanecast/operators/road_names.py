@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from lanecast.functions.names import name_key
 from lanecast.operators.components import connected_components
-from lanecast.operators.joins import lookup
 from lanecast.operators.matching import best_match, containment_join
 from lanecast.operators.priors import road_priors
 from lanecast.operators.readings import polled_corridors
+from lanecast.operators.skew import lookup
 from lanecast.rules import MIN_INCIDENTS
 from lanecast.sources.storage import materialize
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lanecast.operators.incidents import on_named_roads
 from lanecast.operators.rows import where_computed
-from lanecast.operators.sequences import find_runs, running_total
+from lanecast.operators.sequences import find_runs, running_total, split_by_time
+from lanecast.operators.skew import Dimension, busiest_keys
 from lanecast.rules import COLLISION, MIN_INCIDENTS
 from lanecast.sources.storage import materialize
 
@@ -63,18 +64,23 @@ def secondary_incidents(enriched: DataFrame) -> DataFrame:
     )
     collisions = incidents.where(F.col("end_time").isNotNull())
 
+    starts = incidents.select(*lane, "start_time", F.lit(1), F.isnotnull("end_time"))
+    ends = collisions.select(*lane, "end_time", F.lit(0), F.lit(True))
     instants = (
-        incidents.select(*lane, F.col("start_time").alias("at"), F.lit(1).alias("starts"))
-        .union(collisions.select(*lane, "end_time", F.lit(0)))
+        starts.union(ends)
+        .toDF(*lane, "at", "starts", "asked")
         .groupBy(*lane, "at")
-        .agg(F.sum("starts").alias("starts"))
-    )
-    totals = materialize(running_total(instants, lane, "at", "starts", "so_far", _BLOCK).drop("starts"))
-    return (
-        collisions.join(totals.toDF(*lane, "start_time", "by_start"), [*lane, "start_time"])
-        .join(totals.toDF(*lane, "end_time", "by_end"), [*lane, "end_time"])
-        .select(*collisions.columns, (F.col("by_end") - F.col("by_start")).alias("followers"))
+        .agg(F.sum("starts").alias("starts"), F.bool_or("asked").alias("asked"))
     )
+    timelines = split_by_time(instants, busiest_keys(incidents, lane), "at", _BLOCK)
+    counted = running_total(timelines, lane, "at", F.col("starts"), "so_far")
+    totals = Dimension.store(counted.where("asked").select(*lane, "at", "so_far"), [*lane, "at"])
+
+    def with_total(rows: DataFrame, time: str, name: str) -> DataFrame:
+        return totals.join(rows.withColumn("at", F.col(time))).withColumnRenamed("so_far", name)
+
+    both = with_total(with_total(collisions, "start_time", "by_start"), "end_time", "by_end")
+    return both.select(*collisions.columns, F.expr("by_end - by_start").alias("followers"))
 
 
 def disruption_periods(enriched: DataFrame) -> DataFrame:
@@ -88,11 +94,13 @@ def disruption_periods(enriched: DataFrame) -> DataFrame:
         "road", F.posexplode(F.array("start_time", "end_time")).alias("is_end", "at")
     )
     instants = changes.groupBy("road", "at").agg(
-        F.sum(1 - F.col("is_end")).alias("starts"), F.sum(1 - 2 * F.col("is_end")).alias("net")
+        F.sum(1 - F.col("is_end")).alias("starts"), F.sum("is_end").alias("ends")
     )
-    timeline = running_total(instants, ["road"], "at", "net", "open", _BLOCK)
+    busy = busiest_keys(on_named_roads(enriched), ["road"])
+    timelines = split_by_time(instants, busy, "at", _BLOCK)
+    counted = running_total(timelines, ["road"], "at", F.col("starts") - F.col("ends"), "open")
     measures = {"starts": F.sum, "open": F.max}
-    return find_runs(timeline, "road", "at", F.col("open") > 0, measures, block=_BLOCK).select(
+    return find_runs(counted, "road", "at", F.col("open") > 0, measures).select(
         "road",
         F.col("first_at").alias("period_start"),
         F.col("ended_at").alias("period_end"),

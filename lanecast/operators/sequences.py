@@ -1,8 +1,9 @@
 """Computations along each key's timeline.
 
-A window per key would put all rows of a busy road or corridor into one task. These operators cut
-every timeline into blocks, work on the blocks in parallel, and then combine at most two rows per
-block. That second step is bounded by the calendar, however many rows a key has.
+A window per key would put all rows of a busy road or corridor into one task. So the timelines of
+busy keys are first cut into blocks. The operators here work on all blocks in parallel and then
+combine at most two rows per block, a number that does not grow with the rows of a key. Every
+other key is one block and leaves next to nothing to combine.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,19 +13,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanecast.functions.times import floor_time, minutes_between
-from lanecast.sources.storage import materialize
-
-# Splits a week of one key a thousand ways and leaves about 50,000 blocks for a year.
-DEFAULT_BLOCK = timedelta(minutes=10)
 
 # An aggregate, such as F.sum or F.max, that can also combine its own partial results.
 Merge = Callable[[str], Column]
 
 
-def longest_gap(
-    rows: DataFrame, key: str, time: str, block: timedelta = DEFAULT_BLOCK
+def split_by_time(
+    points: DataFrame, busy: DataFrame, time: str, length: timedelta = timedelta(minutes=1)
 ) -> DataFrame:
-    """Per key, its ``last_at`` and the ``longest_gap_min`` between consecutive distinct times."""
+    """Add the ``block`` column: a slice of time for the ``busy`` keys, a constant for all others.
+
+    This bounds a block if a key has one point per instant. ``busy`` comes from
+    :func:`lanecast.operators.skew.busiest_keys`, whose limit bounds what is broadcast.
+    """
+    flagged = points.join(F.broadcast(busy), busy.drop("shards").columns, "left")
+    block = F.when(F.col("shards") > 1, F.unix_micros(floor_time(time, length)))
+    return flagged.select(*points.columns, F.zeroifnull(block).alias("block"))
+
+
+def split_by_rank(points: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add the ``block`` column for points of which any number may share an instant.
+
+    The blocks are even ranges of the sorted rows, at the price of a sampling pass and a shuffle.
+    """
+    return points.repartitionByRange(key, *order).withColumn("block", F.spark_partition_id())
+
+
+def longest_gap(timelines: DataFrame, key: str, time: str) -> DataFrame:
+    """Per key, its ``last_at`` and the ``longest_gap_min`` between consecutive points."""
 
     def combine(stretches: DataFrame, groups: list[str]) -> DataFrame:
         previous_end = F.lag("last_at").over(Window.partitionBy(*groups).orderBy("first_at"))
@@ -38,32 +54,31 @@ def longest_gap(
             )
         )
 
-    instants = rows.select(key, time).distinct()
-    stretches = instants.select(
+    stretches = timelines.select(
         key,
-        floor_time(time, block).alias("_block"),
+        "block",
         F.col(time).alias("first_at"),
         F.col(time).alias("last_at"),
         F.lit(None).cast("double").alias("longest_gap_min"),
     )
-    return combine(combine(stretches, [key, "_block"]), [key]).drop("first_at")
+    return combine(combine(stretches, [key, "block"]), [key]).drop("first_at")
 
 
 def find_runs(
-    points: DataFrame,
+    timelines: DataFrame,
     key: str,
     time: str,
     inside: Column,
     measures: Mapping[str, Merge],
     ties: Sequence[str] = (),
-    block: timedelta = DEFAULT_BLOCK,
+    keep_empty: bool = False,
 ) -> DataFrame:
-    """Split each key's points, in time order, into runs for which ``inside`` is true.
+    """Each key's runs of consecutive points for which ``inside`` is true.
 
-    A run consists of consecutive inside points and the outside point that ends them, so every
-    point is in exactly one run. A run has its ``length`` in inside points, which may be 0, their
-    ``first_at`` and ``last_at``, the time it ``ended_at`` (null while it lasts), and each column
-    of ``measures`` aggregated over all its points.
+    A run has its ``length`` in points, their ``first_at`` and ``last_at``, and the time of the
+    outside point that it ``ended_at``, which is null while it lasts. Each column of ``measures``
+    is aggregated over the run and that ending point. With ``keep_empty`` an outside point that
+    ends nothing is a run of length 0, so that every point is in exactly one run.
     """
     merges = {"first_at": F.min, "last_at": F.max, "ended_at": F.max, "length": F.sum, **measures}
 
@@ -76,40 +91,41 @@ def find_runs(
             .agg(*(merge(name).alias(name) for name, merge in merges.items()))
         )
 
-    single_points = points.withColumns(
+    single_points = timelines.withColumns(
         {
-            "_block": floor_time(time, block),
             "first_at": F.when(inside, F.col(time)),
             "last_at": F.when(inside, F.col(time)),
             "ended_at": F.when(~inside, F.col(time)),
             "length": inside.cast("bigint"),
         }
     )
-    in_blocks = join_pieces(single_points, [key, "_block"], [time, *ties])
+    in_blocks = join_pieces(single_points, [key, "block"], [time, *ties])
     # Only a block's first piece and its unfinished last one can belong to a longer run. The
     # pieces between them stay with their block, where joining them again changes nothing.
-    is_complete = (F.col("_run") > 0) & F.col("ended_at").isNotNull()
-    placed = in_blocks.withColumn("_home", F.when(is_complete, F.col("_block")))
-    return join_pieces(placed, [key, "_home"], ["_block", "_run"]).select(key, *merges)
+    is_whole = (F.col("_run") > 0) & F.col("ended_at").isNotNull()
+    is_wanted = F.lit(keep_empty) | (F.col("length") > 0)
+    placed = in_blocks.where(is_wanted | ~is_whole).withColumn(
+        "_home", F.when(is_whole, F.col("block"))
+    )
+    runs = join_pieces(placed, [key, "_home"], ["block", "_run"])
+    return runs.where(is_wanted).select(key, *merges)
 
 
 def running_total(
-    points: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    value: str,
-    name: str,
-    block: timedelta = DEFAULT_BLOCK,
+    timelines: DataFrame, keys: Sequence[str], time: str, value: Column, name: str
 ) -> DataFrame:
     """Add the column ``name``: the sum of ``value`` over the key's points up to each one's time.
 
-    Keys and times must not be null.
+    Points with a null key are left out.
     """
-    blocked = materialize(points).withColumn("_block", floor_time(time, block))
-    block_totals = blocked.groupBy(*keys, "_block").agg(F.sum(value).alias("_total"))
-    through_block = F.sum("_total").over(Window.partitionBy(*keys).orderBy("_block"))
-    carried = block_totals.select(*keys, "_block", (through_block - F.col("_total")).alias("_carry"))
-    in_block = F.sum(value).over(Window.partitionBy(*keys, "_block").orderBy(time))
-    return blocked.join(carried, [*keys, "_block"]).select(
-        *points.columns, (F.col("_carry") + in_block).alias(name)
+    # The join would put this filter on one of its sides only. On both, they share their shuffle.
+    timelines = timelines.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    block_totals = timelines.groupBy(*keys, "block").agg(F.sum(value).alias("_total"))
+    earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = block_totals.select(*keys, "block", F.sum("_total").over(earlier).alias("_carry"))
+    in_block = F.sum(value).over(Window.partitionBy(*keys, "block").orderBy(time))
+    return (
+        timelines.withColumn(name, in_block)
+        .join(carried.where("_carry != 0"), [*keys, "block"], "left")
+        .select(*timelines.columns, (F.col(name) + F.zeroifnull("_carry")).alias(name))
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lanecast.functions.times import minutes_between, reading_time
 from lanecast.operators.ranking import top_k
 from lanecast.operators.readings import current_conditions, timed_readings
-from lanecast.operators.sequences import find_runs, longest_gap
+from lanecast.operators.sequences import find_runs, longest_gap, split_by_rank, split_by_time
+from lanecast.operators.skew import busiest_keys
 from lanecast.sources.landing import has_content, parse_reading
 from lanecast.sources.storage import materialize
 
@@ -72,9 +73,16 @@ def poll_health(responses: DataFrame) -> DataFrame:
         current_conditions("body").isNull().alias("failed"),
         F.isnull("body").cast("bigint").alias("no_answer"),
     )
+    timelines = split_by_rank(materialize(outcomes), "corridor", ["fetched_at", "request_id"])
     # A usable request ends exactly one run of failures, so the runs account for all requests.
     runs = find_runs(
-        outcomes, "corridor", "fetched_at", F.col("failed"), {"no_answer": F.sum}, ["request_id"]
+        timelines,
+        "corridor",
+        "fetched_at",
+        inside=F.col("failed"),
+        measures={"no_answer": F.sum},
+        ties=["request_id"],
+        keep_empty=True,
     )
     usable, failed = F.count("ended_at"), F.sum("length")
     return runs.groupBy("corridor").agg(
@@ -95,7 +103,9 @@ def corridor_freshness(
     Ages are measured from the newest reading of any corridor, so a backfill is judged as it would
     have been at the time.
     """
-    polled = materialize(longest_gap(timed_readings(readings), "corridor", "reading_time"))
+    instants = timed_readings(readings).select("corridor", "reading_time").distinct()
+    timelines = split_by_time(instants, busiest_keys(readings, ["corridor"]), "reading_time")
+    polled = materialize(longest_gap(timelines, "corridor", "reading_time"))
     now = polled.agg(F.max("last_at")).scalar()
     aged = polled.withColumn("age_min", minutes_between("last_at", now))
     status = (

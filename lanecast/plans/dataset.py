@@ -11,7 +11,7 @@ from lanecast.operators.risk import corridor_risk, corridor_roads
 from lanecast.session import configure
 from lanecast.sources.folders import restore_to_scratch
 from lanecast.sources.incident_csv import read_incident_exports
-from lanecast.sources.storage import is_folder, materialize
+from lanecast.sources.storage import file_size, materialize
 
 # Each table is a Parquet file, or a folder of them, named `<table>.parquet`.
 INPUT_TABLES = {
@@ -24,6 +24,11 @@ INPUT_TABLES = {
     "weather_readings": schemas.READINGS,
 }
 
+# The least compressed text that is worth a task of its own, and the most that Spark would still
+# leave to a single one.
+_TASK_BYTES = 2**18
+_ROW_GROUP_BYTES = 2**24
+
 
 class Dataset:
     """The input tables in one folder. Opening it configures the session."""
@@ -43,7 +48,7 @@ class Dataset:
     def stream(self, table: str) -> DataFrame:
         """A table as a stream of its files."""
         path = self.path(table)
-        if not is_folder(self.spark, path):
+        if file_size(self.spark, path) is not None:
             # A file stream takes a single file only in the form of a pattern.
             path = f"{self.folder}/{{{table}.parquet}}"
         return self.spark.readStream.schema(INPUT_TABLES[table]).parquet(path)
@@ -62,7 +67,7 @@ class Dataset:
 
     def typed(self) -> DataFrame:
         """The history with parsed times."""
-        return type_incidents(self.read("incidents"))
+        return type_incidents(self._on_all_cores("incidents"))
 
     def enriched(self) -> DataFrame:
         """The described incidents, enriched by the offline rules."""
@@ -81,3 +86,14 @@ class Dataset:
         priors = materialize(self.priors().select("road", "incident_count", "avg_duration_min"))
         readings = self.read("weather_readings")
         return corridor_risk(readings, priors, match=match, keep_unmatched=keep_unmatched)
+
+    def scores(self) -> DataFrame:
+        """:meth:`risk` without the mean duration, which spares parsing any incident's times."""
+        return corridor_risk(self.read("weather_readings"), self.priors()).drop("avg_duration_min")
+
+    def _on_all_cores(self, table: str) -> DataFrame:
+        """A table, spread out if it is one small file, which a single task would have to parse."""
+        rows, size = self.read(table), file_size(self.spark, self.path(table))
+        if size is None or not 2 * _TASK_BYTES <= size <= _ROW_GROUP_BYTES:
+            return rows
+        return rows.repartition(min(size // _TASK_BYTES, self.spark.sparkContext.defaultParallelism))

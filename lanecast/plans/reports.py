@@ -36,7 +36,7 @@ def highest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All corridors ranked by risk, with their conditions, for the bar chart."""
-    return reports.risk_report(Dataset(spark, data_dir).risk())
+    return reports.risk_report(Dataset(spark, data_dir).scores())
 
 
 def hourly_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def precip_duration_correlation(spark: SparkSession, data_dir: str) -> DataFrame
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: incidents, scored corridors and the highest score."""
     data = Dataset(spark, data_dir)
-    return reports.headline_figures(data.enriched(), data.risk())
+    return reports.headline_figures(data.enriched(), data.scores())
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,12 +50,13 @@ def risk_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prompt that asks a text model for each corridor's alert."""
-    return with_prompts(Dataset(spark, data_dir).risk()).select("corridor", "risk_score", "prompt")
+    prompts = with_prompts(Dataset(spark, data_dir).scores())
+    return prompts.select("corridor", "risk_score", "prompt")
 
 
 def corridor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sentence from the offline template for each of the eight riskiest corridors."""
-    return generate_alerts(Dataset(spark, data_dir).risk()).drop("written_by")
+    return generate_alerts(Dataset(spark, data_dir).scores()).drop("written_by")
 
 
 def hosted_model_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def hosted_model_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``written_by`` is 'template' wherever the model gave no answer, so everywhere without a model.
     """
-    return generate_alerts(Dataset(spark, data_dir).risk(), HostedModel.from_session(spark))
+    return generate_alerts(Dataset(spark, data_dir).scores(), HostedModel.from_session(spark))
 
 
 def risk_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

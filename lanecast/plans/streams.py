@@ -6,7 +6,6 @@ from lanecast import tables
 from lanecast.operators.incidents import enrich_incidents, type_incidents
 from lanecast.plans.dataset import Dataset
 from lanecast.schemas import READING_COLUMNS
-from lanecast.sources.storage import materialize
 from lanecast.sources.warehouse import Warehouse
 from lanecast.streaming import live, windows
 from lanecast.streaming.control import finish
@@ -46,8 +45,7 @@ def stream_weather_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_risk_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow risk over sliding three-hour periods, to tell lasting risk from a spike."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    roads = materialize(data.roads())
-    finish(windows.start_risk_periods(data.stream("weather_readings"), roads, warehouse))
+    finish(windows.start_risk_periods(data.stream("weather_readings"), data.roads(), warehouse))
     return windows.read_risk_periods(warehouse)
 
 
@@ -62,6 +60,6 @@ def stream_incident_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine an incident feed with the weather stream, per road and hour."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     incidents = enrich_incidents(type_incidents(data.stream("incidents")))
-    roads = materialize(data.roads())
-    finish(windows.start_road_hours(incidents, data.stream("weather_readings"), roads, warehouse))
+    readings = data.stream("weather_readings")
+    finish(windows.start_road_hours(incidents, readings, data.roads(), warehouse))
     return windows.read_road_hours(warehouse)

@@ -27,10 +27,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether an existing path is a folder."""
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes in a file, or None if the path is a folder."""
     file_system, location = _resolve(spark, path)
-    return file_system.getFileStatus(location).isDirectory()
+    status = file_system.getFileStatus(location)
+    return None if status.isDirectory() else status.getLen()
 
 
 def _matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lanecast.session import configure
@@ -108,13 +108,11 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows to a table, which is created if it is missing."""
-        writer = rows.write.mode("append").options(**storage.own_staging())
-        self._extend(name, writer, rows.schema, partition_by)
+        self._extend(name, rows, partition_by, "append", **storage.own_staging())
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
         """Replace the partitions in which ``rows`` fall and leave the others as they are."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        self._extend(name, writer, rows.schema, partition_by)
+        self._extend(name, rows, partition_by, "overwrite", partitionOverwriteMode="dynamic")
 
     def publish_view(self, name: str, query: str) -> DataFrame:
         """Store a SQL query under a name. It is evaluated anew on every read."""
@@ -122,14 +120,17 @@ class Warehouse:
         return self.spark.table(self.qualified(name))
 
     def _extend(
-        self, name: str, writer: DataFrameWriter, schema: StructType, partition_by: str | None
+        self, name: str, rows: DataFrame, partition_by: str | None, mode: str, **options: str
     ) -> None:
-        # The files are written by path, because an insert by table name ignores write options.
         folder, qualified = self.folder(name), self.qualified(name)
-        writer.save(folder, self.table_format, partitionBy=partition_by)
+        # Without this every task would write a small file to every partition. Unlike a
+        # repartition, it still spreads a large partition over several tasks.
+        grouped = rows.hint("rebalance", partition_by) if partition_by else rows
+        # The files are written by path, because an insert by table name ignores write options.
+        grouped.write.save(folder, self.table_format, mode, partition_by, **options)
         partitioning = f"PARTITIONED BY ({_identifier(partition_by)})" if partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {qualified} ({schema.toNullable().toDDL()}) "
+            f"CREATE TABLE IF NOT EXISTS {qualified} ({rows.schema.toNullable().toDDL()}) "
             f"USING {self.table_format} {partitioning} LOCATION {_literal(folder)}"
         )
         if partition_by:

@@ -1,9 +1,8 @@
 """Folding micro-batches into a day-partitioned table of aggregates."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,11 +43,24 @@ class Rollup:
     measures: Mapping[str, Merge]
     derived: Mapping[str, str] = field(default_factory=dict)
 
-    def start(self, rows: DataFrame, warehouse: Warehouse, mode: RunMode) -> StreamingQuery:
-        """Fold a stream that has the keys, the time and the measures as columns into the table."""
-        needed = rows.select(*self.keys, self.time, *self.measures)
-        writer = needed.writeStream.foreachBatch(partial(self.merge, warehouse))
-        return prepare(writer, warehouse, self.table, mode).start()
+    def start(
+        self,
+        stream: DataFrame,
+        warehouse: Warehouse,
+        mode: RunMode,
+        complete: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> StreamingQuery:
+        """Fold a stream into the table.
+
+        Its rows have the keys, the time and the measures as columns, or get them batch by batch
+        from ``complete``.
+        """
+
+        def fold(batch: DataFrame, batch_id: int) -> None:
+            self.merge(warehouse, complete(batch) if complete else batch, batch_id)
+
+        needed = stream if complete else stream.select(*self.keys, self.time, *self.measures)
+        return prepare(needed.writeStream.foreachBatch(fold), warehouse, self.table, mode).start()
 
     def merge(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         """Fold one batch in. Doing so again, also after a stop half-way, changes nothing more.

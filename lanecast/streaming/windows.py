@@ -12,6 +12,7 @@ from lanecast.operators.incidents import on_named_roads
 from lanecast.operators.readings import timed_readings
 from lanecast.operators.risk import with_live_points, with_score
 from lanecast.operators.rows import where_computed
+from lanecast.operators.skew import Dimension
 from lanecast.rules import COLLISION, DEFAULT_SCORING, ScoreRules
 from lanecast.sources.warehouse import Warehouse
 from lanecast.streaming.control import CATCH_UP, RunMode
@@ -120,18 +121,23 @@ def start_risk_periods(
 ) -> StreamingQuery:
     """Keep a table of each corridor's risk over three-hour periods that start every hour.
 
-    ``roads`` is a stored table with each corridor's road and incident count.
+    ``roads`` gives each corridor's road and incident count, and is read once at the start.
     """
-    located = with_live_points(_as_summaries(readings), rules).join(roads, "corridor")
-    periods = with_score(located, rules).select(
-        "corridor",
-        "road",
-        F.window("reading_time", "3 hours", "1 hour")["start"].alias("period_start"),
-        "readings",
-        F.col("risk_score").cast("bigint").alias("total_risk_score"),
-        F.col("risk_score").alias("max_risk_score"),
-    )
-    return RISK_PERIODS.start(periods, warehouse, mode)
+    pairing = Dimension.store(roads, ["corridor"])
+
+    def scored(batch: DataFrame) -> DataFrame:
+        return with_score(pairing.join(batch), rules).select(
+            "corridor",
+            "road",
+            F.window("reading_time", "3 hours", "1 hour")["start"].alias("period_start"),
+            _one().alias("readings"),
+            F.col("risk_score").cast("bigint").alias("total_risk_score"),
+            F.col("risk_score").alias("max_risk_score"),
+        )
+
+    points = with_live_points(timed_readings(readings), rules)
+    needed = points.select("corridor", "reading_time", "live_points")
+    return RISK_PERIODS.start(needed, warehouse, mode, scored)
 
 
 def read_risk_periods(warehouse: Warehouse) -> DataFrame:
@@ -190,9 +196,17 @@ def start_road_hours(
         _one().alias("incident_count"),
         (F.col("incident_category") == COLLISION).cast("bigint").alias("collisions"),
     )
-    weather = _as_summaries(readings).join(roads.select("corridor", "road"), "corridor")
+    weather = _as_summaries(readings).select(
+        "corridor", "hour_start", "readings", "max_precip_mm", "min_temp_c"
+    )
+    pairing = Dimension.store(roads.selectExpr("corridor", "road AS paired_road"), ["corridor"])
+
+    def on_roads(batch: DataFrame) -> DataFrame:
+        located = pairing.join(batch, "left").withColumn("road", F.coalesce("road", "paired_road"))
+        return located.where(F.col("road").isNotNull())
+
     both = incidents.unionByName(weather, allowMissingColumns=True)
-    return ROAD_HOURS.start(both, warehouse, mode)
+    return ROAD_HOURS.start(both, warehouse, mode, on_roads)
 
 
 def read_road_hours(warehouse: Warehouse) -> DataFrame:

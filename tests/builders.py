@@ -15,6 +15,12 @@ from lanecast.operators.incidents import enrich_incidents, type_incidents
 
 CSV_HEADER = ",".join(schemas.INCIDENT_COLUMNS)
 
+# Settings under which small tables take the paths that very large ones would.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def frame(spark: SparkSession, rows: list[tuple | dict], ddl: str) -> DataFrame:
     """A DataFrame of tuples or dicts. Times without a zone are UTC."""

@@ -10,16 +10,23 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from lanecast.operators.asof import asof_join
 from lanecast.operators.components import connected_components
-from lanecast.operators.joins import asof_join
 from lanecast.operators.ranking import number_rows
-from lanecast.operators.sequences import find_runs, longest_gap, running_total
-from tests.builders import frame, session_settings
+from lanecast.operators.sequences import (
+    find_runs,
+    longest_gap,
+    running_total,
+    split_by_rank,
+    split_by_time,
+)
+from lanecast.operators.skew import busiest_keys
+from lanecast.sources.storage import materialize
+from tests.builders import AS_IF_LARGE, frame, session_settings
 from tests.comparison import assert_rows
 
 START = datetime(2024, 3, 1, 23)
 BLOCKS = [timedelta(minutes=1), timedelta(minutes=7), timedelta(days=7)]
-KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def at(minutes: float) -> datetime:
@@ -43,8 +50,19 @@ def by_key(points: list[tuple]) -> dict[str, list[tuple]]:
     return groups
 
 
-def as_frame(spark, points):
-    return frame(spark, points, "key string, time timestamp, id int, value bigint")
+def as_timelines(spark, points, block):
+    """The points, with the two busiest keys cut into blocks of time, or all cut into ranges."""
+    rows = frame(spark, points, "key string, time timestamp, id int, value bigint")
+    if block is None:
+        with session_settings(spark, AS_IF_LARGE):
+            return materialize(split_by_rank(rows, "key", ["time", "id"]))
+    return split_by_time(rows, busiest_keys(rows, ["key"], 3), "time", block)
+
+
+def test_only_busy_keys_are_split(spark):
+    timelines = as_timelines(spark, timeline(1), timedelta(hours=1))
+    blocks = dict(timelines.groupBy("key").agg(F.count_distinct("block")).collect())
+    assert (blocks["a"], sorted(blocks.values())) == (2, [1, 1, 2, 2])
 
 
 @pytest.mark.parametrize("block", BLOCKS)
@@ -55,10 +73,10 @@ def test_longest_gap_does_not_depend_on_the_block(spark, block):
         instants = sorted({time for time, _, _ in rows})
         gaps = [(later - earlier) / timedelta(minutes=1) for earlier, later in pairwise(instants)]
         expected.append((key, instants[-1], max(gaps, default=None)))
-    assert_rows(longest_gap(as_frame(spark, points), "key", "time", block), expected)
+    assert_rows(longest_gap(as_timelines(spark, points, block), "key", "time"), expected)
 
 
-@pytest.mark.parametrize("block", BLOCKS)
+@pytest.mark.parametrize("block", [*BLOCKS, None])
 def test_runs_do_not_depend_on_the_block(spark, block):
     points = timeline(2)
     expected = []
@@ -73,9 +91,10 @@ def test_runs_do_not_depend_on_the_block(spark, block):
             ended_at = run[-1][0] if run[-1][1] < 0 else None
             edges = min(inside, default=None), max(inside, default=None)
             expected.append((key, *edges, ended_at, len(inside), sum(value for _, value in run)))
-    inside = F.col("value") >= 0
-    found = find_runs(as_frame(spark, points), "key", "time", inside, {"value": F.sum}, ["id"], block)
-    assert_rows(found, expected)
+    timelines = as_timelines(spark, points, block)
+    arguments = (timelines, "key", "time", F.col("value") >= 0, {"value": F.sum}, ["id"])
+    assert_rows(find_runs(*arguments, keep_empty=True), expected)
+    assert_rows(find_runs(*arguments), [run for run in expected if run[4] > 0])
 
 
 @pytest.mark.parametrize("block", BLOCKS)
@@ -85,8 +104,9 @@ def test_running_total_does_not_depend_on_the_block(spark, block):
         (*point, sum(value for key, time, _, value in points if key == point[0] and time <= point[1]))
         for point in points
     ]
-    found = running_total(as_frame(spark, points), ["key"], "time", "value", "total", block)
-    assert_rows(found, expected)
+    timelines = as_timelines(spark, points, block)
+    found = running_total(timelines, ["key"], "time", F.col("value"), "total")
+    assert_rows(found.drop("block"), expected)
 
 
 @pytest.mark.parametrize("tolerance", [timedelta(0), timedelta(minutes=7), timedelta(days=2)])
@@ -120,14 +140,14 @@ def test_rows_are_numbered_without_gaps_across_ranges(spark, rows):
         for key, values in by_key(rows).items()
         for position, (value,) in enumerate(reversed(values), start=1)
     ]
-    with session_settings(spark, KEEP_PARTITIONS):
+    with session_settings(spark, AS_IF_LARGE):
         table = frame(spark, rows, "key string, value int")
         assert_rows(number_rows(table, [F.desc("value")], within=["key"]), expected)
 
 
 def test_identical_rows_get_consecutive_positions(spark):
     copies = spark.range(0, 1000, 1, 8).select(F.lit("same").alias("value"))
-    with session_settings(spark, KEEP_PARTITIONS):
+    with session_settings(spark, AS_IF_LARGE):
         assert_rows(number_rows(copies, ["value"]), [("same", n) for n in range(1, 1001)])
 
 

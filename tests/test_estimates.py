@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lanecast import schemas
@@ -59,11 +60,18 @@ def test_held_out_and_unknown_labels_teach_nothing(spark):
     labels += [(0, "ladder", "Roadwork", None, False, True)] * 300
     table = frame(spark, labels, schemas.LABELS)
     classifiers = text.train_and_report(table, [text.CATEGORY, text.SEVERITY, text.EMERGENCY])
-    texts = frame(spark, [("ladder",), ("",)], "description string")
-    expected = [(description, "Debris", "MINOR", True) for description in ("ladder", "")]
+    texts = frame(spark, [("ladder",), ("",), (None,)], "description string")
+    expected = [(description, "Debris", "MINOR", True) for description in ("ladder", "", None)]
     assert_rows(text.predict(texts, classifiers), expected)
 
 
+@pytest.mark.parametrize("query", [learning.field_model, learning.duration_model])
+def test_models_work_in_a_session_that_has_observed_metrics(spark, awkward_dir, query):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    assert query(session, awkward_dir).collect()
+
+
 def test_duration_model_beats_the_median_on_the_test_days(spark, sample_dir, caplog):
     usable = f"FROM ({DESCRIBED_INCIDENTS_SQL}) WHERE duration_min >= 0 AND day(start_time) % 5"
     with caplog.at_level(logging.INFO, "lanecast"):

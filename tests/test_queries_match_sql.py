@@ -6,6 +6,7 @@ import importlib.util
 import pytest
 
 from lanecast.plans.catalog import QUERIES
+from tests.builders import AS_IF_LARGE, session_settings
 from tests.comparison import assert_matches_sql
 
 
@@ -21,12 +22,38 @@ WITHOUT_SQL = [name for name in QUERIES if not sql_of(name)]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", ["sample_dir", "empty_dir"])
 def test_query_matches_its_sql(spark, request, tables, name):
     folder = request.getfixturevalue(tables)
     assert_matches_sql(QUERIES[name](spark, folder), folder, sql_of(name))
 
 
+@pytest.fixture
+def written(spark, monkeypatch):
+    """The DataFrames that are written during a test, which are the earlier steps of a query."""
+    frames, frame_type = [], type(spark.range(0))
+    write = frame_type.write.fget
+
+    def recording(rows):
+        frames.append(rows)
+        return write(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(recording))
+    return frames
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_large_scale_plan_matches_its_sql(spark, awkward_dir, written, capsys, name):
+    with session_settings(spark, AS_IF_LARGE):
+        result = QUERIES[name](spark, awkward_dir)
+        assert_matches_sql(result, awkward_dir, sql_of(name))
+        for step in (*written, result):
+            step.explain()
+    plans = capsys.readouterr().out
+    for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
+        assert operator not in plans
+
+
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_query_without_sql_keeps_its_schema_on_empty_tables(spark, awkward_dir, empty_dir, name):
     filled, empty = QUERIES[name](spark, awkward_dir), QUERIES[name](spark, empty_dir)
