@@ -16,7 +16,7 @@ from lanecast.models.hosted import HostedModel
 from lanecast.operators.model_enrichment import model_enricher
 from lanecast.plans.catalog import QUERIES
 from lanecast.schemas import CORRIDORS
-from lanecast.session import configure
+from lanecast.session import create_session
 from lanecast.sources.incident_csv import read_incident_exports
 from lanecast.sources.landing import stream_landed_readings
 from lanecast.sources.warehouse import Warehouse
@@ -26,8 +26,7 @@ from lanecast.streaming.live import start_live_risk
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
-    settings = {"spark.ui.enabled": "false", **dict(pair.split("=", 1) for pair in args.conf)}
-    return configure(SparkSession.builder.appName("lanecast").config(map=settings).getOrCreate())
+    return create_session(dict(pair.split("=", 1) for pair in args.conf))
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:

@@ -1,5 +1,6 @@
 """The risk view, and the run that takes everything from files to alerts."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from lanecast.sources.storage import materialize
 from lanecast.sources.warehouse import Warehouse
 from lanecast.streaming.control import RunMode
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RunResult:
@@ -67,4 +70,5 @@ def run_application(
     # One read of the view serves the count, the alerts and the caller.
     risk = materialize(publish_risk_view(warehouse))
     row_counts[tables.CORRIDOR_RISK] = risk.count()
+    log.info("Rows after each stage: %s", row_counts)
     return RunResult(risk, generate_alerts(risk, model), row_counts)

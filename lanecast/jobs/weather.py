@@ -63,7 +63,8 @@ def replay_archive(
     for run, files in enumerate(waves, start=1):
         restore_files(files, landing_folder)
         before, total = total, ingest_landing(warehouse, landing_folder)
-        runs.append((run, total - before, total, warehouse.table(table).agg(F.max("ts")).first()[0]))
+        newest_ts = warehouse.table(table).agg(F.max("ts")).first()[0]
+        runs.append((run, total - before, total, newest_ts))
     schema = "run int, rows_added bigint, rows_total bigint, newest_ts string"
     return warehouse.spark.createDataFrame(runs, schema)
 

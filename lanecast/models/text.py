@@ -2,12 +2,16 @@
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanecast.functions.text import extracted_fields, keyword_category
 from lanecast.models.features import with_features, words
 from lanecast.rules import CATEGORIES, OTHER, SEVERITIES
 
@@ -17,6 +21,7 @@ _FEATURES = 2**14
 # The L1 penalty keeps the few words that matter, and ignores place names and wrong labels.
 _PENALTY = 0.01
 _ITERATIONS = 20
+_PREDICTED = "predicted_"
 
 
 @dataclass(frozen=True)
@@ -93,27 +98,45 @@ def predict(rows: DataFrame, classifiers: Sequence[TextClassifier], prefix: str
     return featured.drop("features")
 
 
-def holdout_accuracy(labels: DataFrame, classifiers: Sequence[TextClassifier]) -> DataFrame:
-    """Per ``target``, its held-out ``labels`` and the share that the classifier gets right."""
-    predicted = predict(labels.where("holdout"), classifiers, "predicted_")
+def accuracy(predicted: DataFrame, targets: Sequence[Target]) -> DataFrame:
+    """Per ``target``, its known ``labels`` and the share that ``predicted_<target>`` equals."""
 
     def score(target: Target) -> Column:
         label = F.col(target.column)
         is_known = F.lit(None in target.values) | label.isNotNull()
-        is_right = F.when(is_known, label.eqNullSafe(F.col(f"predicted_{target.column}")))
+        is_right = F.when(is_known, label.eqNullSafe(F.col(_PREDICTED + target.column)))
         return F.struct(
             F.lit(target.column).alias("target"),
             F.count(is_right).alias("labels"),
             F.avg(is_right.cast("int")).alias("accuracy"),
         )
 
-    scores = F.array(*(score(classifier.target) for classifier in classifiers))
-    return predicted.agg(scores.alias("scores")).select(F.inline("scores"))
+    return predicted.agg(F.array(*map(score, targets)).alias("scores")).select(F.inline("scores"))
+
+
+def holdout_accuracy(labels: DataFrame, classifiers: Sequence[TextClassifier]) -> DataFrame:
+    """The :func:`accuracy` of classifiers on the held-out labels."""
+    predicted = predict(labels.where("holdout"), classifiers, _PREDICTED)
+    return accuracy(predicted, [classifier.target for classifier in classifiers])
+
+
+def rule_accuracy(labels: DataFrame) -> DataFrame:
+    """The :func:`accuracy` of the offline rules on the held-out labels, for all three targets."""
+    fields = extracted_fields("description")
+    answers = {
+        CATEGORY: keyword_category("description"),
+        SEVERITY: fields[SEVERITY.column],
+        EMERGENCY: fields[EMERGENCY.column] == "true",
+    }
+    predictions = {_PREDICTED + target.column: answer for target, answer in answers.items()}
+    return accuracy(labels.where("holdout").withColumns(predictions), list(answers))
 
 
 def train_and_report(labels: DataFrame, targets: Sequence[Target]) -> list[TextClassifier]:
-    """Train a classifier for each target and log its holdout accuracy."""
-    classifiers = [train(labels, target) for target in targets]
-    for target, count, accuracy in holdout_accuracy(labels, classifiers).collect():
-        log.info("Holdout accuracy for %s: %s over %d labels", target, accuracy, count)
+    """Train a classifier for each target, all at the same time, and log its holdout accuracy."""
+    fit = inheritable_thread_target(labels.sparkSession)(partial(train, labels))
+    with ThreadPoolExecutor(len(targets)) as pool:
+        classifiers = list(pool.map(fit, targets))
+    for target, count, share in holdout_accuracy(labels, classifiers).collect():
+        log.info("Holdout accuracy for %s: %s over %d labels", target, share, count)
     return classifiers

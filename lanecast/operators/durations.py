@@ -55,6 +55,6 @@ def approximate_road_quantiles(
             sketch.alias("quantiles"),
         )
     )
-    return roads.where((F.col("incident_count") >= min_incidents) & (F.col("n") > 0)).select(
-        "road", "n", *(F.col("quantiles")[index].alias(name) for index, name in enumerate(QUANTILES))
-    )
+    estimates = [F.col("quantiles")[index].alias(name) for index, name in enumerate(QUANTILES)]
+    has_prior = F.col("incident_count") >= min_incidents
+    return roads.where(has_prior & (F.col("n") > 0)).select("road", "n", *estimates)

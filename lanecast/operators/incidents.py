@@ -34,7 +34,8 @@ def classify_by_keywords(rows: DataFrame) -> DataFrame:
 
 def enrich_by_rules(rows: DataFrame) -> DataFrame:
     """The :data:`Enricher` that needs no model. It runs row by row, without a shuffle."""
-    return classify_by_keywords(rows).withColumn("extracted_fields", extracted_fields("description"))
+    fields = extracted_fields("description")
+    return classify_by_keywords(rows).withColumn("extracted_fields", fields)
 
 
 def enrich_incidents(typed: DataFrame, enricher: Enricher = enrich_by_rules) -> DataFrame:

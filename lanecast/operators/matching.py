@@ -39,8 +39,9 @@ _CONTAINED_PIECES = f"""
         FROM keyed_corridors
     ),
     cuts AS (
-        SELECT /*+ BROADCAST(heads) */ starts.*,
-               explode(sequence(shortest, least(longest, length(corridor_key) - start + 1))) AS width
+        SELECT /*+ BROADCAST(heads) */ starts.*, explode(
+            sequence(shortest, least(longest, length(corridor_key) - start + 1))
+        ) AS width
         FROM starts JOIN heads
           ON head = substring(corridor_key, start, {MIN_KEY_LENGTH})
          AND shortest <= length(corridor_key) - start + 1

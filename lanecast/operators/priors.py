@@ -47,17 +47,26 @@ def pooled_priors(enriched: DataFrame, min_incidents: int = MIN_INCIDENTS) -> Da
     return where_computed(priors, is_usable)
 
 
+def tally_counts() -> list[Column]:
+    """Aggregates of incidents that add up exactly across inputs: the :data:`TALLY_COUNTS`."""
+    return [
+        F.count("*").alias("incidents"),
+        F.count("duration_min").alias("timed_incidents"),
+        total_seconds("duration_min").alias("duration_seconds"),
+    ]
+
+
+def totals_of_tallies() -> list[Column]:
+    """Aggregates of :func:`tally_counts` that give a prior's count and mean duration."""
+    return [
+        F.sum("incidents").alias("incident_count"),
+        mean_minutes(F.sum("duration_seconds"), F.sum("timed_incidents")).alias("avg_duration_min"),
+    ]
+
+
 def tally_incidents(enriched: DataFrame) -> DataFrame:
-    """Counts per road, hour and category. Tallies of different inputs add up exactly."""
-    return (
-        on_named_roads(enriched)
-        .groupBy(*TALLY_KEYS)
-        .agg(
-            F.count("*").alias("incidents"),
-            F.count("duration_min").alias("timed_incidents"),
-            total_seconds("duration_min").alias("duration_seconds"),
-        )
-    )
+    """Counts per road, hour and category, which is all that priors need of the incidents."""
+    return on_named_roads(enriched).groupBy(*TALLY_KEYS).agg(*tally_counts())
 
 
 def priors_from_tallies(tallies: DataFrame, min_incidents: int = MIN_INCIDENTS) -> DataFrame:
@@ -73,8 +82,7 @@ def priors_from_tallies(tallies: DataFrame, min_incidents: int = MIN_INCIDENTS)
     hour_rank = F.when(F.col("hour").isNotNull(), F.struct("incidents", -F.col("hour")))
     categories = F.array_distinct(F.flatten(F.collect_list("categories")))
     priors = hours.groupBy("road").agg(
-        F.sum("incidents").alias("incident_count"),
-        mean_minutes(F.sum("duration_seconds"), F.sum("timed_incidents")).alias("avg_duration_min"),
+        *totals_of_tallies(),
         F.max_by("hour", hour_rank).alias("busiest_hour"),
         F.sort_array(categories).alias("observed_categories"),
         *(F.sum(name).alias(name) for name in further),

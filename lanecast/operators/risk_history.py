@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanecast.functions.times import clock_hour
@@ -69,3 +69,23 @@ def backtest(outcomes: DataFrame, band_width: int = 10) -> DataFrame:
         F.count("*").alias("corridor_hours"), F.count_if("hit").alias("hits")
     )
     return bands.withColumn("hit_rate", F.col("hits") / F.col("corridor_hours"))
+
+
+def threshold_curve(outcomes: DataFrame) -> DataFrame:
+    """What alerting at each score or above would have given in :func:`hourly_outcomes`.
+
+    ``precision`` is the share of alerted hours that an incident followed, and ``recall`` the share
+    of all such hours that were alerted. The windows see one row per score.
+    """
+    scores = outcomes.groupBy(F.col("risk_score").alias("threshold")).agg(
+        F.count("*").alias("hours"), F.count_if("hit").alias("hits")
+    )
+    at_or_above = Window.orderBy(F.desc("threshold"))
+    alerted, caught = F.sum("hours").over(at_or_above), F.sum("hits").over(at_or_above)
+    return scores.select(
+        "threshold",
+        alerted.alias("alerted_hours"),
+        caught.alias("hits"),
+        (caught / alerted).alias("precision"),
+        F.try_divide(caught, F.sum("hits").over(Window.partitionBy())).alias("recall"),
+    )

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from lanecast.functions.names import name_key
 from lanecast.operators.components import connected_components
+from lanecast.operators.incidents import on_named_roads
 from lanecast.operators.matching import best_match, containment_join
-from lanecast.operators.priors import road_priors
+from lanecast.operators.priors import road_priors, tally_counts, totals_of_tallies
 from lanecast.operators.readings import polled_corridors
 from lanecast.operators.skew import lookup
 from lanecast.rules import MIN_INCIDENTS
@@ -98,3 +99,20 @@ def alias_groups(incidents: DataFrame, min_links: int = 5) -> DataFrame:
         F.sum("n").alias("group_incidents"),
     )
     return lookup(members, groups, ["component"]).drop("component", "n")
+
+
+def alias_priors(
+    enriched: DataFrame, groups: DataFrame, min_incidents: int = MIN_INCIDENTS
+) -> DataFrame:
+    """Priors in which every key of :func:`alias_groups` is a road with its group's history."""
+    keyed = on_named_roads(enriched).groupBy("road_inc").agg(*tally_counts())
+    pooled = (
+        keyed.withColumn("road_key", name_key("road_inc"))
+        .join(groups, "road_key")
+        .groupBy("group_key")
+        .agg(*totals_of_tallies())
+        .where(F.col("incident_count") >= min_incidents)
+    )
+    return lookup(groups, pooled, ["group_key"]).select(
+        F.col("road_key").alias("road"), "incident_count", "avg_duration_min"
+    )

@@ -16,14 +16,18 @@ from lanecast.sources.storage import materialize
 _BLOCK = timedelta(days=1)
 
 
-def _count_per_road(enriched: DataFrame, slots: list[Column | str], min_incidents: int) -> DataFrame:
+def _count_per_road(
+    enriched: DataFrame, slots: list[Column | str], min_incidents: int
+) -> DataFrame:
     """Incidents per road and calendar slot, for the roads that have a prior.
 
     The windows here and in the callers see one row per slot, never a road's incidents.
     """
     counts = on_named_roads(enriched).groupBy("road", *slots).agg(F.count("*").alias("n"))
     has_prior = F.sum("n").over(Window.partitionBy("road")) >= min_incidents
-    return counts.withColumn("_has_prior", has_prior).where("_has_prior").drop("_has_prior").dropna()
+    known = counts.withColumn("_has_prior", has_prior).where("_has_prior").drop("_has_prior")
+    # Incidents without a start count towards the prior, but fall in no slot.
+    return known.dropna()
 
 
 def week_profile(enriched: DataFrame, min_incidents: int = MIN_INCIDENTS) -> DataFrame:

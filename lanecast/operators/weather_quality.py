@@ -30,9 +30,8 @@ def classify_lines(files: DataFrame, late_after: timedelta = timedelta(minutes=1
     The class is the first of :data:`LINE_CLASSES` that fits, or null for a blank line; an empty
     file is one blank line. ``line`` holds the original text of unusable lines only.
     """
-    lines = files.select(
-        "file_name", "landed_at", F.posexplode(F.split("content", "\r\n?|\n")).alias("index", "line")
-    )
+    numbered = F.posexplode(F.split("content", "\r\n?|\n")).alias("index", "line")
+    lines = files.select("file_name", "landed_at", numbered)
     parsed = lines.withColumn("reading", F.when(has_content("line"), parse_reading("line")))
     line_class = (
         F.when(~has_content("line"), F.lit(None))

@@ -21,10 +21,12 @@ def incident_precip_correlation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often an incident followed within the next hour, at each level of the score."""
-    data = Dataset(spark, data_dir)
-    readings = data.read("weather_readings")
-    outcomes = risk_history.hourly_outcomes(readings, data.roads(), data.enriched())
-    return risk_history.backtest(outcomes)
+    return risk_history.backtest(Dataset(spark, data_dir).outcomes())
+
+
+def alert_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many alerts each threshold would have raised, and how many incidents they foretold."""
+    return risk_history.threshold_curve(Dataset(spark, data_dir).outcomes())
 
 
 def high_risk_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,15 @@ SELECT risk_score // 10 * 10 AS score_band, count(*) AS corridor_hours,
 FROM ({HOURLY_OUTCOMES_SQL})
 GROUP BY score_band"""
 
+ALERT_THRESHOLD_CURVE_SQL = f"""
+WITH outcomes AS ({HOURLY_OUTCOMES_SQL})
+SELECT threshold, count(*) AS alerted_hours, count(*) FILTER (hit) AS hits,
+       hits / alerted_hours AS precision,
+       hits / nullif((SELECT count(*) FROM outcomes WHERE hit), 0) AS recall
+FROM (SELECT DISTINCT risk_score AS threshold FROM outcomes)
+JOIN outcomes ON risk_score >= threshold
+GROUP BY threshold"""
+
 HIGH_RISK_EPISODES_SQL = f"""
 WITH points AS (
     SELECT corridor, reading_time, max(risk_score) AS score FROM ({TIMED_SCORES_SQL}) GROUP BY ALL

@@ -8,6 +8,7 @@ from lanecast.operators.incidents import enrich_incidents, type_incidents
 from lanecast.operators.matching import Match
 from lanecast.operators.priors import road_priors
 from lanecast.operators.risk import corridor_risk, corridor_roads
+from lanecast.operators.risk_history import hourly_outcomes
 from lanecast.session import configure
 from lanecast.sources.folders import restore_to_scratch
 from lanecast.sources.incident_csv import read_incident_exports
@@ -91,9 +92,14 @@ class Dataset:
         """:meth:`risk` without the mean duration, which spares parsing any incident's times."""
         return corridor_risk(self.read("weather_readings"), self.priors()).drop("avg_duration_min")
 
+    def outcomes(self) -> DataFrame:
+        """Each corridor's score per hour, and whether an incident followed."""
+        return hourly_outcomes(self.read("weather_readings"), self.roads(), self.enriched())
+
     def _on_all_cores(self, table: str) -> DataFrame:
         """A table, spread out if it is one small file, which a single task would have to parse."""
         rows, size = self.read(table), file_size(self.spark, self.path(table))
         if size is None or not 2 * _TASK_BYTES <= size <= _ROW_GROUP_BYTES:
             return rows
-        return rows.repartition(min(size // _TASK_BYTES, self.spark.sparkContext.defaultParallelism))
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows.repartition(min(size // _TASK_BYTES, cores))

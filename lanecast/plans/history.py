@@ -16,6 +16,7 @@ from lanecast.operators.incidents import (
 )
 from lanecast.operators.model_enrichment import model_enricher
 from lanecast.operators.priors import pooled_priors
+from lanecast.operators.road_names import alias_groups
 from lanecast.plans.dataset import Dataset
 from lanecast.schemas import INCIDENT_COLUMNS
 from lanecast.sources.storage import materialize
@@ -72,6 +73,11 @@ def road_priors_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return pooled_priors(Dataset(spark, data_dir).enriched())
 
 
+def road_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of names that mean one road, through chains of typed and mapped names."""
+    return alias_groups(Dataset(spark, data_dir).read("incidents"))
+
+
 def history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all history tables from the archived CSV exports, and return the priors."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanecast.models import duration, text
 from lanecast.models.risk_weights import fit_risk_weights
-from lanecast.operators.risk_history import hourly_outcomes
 from lanecast.plans.dataset import Dataset
 from lanecast.sources.storage import materialize
 
@@ -28,6 +27,15 @@ def field_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.predict(data.descriptions(), classifiers)
 
 
+def text_model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout accuracy of the learned classifiers beside the offline rules, to choose by."""
+    labels = Dataset(spark, data_dir).read("description_labels")
+    classifiers = text.train_and_report(labels, [text.CATEGORY, text.SEVERITY, text.EMERGENCY])
+    learned = text.holdout_accuracy(labels, classifiers).toDF("target", "labels", "model_accuracy")
+    by_rules = text.rule_accuracy(labels).toDF("target", "labels", "rule_accuracy")
+    return learned.join(by_rules, ["target", "labels"])
+
+
 def duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the duration of the incidents of every fifth day, from those of the other days."""
     training, test = duration.split_by_day(Dataset(spark, data_dir).enriched())
@@ -42,6 +50,4 @@ def duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a weight to each term of the risk score from the incidents that followed."""
-    data = Dataset(spark, data_dir)
-    readings = data.read("weather_readings")
-    return fit_risk_weights(hourly_outcomes(readings, data.roads(), data.enriched()))
+    return fit_risk_weights(Dataset(spark, data_dir).outcomes())

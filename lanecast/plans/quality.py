@@ -38,11 +38,6 @@ def corridor_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return road_names.audit_matches(data.read("weather_readings"), data.enriched())
 
 
-def road_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of names that mean one road, through chains of typed and mapped names."""
-    return road_names.alias_groups(Dataset(spark, data_dir).read("incidents"))
-
-
 def category_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the keyword rules disagree with hand-assigned categories."""
     return incident_quality.category_confusion(Dataset(spark, data_dir).read("description_labels"))

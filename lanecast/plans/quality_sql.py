@@ -109,24 +109,6 @@ LEFT JOIN (
 ) found USING (corridor)
 LEFT JOIN ({ROAD_PRIORS_NORMALIZED_SQL}) pooled ON pooled.road_key = {key("chosen.road")}"""
 
-ROAD_ALIAS_GROUPS_SQL = f"""
-WITH RECURSIVE
-named AS (SELECT {key("road_inc")} AS typed, {key("road_tmc")} AS mapped FROM incidents),
-both_ways AS (SELECT typed AS a, mapped AS b FROM named UNION ALL SELECT mapped, typed FROM named),
-links AS (
-    SELECT a, b FROM both_ways WHERE a <> '' AND b <> '' AND a <> b
-    GROUP BY a, b HAVING count(*) >= 5
-),
-reach AS (
-    SELECT DISTINCT a AS road_key, a AS reached FROM both_ways WHERE a <> ''
-    UNION
-    SELECT road_key, b FROM reach JOIN links ON a = reached
-)
-SELECT road_key, min(reached) AS group_key, count(*) AS group_size,
-       coalesce(sum(n), 0)::BIGINT AS group_incidents
-FROM reach LEFT JOIN (SELECT typed, count(*) AS n FROM named GROUP BY typed) ON typed = reached
-GROUP BY road_key"""
-
 CATEGORY_CONFUSION_SQL = f"""
 SELECT *, n / sum(n) OVER (PARTITION BY category) AS share
 FROM (

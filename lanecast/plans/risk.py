@@ -7,10 +7,10 @@ from lanecast import tables
 from lanecast.jobs.application import publish_risk_view, run_application
 from lanecast.jobs.weather import ingest_readings
 from lanecast.models.hosted import HostedModel
-from lanecast.operators import matching
+from lanecast.operators import matching, risk
 from lanecast.operators.alerts import generate_alerts, mark_alerted, with_prompts
 from lanecast.operators.readings import parse_observations, polled_corridors
-from lanecast.operators.risk import score_readings
+from lanecast.operators.road_names import alias_groups, alias_priors
 from lanecast.plans.dataset import Dataset
 from lanecast.sources.folders import restore_files
 from lanecast.sources.landing import stream_landed_readings
@@ -36,6 +36,14 @@ def corridor_risk_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).risk(match="exact")
 
 
+def corridor_risk_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every corridor on all the history of its own road, under any spelling or alias."""
+    data = Dataset(spark, data_dir)
+    priors = alias_priors(data.enriched(), alias_groups(data.read("incidents")))
+    readings = data.read("weather_readings")
+    return risk.corridor_risk(readings, priors, match="exact", keep_unmatched=True)
+
+
 def containment_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every road whose name is contained in a corridor's name, ranked per corridor."""
     data = Dataset(spark, data_dir)
@@ -45,7 +53,7 @@ def containment_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of every stored reading, not just the newest, with its three terms."""
     data = Dataset(spark, data_dir)
-    return score_readings(data.read("weather_readings"), data.roads())
+    return risk.score_readings(data.read("weather_readings"), data.roads())
 
 
 def alert_prompts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,13 @@
 """The risk queries in DuckDB SQL, over views named after the input tables."""
 
-from lanecast.plans.history_sql import HISTORY_REFRESH_SQL, ROAD_PRIORS_SQL, key
+from lanecast.plans.history_sql import (
+    DESCRIBED_INCIDENTS_SQL,
+    HISTORY_REFRESH_SQL,
+    MEAN_DURATION,
+    ROAD_ALIAS_GROUPS_SQL,
+    ROAD_PRIORS_SQL,
+    key,
+)
 from lanecast.plans.weather_sql import (
     MEASUREMENTS,
     PARSE_OBSERVATIONS_SQL,
@@ -63,6 +70,18 @@ CORRIDOR_RISK_KEEP_UNMATCHED_SQL = _risk(join="LEFT JOIN")
 
 CORRIDOR_RISK_EXACT_SQL = _risk(condition=_EXACT)
 
+_ALIAS_PRIORS = f"""
+WITH aliases AS ({ROAD_ALIAS_GROUPS_SQL})
+SELECT road_key AS road, incident_count, avg_duration_min
+FROM aliases JOIN (
+    SELECT group_key, count(*) AS incident_count, {MEAN_DURATION} AS avg_duration_min
+    FROM ({DESCRIBED_INCIDENTS_SQL}) JOIN aliases USING (road_key)
+    GROUP BY group_key
+    HAVING incident_count >= 5
+) USING (group_key)"""
+
+CORRIDOR_RISK_POOLED_SQL = _risk(priors=_ALIAS_PRIORS, condition=_EXACT, join="LEFT JOIN")
+
 CONTAINMENT_JOIN_SQL = f"""
 SELECT corridor, road, corridor_key, road_key, incident_count, match_rank
 FROM ({_candidates("weather_readings", ROAD_PRIORS_SQL, _CONTAINED)})"""

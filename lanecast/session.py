@@ -1,5 +1,7 @@
 """Session settings that the jobs rely on."""
 
+from collections.abc import Mapping
+
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
@@ -15,9 +17,24 @@ _REQUIRED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# These can only be set when a session is created.
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # A run has several hundred generated classes, and an evicted one is compiled and warmed anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _FEWEST_LISTING_TASKS = 16
 
 
+def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A configured session with further ``settings``. Any other session works as well."""
+    builder = SparkSession.builder.appName("lanecast").config(map={**_AT_START, **(settings or {})})
+    return configure(builder.getOrCreate())
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings, and tuning defaults where the caller has set none."""
     for key, value in _REQUIRED.items():

@@ -1,9 +1,11 @@
 """The catalog namespace in which the jobs keep their tables and views."""
 
+import atexit
 import logging
 import re
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -56,8 +58,16 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty namespace whose files last until the application ends."""
-        return cls.open(spark, f"lanecast_{uuid.uuid4().hex}", storage.scratch_folder(spark))
+        """A new, empty namespace in a scratch folder. Both last until the application ends."""
+        namespace = f"lanecast_{uuid.uuid4().hex}"
+
+        @atexit.register
+        def drop_from_catalog() -> None:
+            # This cannot work if the caller has stopped the session by now.
+            with suppress(Exception):
+                spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
+
+        return cls.open(spark, namespace, storage.scratch_folder(spark))
 
     def qualified(self, name: str) -> str:
         """The name by which SQL refers to a table or view."""

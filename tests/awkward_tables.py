@@ -96,7 +96,8 @@ BAD_BODIES = [
     "{'current': {}}",
     '{"hourly": {"current": {}}}',
 ]
-BAD_LINES = ["", "  ", "retrying", '{"ts": "2024-03-01T0', '{"corridor": "T"}{"corridor": "T"}', "{}"]
+BAD_LINES = ["", "  ", "retrying", '{"ts": "2024-03-01T0', '{"corridor": "T"}{"lat": 1}', "{}"]
+ODD_FIELDS = [{"wind_kmh": "n/a"}, {"weather_code": 3.5}, {"lon": 2, "x": 1}]
 
 
 def _export_time(time: datetime) -> str:
@@ -164,7 +165,7 @@ def _landed_line(rng: random.Random) -> str:
     if rng.random() < 0.15:
         return rng.choice(BAD_LINES)
     fields = dict(zip(READING_COLUMNS, _reading(rng), strict=True))
-    fields.update(rng.choice([{}, {}, {"wind_kmh": "n/a"}, {"weather_code": 3.5}, {"lon": 2, "x": 1}]))
+    fields.update(rng.choice([{}, {}, *ODD_FIELDS]))
     return json.dumps({name: value for name, value in fields.items() if rng.random() < 0.95})
 
 

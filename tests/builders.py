@@ -77,7 +77,8 @@ def priors(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 
 def write_export(path: Path, incidents: list[dict]) -> None:
     """Write incidents without commas or quotes as a CSV export."""
-    records = [",".join(row.get(name) or "" for name in schemas.INCIDENT_COLUMNS) for row in incidents]
+    columns = schemas.INCIDENT_COLUMNS
+    records = [",".join(row.get(name) or "" for name in columns) for row in incidents]
     path.parent.mkdir(exist_ok=True)
     path.write_text("\n".join([CSV_HEADER, *records]) + "\n")
 

@@ -101,8 +101,8 @@ def test_runs_do_not_depend_on_the_block(spark, block):
 def test_running_total_does_not_depend_on_the_block(spark, block):
     points = timeline(3)
     expected = [
-        (*point, sum(value for key, time, _, value in points if key == point[0] and time <= point[1]))
-        for point in points
+        (key, time, *rest, sum(value for k, t, _, value in points if k == key and t <= time))
+        for key, time, *rest in points
     ]
     timelines = as_timelines(spark, points, block)
     found = running_total(timelines, ["key"], "time", F.col("value"), "total")

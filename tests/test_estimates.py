@@ -20,7 +20,7 @@ from lanecast.operators.risk import SCORE_TERMS
 from lanecast.plans import analysis, learning, reports
 from lanecast.plans.analysis_sql import HOURLY_OUTCOMES_SQL
 from lanecast.plans.dataset import Dataset
-from lanecast.plans.history_sql import DESCRIBED_INCIDENTS_SQL, ROAD_PRIORS_SQL
+from lanecast.plans.history_sql import CATEGORY, DESCRIBED_INCIDENTS_SQL, ROAD_PRIORS_SQL
 from lanecast.rules import CATEGORIES
 from tests.builders import frame
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
@@ -54,6 +54,18 @@ def test_field_model_is_accurate_on_held_out_labels(spark, sample_dir):
     assert_matches_sql(answered, sample_dir, DESCRIPTION_COUNTS)
 
 
+def test_the_scorecard_sets_the_models_against_the_rules(spark, sample_dir):
+    sql = f"""
+        SELECT count(*), avg((category = {CATEGORY})::INT), count(involves_emergency_vehicles)
+        FROM description_labels WHERE holdout"""
+    ((labels, rule_accuracy, emergency_labels),) = rows_of(run_sql(sample_dir, sql))
+    card = {row.target: row for row in learning.text_model_scorecard(spark, sample_dir).collect()}
+    assert (card["category"].labels, card["severity"].labels) == (labels, labels)
+    assert card["involves_emergency_vehicles"].labels == emergency_labels
+    assert card["category"].rule_accuracy == pytest.approx(rule_accuracy)
+    assert all(row.model_accuracy > row.rule_accuracy for row in card.values())
+
+
 def test_held_out_and_unknown_labels_teach_nothing(spark):
     labels = [(0, "ladder", "Debris", "MINOR", True, False)] * 3
     labels += [(0, "ladder", "Debris", "MINOR", None, False)] * 30

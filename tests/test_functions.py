@@ -86,7 +86,8 @@ def test_reading_times_must_be_well_formed(spark):
 
 def test_time_grid_also_holds_before_the_epoch(spark):
     step = timedelta(minutes=10)
-    instants = frame(spark, [(datetime(1969, 12, 31, 23, 55),), (datetime(2024, 3, 1),)], "t timestamp")
+    rows = [(datetime(1969, 12, 31, 23, 55),), (datetime(2024, 3, 1),)]
+    instants = frame(spark, rows, "t timestamp")
     assert rows_of(instants.select(times.floor_time("t", step), times.ceil_time("t", step))) == [
         (datetime(1969, 12, 31, 23, 50), datetime(1970, 1, 1)),
         (datetime(2024, 3, 1), datetime(2024, 3, 1)),

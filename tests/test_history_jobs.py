@@ -26,7 +26,10 @@ def test_csv_values_stay_as_they_were_written(spark, tmp_path):
     (tmp_path / "c.csv").touch()
     assert_rows(
         read_incident_csv(spark, str(tmp_path)),
-        [("1", " 02 ", None, None, "x", None, None, 'a, "b"', "Rain", "3"), ("#2", "1", *[None] * 8)],
+        [
+            ("1", " 02 ", None, None, "x", None, None, 'a, "b"', "Rain", "3"),
+            ("#2", "1", *[None] * 8),
+        ],
     )
 
 

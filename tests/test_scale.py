@@ -41,7 +41,8 @@ def facts(spark):
 def test_salt_spreads_copies_and_null_keys_without_changing_the_result(spark, facts, how):
     dimension = spark.range(5000).selectExpr("id AS key", "-id AS value")
     with session_settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "32"}):
-        plain, salted = facts.join(dimension, "key", how), salted_join(facts, dimension, ["key"], how)
+        plain = facts.join(dimension, "key", how)
+        salted = salted_join(facts, dimension, ["key"], how)
         assert rows_of(salted) == rows_of(plain)
         assert largest_share(plain) > 1 / 3
         assert largest_share(salted) < 1 / 10

@@ -78,7 +78,11 @@ STREAMS = {
         windows.read_storms,
         streams_sql.STREAM_STORM_SESSIONS_SQL,
     ),
-    "road_hours": (start_road_hours, windows.read_road_hours, streams_sql.STREAM_INCIDENT_WEATHER_SQL),
+    "road_hours": (
+        start_road_hours,
+        windows.read_road_hours,
+        streams_sql.STREAM_INCIDENT_WEATHER_SQL,
+    ),
 }
 
 
@@ -119,9 +123,15 @@ def test_stream_resumes_without_losing_or_doubling_rows(
     assert_matches_sql(read(new_catalog), awkward_dir, sql)
 
 
-def test_a_stop_while_a_day_is_being_replaced_loses_nothing(spark, warehouse, tmp_path, monkeypatch):
+@pytest.fixture
+def landed(spark, tmp_path):
+    """The test's own folder as a stream of readings."""
+    return stream_landed_readings(spark, str(tmp_path))
+
+
+def test_a_stop_while_a_day_is_replaced_loses_nothing(landed, warehouse, tmp_path, monkeypatch):
     def run():
-        finish(windows.start_hourly_weather(stream_landed_readings(spark, str(tmp_path)), warehouse))
+        finish(windows.start_hourly_weather(landed, warehouse))
 
     land(tmp_path / "1.json", [reading("08:10:00"), reading("09:10:00")])
     run()
@@ -140,9 +150,9 @@ def test_a_stop_while_a_day_is_being_replaced_loses_nothing(spark, warehouse, tm
     assert_rows(hours, [(8, 2), (9, 1)])
 
 
-def test_a_batch_rewrites_only_the_days_it_touches(spark, warehouse, tmp_path):
+def test_a_batch_rewrites_only_the_days_it_touches(landed, warehouse, tmp_path):
     def run() -> set[str]:
-        finish(windows.start_hourly_weather(stream_landed_readings(spark, str(tmp_path)), warehouse))
+        finish(windows.start_hourly_weather(landed, warehouse))
         return set(warehouse.table(tables.WEATHER_HOURLY).inputFiles())
 
     land(tmp_path / "1.json", [reading(), reading(ts="2020-01-01T00:00:00")])
@@ -152,25 +162,25 @@ def test_a_batch_rewrites_only_the_days_it_touches(spark, warehouse, tmp_path):
     assert [Path(name).parent.name for name in kept] == ["day=2024-03-01"]
 
 
-def test_a_late_reading_joins_two_storms(spark, warehouse, tmp_path):
+def test_a_late_reading_joins_two_storms(landed, warehouse, tmp_path):
     def storms_after(name, *clocks):
         land(tmp_path / name, [reading(clock, weather_code=95) for clock in clocks])
-        finish(windows.start_storms(stream_landed_readings(spark, str(tmp_path)), warehouse))
+        finish(windows.start_storms(landed, warehouse))
         return windows.read_storms(warehouse).select("first_at", "readings")
 
     day = datetime(2024, 3, 1)
+    just_too_late = (day.replace(hour=6, microsecond=1), 1)
     assert_rows(storms_after("empty.json"), [])
     assert_rows(
         storms_after("1.json", "00:00:00", "04:00:00", "06:00:00.000001"),
-        [(day, 1), (day.replace(hour=4), 1), (day.replace(hour=6, microsecond=1), 1)],
+        [(day, 1), (day.replace(hour=4), 1), just_too_late],
     )
-    assert_rows(storms_after("2.json", "02:00:00"), [(day, 3), (day.replace(hour=6, microsecond=1), 1)])
+    assert_rows(storms_after("2.json", "02:00:00"), [(day, 3), just_too_late])
 
 
-def test_unusable_rows_are_quarantined_with_their_repeats(spark, warehouse, tmp_path):
+def test_unusable_rows_are_quarantined_with_their_repeats(landed, warehouse, tmp_path):
     def run():
-        feed = stream_landed_readings(spark, str(tmp_path))
-        finish(start_deduplication(feed, warehouse), start_quarantine(feed, warehouse))
+        finish(start_deduplication(landed, warehouse), start_quarantine(landed, warehouse))
 
     land(tmp_path / "1.json", [reading(ts="soon")] * 2)
     run()

@@ -83,7 +83,8 @@ def test_the_hosted_model_sends_one_chat_request_per_prompt():
     # The token is made up for the test.
     model = hosted.HostedModel(URL, "small", "not-a-real-token", opener=endpoint)
     assert model(["a", "b", "c"]) == ["A", "B", "C"]
-    assert {request.get_header("Authorization") for request in requests} == {"Bearer not-a-real-token"}
+    credentials = {request.get_header("Authorization") for request in requests}
+    assert credentials == {"Bearer not-a-real-token"}
     assert {json.loads(request.data)["model"] for request in requests} == {"small"}
     assert "not-a-real-token" not in repr(model)
 
@@ -124,14 +125,16 @@ def test_queries_use_the_hosted_model_when_there_is_one(spark, awkward_dir, monk
     monkeypatch.setattr(history, "HostedModel", Settings)
     monkeypatch.setattr(risk, "HostedModel", Settings)
     enriched = history.hosted_model_enrichment(spark, awkward_dir)
-    assert_rows(enriched.select("incident_category", "enriched_by").distinct(), [("Roadwork", "model")])
+    answers = enriched.select("incident_category", "enriched_by").distinct()
+    assert_rows(answers, [("Roadwork", "model")])
     alerts = risk.hosted_model_alerts(spark, awkward_dir).dropna()
     assert_rows(alerts.select("written_by").distinct(), [("model",)])
 
 
 def test_queries_say_so_when_there_is_no_hosted_model(spark, awkward_dir):
-    by_rules = history.hosted_model_enrichment(spark, awkward_dir).where("enriched_by = 'rules'")
-    assert_matches_sql(by_rules.drop("enriched_by"), awkward_dir, history_sql.INCIDENTS_ENRICHED_SQL)
+    enriched = history.hosted_model_enrichment(spark, awkward_dir)
+    by_rules = enriched.where("enriched_by = 'rules'").drop("enriched_by")
+    assert_matches_sql(by_rules, awkward_dir, history_sql.INCIDENTS_ENRICHED_SQL)
     alerts = risk.hosted_model_alerts(spark, awkward_dir)
     assert alerts.where("written_by = 'model'").isEmpty()
     assert_matches_sql(alerts.drop("written_by"), awkward_dir, risk_sql.CORRIDOR_ALERTS_SQL)

@@ -37,7 +37,7 @@ def test_a_poll_asks_once_per_corridor_and_skips_only_the_failures(spark, wareho
             raise TimeoutError("too slow")
         return Answer(bodies[location["lat"]], 200)
 
-    places = {name: (lat, 8) for lat, name in enumerate(["snow", "bare", "null", "html", "slow"], 1)}
+    places = {"snow": (1, 8), "bare": (2, 8), "null": (3, 8), "html": (4, 8), "slow": (5, 8)}
     skipped = poll_weather(corridors_from(spark, places), transport, str(landing))
 
     assert rows_of(skipped) == [
