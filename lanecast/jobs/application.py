@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from lanecast import tables
 from lanecast.jobs.history import refresh_history
-from lanecast.jobs.weather import ingest_landing
 from lanecast.operators.alerts import generate_alerts
 from lanecast.operators.incidents import enrich_by_rules
 from lanecast.operators.inference import TextModel
@@ -15,10 +14,11 @@ from lanecast.operators.matching import Match
 from lanecast.operators.model_enrichment import model_enricher
 from lanecast.operators.risk import corridor_risk_sql
 from lanecast.rules import DEFAULT_SCORING, ScoreRules
-from lanecast.sources.landing import land_readings
+from lanecast.sources.landing import land_readings, stream_landed_readings
 from lanecast.sources.storage import materialize
 from lanecast.sources.warehouse import Warehouse
-from lanecast.streaming.control import RunMode
+from lanecast.streaming.control import RunMode, alongside
+from lanecast.streaming.ingest import start_ingest
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +42,7 @@ def publish_risk_view(
     """Define the risk view over the readings and priors tables. Every read scores them afresh."""
     readings, priors = warehouse.qualified(readings_table), warehouse.qualified(tables.ROAD_PRIORS)
     for table in (readings_table, tables.ROAD_PRIORS):
-        warehouse.register(table)
+        warehouse.refresh(table)
     query = corridor_risk_sql(readings, priors, rules, match, keep_unmatched)
     return warehouse.publish_view(tables.CORRIDOR_RISK, query)
 
@@ -60,13 +60,13 @@ def run_application(
     With a ``model`` it enriches the incidents and words the alerts; otherwise the offline rules
     do. The ingestion stream has stopped by the time this returns or raises.
     """
-    enricher = enrich_by_rules if model is None else model_enricher(model)
-    row_counts = refresh_history(warehouse, csv_folder, enricher)
     if new_readings is not None:
         land_readings(new_readings, landing_folder)
-    row_counts[tables.WEATHER_LIVE] = ingest_landing(
-        warehouse, landing_folder, RunMode(checkpoint=checkpoint)
-    )
+    landed = stream_landed_readings(warehouse.spark, landing_folder)
+    enricher = enrich_by_rules if model is None else model_enricher(model)
+    with alongside(start_ingest(landed, warehouse, RunMode(checkpoint=checkpoint))):
+        row_counts = refresh_history(warehouse, csv_folder, enricher)
+    row_counts[tables.WEATHER_LIVE] = warehouse.report_rows(tables.WEATHER_LIVE)
     # One read of the view serves the count, the alerts and the caller.
     risk = materialize(publish_risk_view(warehouse))
     row_counts[tables.CORRIDOR_RISK] = risk.count()

@@ -16,7 +16,7 @@ from lanecast.operators.incidents import (
 )
 from lanecast.operators.priors import TALLY_COUNTS, TALLY_KEYS, priors_from_tallies, tally_incidents
 from lanecast.operators.ranking import first_per_key
-from lanecast.operators.skew import salted_join
+from lanecast.operators.skew import lookup, salted_join
 from lanecast.schemas import INCIDENT_COLUMNS
 from lanecast.sources.storage import materialize
 from lanecast.sources.warehouse import AlternatingTable, Warehouse
@@ -52,7 +52,8 @@ def update_priors(warehouse: Warehouse, exports: DataFrame) -> DataFrame:
     """
     table = AlternatingTable(warehouse, tables.ROAD_TALLIES)
     stored = warehouse.table(tables.ROAD_TALLIES)
-    unseen = materialize(exports.join(stored.select("source_file"), "source_file", "left_anti"))
+    counted = stored.select("source_file").where(F.col("source_file").isNotNull())
+    unseen = materialize(lookup(exports, counted, ["source_file"], "left_anti"))
     merged = (
         stored.unionByName(unseen.select("source_file"), allowMissingColumns=True)
         .unionByName(

@@ -42,7 +42,7 @@ def salted_join(
     how: str = "inner",
     key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left shuffle join in which the facts of busy keys spread over many tasks.
+    """An inner, left or anti join in which the facts of busy keys spread over many tasks.
 
     Only the dimension rows of those keys are copied. ``key_source`` can name a table that is
     cheaper to scan than the facts and has the same busy keys.

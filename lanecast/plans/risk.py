@@ -16,6 +16,8 @@ from lanecast.sources.folders import restore_files
 from lanecast.sources.landing import stream_landed_readings
 from lanecast.sources.storage import materialize, scratch_folder
 from lanecast.sources.warehouse import Warehouse
+from lanecast.streaming.control import alongside
+from lanecast.streaming.ingest import start_ingest
 
 
 def corridor_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +95,8 @@ def risk_view_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = scratch_folder(spark)
     # A table that a stream fills takes rows from that stream only, so it carries the history too.
     feed = data.stream("weather_readings").unionByName(stream_landed_readings(spark, landing))
-    ingest_readings(warehouse, feed)
-    warehouse.replace(tables.ROAD_PRIORS, data.priors())
+    with alongside(start_ingest(feed, warehouse)):
+        warehouse.replace(tables.ROAD_PRIORS, data.priors())
     before = materialize(
         publish_risk_view(warehouse).select(
             "corridor", F.col("ts").alias("ts_before"), F.col("risk_score").alias("score_before")

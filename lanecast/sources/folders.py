@@ -25,11 +25,26 @@ def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else folder)
 
 
+def _put(file_system: fs.FileSystem, folder: str, name: str, content: pa.Buffer) -> None:
+    if not name or "/" in name or name.startswith(_HIDDEN):
+        raise ValueError(f"Not the name of a data file: {name!r}")
+    target = f"{folder}/{name}"
+    if file_system.get_file_info(target).is_file:
+        with file_system.open_input_file(target) as present:
+            if not present.read_buffer().equals(content):
+                raise FileExistsError(f"{target} exists with other content")
+        return
+    draft = f"{folder}/.{uuid.uuid4().hex}"
+    with file_system.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    file_system.move(draft, target)
+
+
 def restore_files(archive: DataFrame, folder: str) -> int:
     """Write each row's ``content`` to ``folder`` under its ``file_name``; return how many.
 
-    A file is written under a hidden name and then renamed, so a stream never sees half of it and
-    a retried task only writes the same file again.
+    A file is written under a hidden name and then renamed, so a stream never sees half of it. A
+    retried task finds its files already there. A file with other content is never replaced.
     """
     target = storage.qualify(archive.sparkSession, folder)
 
@@ -37,13 +52,8 @@ def restore_files(archive: DataFrame, folder: str) -> int:
         file_system, path = _open_folder(target)
         file_system.create_dir(path)
         for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"], strict=True):
-                if not name or "/" in name or name.startswith(_HIDDEN):
-                    raise ValueError(f"Not the name of a data file: {name!r}")
-                draft = f"{path}/.{uuid.uuid4().hex}"
-                with file_system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                file_system.move(draft, f"{path}/{name}")
+            for name, content in zip(batch["file_name"], batch["content"], strict=True):
+                _put(file_system, path, name.as_py(), content.as_buffer())
             yield pa.record_batch({"files": [batch.num_rows]})
 
     written = archive.select("file_name", "content").mapInArrow(write, "files bigint")

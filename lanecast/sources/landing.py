@@ -34,8 +34,9 @@ def stream_landed_readings(
     """
     limits = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
     lines = spark.readStream.options(**limits).text(folder)
-    parsed = lines.where(has_content("value")).select(parse_reading("value").alias("reading"))
-    return parsed.select(*(f"reading.{name}" for name in READING_COLUMNS))
+    # As a generator the parse runs once. Later filters would each get a copy of a projection.
+    fields = F.inline(F.array(parse_reading("value")))
+    return lines.where(has_content("value")).select(fields).select(*READING_COLUMNS)
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:

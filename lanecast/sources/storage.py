@@ -27,6 +27,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def has_content(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is there and holds anything."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.exists(location) and file_system.listStatusIterator(location).hasNext()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it is there."""
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+
+
 def file_size(spark: SparkSession, path: str) -> int | None:
     """The bytes in a file, or None if the path is a folder."""
     file_system, location = _resolve(spark, path)

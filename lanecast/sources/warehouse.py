@@ -79,7 +79,7 @@ class Warehouse:
 
     def has_table(self, name: str) -> bool:
         """Whether the table has been written, by this session or an earlier one."""
-        return storage.exists(self.spark, self.folder(name))
+        return storage.has_content(self.spark, self.folder(name))
 
     def register(self, name: str, path: str | None = None, file_format: str | None = None) -> None:
         """Make files known as a table, unless the catalog has it. They stay where they are."""
@@ -92,10 +92,14 @@ class Warehouse:
         if storage.has_partitions(self.spark, location):
             catalog.recoverPartitions(qualified)
 
-    def table(self, name: str) -> DataFrame:
-        """The present content of a table or view."""
+    def refresh(self, name: str) -> None:
+        """Let SQL in this session see what a stream or another session wrote to a table."""
         self.register(name)
         self.spark.catalog.refreshTable(self.qualified(name))
+
+    def table(self, name: str) -> DataFrame:
+        """The present content of a table or view."""
+        self.refresh(name)
         return self.spark.table(self.qualified(name))
 
     def stored_so_far(self, name: str, schema: StructType) -> DataFrame | None:

@@ -1,5 +1,7 @@
 """Starting, finishing and stopping the streams of a namespace."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -54,6 +56,16 @@ def finish(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+@contextmanager
+def alongside(query: StreamingQuery) -> Iterator[None]:
+    """Let a stream catch up while a block runs, then wait for it. A failing block stops it."""
+    try:
+        yield
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def stop_streams(warehouse: Warehouse) -> list[str]:
     """Stop the streams that write to this namespace, and no others. Returns their names."""
     ours = [

@@ -8,12 +8,14 @@ from lanecast import tables
 from lanecast.functions.times import reading_time
 from lanecast.operators.rows import where_computed
 from lanecast.schemas import READING_COLUMNS
+from lanecast.sources import storage
 from lanecast.sources.warehouse import Warehouse
 from lanecast.streaming.control import CATCH_UP, RunMode, prepare
 from lanecast.streaming.merging import cached, days_of
 
 
 def _append(rows: DataFrame, warehouse: Warehouse, table: str, mode: RunMode) -> StreamingQuery:
+    storage.make_folder(warehouse.spark, warehouse.folder(table))
     return prepare(rows.writeStream, warehouse, table, mode).toTable(
         warehouse.qualified(table), warehouse.table_format, "append", path=warehouse.folder(table)
     )

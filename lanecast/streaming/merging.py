@@ -75,11 +75,16 @@ class Rollup:
         folder = warehouse.folder(journal)
         if storage.read_marker(warehouse.spark, folder, "batch") != batch_id:
             with cached(self._combine(batch)) as added:
-                stored = warehouse.stored_so_far(self.table, added.schema).where(days_of(added))
-                warehouse.replace(journal, self._combine(added.unionByName(stored)))
+                warehouse.replace(journal, self._with_stored_days(warehouse, added))
             storage.write_marker(warehouse.spark, folder, "batch", batch_id)
         warehouse.replace_partitions(self.table, warehouse.table(journal), "day")
 
+    def _with_stored_days(self, warehouse: Warehouse, added: DataFrame) -> DataFrame:
+        stored = warehouse.stored_so_far(self.table, added.schema)
+        if stored is None:
+            return added
+        return self._combine(added.unionByName(stored.where(days_of(added))))
+
     def _combine(self, rows: DataFrame) -> DataFrame:
         combined = rows.groupBy(*self.keys, self.time).agg(
             *(merge(name).alias(name) for name, merge in self.measures.items())

@@ -37,7 +37,7 @@ def facts(spark):
     return spark.range(0, 6000, 1, 32).selectExpr(key)
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_salt_spreads_copies_and_null_keys_without_changing_the_result(spark, facts, how):
     dimension = spark.range(5000).selectExpr("id AS key", "-id AS value")
     with session_settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "32"}):

@@ -129,3 +129,10 @@ def test_restored_files_are_exact_and_listed_even_when_empty(spark, tmp_path):
 def test_a_file_that_could_not_be_read_back_is_refused(spark, tmp_path, name):
     with pytest.raises(PythonException, match="Not the name of a data file"):
         restore_files(frame(spark, [(name, "x")], ARCHIVE), str(tmp_path / "target"))
+
+
+def test_restoring_never_replaces_a_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("old")
+    with pytest.raises(PythonException, match="exists with other content"):
+        restore_files(frame(spark, [("a.csv", "new")], ARCHIVE), str(tmp_path))
+    assert (tmp_path / "a.csv").read_text() == "old"

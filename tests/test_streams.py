@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from lanecast import schemas, tables
+from lanecast.jobs.application import publish_risk_view
 from lanecast.operators.incidents import enrich_incidents, type_incidents
 from lanecast.plans import streams_sql
 from lanecast.plans.dataset import INPUT_TABLES, Dataset
@@ -217,3 +218,27 @@ def test_live_risk_follows_readings_and_priors_until_it_is_stopped(spark, wareho
     finally:
         query.stop()
         neighbour.stop()
+
+
+@pytest.mark.parametrize(
+    ("start", "table"),
+    [(start_ingest, tables.WEATHER_LIVE), (live.start_latest_readings, tables.WEATHER_LATEST)],
+)
+def test_the_risk_view_follows_a_running_stream(spark, warehouse, tmp_path, start, table):
+    def arrive(name, row):
+        land(tmp_path / name, [row])
+        (tmp_path / name).rename(landing / name)
+        query.processAllAvailable()
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    warehouse.replace(tables.ROAD_PRIORS, priors(spark, {"T-48": 100}))
+    mode = RunMode(timedelta(milliseconds=100))
+    query = start(stream_landed_readings(spark, str(landing)), warehouse, mode)
+    try:
+        arrive("1.json", reading("08:00:00"))
+        assert publish_risk_view(warehouse, table).first().risk_score == 2
+        arrive("2.json", reading("09:00:00", weather_code=45))
+        assert warehouse.table(tables.CORRIDOR_RISK).first().risk_score == 27
+    finally:
+        query.stop()

@@ -144,3 +144,11 @@ def test_the_application_gives_the_same_scores_when_run_again(spark, warehouse,
     second = run_application(warehouse, *folders, new_readings=polled)
     assert rows_of(second.risk) == rows_of(first.risk)
     assert not spark.streams.active
+
+
+def test_a_failing_application_leaves_no_stream_running(spark, warehouse, tmp_path):
+    land(tmp_path / "landing" / "a.json", [reading()])
+    (tmp_path / "a.csv").write_text("only_column\n")
+    with pytest.raises(ValueError, match="lack the columns"):
+        run_application(warehouse, str(tmp_path / "a.csv"), str(tmp_path / "landing"))
+    assert not spark.streams.active
