@@ -16,7 +16,8 @@ from lanecast.operators.incidents import (
 )
 from lanecast.operators.priors import TALLY_COUNTS, TALLY_KEYS, priors_from_tallies, tally_incidents
 from lanecast.operators.ranking import first_per_key
-from lanecast.operators.skew import lookup, salted_join
+from lanecast.operators.rows import not_among, where_computed
+from lanecast.operators.skew import lookup
 from lanecast.schemas import INCIDENT_COLUMNS
 from lanecast.sources.storage import materialize
 from lanecast.sources.warehouse import AlternatingTable, Warehouse
@@ -103,6 +104,10 @@ def upsert_incidents(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     return AlternatingTable(warehouse, tables.INCIDENTS_CURRENT).update(current)
 
 
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    return rows.select("description").where(F.col("description").isNotNull()).distinct()
+
+
 def extend_cache(
     warehouse: Warehouse, rows: DataFrame, load: str, classifier: Classifier = classify_by_keywords
 ) -> DataFrame:
@@ -111,11 +116,10 @@ def extend_cache(
     New entries are marked with ``load`` and old ones never change. A text that the classifier
     could not label is not cached, so the next run tries it again.
     """
-    unseen = rows.select("description").where(F.col("description").isNotNull()).distinct()
-    known = warehouse.stored_so_far(tables.DESCRIPTION_CACHE, unseen.schema)
-    if known is not None:
-        unseen = unseen.join(known, "description", "left_anti")
-    labelled = classifier(unseen).where(F.col("incident_category").isNotNull())
+    texts = _distinct_texts(rows)
+    cache = warehouse.stored_so_far(tables.DESCRIPTION_CACHE, texts.schema)
+    unseen = texts if cache is None else not_among(texts, cache)
+    labelled = where_computed(classifier(unseen), F.col("incident_category").isNotNull())
     entries = labelled.select("description", "incident_category", F.lit(load).alias("load"))
     warehouse.append(tables.DESCRIPTION_CACHE, entries)
     return warehouse.table(tables.DESCRIPTION_CACHE)
@@ -127,8 +131,10 @@ def caching_enricher(
     """An enricher that takes categories from the cache, after extending it by the unseen texts."""
 
     def enrich(rows: DataFrame) -> DataFrame:
-        cache = extend_cache(warehouse, rows, load, classifier)
-        return salted_join(rows, cache, ["description"], "left").select(
+        texts = materialize(_distinct_texts(rows))
+        cache = extend_cache(warehouse, texts, load, classifier)
+        needed = cache.join(texts, "description", "left_semi").drop("load")
+        return lookup(rows, needed, ["description"], "left").select(
             *rows.columns,
             "incident_category",
             extracted_fields("description").alias("extracted_fields"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lanecast.functions.text import extracted_fields, keyword_category
 from lanecast.models.features import with_features, words
+from lanecast.operators.incidents import Enricher
 from lanecast.rules import CATEGORIES, OTHER, SEVERITIES
 
 log = logging.getLogger(__name__)
@@ -50,6 +51,7 @@ class Target:
 CATEGORY = Target("category", (OTHER, *(name for name in CATEGORIES if name != OTHER)))
 SEVERITY = Target("severity", (None, *SEVERITIES))
 EMERGENCY = Target("involves_emergency_vehicles", (False, True))
+TARGETS = (CATEGORY, SEVERITY, EMERGENCY)
 
 
 @dataclass(frozen=True)
@@ -59,6 +61,17 @@ class TextClassifier:
     target: Target
     model: LogisticRegressionModel | None
 
+    def save(self, folder: str) -> None:
+        """Store the fitted model in a new subfolder that is named after the target."""
+        if self.model is None:
+            raise ValueError(f"There were no labels to learn {self.target.column} from.")
+        self.model.save(f"{folder}/{self.target.column}")
+
+    @classmethod
+    def load(cls, folder: str, target: Target) -> "TextClassifier":
+        """The classifier that :meth:`save` stored for a target."""
+        return cls(target, LogisticRegressionModel.load(f"{folder}/{target.column}"))
+
     def apply(self, featured: DataFrame, name: str) -> DataFrame:
         """Add the prediction, under ``name``, to rows that have their features."""
         if self.model is None:
@@ -98,6 +111,23 @@ def predict(rows: DataFrame, classifiers: Sequence[TextClassifier], prefix: str
     return featured.drop("features")
 
 
+def learned_enricher(classifiers: Sequence[TextClassifier]) -> Enricher:
+    """An enricher from the classifiers of all :data:`TARGETS`. Rules find road and direction."""
+
+    def enrich(rows: DataFrame) -> DataFrame:
+        fields = extracted_fields("description")
+        for target in (SEVERITY, EMERGENCY):
+            answer = F.col(_PREDICTED + target.column).cast("string")
+            fields = fields.withField(target.column, answer)
+        return predict(rows, classifiers, _PREDICTED).select(
+            *rows.columns,
+            F.col(_PREDICTED + CATEGORY.column).alias("incident_category"),
+            fields.alias("extracted_fields"),
+        )
+
+    return enrich
+
+
 def accuracy(predicted: DataFrame, targets: Sequence[Target]) -> DataFrame:
     """Per ``target``, its known ``labels`` and the share that ``predicted_<target>`` equals."""
 

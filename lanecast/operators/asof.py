@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanecast.functions.times import ceil_time, floor_time
+from lanecast.operators.rows import computed_once
 from lanecast.operators.skew import lookup
 
 
@@ -61,4 +62,5 @@ def asof_join(
         .where(is_ask & (F.col("_latest")[sample_time] >= F.col("_tick") - tolerance))
         .select(key, F.col("_tick").alias(event_time), "_latest.*")
     )
-    return lookup(events, answers, [key, event_time])
+    timed_events = computed_once(events, event_time, F.col(event_time))
+    return lookup(timed_events, answers, [key, event_time])

@@ -20,61 +20,63 @@ Match = Literal["contains", "exact"]
 
 _BEST_FIRST = "length(road) DESC, incident_count DESC, road"
 
-# A piece is worth trying only if some road key starts with the same three characters, its head,
-# and is about as long. There are at most 37^3 heads whatever the data, so they are broadcast.
-# Of equal pieces in one name the first is kept.
-_CONTAINED_PIECES = f"""
-    WITH heads AS (
-        SELECT left(road_key, {MIN_KEY_LENGTH}) AS head,
-               min(length(road_key)) AS shortest, max(length(road_key)) AS longest
-        FROM keyed_roads
-        GROUP BY head
-    ),
-    starts AS (
-        SELECT *, explode(if(
-            length(corridor_key) >= {MIN_KEY_LENGTH},
-            sequence(1, length(corridor_key) - {MIN_KEY_LENGTH - 1}),
-            NULL
-        )) AS start
-        FROM keyed_corridors
-    ),
-    cuts AS (
-        SELECT /*+ BROADCAST(heads) */ starts.*, explode(
-            sequence(shortest, least(longest, length(corridor_key) - start + 1))
-        ) AS width
-        FROM starts JOIN heads
-          ON head = substring(corridor_key, start, {MIN_KEY_LENGTH})
-         AND shortest <= length(corridor_key) - start + 1
-    )
-    SELECT * EXCEPT (start), substring(corridor_key, start, width) AS piece
-    FROM cuts
-    WHERE instr(corridor_key, substring(corridor_key, start, width)) = start"""
-
-_ROUTE_PIECE = f"""
-    SELECT *, length(piece) AS width
-    FROM (
-        SELECT *, explode(array({name_key_sql("substring_index(corridor, '(', 1)")})) AS piece
-        FROM keyed_corridors
-    )
-    WHERE length(piece) >= {MIN_KEY_LENGTH}"""
-
-_PIECES = {"contains": _CONTAINED_PIECES, "exact": _ROUTE_PIECE}
-
-_BEST_SPELLINGS = f"""(
-    SELECT * EXCEPT (spelling_rank)
-    FROM (
-        SELECT *, row_number() OVER (PARTITION BY road_key ORDER BY {_BEST_FIRST}) AS spelling_rank
-        FROM keyed_roads
-    )
-    WHERE spelling_rank = 1
-)"""
+# Each kind of match is a chain of steps that ends in `pieces`: the rows of `keyed_corridors`,
+# once for each `piece` of text, of length `width`, that is to be looked up among the road keys.
+_PIECES = {
+    # A piece is worth trying only if some road key starts with the same three characters, its
+    # head, and is about as long. There are fewer than 37^3 heads whatever the data, so they are
+    # broadcast. Of equal pieces in one name the first is kept.
+    "contains": f"""
+        heads AS (
+            SELECT left(road_key, {MIN_KEY_LENGTH}) AS head,
+                   min(length(road_key)) AS shortest, max(length(road_key)) AS longest
+            FROM keyed_roads
+            GROUP BY head
+        ),
+        starts AS (
+            SELECT *, explode(if(
+                length(corridor_key) >= {MIN_KEY_LENGTH},
+                sequence(1, length(corridor_key) - {MIN_KEY_LENGTH - 1}),
+                NULL
+            )) AS start
+            FROM keyed_corridors
+        ),
+        cuts AS (
+            SELECT /*+ BROADCAST(heads) */ starts.*, explode(
+                sequence(shortest, least(longest, length(corridor_key) - start + 1))
+            ) AS width
+            FROM starts JOIN heads
+              ON head = substring(corridor_key, start, {MIN_KEY_LENGTH})
+             AND shortest <= length(corridor_key) - start + 1
+        ),
+        pieces AS (
+            SELECT * EXCEPT (start), substring(corridor_key, start, width) AS piece
+            FROM cuts
+            WHERE instr(corridor_key, substring(corridor_key, start, width)) = start
+        )""",
+    "exact": f"""
+        routes AS (
+            SELECT *, explode(array({name_key_sql("substring_index(corridor, '(', 1)")})) AS piece
+            FROM keyed_corridors
+        ),
+        pieces AS (
+            SELECT *, length(piece) AS width FROM routes WHERE length(piece) >= {MIN_KEY_LENGTH}
+        )""",
+}
 
-_NO_ROAD = "UNION ALL SELECT *, NULL, NULL, NULL, NULL FROM keyed_corridors"
 
+def _ranked_sql(
+    corridors: str, priors: str, match: Match, *, all_spellings: bool, keep_unmatched: bool
+) -> str:
+    """SQL for each corridor's matching roads with their ``match_rank``.
 
-def _ranked_sql(corridors: str, priors: str, match: Match, roads: str, padding: str = "") -> str:
+    The join compares widths as well as keys. That gives the roads a shuffle of their own, without
+    which adaptive execution could not split the partition of a road that many corridors share.
+    """
     if match not in _PIECES:
         raise ValueError(f"match must be one of {', '.join(_PIECES)}, not {match!r}")
+    # A row without a road ranks last, so it wins only where nothing matches.
+    roadless = "UNION ALL SELECT *, NULL, NULL, NULL, NULL FROM keyed_corridors"
     return f"""
         WITH keyed_corridors AS (
             SELECT *, {name_key_sql("corridor")} AS corridor_key FROM {corridors}
@@ -83,11 +85,20 @@ def _ranked_sql(corridors: str, priors: str, match: Match, roads: str, padding:
             SELECT road, {name_key_sql("road")} AS road_key, incident_count, avg_duration_min
             FROM {priors}
         ),
-        pieces AS ({_PIECES[match]}),
+        best_spellings AS (
+            SELECT * EXCEPT (place)
+            FROM (
+                SELECT *, row_number() OVER (PARTITION BY road_key ORDER BY {_BEST_FIRST}) AS place
+                FROM keyed_roads
+            )
+            WHERE place = 1
+        ),
+        {_PIECES[match]},
         candidates AS (
             SELECT * EXCEPT (piece, width)
-            FROM pieces JOIN {roads} ON piece = road_key AND width = length(road_key)
-            {padding}
+            FROM pieces JOIN {"keyed_roads" if all_spellings else "best_spellings"}
+              ON piece = road_key AND width = length(road_key)
+            {roadless if keep_unmatched else ""}
         )
         SELECT *, row_number() OVER (PARTITION BY corridor ORDER BY {_BEST_FIRST}) AS match_rank
         FROM candidates"""
@@ -100,10 +111,12 @@ def best_match_sql(
 
     Only the best spelling of a key can win, so the others are dropped before the join.
     """
-    padding = _NO_ROAD if keep_unmatched else ""
+    ranked = _ranked_sql(
+        corridors, priors, match, all_spellings=False, keep_unmatched=keep_unmatched
+    )
     return f"""
         SELECT * EXCEPT (corridor_key, road_key, match_rank)
-        FROM ({_ranked_sql(corridors, priors, match, _BEST_SPELLINGS, padding)})
+        FROM ({ranked})
         WHERE match_rank = 1"""
 
 
@@ -120,7 +133,9 @@ def best_match(
 
 def containment_join(corridors: DataFrame, priors: DataFrame) -> DataFrame:
     """Every road whose key is contained in a corridor's, with its ``match_rank`` from 1."""
-    query = _ranked_sql("{corridors}", "{priors}", "contains", "keyed_roads")
+    query = _ranked_sql(
+        "{corridors}", "{priors}", "contains", all_spellings=True, keep_unmatched=False
+    )
     return corridors.sparkSession.sql(query, corridors=corridors, priors=priors).select(
         "corridor", "road", "corridor_key", "road_key", "incident_count", "match_rank"
     )

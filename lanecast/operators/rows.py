@@ -4,14 +4,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``rows.withColumn(name, value)``, for a costly value that will be filtered or joined on.
+
+    Spark would push such a filter down to the scan with its own copy of each parse or regular
+    expression, although no file format can use it there. It cannot move one below a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
-    """``rows.where(condition)``, for a condition on columns that are costly to compute.
+    """``rows.where(condition)``, for a condition on costly columns; see :func:`computed_once`."""
+    return computed_once(rows, "_kept", condition).where("_kept").drop("_kept")
+
+
+def not_among(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that a far larger table lacks, with null equal to null.
 
-    Spark would push a plain filter down to the scan with its own copy of each parse or regular
-    expression, although no file format can use such a filter. It cannot move one below a
-    generator, so here the columns are computed once.
+    An anti join can only broadcast its right side and would shuffle the whole table. So the table
+    is first cut down to the rows in question, which Spark broadcasts if their size allows.
     """
-    return rows.withColumn("_kept", F.explode(F.array(condition))).where("_kept").drop("_kept")
+    known = stored.select(F.struct(*rows.columns).alias("_row"))
+    is_same = F.col("_row") == F.struct(*rows.columns)
+    return rows.join(known.join(rows, is_same, "left_semi"), is_same, "left_anti")
 
 
 def aggregate_with_total(rows: DataFrame, group: str, total: str, *measures: Column) -> DataFrame:

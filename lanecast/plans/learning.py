@@ -30,7 +30,7 @@ def field_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout accuracy of the learned classifiers beside the offline rules, to choose by."""
     labels = Dataset(spark, data_dir).read("description_labels")
-    classifiers = text.train_and_report(labels, [text.CATEGORY, text.SEVERITY, text.EMERGENCY])
+    classifiers = text.train_and_report(labels, text.TARGETS)
     learned = text.holdout_accuracy(labels, classifiers).toDF("target", "labels", "model_accuracy")
     by_rules = text.rule_accuracy(labels).toDF("target", "labels", "rule_accuracy")
     return learned.join(by_rules, ["target", "labels"])

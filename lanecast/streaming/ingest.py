@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lanecast import tables
 from lanecast.functions.times import reading_time
-from lanecast.operators.rows import where_computed
+from lanecast.operators.rows import not_among, where_computed
 from lanecast.schemas import READING_COLUMNS
 from lanecast.sources import storage
 from lanecast.sources.warehouse import Warehouse
@@ -49,9 +49,7 @@ def start_deduplication(
             warehouse.append(table, batch.distinct(), "day")
             return
         with cached(batch.distinct()) as arrivals:
-            same = [arrivals[name].eqNullSafe(stored[name]) for name in arrivals.columns]
-            unseen = arrivals.join(stored.where(days_of(arrivals)), same, "left_anti")
-            warehouse.append(table, unseen, "day")
+            warehouse.append(table, not_among(arrivals, stored.where(days_of(arrivals))), "day")
 
     usable = where_computed(_with_day(readings), F.isnotnull("corridor") & F.isnotnull("day"))
     return prepare(usable.writeStream.foreachBatch(store), warehouse, table, mode).start()

@@ -16,13 +16,14 @@ from lanecast.models import duration, text
 from lanecast.models.risk_weights import fit_risk_weights
 from lanecast.operators.descriptions import estimate_distinct_descriptions
 from lanecast.operators.durations import QUANTILES, approximate_road_quantiles
+from lanecast.operators.incidents import enrich_incidents, type_incidents
 from lanecast.operators.risk import SCORE_TERMS
 from lanecast.plans import analysis, learning, reports
 from lanecast.plans.analysis_sql import HOURLY_OUTCOMES_SQL
 from lanecast.plans.dataset import Dataset
 from lanecast.plans.history_sql import CATEGORY, DESCRIBED_INCIDENTS_SQL, ROAD_PRIORS_SQL
 from lanecast.rules import CATEGORIES
-from tests.builders import frame
+from tests.builders import frame, incident
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
 
 DESCRIPTION_COUNTS = """
@@ -66,12 +67,25 @@ def test_the_scorecard_sets_the_models_against_the_rules(spark, sample_dir):
     assert all(row.model_accuracy > row.rule_accuracy for row in card.values())
 
 
+def test_saved_classifiers_enrich_what_the_keywords_miss(spark, sample_dir, tmp_path):
+    labels = Dataset(spark, sample_dir).read("description_labels")
+    for classifier in text.train_and_report(labels, text.TARGETS):
+        classifier.save(str(tmp_path))
+    loaded = [text.TextClassifier.load(str(tmp_path), target) for target in text.TARGETS]
+
+    report = "Serious car struck guardrail on T-48 northbound. Ambulance en route"
+    typed = type_incidents(frame(spark, [incident(description=report)], schemas.INCIDENTS))
+    row = enrich_incidents(typed, text.learned_enricher(loaded)).first()
+    assert row.incident_category == "Collision"
+    assert tuple(row.extracted_fields) == ("T-48", "NORTHBOUND", "MAJOR", "true")
+
+
 def test_held_out_and_unknown_labels_teach_nothing(spark):
     labels = [(0, "ladder", "Debris", "MINOR", True, False)] * 3
     labels += [(0, "ladder", "Debris", "MINOR", None, False)] * 30
     labels += [(0, "ladder", "Roadwork", None, False, True)] * 300
     table = frame(spark, labels, schemas.LABELS)
-    classifiers = text.train_and_report(table, [text.CATEGORY, text.SEVERITY, text.EMERGENCY])
+    classifiers = text.train_and_report(table, text.TARGETS)
     texts = frame(spark, [("ladder",), ("",), (None,)], "description string")
     expected = [(description, "Debris", "MINOR", True) for description in ("ladder", "", None)]
     assert_rows(text.predict(texts, classifiers), expected)

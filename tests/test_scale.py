@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from lanecast.operators.ranking import first_per_key, number_rows
 from lanecast.operators.risk import corridor_risk
+from lanecast.operators.rows import not_among
 from lanecast.operators.skew import BROADCAST_SETTING, Dimension, busiest_keys, salted_join
 from lanecast.plans.catalog import QUERIES
+from lanecast.sources.storage import materialize
 from tests.builders import AS_IF_LARGE, priors, session_settings
 from tests.comparison import assert_rows, rows_of
 
@@ -63,6 +65,14 @@ def test_a_dimension_is_broadcast_only_within_the_limit(spark, facts, final_plan
         assert "_salt" in final_plan(dimension.join(facts))
 
 
+def test_a_few_rows_are_checked_against_a_table_without_shuffling_it(spark, final_plan):
+    columns = ["id", "if(id % 2 = 0, NULL, 1.5D) AS value"]
+    few, table = spark.range(-2, 2).selectExpr(*columns), spark.range(10**6).selectExpr(*columns)
+    unseen = not_among(materialize(few), table)
+    assert re.search(r"BroadcastHashJoin[^\n]*LeftSemi", final_plan(unseen))
+    assert_rows(unseen, [(-2, None), (-1, 1.5)])
+
+
 @pytest.mark.parametrize("match", ["contains", "exact"])
 def test_a_road_that_many_corridors_share_is_split(spark, final_plan, match):
     readings = spark.range(0, 4000, 1, 8).selectExpr(
