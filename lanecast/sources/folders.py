@@ -1,63 +1,82 @@
 """Whole files in folders: restoring them from an archive table, and listing them.
 
-Spark's writers choose their own file names and its readers pass over empty files, so these two
-jobs open the file system from their tasks, through Arrow.
+Spark's writers choose their own file names and its readers pass over empty files. Where a folder
+is mounted on the executors, tasks therefore use it directly. Any other file system is reached
+through Spark, at the price of handling each file's name, but never its content, in one place.
 """
 
+import os
 import uuid
 from collections.abc import Iterator
+from itertools import islice
+from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.sources import storage
 
+_MOUNTED = "file:"
 # Spark takes files with these first characters for bookkeeping and never reads them.
 _HIDDEN = ("_", ".")
+_NAMES_PER_BATCH = 10_000
 
 
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = folder.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else folder)
+def _checked_name() -> Column:
+    name = F.col("file_name")
+    is_unfit = name.contains("/") | name.substr(1, 1).isin("", *_HIDDEN)
+    complaint = F.raise_error(F.concat(F.lit("Not the name of a data file: "), name))
+    return F.when(is_unfit, complaint).otherwise(name).alias("file_name")
 
 
-def _put(file_system: fs.FileSystem, folder: str, name: str, content: pa.Buffer) -> None:
-    if not name or "/" in name or name.startswith(_HIDDEN):
-        raise ValueError(f"Not the name of a data file: {name!r}")
-    target = f"{folder}/{name}"
-    if file_system.get_file_info(target).is_file:
-        with file_system.open_input_file(target) as present:
-            if not present.read_buffer().equals(content):
-                raise FileExistsError(f"{target} exists with other content")
-        return
-    draft = f"{folder}/.{uuid.uuid4().hex}"
-    with file_system.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
-    file_system.move(draft, target)
+def _put(target: Path, content: bytes) -> None:
+    if not target.exists():
+        draft = target.with_name(f".{uuid.uuid4().hex}")
+        draft.write_bytes(content)
+        draft.rename(target)
+    elif target.read_bytes() != content:
+        raise FileExistsError(f"{target} exists with other content")
 
 
-def restore_files(archive: DataFrame, folder: str) -> int:
-    """Write each row's ``content`` to ``folder`` under its ``file_name``; return how many.
-
-    A file is written under a hidden name and then renamed, so a stream never sees half of it. A
-    retried task finds its files already there. A file with other content is never replaced.
-    """
-    target = storage.qualify(archive.sparkSession, folder)
-
+def _restore_from_tasks(files: DataFrame, folder: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = _open_folder(target)
-        file_system.create_dir(path)
         for batch in batches:
             for name, content in zip(batch["file_name"], batch["content"], strict=True):
-                _put(file_system, path, name.as_py(), content.as_buffer())
-            yield pa.record_batch({"files": [batch.num_rows]})
+                _put(Path(folder, name.as_py()), content.as_buffer().to_pybytes())
+            yield batch.select(["file_name"])
+
+    files.mapInArrow(write, "file_name string").write.save(format="noop", mode="append")
+
+
+def _restore_through_spark(files: DataFrame, folder: str) -> None:
+    spark = files.sparkSession
+    staging = storage.scratch_folder(spark, hidden_in=folder)
+    # The text writer ends every file with a line feed of its own.
+    unterminated = F.regexp_replace("content", r"\n\z", "")
+    files.select("file_name", unterminated).write.save(staging, "text", "append", "file_name")
+    for staged in storage.find(spark, staging, "file_name=*/part-*"):
+        target = f"{folder}/{unquote(staged.split('/')[-2].removeprefix('file_name='))}"
+        if not storage.exists(spark, target):
+            storage.rename(spark, staged, target)
+        elif storage.file_size(spark, target) != storage.file_size(spark, staged):
+            raise FileExistsError(f"{target} exists with other content")
 
-    written = archive.select("file_name", "content").mapInArrow(write, "files bigint")
-    return written.agg(F.sum("files")).first()[0] or 0
+
+def restore_files(archive: DataFrame, folder: str) -> None:
+    """Write the lines in each row's ``content`` to ``folder`` under its ``file_name``.
+
+    A file gets its name only when it is complete, so a stream never sees half of it. Restoring
+    again changes nothing, and a file that is already there is never replaced.
+    """
+    target = storage.qualify(archive.sparkSession, folder)
+    storage.make_folder(archive.sparkSession, target)
+    files = archive.select(_checked_name(), "content")
+    if target.startswith(_MOUNTED):
+        _restore_from_tasks(files, target.removeprefix(_MOUNTED))
+    else:
+        _restore_through_spark(files, target)
 
 
 def restore_to_scratch(archive: DataFrame) -> str:
@@ -67,27 +86,20 @@ def restore_to_scratch(archive: DataFrame) -> str:
     return folder
 
 
-def list_files(spark: SparkSession, *folders: str) -> DataFrame:
-    """``file_name`` and ``size`` of every data file in the folders, empty ones included."""
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of every data file in a folder, empty ones included. None is opened."""
+    target = storage.qualify(spark, folder)
+    if not target.startswith(_MOUNTED):
+        names = [unquote(uri.rpartition("/")[2]) for uri in spark.read.text(target).inputFiles()]
+        return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for folder in batch["folder"].to_pylist():
-                file_system, path = _open_folder(folder)
-                entries = file_system.get_file_info(fs.FileSelector(path))
-                files = [e for e in entries if e.is_file and not e.base_name.startswith(_HIDDEN)]
-                yield pa.record_batch(
-                    {
-                        "file_name": pa.array([file.base_name for file in files], pa.string()),
-                        "size": pa.array([file.size for file in files], pa.int64()),
-                    }
-                )
-
-    paths = F.lit([storage.qualify(spark, folder) for folder in folders])
-    one_task_each = spark.range(len(folders), numPartitions=len(folders))
-    return one_task_each.select(F.get(paths, F.col("id").cast("int")).alias("folder")).mapInArrow(
-        scan, "file_name string, size bigint"
-    )
+    def scan(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with os.scandir(target.removeprefix(_MOUNTED)) as entries:
+            names = (e.name for e in entries if e.is_file() and not e.name.startswith(_HIDDEN))
+            while some := list(islice(names, _NAMES_PER_BATCH)):
+                yield pa.record_batch({"file_name": some})
+
+    return spark.range(1, numPartitions=1).mapInArrow(scan, "file_name string")
 
 
 def source_file_name() -> Column:

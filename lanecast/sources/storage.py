@@ -1,4 +1,4 @@
-"""Marker files and scratch space on the storage that the whole cluster shares."""
+"""Paths, marker files and scratch space, on any file system that Spark can reach."""
 
 import tempfile
 import uuid
@@ -46,14 +46,22 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return None if status.isDirectory() else status.getLen()
 
 
-def _matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in a folder that match a glob pattern."""
     file_system, location = _resolve(spark, f"{folder}/{pattern}")
-    return [status.getPath().getName() for status in file_system.globStatus(location) or []]
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another path on the same file system."""
+    file_system, location = _resolve(spark, source)
+    if not file_system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"Could not rename {source} to {target}")
 
 
 def has_partitions(spark: SparkSession, folder: str) -> bool:
     """Whether a folder has partition folders, such as ``day=2024-03-07``."""
-    return bool(_matching(spark, folder, "*=*"))
+    return bool(find(spark, folder, "*=*"))
 
 
 def write_marker(spark: SparkSession, folder: str, label: str, number: int) -> None:
@@ -64,7 +72,7 @@ def write_marker(spark: SparkSession, folder: str, label: str, number: int) -> N
 
 def read_marker(spark: SparkSession, folder: str, label: str) -> int:
     """The highest number that :func:`write_marker` noted in a folder, or -1."""
-    names = _matching(spark, folder, f"_{label}-*")
+    names = find(spark, folder, f"_{label}-*")
     return max((int(name.rpartition("-")[2]) for name in names), default=-1)
 
 
@@ -97,9 +105,14 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """The path of a new folder in the shared folder. It is removed when the application ends."""
-    file_system, location = _resolve(spark, f"{shared_folder(spark)}/lanecast-{uuid.uuid4().hex}")
+def scratch_folder(spark: SparkSession, hidden_in: str | None = None) -> str:
+    """A new folder, which is removed when the application ends.
+
+    It lies in the shared folder, or out of the sight of Spark's readers in ``hidden_in``.
+    """
+    name = f"lanecast-{uuid.uuid4().hex}"
+    path = f"{hidden_in}/_{name}" if hidden_in else f"{shared_folder(spark)}/{name}"
+    file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return file_system.makeQualified(location).toString()

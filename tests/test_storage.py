@@ -1,10 +1,10 @@
 """The shared folder, namespaces, and files in folders."""
 
+import uuid
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from lanecast.sources import storage
@@ -112,27 +112,41 @@ def test_a_generation_is_applied_once(spark, warehouse):
     assert_rows(warehouse.table("counter"), [(2,)])
 
 
-def test_restored_files_are_exact_and_listed_even_when_empty(spark, tmp_path):
-    files = [("a b+%20é.json", "one\r\ntwo 🚧"), ("empty.json", ""), ("log.json", "x\n")]
-    for _ in range(2):
-        assert restore_files(frame(spark, files, ARCHIVE), str(tmp_path)) == 3
-    assert sorted((path.name, path.read_bytes().decode()) for path in tmp_path.iterdir()) == files
+@pytest.fixture(params=["mounted", "other scheme"])
+def folder(request, spark, tmp_path):
+    """The test's own folder, by its path or through a file system that only Spark knows."""
+    if request.param == "mounted":
+        return str(tmp_path)
+    table = uuid.uuid4().hex
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set(f"fs.viewfs.mounttable.{table}.link./data", tmp_path.parent.as_uri())
+    return f"viewfs://{table}/data/{tmp_path.name}"
+
 
+def test_restored_files_are_exact_and_listed_even_when_empty(spark, tmp_path, folder):
+    files = [("a b+%20=é.json", "one\r\ntwo 🚧\r\n"), ("log.json", "x\n\n")]
+    for _ in range(2):
+        restore_files(frame(spark, files, ARCHIVE), folder)
+    (tmp_path / "empty.json").touch()
     (tmp_path / "_SUCCESS").touch()
-    sizes = [(name, len(content.encode())) for name, content in files]
-    assert_rows(list_files(spark, str(tmp_path)), sizes)
-    read_back = read_landed_files(spark, str(tmp_path)).drop("landed_at")
-    assert_rows(read_back, [file for file in files if file[1]])
+    assert_rows(list_files(spark, folder), [("a b+%20=é.json",), ("empty.json",), ("log.json",)])
+    assert_rows(read_landed_files(spark, folder).drop("landed_at"), files)
+
+
+def test_unterminated_and_empty_files_keep_their_lines(spark, tmp_path, folder):
+    restore_files(frame(spark, [("cut.json", "a\nb"), ("empty.json", "")], ARCHIVE), folder)
+    assert (tmp_path / "cut.json").read_text().split() == ["a", "b"]
+    assert (tmp_path / "empty.json").read_text().split() == []
 
 
-@pytest.mark.parametrize("name", ["../escape.csv", "sub/file.csv", "_hidden.csv"])
-def test_a_file_that_could_not_be_read_back_is_refused(spark, tmp_path, name):
-    with pytest.raises(PythonException, match="Not the name of a data file"):
-        restore_files(frame(spark, [(name, "x")], ARCHIVE), str(tmp_path / "target"))
+@pytest.mark.parametrize("name", ["../escape.csv", "sub/file.csv", "_hidden.csv", ""])
+def test_a_file_that_could_not_be_read_back_is_refused(spark, folder, name):
+    with pytest.raises(Exception, match="Not the name of a data file"):
+        restore_files(frame(spark, [(name, "x")], ARCHIVE), folder)
 
 
-def test_restoring_never_replaces_a_file(spark, tmp_path):
+def test_restoring_never_replaces_a_file(spark, tmp_path, folder):
     (tmp_path / "a.csv").write_text("old")
-    with pytest.raises(PythonException, match="exists with other content"):
-        restore_files(frame(spark, [("a.csv", "new")], ARCHIVE), str(tmp_path))
+    with pytest.raises(Exception, match="exists with other content"):
+        restore_files(frame(spark, [("a.csv", "new")], ARCHIVE), folder)
     assert (tmp_path / "a.csv").read_text() == "old"
