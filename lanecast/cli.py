@@ -6,12 +6,14 @@ import logging
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from lanecast.jobs import merges
 from lanecast.jobs.application import run_application
 from lanecast.jobs.history import refresh_history
-from lanecast.jobs.weather import ingest_landing, poll_weather
+from lanecast.jobs.polling import poll_weather, start_polling
+from lanecast.jobs.weather import ingest_landing
 from lanecast.models.hosted import HostedModel
 from lanecast.operators.model_enrichment import model_enricher
 from lanecast.plans.catalog import QUERIES
@@ -22,7 +24,9 @@ from lanecast.sources.landing import stream_landed_readings
 from lanecast.sources.warehouse import Warehouse
 from lanecast.sources.weather_service import HttpTransport
 from lanecast.streaming.control import RunMode, finish
-from lanecast.streaming.live import start_live_risk
+from lanecast.streaming.ingest import start_deduplication, start_quarantine
+from lanecast.streaming.live import start_latest_readings, start_live_risk
+from lanecast.streaming.windows import start_hourly_weather, start_storms
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
@@ -33,8 +37,23 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse.open(_session(args), args.namespace, args.location, args.format)
 
 
-def _mode(args: argparse.Namespace) -> RunMode:
-    return RunMode(timedelta(seconds=args.every) if args.every else None, args.checkpoint)
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
+def _start_risk(readings: DataFrame, warehouse: Warehouse, mode: RunMode) -> StreamingQuery:
+    model = HostedModel.from_session(warehouse.spark)
+    return start_live_risk(readings, warehouse, mode, model=model)
+
+
+_STREAMS = {
+    "risk": _start_risk,
+    "latest": start_latest_readings,
+    "clean": start_deduplication,
+    "quarantine": start_quarantine,
+    "hourly": start_hourly_weather,
+    "storms": start_storms,
+}
 
 
 def list_queries(args: argparse.Namespace) -> None:
@@ -66,24 +85,25 @@ def upsert(args: argparse.Namespace) -> None:
 
 
 def poll(args: argparse.Namespace) -> None:
-    """Ask the weather service once for every corridor and land the readings."""
-    corridors = _session(args).read.csv(args.corridors, CORRIDORS, header=True, mode="FAILFAST")
-    skipped = poll_weather(corridors, HttpTransport(args.url), args.landing)
-    for corridor, http_status, error in skipped.toLocalIterator():
-        print(f"skipped {corridor} (status {http_status}): {error}")
+    """Ask the weather service about every corridor and land the readings."""
+    warehouse, transport = _warehouse(args), HttpTransport(args.url)
+    corridors = warehouse.spark.read.csv(args.corridors, CORRIDORS, header=True, mode="FAILFAST")
+    if args.every:
+        finish(start_polling(warehouse, corridors, transport, args.landing, args.every))
+    else:
+        poll_weather(warehouse, corridors, transport, args.landing).show(truncate=False)
 
 
 def ingest(args: argparse.Namespace) -> None:
     """Stream the landing folder into the readings table."""
-    ingest_landing(_warehouse(args), args.landing, _mode(args))
+    ingest_landing(_warehouse(args), args.landing, RunMode(args.every, args.checkpoint))
 
 
-def live(args: argparse.Namespace) -> None:
-    """Keep the live risk and alert tables current from the landing folder."""
+def stream(args: argparse.Namespace) -> None:
+    """Keep tables of the given kinds current from the landing folder."""
     warehouse = _warehouse(args)
     readings = stream_landed_readings(warehouse.spark, args.landing)
-    model = HostedModel.from_session(warehouse.spark)
-    finish(start_live_risk(readings, warehouse, _mode(args), model=model))
+    finish(*(_STREAMS[kind](readings, warehouse, RunMode(args.every)) for kind in args.kinds))
 
 
 def run(args: argparse.Namespace) -> None:
@@ -97,6 +117,7 @@ def run(args: argparse.Namespace) -> None:
 _OPTIONS = {
     "name": {"choices": list(QUERIES), "metavar": "NAME", "help": "one of those in 'list'"},
     "data_dir": {"help": "folder with the input tables"},
+    "kinds": {"nargs": "+", "choices": list(_STREAMS)},
     "--output": {"help": "new folder to write the result to as Parquet, instead of showing it"},
     "--rows": {"type": int, "default": 20, "help": "number of rows to show"},
     "--namespace": {"default": "lanecast", "help": "catalog namespace of the tables"},
@@ -108,19 +129,18 @@ _OPTIONS = {
     "--url": {"required": True, "help": "forecast endpoint of the weather service"},
     "--landing": {"required": True, "help": "landing folder of the weather readings"},
     "--checkpoint": {"help": "checkpoint folder; by default inside the namespace's folder"},
-    "--every": {"type": float, "metavar": "SECONDS", "help": "keep running at this interval"},
+    "--every": {"type": _seconds, "metavar": "SECONDS", "help": "keep running at this interval"},
     "--conf": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "Spark setting"},
 }
 _NAMESPACE = ("--namespace", "--location", "--format", "--conf")
-_STREAM = ("--landing", "--checkpoint", "--every")
 _COMMANDS = {
     "list": (list_queries, ()),
     "query": (run_query, ("name", "data_dir", "--output", "--rows", "--conf")),
     "history": (history, ("--csv", "--fallback", *_NAMESPACE)),
     "upsert": (upsert, ("--csv", *_NAMESPACE)),
-    "poll": (poll, ("--corridors", "--url", "--landing", "--conf")),
-    "ingest": (ingest, (*_STREAM, *_NAMESPACE)),
-    "live": (live, (*_STREAM, *_NAMESPACE)),
+    "poll": (poll, ("--corridors", "--url", "--landing", "--every", *_NAMESPACE)),
+    "ingest": (ingest, ("--landing", "--checkpoint", "--every", *_NAMESPACE)),
+    "stream": (stream, ("kinds", "--landing", "--every", *_NAMESPACE)),
     "run": (run, ("--csv", "--landing", "--checkpoint", *_NAMESPACE)),
 }
 

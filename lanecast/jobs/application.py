@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from lanecast import tables
 from lanecast.jobs.history import refresh_history
 from lanecast.operators.alerts import generate_alerts
-from lanecast.operators.incidents import enrich_by_rules
 from lanecast.operators.inference import TextModel
 from lanecast.operators.matching import Match
 from lanecast.operators.model_enrichment import model_enricher
@@ -63,9 +62,8 @@ def run_application(
     if new_readings is not None:
         land_readings(new_readings, landing_folder)
     landed = stream_landed_readings(warehouse.spark, landing_folder)
-    enricher = enrich_by_rules if model is None else model_enricher(model)
     with alongside(start_ingest(landed, warehouse, RunMode(checkpoint=checkpoint))):
-        row_counts = refresh_history(warehouse, csv_folder, enricher)
+        row_counts = refresh_history(warehouse, csv_folder, model_enricher(model))
     row_counts[tables.WEATHER_LIVE] = warehouse.report_rows(tables.WEATHER_LIVE)
     # One read of the view serves the count, the alerts and the caller.
     risk = materialize(publish_risk_view(warehouse))

@@ -1,43 +1,19 @@
-"""The live side: polling the weather service, and checking and ingesting what was landed."""
+"""Checking and ingesting the files in the landing folder."""
 
-import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanecast import tables
-from lanecast.operators.readings import flatten_answers
-from lanecast.operators.rows import where_computed
 from lanecast.operators.weather_quality import classify_lines, summarize_lines, unusable_lines
 from lanecast.sources.folders import restore_files
-from lanecast.sources.landing import land_readings, stream_landed_readings
+from lanecast.sources.landing import stream_landed_readings
 from lanecast.sources.storage import materialize
 from lanecast.sources.warehouse import Warehouse
-from lanecast.sources.weather_service import Transport, fetch_answers
 from lanecast.streaming.control import CATCH_UP, RunMode, finish
 from lanecast.streaming.ingest import start_ingest
 
-log = logging.getLogger(__name__)
-
-
-def poll_weather(
-    corridors: DataFrame, transport: Transport, landing_folder: str, tasks: int | None = None
-) -> DataFrame:
-    """Ask for every corridor's weather once and add the readings to the landing folder.
-
-    A corridor without a usable answer is skipped and does not affect the others. Returns each
-    skipped ``corridor`` with its ``error``.
-    """
-    answers = flatten_answers(fetch_answers(corridors, transport, tasks))
-    land_readings(where_computed(answers, F.col("usable")), landing_folder)
-    error = F.coalesce("error", F.lit("the answer holds no current conditions"))
-    skipped = where_computed(answers, ~F.col("usable")).select(
-        "corridor", "http_status", error.alias("error")
-    )
-    log.info("The poll skipped %d corridors", skipped.count())
-    return skipped
-
 
 def ingest_readings(warehouse: Warehouse, readings: DataFrame, mode: RunMode = CATCH_UP) -> int:
     """Append a stream to the readings table, wait for its end and return the table's row count."""

@@ -30,18 +30,19 @@ def generate_alerts(
     model: TextModel | None = None,
     k: int = ALERT_COUNT,
     prompt_template: str = PROMPT_TEMPLATE,
+    lazy: bool = False,
 ) -> DataFrame:
     """An ``ai_alert`` for each of the ``k`` riskiest corridors, and who it was ``written_by``.
 
     The ranking comes first, so a model gets at most ``k`` prompts. The template is used without
     a model, and wherever the model fails or says nothing. A corridor without a prompt keeps its
-    place and has a null alert.
+    place and has a null alert. For ``lazy`` see :func:`ask_model`.
     """
     chosen = with_prompts(riskiest(risk, k), prompt_template)
     if model is None:
         answered = chosen.withColumn("answer", F.lit(None).cast("string"))
     else:
-        answered = ask_model(chosen, "prompt", model)
+        answered = ask_model(chosen, "prompt", model, lazy=lazy)
     from_model = F.nullif(F.btrim("answer", F.lit(" \t\r\n")), F.lit(""))
     from_template = fill_template(ALERT_TEMPLATE)
     written_by = F.when(from_model.isNotNull(), "model").when(from_template.isNotNull(), "template")

@@ -36,12 +36,17 @@ def _outcome(answer: str | Exception | None) -> tuple[str | None, str | None]:
 
 
 def ask_model(
-    rows: DataFrame, text: str, model: TextModel, batch_size: int = DEFAULT_BATCH_SIZE
+    rows: DataFrame,
+    text: str,
+    model: TextModel,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    lazy: bool = False,
 ) -> DataFrame:
     """Add the model's ``answer`` to the column ``text``, or the ``failure`` it had on that text.
 
     Null texts are not sent. The result is stored before it is returned, so that the model is
-    paid for once and a retried later stage cannot get different answers.
+    paid for once and a retried later stage cannot get different answers. A caller that writes the
+    result at once can set ``lazy`` instead.
     """
 
     @F.pandas_udf("answer string, failure string")
@@ -57,4 +62,5 @@ def ask_model(
         return replies.reindex(texts.index)
 
     replied = rows.withColumn("_reply", ask.asNondeterministic()(text))
-    return materialize(replied.select(*rows.columns, "_reply.answer", "_reply.failure"))
+    answered = replied.select(*rows.columns, "_reply.answer", "_reply.failure")
+    return answered if lazy else materialize(answered)

@@ -70,7 +70,7 @@ def model_enricher(model: TextModel | None) -> Enricher:
 
     def enrich(rows: DataFrame) -> DataFrame:
         if model is None:
-            log.warning("No model is configured, so the offline rules enrich all incidents")
+            log.info("No model is configured, so the offline rules enrich all incidents")
             return enrich_by_rules(rows).withColumn("enriched_by", F.lit("rules"))
         described = describe_with_model(rows.select("description").distinct(), model)
         joined = lookup(rows, described, ["description"], "left")

@@ -75,7 +75,9 @@ def priors_from_tallies(tallies: DataFrame, min_incidents: int = MIN_INCIDENTS)
     Any further columns of the tallies are summed per road.
     """
     further = [name for name in tallies.columns if name not in (*TALLY_KEYS, *TALLY_COUNTS)]
-    hours = tallies.groupBy("road", "hour").agg(
+    # A road has one tally per hour and category, so one shuffle by road serves both groupings.
+    by_road = tallies.repartition("road")
+    hours = by_road.groupBy("road", "hour").agg(
         *(F.sum(name).alias(name) for name in (*TALLY_COUNTS, *further)),
         F.collect_set("incident_category").alias("categories"),
     )

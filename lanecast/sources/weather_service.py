@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lanecast.schemas import CORRIDORS
-from lanecast.sources.storage import materialize
 
 TIMEOUT_SECONDS = 8.0
 
@@ -89,8 +88,8 @@ def fetch_answers(
 ) -> DataFrame:
     """Make one request per corridor, without retry, and return each answer or its ``error``.
 
-    At most ``tasks`` times ``requests_per_task`` requests are open at once. The answers are
-    stored before they are returned, so reading them again never calls the service again.
+    At most ``tasks`` times ``requests_per_task`` requests are open at once. Every action on the
+    result calls the service, so store it before anything else.
     """
 
     def ask(location: dict[str, Any]) -> dict[str, Any]:
@@ -110,4 +109,4 @@ def fetch_answers(
                 yield pa.RecordBatch.from_pylist(answers, _ARROW_ANSWERS)
 
     tasks = tasks or corridors.sparkSession.sparkContext.defaultParallelism
-    return materialize(corridors.repartition(tasks, "corridor").mapInArrow(ask_all, _ANSWERS))
+    return corridors.repartition(tasks, "corridor").mapInArrow(ask_all, _ANSWERS)

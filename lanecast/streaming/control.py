@@ -49,8 +49,9 @@ def prepare(
 def finish(*queries: StreamingQuery) -> None:
     """Wait for streams to end. All are stopped also if one fails or the wait is interrupted."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

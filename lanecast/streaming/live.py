@@ -63,7 +63,7 @@ def start_live_risk(
         conditions = warehouse.replace(tables.LIVE_CONDITIONS, latest)
         scored = score_latest(conditions, warehouse.table(tables.ROAD_PRIORS), rules)
         risk = risk_table.update(lambda _: scored, batch_id)
-        alert_table.update(lambda _: generate_alerts(risk, model), batch_id)
+        alert_table.update(lambda _: generate_alerts(risk, model, lazy=True), batch_id)
 
     writer = latest_readings(readings).writeStream.outputMode("complete").foreachBatch(refresh)
     return prepare(writer, warehouse, tables.LIVE_RISK, mode).start()

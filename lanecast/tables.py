@@ -7,6 +7,7 @@ INCIDENTS_ENRICHED = "incidents_enriched"
 ROAD_PRIORS = "road_priors"
 
 # The live side, and the view that joins the two.
+LAST_POLL = "last_poll"
 WEATHER_LIVE = "weather_live"
 CORRIDOR_RISK = "corridor_risk"
 

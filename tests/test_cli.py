@@ -40,15 +40,17 @@ def test_the_separate_jobs_fit_together(warehouse, tmp_path, monkeypatch, capsys
     (tmp_path / "corridors.csv").write_text("corridor,lat,lon\nT-48 (Dale),50,8\nT-48 (Sea),-1,8\n")
     namespace = ["--namespace", warehouse.namespace]
     landing = ["--landing", str(tmp_path / "landing")]
+    service = ["--corridors", str(tmp_path / "corridors.csv"), "--url", "unused"]
 
     cli.main(["history", "--csv", str(tmp_path / "a.csv"), *namespace])
     cli.main(["upsert", "--csv", str(tmp_path / "a.csv"), *namespace])
-    cli.main(["poll", "--corridors", str(tmp_path / "corridors.csv"), "--url", "unused", *landing])
+    cli.main(["poll", *service, *landing, *namespace])
     cli.main(["ingest", *landing, *namespace])
-    cli.main(["live", *landing, *namespace])
+    cli.main(["stream", "risk", "hourly", *landing, *namespace])
 
-    assert "skipped T-48 (Sea)" in capsys.readouterr().out
+    assert "T-48 (Sea)" in capsys.readouterr().out
     assert warehouse.table(tables.INCIDENTS_CURRENT).count() == 1
     assert warehouse.table(tables.WEATHER_LIVE).count() == 1
+    assert warehouse.table(tables.WEATHER_HOURLY).count() == 1
     alerts = warehouse.table(tables.LIVE_ALERTS).select("corridor", "risk_score")
     assert_rows(alerts, [("T-48 (Dale)", 26)])

@@ -242,3 +242,13 @@ def test_the_risk_view_follows_a_running_stream(spark, warehouse, tmp_path, star
         assert warehouse.table(tables.CORRIDOR_RISK).first().risk_score == 27
     finally:
         query.stop()
+
+
+def test_a_stream_with_a_model_leaves_no_scratch_folders(spark, landed, warehouse, tmp_path):
+    land(tmp_path / "1.json", [reading()])
+    warehouse.replace(tables.ROAD_PRIORS, priors(spark, {"T-48": 100}))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    finish(live.start_live_risk(landed, warehouse, model=lambda prompts: ["Calm."] * len(prompts)))
+    assert warehouse.table(tables.LIVE_ALERTS).first().ai_alert == "Calm."
+    assert set(shared.iterdir()) == before

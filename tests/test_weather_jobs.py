@@ -3,6 +3,8 @@
 import io
 import json
 import re
+import time
+from datetime import timedelta
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
@@ -10,10 +12,11 @@ import pytest
 
 from lanecast import tables
 from lanecast.jobs.application import publish_risk_view, run_application
-from lanecast.jobs.weather import ingest_landing, poll_weather, validate_landing
+from lanecast.jobs.polling import poll_weather, start_polling
+from lanecast.jobs.weather import ingest_landing, validate_landing
 from lanecast.sources.landing import read_landed_files
 from lanecast.sources.weather_service import Answer, HttpTransport, corridors_from
-from lanecast.streaming.control import RunMode
+from lanecast.streaming.control import RunMode, stop_streams
 from tests.builders import incident, land, priors, reading, readings, write_export
 from tests.comparison import assert_rows, rows_of
 
@@ -38,7 +41,7 @@ def test_a_poll_asks_once_per_corridor_and_skips_only_the_failures(spark, wareho
         return Answer(bodies[location["lat"]], 200)
 
     places = {"snow": (1, 8), "bare": (2, 8), "null": (3, 8), "html": (4, 8), "slow": (5, 8)}
-    skipped = poll_weather(corridors_from(spark, places), transport, str(landing))
+    skipped = poll_weather(warehouse, corridors_from(spark, places), transport, str(landing))
 
     assert rows_of(skipped) == [
         ("html", 200, "the answer holds no current conditions"),
@@ -60,6 +63,20 @@ def test_a_poll_asks_once_per_corridor_and_skips_only_the_failures(spark, wareho
     assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}", stamp)
 
 
+def test_polling_repeats_until_the_namespace_is_stopped(spark, warehouse, tmp_path):
+    def transport(location, timeout):
+        return Answer('{"current": {}}')
+
+    corridors = corridors_from(spark, {"T-48": (50, 8)})
+    query = start_polling(warehouse, corridors, transport, str(tmp_path), timedelta(seconds=0.1))
+    deadline = time.monotonic() + 120
+    while len(query.recentProgress) < 2 and query.isActive and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert stop_streams(warehouse) == [query.name]
+    ingest_landing(warehouse, str(tmp_path))
+    assert warehouse.table(tables.WEATHER_LIVE).select("ts").distinct().count() >= 2
+
+
 def test_the_http_transport_sends_coordinates_and_keeps_error_answers():
     requests = []
 
