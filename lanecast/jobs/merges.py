@@ -51,19 +51,23 @@ def update_priors(warehouse: Warehouse, exports: DataFrame) -> DataFrame:
     one row for each ``source_file`` it has counted. Counts and file names are thus committed
     together, and a file that is offered again counts once, wherever an earlier run stopped.
     """
-    table = AlternatingTable(warehouse, tables.ROAD_TALLIES)
-    stored = warehouse.table(tables.ROAD_TALLIES)
-    counted = stored.select("source_file").where(F.col("source_file").isNotNull())
-    unseen = materialize(lookup(exports, counted, ["source_file"], "left_anti"))
-    merged = (
-        stored.unionByName(unseen.select("source_file"), allowMissingColumns=True)
-        .unionByName(
-            _tally(unseen).withColumn("added_count", F.col("incidents")), allowMissingColumns=True
+
+    def with_exports(stored: DataFrame | None) -> DataFrame:
+        if stored is None:
+            raise ValueError("There are no tallies to add to yet; call seed_priors first.")
+        counted = stored.select("source_file").where(F.col("source_file").isNotNull())
+        unseen = materialize(lookup(exports, counted, ["source_file"], "left_anti"))
+        added = _tally(unseen).withColumn("added_count", F.col("incidents"))
+        return (
+            stored.unionByName(added, allowMissingColumns=True)
+            .unionByName(unseen.select("source_file"), allowMissingColumns=True)
+            .groupBy(*TALLY_KEYS, "source_file")
+            .agg(*(F.sum(name).alias(name) for name in (*TALLY_COUNTS, "added_count")))
+            .select(*stored.columns)
         )
-        .groupBy(*TALLY_KEYS, "source_file")
-        .agg(*(F.sum(name).alias(name) for name in (*TALLY_COUNTS, "added_count")))
-    )
-    return _publish_priors(warehouse, table.update(lambda _: merged.select(*stored.columns)))
+
+    state = AlternatingTable(warehouse, tables.ROAD_TALLIES).update(with_exports)
+    return _publish_priors(warehouse, state)
 
 
 def upsert_incidents(warehouse: Warehouse, records: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from lanecast.operators.ranking import top_k
 from lanecast.operators.readings import current_conditions, timed_readings
 from lanecast.operators.sequences import find_runs, longest_gap, split_by_rank, split_by_time
 from lanecast.operators.skew import busiest_keys
-from lanecast.sources.landing import has_content, parse_reading
+from lanecast.sources.landing import is_not_blank, parse_reading
 from lanecast.sources.storage import materialize
 
 UNUSABLE_LINES = ("malformed", "incomplete")
@@ -32,9 +32,9 @@ def classify_lines(files: DataFrame, late_after: timedelta = timedelta(minutes=1
     """
     numbered = F.posexplode(F.split("content", "\r\n?|\n")).alias("index", "line")
     lines = files.select("file_name", "landed_at", numbered)
-    parsed = lines.withColumn("reading", F.when(has_content("line"), parse_reading("line")))
+    parsed = lines.withColumn("reading", F.when(is_not_blank("line"), parse_reading("line")))
     line_class = (
-        F.when(~has_content("line"), F.lit(None))
+        F.when(~is_not_blank("line"), F.lit(None))
         .when(F.isnull("reading"), "malformed")
         .when(F.isnull("reading.corridor") | F.isnull("reading_time"), "incomplete")
         .when(F.col("reading_time") < F.col("landed_at") - late_after, "late")

@@ -20,6 +20,8 @@ def incident_time(text: str) -> str:
 
 
 def _category(before: str = "", after: str = "") -> str:
+    """The keywords of each category in rule order, between two patterns."""
+
     def holds(words: str) -> str:
         return f"regexp_matches(lower(description), '{before}({words}){after}')"
 

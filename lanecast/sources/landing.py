@@ -15,7 +15,7 @@ def land_readings(readings: DataFrame, folder: str) -> None:
     writer.json(folder, mode="append", ignoreNullFields=False)
 
 
-def has_content(line: str) -> Column:
+def is_not_blank(line: str) -> Column:
     """Whether a line holds anything but white space."""
     return F.col(line).rlike(r"\S")
 
@@ -36,7 +36,7 @@ def stream_landed_readings(
     lines = spark.readStream.options(**limits).text(folder)
     # As a generator the parse runs once. Later filters would each get a copy of a projection.
     fields = F.inline(F.array(parse_reading("value")))
-    return lines.where(has_content("value")).select(fields).select(*READING_COLUMNS)
+    return lines.where(is_not_blank("value")).select(fields).select(*READING_COLUMNS)
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from lanecast import schemas, tables
 from lanecast.jobs import history, merges
 from lanecast.operators.descriptions import classify_by_model
 from lanecast.operators.incidents import classify_by_keywords, enrich_incidents, type_incidents
+from lanecast.sources import storage
 from lanecast.sources.incident_csv import read_incident_csv, read_incident_exports
 from lanecast.sources.warehouse import Warehouse
 from tests.builders import CSV_HEADER, frame, incident, session_settings, write_export
@@ -117,6 +118,26 @@ def test_priors_take_each_file_once_and_remember_small_roads(spark, warehouse, t
     assert update() == [("T-48", 6, 14.0, 3)]
 
 
+def test_priors_carry_on_after_a_stop_just_before_the_switch(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    write_marker = storage.write_marker
+
+    def mark_and_stop(*arguments):
+        write_marker(*arguments)
+        raise KeyboardInterrupt
+
+    def update(name):
+        write_export(tmp_path / name, [incident()])
+        return merges.update_priors(warehouse, read_incident_exports(spark, str(tmp_path / name)))
+
+    merges.seed_priors(warehouse, raw(spark, [incident()] * 5))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(storage, "write_marker", mark_and_stop)
+        update("a.csv")
+    assert_rows(update("b.csv").select("incident_count", "added_count"), [(7, 2)])
+
+
 def test_upserts_can_be_repeated_and_reordered(spark, tmp_path):
     known = raw(spark, [incident(end_time="3/9/2024 8:00"), incident(incident_id="2"), {}])
     write_export(tmp_path / "a.csv", [incident(weather="a"), incident(incident_id=None)] * 2)
