@@ -10,7 +10,7 @@ from lanecast.operators.incidents import on_named_roads
 from lanecast.operators.readings import timed_readings
 from lanecast.operators.risk import SCORE_TERMS, with_live_points, with_score
 from lanecast.operators.sequences import find_runs, split_by_time
-from lanecast.operators.skew import busiest_keys, lookup
+from lanecast.operators.skew import busy_keys, lookup
 from lanecast.rules import DEFAULT_SCORING, ScoreRules
 from lanecast.sources.storage import materialize
 
@@ -31,7 +31,7 @@ def high_risk_episodes(
 ) -> DataFrame:
     """Each stretch in which a corridor scored ``threshold`` or more. Silence doesn't end one."""
     points = _peak_scores(readings, roads, F.col("reading_time"), rules)
-    timelines = split_by_time(points, busiest_keys(readings, ["corridor"]), "at")
+    timelines = split_by_time(points, busy_keys(readings, ["corridor"]), "at")
     is_high = F.col("risk_score") >= threshold
     return find_runs(timelines, "corridor", "at", is_high, {"risk_score": F.max}).select(
         "corridor",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lanecast.operators.incidents import on_named_roads
 from lanecast.operators.rows import where_computed
 from lanecast.operators.sequences import find_runs, running_total, split_by_time
-from lanecast.operators.skew import Dimension, busiest_keys
+from lanecast.operators.skew import Dimension, busy_keys
 from lanecast.rules import COLLISION, MIN_INCIDENTS
 from lanecast.sources.storage import materialize
 
@@ -76,7 +76,7 @@ def secondary_incidents(enriched: DataFrame) -> DataFrame:
         .groupBy(*lane, "at")
         .agg(F.sum("starts").alias("starts"), F.bool_or("asked").alias("asked"))
     )
-    timelines = split_by_time(instants, busiest_keys(incidents, lane), "at", _BLOCK)
+    timelines = split_by_time(instants, busy_keys(incidents, lane), "at", _BLOCK)
     counted = running_total(timelines, lane, "at", F.col("starts"), "so_far")
     totals = Dimension.store(counted.where("asked").select(*lane, "at", "so_far"), [*lane, "at"])
 
@@ -100,7 +100,7 @@ def disruption_periods(enriched: DataFrame) -> DataFrame:
     instants = changes.groupBy("road", "at").agg(
         F.sum(1 - F.col("is_end")).alias("starts"), F.sum("is_end").alias("ends")
     )
-    busy = busiest_keys(on_named_roads(enriched), ["road"])
+    busy = busy_keys(on_named_roads(enriched), ["road"])
     timelines = split_by_time(instants, busy, "at", _BLOCK)
     counted = running_total(timelines, ["road"], "at", F.col("starts") - F.col("ends"), "open")
     measures = {"starts": F.sum, "open": F.max}

@@ -1,9 +1,16 @@
 """Small row-level building blocks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def none_is_null(columns: Sequence[str]) -> Column:
+    """Whether all of the columns have a value, in a form that reaches a file scan."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+
+
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``rows.withColumn(name, value)``, for a costly value that will be filtered or joined on.
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanecast.functions.times import floor_time, minutes_between
+from lanecast.operators.rows import none_is_null
 
 # An aggregate, such as F.sum or F.max, that can also combine its own partial results.
 Merge = Callable[[str], Column]
@@ -24,10 +25,10 @@ def split_by_time(
     """Add the ``block`` column: a slice of time for the ``busy`` keys, a constant for all others.
 
     This bounds a block if a key has one point per instant. ``busy`` comes from
-    :func:`lanecast.operators.skew.busiest_keys`, whose limit bounds what is broadcast.
+    :func:`lanecast.operators.skew.busy_keys`, which bounds what is broadcast.
     """
     flagged = points.join(F.broadcast(busy), busy.drop("shards").columns, "left")
-    block = F.when(F.col("shards") > 1, F.unix_micros(floor_time(time, length)))
+    block = F.when(F.isnotnull("shards"), F.unix_micros(floor_time(time, length)))
     return flagged.select(*points.columns, F.zeroifnull(block).alias("block"))
 
 
@@ -119,7 +120,7 @@ def running_total(
     Points with a null key are left out.
     """
     # The join would put this filter on one of its sides only. On both, they share their shuffle.
-    timelines = timelines.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    timelines = timelines.where(none_is_null(keys))
     block_totals = timelines.groupBy(*keys, "block").agg(F.sum(value).alias("_total"))
     earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = block_totals.select(*keys, "block", F.sum("_total").over(earlier).alias("_carry"))

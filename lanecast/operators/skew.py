@@ -7,11 +7,11 @@ to almost nothing and slip past it, so joins that can meet such copies go throug
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, TimestampType
 
-from lanecast.operators.ranking import top_k
+from lanecast.operators.rows import none_is_null
 from lanecast.sources.storage import materialize
 
 BROADCAST_SETTING = "spark.lanecast.maxBroadcastBytes"
@@ -19,20 +19,17 @@ _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_FIELD = 8
 
 
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def busy_keys(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """The non-null keys with more than one shuffle partition's even share of the rows.
 
-
-def busiest_keys(rows: DataFrame, keys: Sequence[str], count: int | None = None) -> DataFrame:
-    """The ``count`` keys with the most rows, and the number of ``shards`` that each one needs.
-
-    By default there is one key per shuffle partition. The n-th busiest key has at most 1/n of the
-    rows, so neither a shard nor a key outside this list exceeds a partition's even share.
+    ``shards`` is the number of such shares that a key fills. There are fewer busy keys than
+    partitions whatever the data, so the result can always be broadcast.
     """
-    count = count or _partitions(rows.sparkSession)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    ranked = top_k(sizes, count, [F.desc("_rows"), *keys])
-    return ranked.select(*keys, F.ceil(count / F.col("position")).cast("int").alias("shards"))
+    partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.where(none_is_null(keys)).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    even_share = sizes.agg(F.sum("_rows") / partitions).scalar()
+    shards = F.ceil(F.col("_rows") / even_share).cast("int")
+    return sizes.select(*keys, shards.alias("shards")).where("shards > 1")
 
 
 def salted_join(
@@ -49,12 +46,12 @@ def salted_join(
     """
     keys = list(on)
     counted = facts if key_source is None else key_source
-    busy = F.broadcast(busiest_keys(counted, keys).withColumnRenamed("shards", "_shards"))
+    busy = F.broadcast(busy_keys(counted, keys).withColumnRenamed("shards", "_shards"))
     shards = F.coalesce("_shards", F.lit(1))
     # The input partition is the salt. It tells identical rows apart, and is the same on a retry.
+    # A null key matches nothing, so it can go anywhere.
     origin = F.spark_partition_id()
-    matches_nothing = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
-    salt = F.when(matches_nothing, origin).otherwise(origin % shards)
+    salt = F.when(none_is_null(keys), origin % shards).otherwise(origin)
     spread = facts.join(busy, keys, "left").select(*facts.columns, salt.alias("_salt"))
     every_salt = F.explode(F.sequence(F.lit(0), shards - 1)).alias("_salt")
     copied = dimension.join(busy, keys, "left").select(*dimension.columns, every_salt)

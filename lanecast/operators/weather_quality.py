@@ -9,7 +9,7 @@ from lanecast.functions.times import minutes_between, reading_time
 from lanecast.operators.ranking import top_k
 from lanecast.operators.readings import current_conditions, timed_readings
 from lanecast.operators.sequences import find_runs, longest_gap, split_by_rank, split_by_time
-from lanecast.operators.skew import busiest_keys
+from lanecast.operators.skew import busy_keys
 from lanecast.sources.landing import is_not_blank, parse_reading
 from lanecast.sources.storage import materialize
 
@@ -103,7 +103,7 @@ def corridor_freshness(
     have been at the time.
     """
     instants = timed_readings(readings).select("corridor", "reading_time").distinct()
-    timelines = split_by_time(instants, busiest_keys(readings, ["corridor"]), "reading_time")
+    timelines = split_by_time(instants, busy_keys(readings, ["corridor"]), "reading_time")
     polled = materialize(longest_gap(timelines, "corridor", "reading_time"))
     now = polled.agg(F.max("last_at")).scalar()
     aged = polled.withColumn("age_min", minutes_between("last_at", now))

@@ -20,7 +20,7 @@ from lanecast.operators.sequences import (
     split_by_rank,
     split_by_time,
 )
-from lanecast.operators.skew import busiest_keys
+from lanecast.operators.skew import busy_keys
 from lanecast.sources.storage import materialize
 from tests.builders import AS_IF_LARGE, frame, session_settings
 from tests.comparison import assert_rows
@@ -34,10 +34,10 @@ def at(minutes: float) -> datetime:
 
 
 def timeline(seed: int) -> list[tuple]:
-    """Points (key, time, id, value) with one busy key, tied times and one lone point."""
+    """Points (key, time, id, value) with two busy keys, tied times and one lone point."""
     rng = random.Random(seed)
     points = [
-        (rng.choice("aaaabc"), at(rng.randrange(240) / 2), number, rng.randrange(-3, 9))
+        (rng.choice("aaaabbc"), at(rng.randrange(240) / 2), number, rng.randrange(-3, 9))
         for number in range(400)
     ]
     return [*points, ("lone", at(5), 400, 5)]
@@ -51,12 +51,12 @@ def by_key(points: list[tuple]) -> dict[str, list[tuple]]:
 
 
 def as_timelines(spark, points, block):
-    """The points, with the two busiest keys cut into blocks of time, or all cut into ranges."""
+    """The points, with the two busy keys cut into blocks of time, or all cut into ranges."""
     rows = frame(spark, points, "key string, time timestamp, id int, value bigint")
     if block is None:
         with session_settings(spark, AS_IF_LARGE):
             return materialize(split_by_rank(rows, "key", ["time", "id"]))
-    return split_by_time(rows, busiest_keys(rows, ["key"], 3), "time", block)
+    return split_by_time(rows, busy_keys(rows, ["key"], 5), "time", block)
 
 
 def test_only_busy_keys_are_split(spark):

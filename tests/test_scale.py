@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from lanecast.operators.ranking import first_per_key, number_rows
 from lanecast.operators.risk import corridor_risk
 from lanecast.operators.rows import not_among
-from lanecast.operators.skew import BROADCAST_SETTING, Dimension, busiest_keys, salted_join
+from lanecast.operators.skew import BROADCAST_SETTING, Dimension, busy_keys, salted_join
 from lanecast.plans.catalog import QUERIES
 from lanecast.sources.storage import materialize
 from tests.builders import AS_IF_LARGE, priors, session_settings
 from tests.comparison import assert_rows, rows_of
 
+# The heading of a plan as it was before execution, and the lines indented below it.
+INITIAL_PLANS = re.compile(r"^(.*)\+- == Initial Plan ==\n(\1   .*\n)*", re.MULTILINE)
+
 
 @pytest.fixture
 def final_plan(capsys):
@@ -22,7 +25,7 @@ def final_plan(capsys):
     def run(rows) -> str:
         rows.collect()
         rows.explain()
-        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+        return INITIAL_PLANS.sub("", capsys.readouterr().out)
 
     return run
 
@@ -51,8 +54,8 @@ def test_salt_spreads_copies_and_null_keys_without_changing_the_result(spark, fa
 
 
 def test_busier_keys_get_more_shards(spark):
-    rows = spark.range(30).selectExpr("int(sqrt(id)) AS key")
-    assert_rows(busiest_keys(rows, ["key"], 3), [(4, 3), (3, 2), (2, 1)])
+    sizes = "CASE WHEN id < 55 THEN 0 WHEN id < 70 THEN 1 WHEN id < 80 THEN 2 ELSE id END AS key"
+    assert_rows(busy_keys(spark.range(100).selectExpr(sizes), ["key"], 10), [(0, 6), (1, 2)])
 
 
 def test_a_dimension_is_broadcast_only_within_the_limit(spark, facts, final_plan):
