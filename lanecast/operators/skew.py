@@ -4,6 +4,7 @@ Adaptive execution splits a hot join partition by its compressed size. Copies of
 to almost nothing and slip past it, so joins that can meet such copies go through this module.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,8 +15,9 @@ from pyspark.sql.types import BooleanType, NumericType, TimestampType
 from lanecast.operators.rows import none_is_null
 from lanecast.sources.storage import materialize
 
-BROADCAST_SETTING = "spark.lanecast.maxBroadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 64 * 2**20
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+# Spark applies that threshold to compressed files, and dimensions are measured uncompressed.
+_USUAL_COMPRESSION = 4
 _BYTES_PER_FIELD = 8
 
 
@@ -58,6 +60,12 @@ def salted_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _as_bytes(size: str) -> int:
+    """A size as Spark's settings write it, such as '10m', '512KB' or '-1'."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     fixed_width = (NumericType, BooleanType, TimestampType)
     texts = [field.name for field in rows.schema if not isinstance(field.dataType, fixed_width)]
@@ -81,11 +89,9 @@ class Dimension:
 
     @property
     def fits_broadcast(self) -> bool:
-        """Whether the table is within the limit, in a session that allows broadcasts at all."""
-        conf = self.rows.sparkSession.conf
-        is_allowed = not conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        limit = int(conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-        return is_allowed and self.size_bytes <= limit
+        """Whether the table is within the session's broadcast threshold."""
+        threshold = _as_bytes(self.rows.sparkSession.conf.get(BROADCAST_SETTING))
+        return self.size_bytes <= threshold * _USUAL_COMPRESSION
 
     def join(
         self, facts: DataFrame, how: str = "inner", key_source: DataFrame | None = None

@@ -62,9 +62,9 @@ def test_a_dimension_is_broadcast_only_within_the_limit(spark, facts, final_plan
     compressible = spark.range(100).selectExpr("id AS key", "repeat('x', 1000) AS text")
     dimension = Dimension.store(compressible, ["key"])
     assert dimension.size_bytes == 100 * 1024
-    with session_settings(spark, {BROADCAST_SETTING: str(dimension.size_bytes)}):
+    with session_settings(spark, {BROADCAST_SETTING: "25KB"}):
         assert "hashpartitioning" not in final_plan(dimension.join(facts))
-    with session_settings(spark, {BROADCAST_SETTING: str(dimension.size_bytes - 1)}):
+    with session_settings(spark, {BROADCAST_SETTING: str(25 * 1024 - 1)}):
         assert "_salt" in final_plan(dimension.join(facts))
 
 
