@@ -1,8 +1,11 @@
 """What keeps the jobs fast on large tables: even partitions, checked broadcasts, narrow scans."""
 
 import re
+from collections import Counter
+from contextlib import suppress
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from lanecast.operators.ranking import first_per_key, number_rows
@@ -128,3 +131,25 @@ def test_queries_read_only_the_columns_they_need_and_those_once(
     plan = final_plan(QUERIES[name](spark, awkward_dir))
     found = re.findall(r"FileScan parquet \[(.*?)\]", re.sub(r"#\d+", "", plan))
     assert sorted(found) == scans
+
+
+def lose_first_output_of_every_shuffle(spark) -> None:
+    """Do to the session what the loss of one executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+    for shuffle in tracker.shuffleStatuses().keySet().mkString(" ").split():
+        # Shuffles of earlier tests can be cleaned up at any moment.
+        with suppress(Py4JJavaError):
+            tracker.unregisterMapOutput(int(shuffle), 0, executor)
+
+
+@pytest.mark.parametrize("name", ["risk_components", "poll_health", "precip_series"])
+def test_partition_numbers_as_salt_or_block_survive_a_partial_rerun(spark, sample_dir, name):
+    with session_settings(spark, AS_IF_LARGE):
+        result = QUERIES[name](spark, sample_dir)
+        undisturbed = Counter(result.collect())
+        epoch = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().getEpoch
+        before = epoch()
+        lose_first_output_of_every_shuffle(spark)
+        assert epoch() > before
+        assert Counter(result.collect()) == undisturbed
