@@ -16,7 +16,7 @@ from lanecast.operators.incidents import (
 )
 from lanecast.operators.priors import TALLY_COUNTS, TALLY_KEYS, priors_from_tallies, tally_incidents
 from lanecast.operators.ranking import first_per_key
-from lanecast.operators.rows import not_among, where_computed
+from lanecast.operators.rows import merge_by_key, not_among, where_computed
 from lanecast.operators.skew import lookup
 from lanecast.schemas import INCIDENT_COLUMNS
 from lanecast.sources.storage import materialize
@@ -95,14 +95,14 @@ def upsert_incidents(warehouse: Warehouse, records: DataFrame) -> DataFrame:
         offered_again = F.col("source_file").eqNullSafe(F.col("offered"))
         return stored.join(sources, offered_again, "left_anti").unionByName(anonymous)
 
+    def newest(candidates: DataFrame) -> DataFrame:
+        return first_per_key(candidates, ["incident_id"], newest_first)
+
     def current(stored: DataFrame | None) -> DataFrame:
         if stored is None:
-            return first_per_key(identified, ["incident_id"], newest_first)
-        # With few ids to merge Spark broadcasts them, and the rest of the table is not shuffled.
+            return newest(identified)
         ids = materialize(identified.select("incident_id").distinct())
-        rivals = stored.join(ids, "incident_id", "left_semi").unionByName(identified)
-        untouched = stored.join(ids, "incident_id", "left_anti")
-        return untouched.unionByName(first_per_key(rivals, ["incident_id"], newest_first))
+        return merge_by_key(stored, identified, ids, newest)
 
     AlternatingTable(warehouse, tables.INCIDENT_REJECTS).update(rejects)
     return AlternatingTable(warehouse, tables.INCIDENTS_CURRENT).update(current)

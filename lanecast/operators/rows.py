@@ -1,6 +1,6 @@
 """Small row-level building blocks."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,21 @@ def not_among(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(known.join(rows, is_same, "left_semi"), is_same, "left_anti")
 
 
+def merge_by_key(
+    stored: DataFrame,
+    arrivals: DataFrame,
+    arriving_keys: DataFrame,
+    resolve: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """A table after ``resolve`` has made one row per key of the arrivals and their stored rivals.
+
+    If the keys are few Spark broadcasts them, and the rest of the table is not shuffled.
+    """
+    keys = arriving_keys.columns
+    rivals = stored.join(arriving_keys, keys, "left_semi").unionByName(arrivals)
+    return stored.join(arriving_keys, keys, "left_anti").unionByName(resolve(rivals))
+
+
 def aggregate_with_total(rows: DataFrame, group: str, total: str, *measures: Column) -> DataFrame:
     """Aggregate per ``group``, and over all rows under the label ``total``, in one pass.
 

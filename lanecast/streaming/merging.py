@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lanecast.operators.rows import merge_by_key
 from lanecast.operators.sequences import Merge
 from lanecast.sources import storage
 from lanecast.sources.warehouse import Warehouse
@@ -83,7 +84,8 @@ class Rollup:
         stored = warehouse.stored_so_far(self.table, added.schema)
         if stored is None:
             return added
-        return self._combine(added.unionByName(stored.where(days_of(added))))
+        keys = added.select(*self.keys, self.time)
+        return merge_by_key(stored.where(days_of(added)), added, keys, self._combine)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         combined = rows.groupBy(*self.keys, self.time).agg(
