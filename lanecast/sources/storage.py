@@ -2,12 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The scratch folders that this process made. No other path is ever removed.
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_folders_in_scope: ContextVar[list[str] | None] = ContextVar("folders_in_scope", default=None)
+
 
 def _resolve(spark: SparkSession, path: str):
     context = spark.sparkContext
@@ -112,19 +120,51 @@ def scratch_folder(spark: SparkSession, hidden_in: str | None = None) -> str:
     """
     name = f"lanecast-{uuid.uuid4().hex}"
     path = f"{hidden_in}/_{name}" if hidden_in else f"{shared_folder(spark)}/{name}"
-    file_system, location = _resolve(spark, path)
+    folder = qualify(spark, path)
+    file_system, location = _resolve(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return file_system.makeQualified(location).toString()
+    if (in_scope := _folders_in_scope.get()) is not None:
+        in_scope.append(folder)
+    return folder
+
 
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    file_system, location = _resolve(spark, folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
 
-def materialize(rows: DataFrame) -> DataFrame:
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made in the block when it ends; store its results before that."""
+    folders: list[str] = []
+    token = _folders_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _folders_in_scope.reset(token)
+        for folder in folders:
+            _remove_scratch(spark, folder)
+
+
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` now, into the shared folder, and read them back.
 
     Later steps neither repeat the work nor depend on the executors that did it. Unlike a
-    checkpoint, the files can be read by column and give the optimizer a measured size.
+    checkpoint, the files can be read by column and give the optimizer a measured size. They stay
+    until :func:`release`, the end of a :func:`scratch_scope` or the end of the application.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    rows.write.mode("append").parquet(folder, compression=compression)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the files of results of :func:`materialize`. Any other DataFrame is left alone."""
+    for rows in stored:
+        if folder := _folder_of.pop(rows, None):
+            _remove_scratch(rows.sparkSession, folder)
