@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lanecast.sources.storage import materialize
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one among itself and its neighbours that hashes lowest."""
     pairs = [
         F.struct(F.col(node).alias("node"), F.col(near).alias("near"))
@@ -20,7 +20,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return neighbourhoods.groupBy("node").agg(F.min_by("near", priority).alias("component"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges that remain when nodes with the same leader become one node."""
     relabelled = edges.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b")
     return (
@@ -40,8 +40,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("a", "b"))
     passes = []
     for seed in count():
-        passes.append(materialize(_choose_leaders(edges, seed)))
-        edges = materialize(_contract(edges, passes[-1]))
+        passes.append(materialize(choose_leaders(edges, seed)))
+        edges = materialize(contract(edges, passes[-1]))
         if edges.isEmpty():
             break
 
