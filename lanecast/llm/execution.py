@@ -117,3 +117,11 @@ def map_chunks(
 
     named = rows.select(*inputs).toDF(*(f"input_{number}" for number in range(len(inputs))))
     return named.mapInArrow(compute_in_chunks, ddl)
+
+
+def on_text_alone(documents: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let a step filter the rows or rewrite ``text``, and keep every other column as it was."""
+    whole = spare_name()
+    result = step(documents.select("doc_id", "text", F.struct("*").alias(whole)))
+    columns = {name: F.col(whole)[name] for name in documents.columns} | {"text": F.col("text")}
+    return result.select(*(column.alias(name) for name, column in columns.items()))

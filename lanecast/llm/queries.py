@@ -12,12 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.llm import bpe
+from lanecast.llm.embedding_dedup import similar_vectors
 from lanecast.llm.execution import prepare
 from lanecast.llm.language_id import fit_identifier, identify_languages
+from lanecast.llm.language_model import train_and_score
+from lanecast.llm.minhash import Similarity
+from lanecast.llm.near_dedup import near_duplicates
 from lanecast.llm.packing import cut_pieces
 from lanecast.llm.pseudonyms import pseudonymize
 from lanecast.llm.quality import fit_references, judge_quality
+from lanecast.llm.substring_dedup import remove_repeats
 from lanecast.llm.url_filter import UrlRule, domains_named_with, judge_urls
+from lanecast.llm.words import SEPARATOR
 
 PSEUDONYM_KEY_SETTING = "spark.lanecast.pseudonym.secret"
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -54,6 +60,14 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def repeat_removals(spark: SparkSession, folder: str) -> DataFrame:
+    """The words each document loses to earlier 50-word passages, and a digest of the rest."""
+    cleaned = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    kept = F.trim(F.regexp_replace("text", rf"{SEPARATOR}{{2,}}|[\x09-\x0D]", " "))
+    digest = F.sha2(kept, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest, "removed")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, its distance from the nearest language and whether it is kept."""
     documents = read_table(spark, folder, "documents")
@@ -67,6 +81,20 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score")
 
 
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a trigram model of all but the held-out tenth."""
+    model, scores = train_and_score(read_table(spark, folder, "documents"), ~_in_fold(0, 10))
+    return scores.select(
+        "doc_id",
+        (~F.col("training")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's verdict, by the standing rules and a list of domains with unwanted names."""
     pages = read_table(spark, folder, "pages")
@@ -93,12 +121,23 @@ def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_records(documents: DataFrame) -> DataFrame:
-    """Where each piece of the documents lies in sequences of 1024 tokens, with its checksum."""
-    pieces = cut_pieces(documents, default_codec())
+    """The pieces of the documents in sequences of 1024 tokens, with their ids and a checksum."""
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return cut_pieces(documents, default_codec()).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids"
+    )
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`piece_records` for all documents."""
-    return piece_records(read_table(spark, folder, "documents"))
+    """Where each piece of each document lies in the packed sequences."""
+    return piece_records(read_table(spark, folder, "documents")).drop("token_ids")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of texts that share 85% of their five-word shingles."""
+    return near_duplicates(read_table(spark, folder, "documents"), Similarity(threshold=0.85))
+
+
+def similar_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and group among those of its label with a cosine of at least 0.98."""
+    return similar_vectors(read_table(spark, folder, "embeddings"))
