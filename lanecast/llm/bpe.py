@@ -18,6 +18,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from lanecast.llm.arrays import from_bytes, offsets_of, to_bytes
 from lanecast.llm.execution import MEGABYTE, add_columns, text_bytes
@@ -26,6 +27,7 @@ ID_BYTES = 4
 
 # The split of byte-level vocabularies: contractions, letters, numbers, other signs, white space.
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_SLOW_SPLIT = pre_tokenizers.Split(Regex(_WORD.pattern), "isolated")
 # The first bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _SHORT_WORD_BYTES = 64
@@ -58,6 +60,13 @@ def _check_supported(description: dict) -> None:
         raise ValueError("Only plain byte-level BPE without a normalizer is supported.")
 
 
+def _words(text: str) -> list[str]:
+    """Whether a very new character is a letter is for the vocabulary's own library to say."""
+    if text.isascii() or "".join(text.split()).isprintable():
+        return _WORD.findall(text)
+    return [word for word, _ in _SLOW_SPLIT.pre_tokenize_str(text)]
+
+
 def _joined(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
     """Consecutive binary values concatenated; result ``i`` begins with part ``bounds[i]``."""
     data, offsets = to_bytes(parts)
@@ -121,9 +130,9 @@ class BytePairCodec:
     def _split(self, stretch: bytes) -> list[str]:
         text = stretch.decode(errors="replace")
         if not any(map(text.__contains__, self._added)):
-            return _WORD.findall(text)
+            return _words(text)
         parts = self._added_pattern.split(text)
-        return [w for part in parts for w in ([part] if part in self._added else _WORD.findall(part))]
+        return [w for part in parts for w in ([part] if part in self._added else _words(part))]
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = np.asarray(left, np.int64) * self.size + right
