@@ -153,7 +153,7 @@ FORMATS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
     ),
     "credential": (
         r"\bA[KS]IA[A-Z0-9]{16}\b"
-        r"|(?i:password|passwd|secret|token|api_key)(?: ?= ?[\"']?|: ?[\"'])[\w+/-]{8,512}",
+        r"|(?i:password|passwd|secret|token|api_key)(?: ?= ?[\"']?|: ?[\"'])[^\W_][\w+/-]{7,511}",
         _credential,
     ),
     "iban": (r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban),
