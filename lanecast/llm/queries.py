@@ -64,7 +64,7 @@ def repeat_removals(spark: SparkSession, folder: str) -> DataFrame:
     """The words each document loses to earlier 50-word passages, and a digest of the rest."""
     cleaned = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
     kept = F.trim(F.regexp_replace("text", rf"{SEPARATOR}{{2,}}|[\x09-\x0D]", " "))
-    digest = F.sha2(kept, 256).alias("kept_sha256")
+    digest = F.sha2(F.coalesce(kept, F.lit("")), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest, "removed")
 
 
