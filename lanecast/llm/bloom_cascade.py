@@ -54,7 +54,8 @@ class BloomFilter:
 
         def is_set(probe: Column) -> Column:
             number = _bit_number(key, self.seed, probe, 8 * len(self.bits))
-            byte = F.substring(F.lit(self.bits), (F.shiftright(number, 3) + 1).cast("int"), F.lit(1))
+            place = (F.shiftright(number, 3) + 1).cast("int")
+            byte = F.substring(F.lit(self.bits), place, F.lit(1))
             return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (number % 8).cast("int")) == 1
 
         return F.forall(_probes(self.probes), is_set)

@@ -100,7 +100,7 @@ class BytePairCodec:
         self._byte_pair_ranks = self._ranks(self._byte_ids[:, None], self._byte_ids[None, :])
 
         self._opens_word = np.arange(256) > ord(" ")
-        self._opens_word[[*_WIDE_SPACE_LEADS, *(token.encode()[0] for token in self._added)]] = False
+        self._opens_word[_WIDE_SPACE_LEADS + [token.encode()[0] for token in self._added]] = False
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed token ids of each text."""

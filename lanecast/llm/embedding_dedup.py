@@ -91,7 +91,8 @@ def _links(
     (ours, our_lengths), (theirs, their_lengths) = _rescaled(left.vectors), _rescaled(right.vectors)
     step = _VALUES_PER_STEP // ours.shape[1] + 1
     for first, bounds in left.upper_bounds(right):
-        pairs = np.array(np.divmod(np.flatnonzero(bounds >= threshold), len(theirs))) + [[first], [0]]
+        pairs = np.array(np.divmod(np.flatnonzero(bounds >= threshold), len(theirs)))
+        pairs[0] += first
         if left is right:
             pairs = pairs[:, pairs[0] < pairs[1]]
         for start in range(0, pairs.shape[1], step):
@@ -111,7 +112,8 @@ def _blocks(distinct: DataFrame, block_rows: int) -> DataFrame:
         return as_table(address | {"content": [block.to_bytes()]}, schema)
 
     sizes = distinct.groupBy("group").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    dealt = lookup(distinct, sizes, ["group"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    block = F.pmod(F.xxhash64("embedding"), "blocks")
+    dealt = lookup(distinct, sizes, ["group"]).withColumn("block", block)
     return dealt.groupBy("group", "block").applyInArrow(quantize, _BLOCKS)
 
 
@@ -123,7 +125,7 @@ def _compare(blocks: DataFrame, distances: range, threshold: float) -> DataFrame
         sides = [QuantizedBlock.from_bytes(content.as_py()) for content in tile["content"]]
         if len(sides) == 1 and tile["distance"][0].as_py():
             return schema.empty_table()
-        ids, copies = (np.concatenate(x) for x in zip(*((s.ids, s.copies) for s in sides), strict=True))
+        ids, copies = np.hstack([(side.ids, side.copies) for side in sides])
         counts, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
         for a, b in _links(sides[0], sides[-1], threshold):
             b = b + len(ids) - len(sides[-1].ids)

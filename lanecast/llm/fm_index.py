@@ -47,7 +47,7 @@ class FmIndex:
         count = len(offsets) - 1
         text = np.insert(symbols.astype(np.int32), offsets[1:], 0)
         passages = np.repeat(np.arange(count, dtype=np.int32), np.diff(offsets) + 1)
-        # Each end mark sorts as a symbol of its own, so no common prefix runs into the next passage.
+        # Each end mark sorts as a symbol of its own, so no common prefix crosses one.
         suffixes, common = _sort_suffixes(np.where(text == 0, passages, text + count))
         self._size = len(text)
         self._preceding = RankTree(text[suffixes - 1], alphabet)

@@ -112,12 +112,11 @@ class ByteNetwork:
 
     def learn(self, lessons: Iterable[tuple[np.ndarray, np.ndarray, float]]) -> None:
         """Take one Adam step for each batch of segments, their labels and a learning rate."""
-        means = [np.zeros_like(weight) for weight in self.weights]
-        squares = [np.zeros_like(weight) for weight in self.weights]
+        moments = [(np.zeros_like(weight), np.zeros_like(weight)) for weight in self.weights]
         for step, (segments, labels, rate) in enumerate(lessons, start=1):
             slopes = self.gradients(segments, labels)
             clip = max(1.0, sum(float((slope**2).sum()) for slope in slopes) ** 0.5)
-            for weight, slope, mean, square in zip(self.weights, slopes, means, squares, strict=True):
+            for weight, slope, (mean, square) in zip(self.weights, slopes, moments, strict=True):
                 mean += 0.1 * (slope / clip - mean)
                 square += 0.01 * ((slope / clip) ** 2 - square)
                 spread = np.sqrt(square / (1 - 0.99**step)) + 1e-8

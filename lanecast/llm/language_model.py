@@ -184,17 +184,17 @@ def _summed(tries: DataFrame, tally: str) -> dict[int, int]:
 def _train_layers(blocks: DataFrame, model: NgramModel, settings: ModelSettings) -> list[_Layer]:
     shards, part = model.train_tokens // settings.shard_tokens + 1, settings.shard_tokens // 4 + 1
     limit = max(part, model.train_tokens // _MOST_BUSY_CONTEXTS)
-    common = model.vocabulary.where((F.col("count") > limit) | (F.col("word") == END_WORD)).toArrow()
-    end_id, texts = (common[name][common["word"].index(END_WORD).as_py()] for name in ("id", "count"))
+    common = model.vocabulary.where(f"count > {limit} OR word = {END_WORD}").toArrow()
+    (end,) = common.slice(common["word"].index(END_WORD).as_py(), 1).to_pylist()
     busy = dict(zip(_keys([common["id"]]).tolist(), common["count"].to_pylist(), strict=True))
     layers = []
     for order in range(2, settings.order + 1):
         if layers:
-            start_of_text = _keys([[end_id.as_py()]] * (order - 1)).item()
-            busy = _summed(layers[-1].tries, "frequent") | {start_of_text: texts.as_py()}
+            start_of_text = _keys([[end["id"]]] * (order - 1)).item()
+            busy = _summed(layers[-1].tries, "frequent") | {start_of_text: end["count"]}
         keys, totals = np.array(sorted(busy.items())).T
         routing = _Routing(order, shards, part, keys, totals)
-        tries = _build_tries(blocks, routing, settings.discount, end_id.as_py(), limit)
+        tries = _build_tries(blocks, routing, settings.discount, end["id"], limit)
         successors = np.array([n for _, n in sorted(_summed(tries, "successors").items())])
         layers.append(_Layer(routing, tries, quantize(settings.discount * successors / totals)))
     return layers

@@ -57,7 +57,8 @@ class Similarity:
         checks = []
         for start, n in batches:
             # The posterior chance of reaching t is the chance that Binomial(n + 1, t) is at most m.
-            chances = accumulate(math.comb(n + 1, m) * t**m * (1 - t) ** (n + 1 - m) for m in range(n))
+            terms = (math.comb(n + 1, m) * t**m * (1 - t) ** (n + 1 - m) for m in range(n))
+            chances = accumulate(terms)
             hopeless = sum(chance < self.miss_probability / len(batches) for chance in chances)
             checks.append((slice(start, n), hopeless))
         return checks
@@ -91,7 +92,7 @@ class Similarity:
         return signatures.reshape(len(signatures), -1, self.band_rows) @ weights
 
     def survivors(self, signatures: np.ndarray, pivot: int, others: np.ndarray) -> np.ndarray:
-        """Those of the other rows that may still be similar enough to the pivot after all batches."""
+        """The other rows that may still be similar enough to the pivot after all batches."""
         agreed = np.zeros(len(others), np.int64)
         for batch, fewest in self.checks:
             if not len(others):

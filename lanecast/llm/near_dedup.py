@@ -118,7 +118,7 @@ def near_duplicates(
         partial(_may_be_similar, similarity),
         block_size,
     )
-    clustered = originals.drop("digest").join(clusters.withColumnRenamed("component", "group"), "id")
+    clustered = originals.drop("digest").join(clusters.toDF("id", "group"), "id")
     clustered = store(texts.toDF("id", "part", "text").join(clustered, ["id", "part"]).distinct())
     components = components_within_groups(
         clustered.select("group", "id", "weight"),

@@ -93,7 +93,9 @@ def cut_pieces(
     )
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0
+) -> DataFrame:
     """One row per sequence of :func:`cut_pieces`: ``n_tokens``, ``token_ids`` and ``boundaries``.
 
     A short sequence is padded to the full length, unless its length is a power of two.

@@ -250,7 +250,8 @@ def remove_repeats(documents: DataFrame, search: RepeatSearch = RepeatSearch())
     in_order = F.sort_array(F.collect_list(F.struct("start", "length", "source_id")))
     id_name, part_name, matches = names = [spare_name() for _ in range(3)]
     by_text = _find_repeats(texts, search).groupBy("doc_id", "part").agg(in_order).toDF(*names)
-    joined = documents.join(by_text, (doc_id == F.col(id_name)) & (part == F.col(part_name)), "left")
+    same_text = (doc_id == F.col(id_name)) & (part == F.col(part_name))
+    joined = documents.join(by_text, same_text, "left")
     inputs = [F.col("text").cast("binary"), F.col(matches)]
     cleaned = add_columns(joined, inputs, _remove_matches, _CLEANED).drop(*names)
     return cleaned.withColumn("text", F.col("text").cast("string"))

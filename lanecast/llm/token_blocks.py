@@ -34,7 +34,8 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
     pieces = [bytes([len(widths), *widths])]
     for column, width in zip(columns, widths, strict=True):
         for plane in np.ascontiguousarray(column, "<i8").view(np.uint8).reshape(-1, 8).T[:width]:
-            pieces += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+            pieces.append(stream.compress(plane.tobytes()))
+            pieces.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*pieces, stream.flush()])
 
 
@@ -95,7 +96,8 @@ def count_vocabulary(blocks: DataFrame) -> DataFrame:
     """The hash ``word``, the ``count`` and the ``id`` of every token of the training documents."""
     tallies = blocks.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count")
     counted = tallies.where("count > 0").groupBy("word").agg(F.sum("count").alias("count"))
-    return store(number_rows(counted, [F.desc("count"), "word"]).withColumnRenamed("position", "id"))
+    ranked = number_rows(counted, [F.desc("count"), "word"])
+    return store(ranked.withColumnRenamed("position", "id"))
 
 
 def number_blocks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -112,7 +114,7 @@ def number_blocks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
         columns = {name: block[name].combine_chunks() for name in block.column_names}
         return as_table(columns | {name: [pack([x])] for name, x in packed.items()}, schema)
 
-    words = blocks.select(F.col("block").alias("owner"), F.posexplode("words").alias("slot", "word"))
+    words = blocks.select("block", F.posexplode("words")).toDF("owner", "slot", "word")
     known = words.join(vocabulary, "word").drop("word").groupBy("owner")
     content = blocks.drop("words", "counts").groupBy("block")
     return store(content.cogroup(known).applyInArrow(number, _NUMBERED))
