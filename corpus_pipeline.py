@@ -43,7 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def replace_personal_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give personal numbers, dates, addresses and credentials pseudonyms under the session's key."""
+    """Replace personal numbers, dates, addresses and credentials, under the session's key."""
     return _recounted(on_text_alone(docs, lambda rows: pseudonymize(rows, pseudonym_key(spark))))
 
 
