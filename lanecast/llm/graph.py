@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lanecast.llm.execution import store
 from lanecast.operators.components import choose_leaders, contract
+from lanecast.operators.skew import lookup
 from lanecast.sources.storage import release
 
 
@@ -43,7 +44,7 @@ def smallest_reachable(links: DataFrame, task_links: int = 500_000, seed: int =
             F.col("node").alias("id"), F.coalesce("root", "component").alias("root")
         )
         smallest = rooted.groupBy("root").agg(F.min("id").alias("component"))
-        labels = rooted.join(smallest, "root").drop("root")
+        labels = lookup(rooted, smallest, ["root"]).drop("root")
     labels = store(labels)
     release(links)
     return labels

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lanecast.llm.arrays import run_starts
 from lanecast.llm.execution import store
 from lanecast.llm.graph import smallest_reachable
+from lanecast.operators.skew import Dimension, lookup
 from lanecast.sources.storage import release
 
 # Given a tile, a function that picks from some of its rows those that are linked to one row.
@@ -77,7 +78,7 @@ def _remaining_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     partners = F.when(in_main, rest).otherwise(rest + F.col("main_blocks"))
     tile = F.xxhash64("group", F.least(block, "partner"), F.greatest(block, "partner"))
     return (
-        members.join(groups.where(rest > 0), "group")
+        lookup(members, groups.where(rest > 0), ["group"])
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumn("tile", tile)
     )
@@ -94,19 +95,19 @@ def components_within_groups(
     groups = members.groupBy("group").agg(
         F.min("id").alias("first"), F.ceil(F.sum("weight") / block_weight).alias("blocks")
     )
-    sized = store(members.join(groups, "group"))
+    large = Dimension.store(groups.where("blocks > 1"), ["group"])
     every_block, own_block = F.sequence(F.lit(0), F.col("blocks") - 1), _block_among("blocks")
     blocks = F.when(F.col("id") == F.col("first"), every_block).otherwise(F.array(own_block))
+    sized = large.join(members, "left")
     placed = sized.withColumn("block", F.explode(blocks)).withColumns(
         {"tile": F.xxhash64("group", "block"), "component": F.col("id")}
     )
     labels = smallest_reachable(_link_tiles(placed, details, linker))
 
-    large = sized.where("blocks > 1")
-    if not large.isEmpty():
-        known = large.join(labels, "id", "left")
-        known = known.withColumn("component", F.coalesce("component", "id"))
+    if large.size_bytes:
+        known = large.join(members).join(labels, "id", "left")
+        known = store(known.withColumn("component", F.coalesce("component", "id")))
         links = _link_tiles(_remaining_tiles(known, block_weight), details, linker)
         labels = smallest_reachable(links.union(labels))
-    release(sized)
+        release(known)
     return labels
