@@ -1,18 +1,20 @@
-"""Offline rules that classify an incident description and read fields out of it."""
+"""Offline rules that classify an incident description and read fields out of it.
+
+They are SQL text, so that DataFrame code and the functions for analysts share one definition.
+"""
 
-import operator
 import re
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lanecast import rules
+from lanecast.functions.wording import sql_literal
 
 
-def _contains_any(text: Column, words: Sequence[str]) -> Column:
-    return reduce(operator.or_, (text.contains(word) for word in words))
+def _contains_any(text: str, words: Sequence[str]) -> str:
+    return "(" + " OR ".join(f"contains({text}, {sql_literal(word)})" for word in words) + ")"
 
 
 def _any_of(words: Sequence[str]) -> str:
@@ -23,18 +25,33 @@ def _whole_word(pattern: str) -> str:
     return rf"(?<!\p{{Alnum}})(?:{pattern})(?!\p{{Alnum}})"
 
 
-def _has_word(text: Column, words: Sequence[str]) -> Column:
+def _has_word(text: str, words: Sequence[str]) -> str:
     # The substring test is far cheaper than the regular expression and rules out most texts.
-    return _contains_any(text, words) & text.rlike(_whole_word(_any_of(words)))
+    pattern = sql_literal(_whole_word(_any_of(words)))
+    return f"({_contains_any(text, words)} AND {text} RLIKE {pattern})"
+
 
+def _leftmost(text: str, pattern: str, needs_one_of: Sequence[str]) -> str:
+    finds = f"regexp_extract_all({text}, {sql_literal(pattern)}, 0)"
+    return f"CASE WHEN {_contains_any(text, needs_one_of)} THEN get({finds}, 0) END"
 
-def _leftmost(text: Column, pattern: str, needs_one_of: Sequence[str]) -> Column:
-    finds = F.regexp_extract_all(text, F.lit(pattern), 0)
-    return F.when(_contains_any(text, needs_one_of), F.get(finds, 0))
+
+def keyword_category_sql(
+    description: str,
+    keyword_rules: rules.KeywordRules = rules.KEYWORD_RULES,
+    whole_words: bool = False,
+) -> str:
+    """SQL for the :func:`keyword_category` of an expression."""
+    text, fits = f"lower({description})", _has_word if whole_words else _contains_any
+    choices = [
+        f"CASE WHEN {fits(text, words)} THEN {sql_literal(category)} END"
+        for category, words in keyword_rules
+    ]
+    return f"coalesce({', '.join([*choices, sql_literal(rules.OTHER)])})"
 
 
 def keyword_category(
-    description: Column | str,
+    description: str,
     keyword_rules: rules.KeywordRules = rules.KEYWORD_RULES,
     whole_words: bool = False,
 ) -> Column:
@@ -43,26 +60,24 @@ def keyword_category(
     Keywords are bare substrings, so 'Police' holds 'ice'. With ``whole_words`` a keyword counts
     only where no ASCII letter or digit touches it. Case never matters.
     """
-    text = F.lower(description)
-    fits = _has_word if whole_words else _contains_any
-    choices = [F.when(fits(text, words), category) for category, words in keyword_rules]
-    return F.coalesce(*choices, F.lit(rules.OTHER))
+    return F.expr(keyword_category_sql(description, keyword_rules, whole_words))
+
+
+def extracted_fields_sql(description: str) -> str:
+    """SQL for the :func:`extracted_fields` of an expression."""
+    text, severities = f"upper({description})", _whole_word(_any_of(rules.SEVERITIES))
+    return f"""named_struct(
+        'road', {_leftmost(text, _whole_word(rules.ROUTE_PATTERN), ["-"])},
+        'direction', {_leftmost(text, _any_of(rules.DIRECTIONS), rules.DIRECTIONS)},
+        'severity', {_leftmost(text, severities, rules.SEVERITIES)},
+        'involves_emergency_vehicles', string({_has_word(text, rules.EMERGENCY_SERVICES)})
+    )"""
 
 
-def extracted_fields(description: Column | str) -> Column:
+def extracted_fields(description: str) -> Column:
     """A struct of the road, direction, severity and emergency involvement that a text names.
 
     All four are text. The leftmost find wins and is returned in upper case; a field that is not
     found is null, except for emergency involvement, which is 'true' or 'false'.
     """
-    text = F.upper(description)
-    road = _leftmost(text, _whole_word(rules.ROUTE_PATTERN), ["-"])
-    direction = _leftmost(text, _any_of(rules.DIRECTIONS), rules.DIRECTIONS)
-    severity = _leftmost(text, _whole_word(_any_of(rules.SEVERITIES)), rules.SEVERITIES)
-    emergency = _has_word(text, rules.EMERGENCY_SERVICES).cast("string")
-    return F.struct(
-        road.alias("road"),
-        direction.alias("direction"),
-        severity.alias("severity"),
-        emergency.alias("involves_emergency_vehicles"),
-    )
+    return F.expr(extracted_fields_sql(description))

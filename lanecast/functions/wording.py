@@ -6,11 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def fill_template(template: str) -> Column:
-    """``template`` with each ``{column}`` replaced by its value; null if any value is null."""
+def sql_literal(text: str) -> str:
+    """A text as a SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def fill_template_sql(template: str) -> str:
+    """SQL for :func:`fill_template`."""
     parts = []
     for literal, column, _, _ in Formatter().parse(template):
-        parts.append(F.lit(literal))
+        parts.append(sql_literal(literal))
         if column:
-            parts.append(F.col(column).cast("string"))
-    return F.concat(*parts)
+            parts.append(f"string({column})")
+    return f"concat({', '.join(parts)})"
+
+
+def fill_template(template: str) -> Column:
+    """``template`` with each ``{column}`` replaced by its value; null if any value is null."""
+    return F.expr(fill_template_sql(template))

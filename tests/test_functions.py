@@ -13,6 +13,7 @@ from lanecast.functions.strict_json import parse_object
 from lanecast.functions.text import extracted_fields, keyword_category
 from lanecast.functions.wording import fill_template
 from lanecast.rules import DEFAULT_SCORING, ScoreRules
+from lanecast.sql_functions import register_functions
 from tests.builders import frame, session_settings
 from tests.comparison import rows_of
 
@@ -229,3 +230,16 @@ def test_correlation_with_a_constant_is_null_however_it_is_partitioned(spark):
 
 def test_template_is_null_when_a_value_is(spark):
     assert evaluate(spark, ["a", None], fill_template("{{{t}}}!")) == {"a": "{a}!", None: None}
+
+
+def test_the_rules_can_be_called_from_sql_on_any_expression(spark):
+    register_functions(spark)
+    row = spark.sql("""
+        SELECT classify_incident('CRA' || 'sh'), classify_incident(NULL),
+               extract_incident_fields(lower('Minor fire on T-48')),
+               word_alert('T-48', score_risk(-1, 12.5, 0, 95, 594), 12.5, 0, 95, 594)""").first()
+    assert row[:3] == ("Collision", "Other", ("T-48", None, "MINOR", "true"))
+    assert row[3] == (
+        "T-48: risk 71/100 with 12.5 mm precipitation, 0.0 km/h wind, "
+        "weather code 95 and 594 past incidents."
+    )
