@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanecast.sources.storage import materialize
+from lanecast.sources.storage import materialize, release
 
 
 def choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -41,9 +41,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     for seed in count():
         passes.append(materialize(choose_leaders(edges, seed)))
-        edges = materialize(contract(edges, passes[-1]))
+        edges, before = materialize(contract(edges, passes[-1])), edges
+        release(before)
         if edges.isEmpty():
             break
+    release(edges)
 
     labels = passes.pop()
     for leaders in reversed(passes):

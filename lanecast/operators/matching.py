@@ -24,12 +24,11 @@ _BEST_FIRST = "length(road) DESC, incident_count DESC, road"
 # once for each `piece` of text, of length `width`, that is to be looked up among the road keys.
 _PIECES = {
     # A piece is worth trying only if some road key starts with the same three characters, its
-    # head, and is about as long. There are fewer than 37^3 heads whatever the data, so they are
+    # head, and is just as long. There are fewer than 37^3 heads whatever the data, so they are
     # broadcast. Of equal pieces in one name the first is kept.
     "contains": f"""
         heads AS (
-            SELECT left(road_key, {MIN_KEY_LENGTH}) AS head,
-                   min(length(road_key)) AS shortest, max(length(road_key)) AS longest
+            SELECT left(road_key, {MIN_KEY_LENGTH}) AS head, collect_set(length(road_key)) AS widths
             FROM keyed_roads
             GROUP BY head
         ),
@@ -42,17 +41,14 @@ _PIECES = {
             FROM keyed_corridors
         ),
         cuts AS (
-            SELECT /*+ BROADCAST(heads) */ starts.*, explode(
-                sequence(shortest, least(longest, length(corridor_key) - start + 1))
-            ) AS width
-            FROM starts JOIN heads
-              ON head = substring(corridor_key, start, {MIN_KEY_LENGTH})
-             AND shortest <= length(corridor_key) - start + 1
+            SELECT /*+ BROADCAST(heads) */ starts.*, explode(widths) AS width
+            FROM starts JOIN heads ON head = substring(corridor_key, start, {MIN_KEY_LENGTH})
         ),
         pieces AS (
             SELECT * EXCEPT (start), substring(corridor_key, start, width) AS piece
             FROM cuts
-            WHERE instr(corridor_key, substring(corridor_key, start, width)) = start
+            WHERE start + width <= octet_length(corridor_key) + 1
+              AND instr(corridor_key, substring(corridor_key, start, width)) = start
         )""",
     "exact": f"""
         routes AS (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lanecast.functions.names import name_key
 from lanecast.functions.stats import mean_duration, mean_minutes, total_seconds
 from lanecast.operators.incidents import on_named_roads
-from lanecast.operators.rows import where_computed
+from lanecast.operators.rows import computed_once
 from lanecast.rules import MIN_INCIDENTS
 
 TALLY_KEYS = ("road", "hour", "incident_category")
@@ -34,17 +34,18 @@ def road_priors(enriched: DataFrame, min_incidents: int = MIN_INCIDENTS) -> Data
 
 def pooled_priors(enriched: DataFrame, min_incidents: int = MIN_INCIDENTS) -> DataFrame:
     """Priors per ``road_key``, over all spellings of a road and named after the commonest."""
+    # All names without a letter or digit share the empty key, so they go before the aggregate.
+    keyed = computed_once(on_named_roads(enriched), "road_key", name_key("road_inc"))
     priors = (
-        on_named_roads(enriched)
-        .groupBy(name_key("road_inc").alias("road_key"))
+        keyed.where(F.col("road_key") != "")
+        .groupBy("road_key")
         .agg(
             F.count_distinct("road").alias("spellings"),
             F.mode("road", deterministic=True).alias("road"),
             *_history(),
         )
     )
-    is_usable = (F.col("road_key") != "") & (F.col("incident_count") >= min_incidents)
-    return where_computed(priors, is_usable)
+    return priors.where(F.col("incident_count") >= min_incidents)
 
 
 def tally_counts() -> list[Column]:

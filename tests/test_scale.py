@@ -1,6 +1,7 @@
 """What keeps the jobs fast on large tables: even partitions, checked broadcasts, narrow scans."""
 
 import re
+import time
 from collections import Counter
 from contextlib import suppress
 
@@ -8,13 +9,15 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from lanecast.operators.matching import containment_join
+from lanecast.operators.priors import pooled_priors
 from lanecast.operators.ranking import first_per_key, number_rows
 from lanecast.operators.risk import corridor_risk
 from lanecast.operators.rows import not_among
 from lanecast.operators.skew import BROADCAST_SETTING, Dimension, busy_keys, salted_join
 from lanecast.plans.catalog import QUERIES
 from lanecast.sources.storage import materialize
-from tests.builders import AS_IF_LARGE, priors, session_settings
+from tests.builders import AS_IF_LARGE, enriched, frame, incident, priors, session_settings
 from tests.comparison import assert_rows, rows_of
 
 # The heading of a plan as it was before execution, and the lines indented below it.
@@ -98,6 +101,21 @@ def test_a_road_that_many_corridors_share_is_split(spark, final_plan, match):
     assert plan.count("SortMergeJoin(skew=true)") == plan.count("SortMergeJoin") > 0
 
 
+def test_a_long_repetitive_name_is_matched_about_as_fast_as_a_short_one(spark):
+    def seconds_for(length: int) -> float:
+        corridor = frame(spark, [("A" * length + "B",)], "corridor string")
+        roads, started = priors(spark, {"AAA": 5, "A" * length: 5}), time.monotonic()
+        assert len(containment_join(corridor, roads).collect()) == 2
+        return time.monotonic() - started
+
+    assert 5 * seconds_for(10) + 2 > seconds_for(3000)
+
+
+def test_names_without_a_key_never_reach_the_pooled_aggregate(spark, final_plan):
+    plan = final_plan(pooled_priors(enriched(spark, [incident(road_inc="--"), incident()] * 5)))
+    assert plan.rindex("Aggregate") < plan.index("Filter NOT (road_key")
+
+
 def test_numbering_spreads_a_key_that_has_all_rows(spark):
     copies = spark.range(0, 4000, 1, 16).selectExpr("'key' AS key", "1 AS value")
     with session_settings(spark, AS_IF_LARGE):
