@@ -9,15 +9,22 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lanecast import tables
 from lanecast.jobs import merges
 from lanecast.jobs.application import run_application
+from lanecast.jobs.dashboard import refresh_dashboard
+from lanecast.jobs.enrichment import remembering
 from lanecast.jobs.history import refresh_history
+from lanecast.jobs.monitoring import run_monitoring
 from lanecast.jobs.polling import poll_weather, start_polling
-from lanecast.jobs.weather import ingest_landing
+from lanecast.jobs.weather import start_landing_streams
 from lanecast.models.hosted import HostedModel
+from lanecast.models.text import saved_enricher, train_and_save
+from lanecast.operators.incidents import Enricher
 from lanecast.operators.model_enrichment import model_enricher
+from lanecast.operators.weather_quality import poll_health
 from lanecast.plans.catalog import QUERIES
-from lanecast.schemas import CORRIDORS
+from lanecast.schemas import CORRIDORS, LABELS
 from lanecast.session import create_session
 from lanecast.sources.incident_csv import read_incident_exports
 from lanecast.sources.landing import stream_landed_readings
@@ -41,6 +48,19 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _enricher(args: argparse.Namespace, warehouse: Warehouse) -> Enricher:
+    """Saved classifiers if they are given, else the session's hosted model, else the rules."""
+    if args.classifiers:
+        return saved_enricher(args.classifiers)
+    if model := HostedModel.from_session(warehouse.spark):
+        return model_enricher(model, remembering(warehouse, model.name))
+    return model_enricher(None)
+
+
+def _corridors(args: argparse.Namespace, spark: SparkSession) -> DataFrame:
+    return spark.read.csv(args.corridors, CORRIDORS, header=True, mode="FAILFAST")
+
+
 def _start_risk(readings: DataFrame, warehouse: Warehouse, mode: RunMode) -> StreamingQuery:
     model = HostedModel.from_session(warehouse.spark)
     return start_live_risk(readings, warehouse, mode, model=model)
@@ -71,11 +91,21 @@ def run_query(args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=100)
 
 
+def train(args: argparse.Namespace) -> None:
+    """Learn category, severity and emergency involvement from hand labels, and save the models."""
+    train_and_save(_session(args).read.schema(LABELS).parquet(args.labels), args.folder)
+
+
 def history(args: argparse.Namespace) -> None:
     """Rebuild the raw, typed, enriched and priors tables from CSV exports."""
     warehouse = _warehouse(args)
-    enricher = model_enricher(HostedModel.from_session(warehouse.spark))
-    refresh_history(warehouse, args.csv, enricher, args.fallback)
+    refresh_history(warehouse, args.csv, _enricher(args, warehouse), args.fallback)
+
+
+def update(args: argparse.Namespace) -> None:
+    """Add the CSV exports that have not been counted yet to the priors."""
+    warehouse = _warehouse(args)
+    merges.add_exports(warehouse, args.csv, _enricher(args, warehouse))
 
 
 def upsert(args: argparse.Namespace) -> None:
@@ -87,36 +117,71 @@ def upsert(args: argparse.Namespace) -> None:
 def poll(args: argparse.Namespace) -> None:
     """Ask the weather service about every corridor and land the readings."""
     warehouse, transport = _warehouse(args), HttpTransport(args.url)
-    corridors = warehouse.spark.read.csv(args.corridors, CORRIDORS, header=True, mode="FAILFAST")
+    corridors = _corridors(args, warehouse.spark)
     if args.every:
         finish(start_polling(warehouse, corridors, transport, args.landing, args.every))
     else:
         poll_weather(warehouse, corridors, transport, args.landing).show(truncate=False)
 
 
+def health(args: argparse.Namespace) -> None:
+    """Show the corridors whose recorded requests have failed longest in a row."""
+    report = poll_health(_warehouse(args).table(tables.POLL_REQUESTS))
+    report.orderBy("longest_failure_run", ascending=False).show(args.rows, truncate=False)
+
+
+def monitor(args: argparse.Namespace) -> None:
+    """Poll, ingest, score and alert again and again, with a record of every poll."""
+    warehouse = _warehouse(args)
+    run_monitoring(
+        warehouse,
+        lambda poll_id: _corridors(args, warehouse.spark),
+        HttpTransport(args.url),
+        args.landing,
+        args.polls,
+        args.wait,
+        HostedModel.from_session(warehouse.spark),
+    )
+
+
+def dashboard(args: argparse.Namespace) -> None:
+    """Rebuild the dashboard's datasets from the stored tables and print the headline figures."""
+    refresh_dashboard(_warehouse(args))["dashboard_kpis"].show()
+
+
 def ingest(args: argparse.Namespace) -> None:
-    """Stream the landing folder into the readings table."""
-    ingest_landing(_warehouse(args), args.landing, RunMode(args.every, args.checkpoint))
+    """Stream the landing folder into the tables of all readings and of the newest ones."""
+    mode = RunMode(args.every, args.checkpoint, args.max_files)
+    finish(*start_landing_streams(_warehouse(args), args.landing, mode))
 
 
 def stream(args: argparse.Namespace) -> None:
     """Keep tables of the given kinds current from the landing folder."""
     warehouse = _warehouse(args)
-    readings = stream_landed_readings(warehouse.spark, args.landing)
+    readings = stream_landed_readings(warehouse.spark, args.landing, args.max_files)
     finish(*(_STREAMS[kind](readings, warehouse, RunMode(args.every)) for kind in args.kinds))
 
 
 def run(args: argparse.Namespace) -> None:
     """Rebuild the history, ingest the landing folder, publish the risk view and print alerts."""
     warehouse = _warehouse(args)
-    model = HostedModel.from_session(warehouse.spark)
-    result = run_application(warehouse, args.csv, args.landing, args.checkpoint, model=model)
+    result = run_application(
+        warehouse,
+        args.csv,
+        args.landing,
+        args.checkpoint,
+        model=HostedModel.from_session(warehouse.spark),
+        enricher=_enricher(args, warehouse),
+        max_files_per_batch=args.max_files,
+    )
     result.alerts.show(truncate=False)
 
 
 _OPTIONS = {
     "name": {"choices": list(QUERIES), "metavar": "NAME", "help": "one of those in 'list'"},
     "data_dir": {"help": "folder with the input tables"},
+    "labels": {"help": "Parquet table of hand-labelled descriptions"},
+    "folder": {"help": "new folder to save the classifiers in"},
     "kinds": {"nargs": "+", "choices": list(_STREAMS)},
     "--output": {"help": "new folder to write the result to as Parquet, instead of showing it"},
     "--rows": {"type": int, "default": 20, "help": "number of rows to show"},
@@ -130,18 +195,29 @@ _OPTIONS = {
     "--landing": {"required": True, "help": "landing folder of the weather readings"},
     "--checkpoint": {"help": "checkpoint folder; by default inside the namespace's folder"},
     "--every": {"type": _seconds, "metavar": "SECONDS", "help": "keep running at this interval"},
+    "--classifiers": {"metavar": "FOLDER", "help": "enrich with the models that 'train' saved"},
+    "--max-files": {"type": int, "help": "work off a backlog in batches of so many files"},
+    "--polls": {"type": int, "help": "stop once the namespace has recorded so many polls"},
+    "--wait": {"type": _seconds, "default": "30", "help": "seconds between two polls"},
     "--conf": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "Spark setting"},
 }
 _NAMESPACE = ("--namespace", "--location", "--format", "--conf")
+_SERVICE = ("--corridors", "--url", "--landing")
+_LANDING = ("--landing", "--max-files")
 _COMMANDS = {
     "list": (list_queries, ()),
     "query": (run_query, ("name", "data_dir", "--output", "--rows", "--conf")),
-    "history": (history, ("--csv", "--fallback", *_NAMESPACE)),
+    "train": (train, ("labels", "folder", "--conf")),
+    "history": (history, ("--csv", "--classifiers", "--fallback", *_NAMESPACE)),
+    "update": (update, ("--csv", "--classifiers", *_NAMESPACE)),
     "upsert": (upsert, ("--csv", *_NAMESPACE)),
-    "poll": (poll, ("--corridors", "--url", "--landing", "--every", *_NAMESPACE)),
-    "ingest": (ingest, ("--landing", "--checkpoint", "--every", *_NAMESPACE)),
-    "stream": (stream, ("kinds", "--landing", "--every", *_NAMESPACE)),
-    "run": (run, ("--csv", "--landing", "--checkpoint", *_NAMESPACE)),
+    "poll": (poll, (*_SERVICE, "--every", *_NAMESPACE)),
+    "health": (health, ("--rows", *_NAMESPACE)),
+    "ingest": (ingest, (*_LANDING, "--checkpoint", "--every", *_NAMESPACE)),
+    "stream": (stream, ("kinds", *_LANDING, "--every", *_NAMESPACE)),
+    "run": (run, ("--csv", "--classifiers", *_LANDING, "--checkpoint", *_NAMESPACE)),
+    "monitor": (monitor, (*_SERVICE, "--polls", "--wait", *_NAMESPACE)),
+    "dashboard": (dashboard, _NAMESPACE),
 }
 
 

@@ -1,4 +1,4 @@
-"""The risk view, and the run that takes everything from files to alerts."""
+"""The risk views, and the run that takes everything from files to alerts."""
 
 import logging
 from dataclasses import dataclass
@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame
 
 from lanecast import tables
 from lanecast.jobs.history import refresh_history
+from lanecast.jobs.weather import start_landing_streams
 from lanecast.operators.alerts import generate_alerts
+from lanecast.operators.incidents import Enricher
 from lanecast.operators.inference import TextModel
 from lanecast.operators.matching import Match
 from lanecast.operators.model_enrichment import model_enricher
-from lanecast.operators.risk import corridor_risk_sql
+from lanecast.operators.risk import corridor_risk_sql, score_latest_sql
 from lanecast.rules import DEFAULT_SCORING, ScoreRules
-from lanecast.sources.landing import land_readings, stream_landed_readings
+from lanecast.sources.landing import land_readings
 from lanecast.sources.storage import materialize
 from lanecast.sources.warehouse import Warehouse
 from lanecast.streaming.control import RunMode, alongside
-from lanecast.streaming.ingest import start_ingest
 
 log = logging.getLogger(__name__)
 
@@ -40,10 +41,15 @@ def publish_risk_view(
 ) -> DataFrame:
     """Define the risk view over the readings and priors tables. Every read scores them afresh."""
     readings, priors = warehouse.qualified(readings_table), warehouse.qualified(tables.ROAD_PRIORS)
-    for table in (readings_table, tables.ROAD_PRIORS):
-        warehouse.refresh(table)
     query = corridor_risk_sql(readings, priors, rules, match, keep_unmatched)
-    return warehouse.publish_view(tables.CORRIDOR_RISK, query)
+    return warehouse.publish_view(tables.CORRIDOR_RISK, query, [readings_table, tables.ROAD_PRIORS])
+
+
+def publish_serving_view(warehouse: Warehouse, rules: ScoreRules = DEFAULT_SCORING) -> DataFrame:
+    """Define the same scores over the newest readings, so a read does not grow with history."""
+    sources = [tables.WEATHER_LATEST, tables.ROAD_PRIORS]
+    query = score_latest_sql(*map(warehouse.qualified, sources), rules)
+    return warehouse.publish_view(tables.CURRENT_RISK, query, sources)
 
 
 def run_application(
@@ -53,20 +59,25 @@ def run_application(
     checkpoint: str | None = None,
     new_readings: DataFrame | None = None,
     model: TextModel | None = None,
+    enricher: Enricher | None = None,
+    max_files_per_batch: int | None = None,
 ) -> RunResult:
-    """Rebuild the history, land and ingest the weather, publish the risk view and write alerts.
+    """Rebuild the history, land and ingest the weather, publish the risk views and write alerts.
 
-    With a ``model`` it enriches the incidents and words the alerts; otherwise the offline rules
-    do. The ingestion stream has stopped by the time this returns or raises.
+    A ``model`` words the alerts, and enriches the incidents unless there is an ``enricher``, such
+    as one from saved classifiers. Otherwise the offline rules do. The same ``new_readings`` are
+    landed only once, so a rerun changes nothing. The streams have stopped by the time this returns
+    or raises.
     """
     if new_readings is not None:
         land_readings(new_readings, landing_folder)
-    landed = stream_landed_readings(warehouse.spark, landing_folder)
-    with alongside(start_ingest(landed, warehouse, RunMode(checkpoint=checkpoint))):
-        row_counts = refresh_history(warehouse, csv_folder, model_enricher(model))
+    mode = RunMode(checkpoint=checkpoint, max_files_per_batch=max_files_per_batch)
+    with alongside(*start_landing_streams(warehouse, landing_folder, mode)):
+        row_counts = refresh_history(warehouse, csv_folder, enricher or model_enricher(model))
     row_counts[tables.WEATHER_LIVE] = warehouse.report_rows(tables.WEATHER_LIVE)
+    publish_risk_view(warehouse)
     # One read of the view serves the count, the alerts and the caller.
-    risk = materialize(publish_risk_view(warehouse))
+    risk = materialize(publish_serving_view(warehouse))
     row_counts[tables.CORRIDOR_RISK] = risk.count()
     log.info("Rows after each stage: %s", row_counts)
     return RunResult(risk, generate_alerts(risk, model), row_counts)

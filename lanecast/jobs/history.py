@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from lanecast import tables
+from lanecast.jobs.merges import restart_priors
 from lanecast.operators.incident_quality import failing_incidents, summarize_checks
 from lanecast.operators.incidents import (
     Enricher,
@@ -12,7 +13,9 @@ from lanecast.operators.incidents import (
     type_incidents,
 )
 from lanecast.operators.priors import road_priors
+from lanecast.sources.folders import source_file_name
 from lanecast.sources.incident_csv import read_incident_csv
+from lanecast.sources.storage import scratch_scope
 from lanecast.sources.warehouse import Warehouse
 
 
@@ -22,8 +25,10 @@ def _replace(warehouse: Warehouse, table: str, rows: DataFrame) -> int:
 
 
 def store_raw(warehouse: Warehouse, csv_folder: str) -> int:
-    """Replace the raw table by all columns of the CSV files, as text. Returns its row count."""
-    return _replace(warehouse, tables.INCIDENTS_RAW, read_incident_csv(warehouse.spark, csv_folder))
+    """Replace the raw table by all CSV columns, as text, and the ``source_file``; count it."""
+    records = read_incident_csv(warehouse.spark, csv_folder)
+    sourced = records.withColumn("source_file", source_file_name())
+    return _replace(warehouse, tables.INCIDENTS_RAW, sourced)
 
 
 def store_typed(warehouse: Warehouse, raw: DataFrame) -> int:
@@ -42,8 +47,9 @@ def store_enriched(
     With ``fallback`` switched on the table is instead every typed row, described or not, with a
     keyword category and no extracted fields.
     """
-    enriched = classify_by_keywords(typed) if fallback else enrich_incidents(typed, enricher)
-    return _replace(warehouse, tables.INCIDENTS_ENRICHED, enriched)
+    with scratch_scope(warehouse.spark):
+        enriched = classify_by_keywords(typed) if fallback else enrich_incidents(typed, enricher)
+        return _replace(warehouse, tables.INCIDENTS_ENRICHED, enriched)
 
 
 def store_priors(warehouse: Warehouse, enriched: DataFrame) -> int:
@@ -59,17 +65,19 @@ def refresh_history(
 ) -> dict[str, int]:
     """Rebuild the four history tables, each from the one before, and return their row counts.
 
-    No stage reads the table that it writes, so a rerun after a stop gives the same tables.
+    No stage reads the table that it writes, so a rerun after a stop gives the same tables. The
+    priors come with the tallies and file names from which incremental updates carry on.
     """
     stored = warehouse.table
-    return {
+    counts = {
         tables.INCIDENTS_RAW: store_raw(warehouse, csv_folder),
         tables.INCIDENTS_TYPED: store_typed(warehouse, stored(tables.INCIDENTS_RAW)),
         tables.INCIDENTS_ENRICHED: store_enriched(
             warehouse, stored(tables.INCIDENTS_TYPED), enricher, fallback
         ),
-        tables.ROAD_PRIORS: store_priors(warehouse, stored(tables.INCIDENTS_ENRICHED)),
     }
+    restart_priors(warehouse, stored(tables.INCIDENTS_ENRICHED), stored(tables.INCIDENTS_RAW))
+    return counts | {tables.ROAD_PRIORS: warehouse.report_rows(tables.ROAD_PRIORS)}
 
 
 def validate_incidents(warehouse: Warehouse, raw: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from lanecast.functions.times import incident_time
 from lanecast.operators.incidents import (
     Enricher,
     classify_by_keywords,
+    enrich_by_rules,
     enrich_incidents,
     type_incidents,
 )
@@ -19,63 +21,120 @@ from lanecast.operators.ranking import first_per_key
 from lanecast.operators.rows import merge_by_key, not_among, where_computed
 from lanecast.operators.skew import lookup
 from lanecast.schemas import INCIDENT_COLUMNS
-from lanecast.sources.storage import materialize
-from lanecast.sources.warehouse import AlternatingTable, Warehouse
+from lanecast.sources.buckets import BucketedTable
+from lanecast.sources.incident_csv import read_incident_exports, unseen_exports
+from lanecast.sources.storage import materialize, scratch_scope
+from lanecast.sources.warehouse import Warehouse
 
 # Adds `incident_category` to distinct descriptions, and leaves it null where it cannot.
 Classifier = Callable[[DataFrame], DataFrame]
 
 
-def _tally(raw: DataFrame) -> DataFrame:
-    return tally_incidents(enrich_incidents(type_incidents(raw)))
+def _priors_of(state: DataFrame) -> DataFrame:
+    return priors_from_tallies(state.where(F.col("source_file").isNull()).drop("source_file"))
+
+
+def _commit_tallies(warehouse: Warehouse, tallies: DataFrame, files: DataFrame) -> DataFrame:
+    """Store tallies together with one row per counted file, and then their priors."""
+    names = files.select("source_file").distinct()
+    state = tallies.unionByName(names, allowMissingColumns=True)
+    return _publish_priors(warehouse, warehouse.replace(tables.ROAD_TALLIES, state))
 
 
 def _publish_priors(warehouse: Warehouse, state: DataFrame) -> DataFrame:
-    tallies = state.where(F.col("source_file").isNull()).drop("source_file")
-    return warehouse.replace(tables.ROAD_PRIORS, priors_from_tallies(tallies))
+    priors = _priors_of(state)
+    warehouse.replace(tables.ROAD_PRIORS, priors.drop("added_count"))
+    return priors
 
 
-def seed_priors(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """Build the priors table from a history, and store the tallies that later updates add to."""
-    tallies = _tally(raw).withColumns(
-        {"added_count": F.lit(0).cast("bigint"), "source_file": F.lit(None).cast("string")}
+def _stored_tallies(warehouse: Warehouse) -> DataFrame:
+    if warehouse.version(tables.ROAD_TALLIES) is None:
+        raise ValueError("There are no tallies to add to yet; refresh the history first.")
+    return warehouse.table(tables.ROAD_TALLIES)
+
+
+def _counted_files(warehouse: Warehouse) -> DataFrame:
+    return _stored_tallies(warehouse).select("source_file").dropna()
+
+
+def _add_tallies(
+    warehouse: Warehouse, raw: DataFrame, files: DataFrame, enricher: Enricher
+) -> DataFrame:
+    added = tally_incidents(enrich_incidents(type_incidents(raw), enricher))
+    tallies = (
+        _stored_tallies(warehouse)
+        .where(F.col("source_file").isNull())
+        .drop("source_file")
+        .unionByName(added.withColumn("added_count", F.col("incidents")))
+        .groupBy(*TALLY_KEYS)
+        .agg(*(F.sum(name).alias(name) for name in (*TALLY_COUNTS, "added_count")))
     )
-    state = AlternatingTable(warehouse, tables.ROAD_TALLIES).update(lambda _: tallies)
-    return _publish_priors(warehouse, state)
+    counted = _counted_files(warehouse).union(files.select("source_file"))
+    return _commit_tallies(warehouse, tallies, counted)
 
 
-def update_priors(warehouse: Warehouse, exports: DataFrame) -> DataFrame:
-    """Add the records of unseen export files to the priors, and return the priors.
+def restart_priors(
+    warehouse: Warehouse, enriched: DataFrame, files: DataFrame | None = None
+) -> DataFrame:
+    """Build the priors from a whole history, and store the tallies that later updates add to.
 
-    ``added_count`` tells how many of a road's incidents came from files. The tally table also has
-    one row for each ``source_file`` it has counted. Counts and file names are thus committed
-    together, and a file that is offered again counts once, wherever an earlier run stopped.
+    Each ``source_file`` in ``files`` is part of that history and will not be counted again.
     """
+    tallies = tally_incidents(enriched).withColumn("added_count", F.lit(0).cast("bigint"))
+    if files is None:
+        files = enriched.select(F.lit("").alias("source_file")).limit(0)
+    return _commit_tallies(warehouse, tallies, files)
 
-    def with_exports(stored: DataFrame | None) -> DataFrame:
-        if stored is None:
-            raise ValueError("There are no tallies to add to yet; call seed_priors first.")
-        counted = stored.select("source_file").where(F.col("source_file").isNotNull())
+
+def seed_priors(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """:func:`restart_priors` from raw incidents, with keyword categories."""
+    return restart_priors(warehouse, enrich_incidents(type_incidents(raw)))
+
+
+def update_priors(
+    warehouse: Warehouse, exports: DataFrame, enricher: Enricher = enrich_by_rules
+) -> DataFrame:
+    """Add the records of unseen export files to the priors, and return the priors.
+
+    ``added_count`` tells how many of a road's incidents were added since the last rebuild. Counts
+    and file names are committed together, so a file that is offered again counts once, wherever
+    an earlier run stopped. Pass the enricher that built the history.
+    """
+    with scratch_scope(warehouse.spark):
+        counted = _counted_files(warehouse)
         unseen = materialize(lookup(exports, counted, ["source_file"], "left_anti"))
-        added = _tally(unseen).withColumn("added_count", F.col("incidents"))
-        return (
-            stored.unionByName(added, allowMissingColumns=True)
-            .unionByName(unseen.select("source_file"), allowMissingColumns=True)
-            .groupBy(*TALLY_KEYS, "source_file")
-            .agg(*(F.sum(name).alias(name) for name in (*TALLY_COUNTS, "added_count")))
-            .select(*stored.columns)
-        )
+        return _add_tallies(warehouse, unseen, unseen, enricher)
+
+
+def add_exports(
+    warehouse: Warehouse,
+    csv_folder: str,
+    enricher: Enricher = enrich_by_rules,
+    files_per_step: int = 10_000,
+) -> DataFrame:
+    """:func:`update_priors` for a folder, in which files that were counted are not even opened.
 
-    state = AlternatingTable(warehouse, tables.ROAD_TALLIES).update(with_exports)
-    return _publish_priors(warehouse, state)
+    The new files are taken a bounded number at a time, and each step is committed on its own.
+    """
+    spark, priors = warehouse.spark, None
+    while unseen := unseen_exports(csv_folder, _counted_files(warehouse), files_per_step):
+        files = spark.createDataFrame(pa.table({"source_file": list(unseen.values())}))
+        with scratch_scope(spark):
+            records = read_incident_exports(spark, list(unseen))
+            priors = _add_tallies(warehouse, records, files, enricher)
+    # With nothing new, an earlier run may still have stopped between the tallies and the priors.
+    return _publish_priors(warehouse, _stored_tallies(warehouse)) if priors is None else priors
 
 
-def upsert_incidents(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+def upsert_incidents(warehouse: Warehouse, records: DataFrame, buckets: int = 32) -> DataFrame:
     """Merge raw records into the table with one current row per incident, and return that table.
 
     The greater ``source_file`` wins and a record without one loses. Then the later end wins, and
     then the greater text. That is a total order, so neither repeating nor reordering merges
     changes the outcome. Records without an id replace their source's rows in the reject table.
+
+    The first merge deals the ids into so many ``buckets``; aim at a few gigabytes for each. Later
+    merges read and rewrite only the buckets of their own ids.
     """
     if "source_file" not in records.columns:
         records = records.withColumn("source_file", F.lit(None).cast("string"))
@@ -104,8 +163,10 @@ def upsert_incidents(warehouse: Warehouse, records: DataFrame) -> DataFrame:
         ids = materialize(identified.select("incident_id").distinct())
         return merge_by_key(stored, identified, ids, newest)
 
-    AlternatingTable(warehouse, tables.INCIDENT_REJECTS).update(rejects)
-    return AlternatingTable(warehouse, tables.INCIDENTS_CURRENT).update(current)
+    with scratch_scope(warehouse.spark):
+        BucketedTable(warehouse, tables.INCIDENT_REJECTS, "source_file").merge(anonymous, rejects)
+        table = BucketedTable(warehouse, tables.INCIDENTS_CURRENT, "incident_id", buckets)
+        return table.merge(identified, current)
 
 
 def _distinct_texts(rows: DataFrame) -> DataFrame:

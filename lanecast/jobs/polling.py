@@ -1,4 +1,4 @@
-"""Polling the weather service, once or on a stream's trigger."""
+"""Polling the weather service, once or on a stream's trigger, with a record of every request."""
 
 import logging
 from datetime import timedelta
@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lanecast import tables
 from lanecast.operators.readings import flatten_answers
+from lanecast.sources import versions
 from lanecast.sources.landing import land_readings
 from lanecast.sources.warehouse import Warehouse
 from lanecast.sources.weather_service import Transport, fetch_answers
@@ -17,30 +18,54 @@ from lanecast.streaming.control import RunMode, prepare
 log = logging.getLogger(__name__)
 
 
+def _as_requests(answers: DataFrame, poll_id: int) -> DataFrame:
+    no_conditions = F.lit("the answer holds no current conditions")
+    outcome = F.when(F.col("usable"), "landed").when(F.isnull("body"), "no_answer")
+    recorded = {
+        "poll_id": F.lit(poll_id).cast("bigint"),
+        "request_id": F.xxhash64(F.lit(poll_id), "corridor"),
+        "outcome": outcome.otherwise("bad_answer"),
+        "error": F.when(~F.col("usable"), F.coalesce("error", no_conditions)),
+    }
+    return flatten_answers(answers).withColumns(recorded).drop("usable")
+
+
+def _land_last_poll(warehouse: Warehouse, landing_folder: str) -> None:
+    if last := warehouse.version(tables.POLL_REQUESTS):
+        requests = warehouse.read_parts(tables.POLL_REQUESTS, last, last.parts[-1:])
+        readings = requests.where(F.col("poll_id") == last.number).where("outcome = 'landed'")
+        land_readings(readings, landing_folder, batch=last.parts[-1])
+
+
 def poll_weather(
     warehouse: Warehouse,
     corridors: DataFrame,
     transport: Transport,
     landing_folder: str,
     tasks: int | None = None,
+    poll_id: int | None = None,
 ) -> DataFrame:
     """Ask for every corridor's weather once and add the readings to the landing folder.
 
-    The answers replace the table of the last poll first, so nothing that follows calls the service
-    again. A corridor without a usable answer is skipped and does not affect the others. Returns
-    each skipped ``corridor`` with its ``error``, readable until the next poll.
+    Each request is first added to the table ``poll_requests``, with its answer, ``outcome`` and
+    ``error``, so nothing that follows calls the service again and the health of the feed can be
+    judged later. Polls count from 0. One whose ``poll_id`` is already recorded is not repeated, and
+    one that stopped before its readings were landed is completed by the next.
+
+    A corridor without a usable answer is skipped and does not affect the others. Returns each
+    skipped ``corridor`` with its ``error``.
     """
-    flattened = flatten_answers(fetch_answers(corridors, transport, tasks))
-    answers = warehouse.replace(tables.LAST_POLL, flattened)
-    land_readings(answers.where("usable"), landing_folder)
-    error = F.coalesce("error", F.lit("the answer holds no current conditions"))
-    skipped = answers.where("NOT usable").select("corridor", "http_status", error.alias("error"))
-    log.info(
-        "The poll skipped %d corridors; see %s",
-        skipped.count(),
-        warehouse.qualified(tables.LAST_POLL),
-    )
-    return skipped
+    _land_last_poll(warehouse, landing_folder)
+    if poll_id is None:
+        poll_id = versions.number_after(warehouse.version(tables.POLL_REQUESTS))
+    requests = _as_requests(fetch_answers(corridors, transport, tasks), poll_id)
+    record = warehouse.accumulate(tables.POLL_REQUESTS, requests, poll_id)
+    _land_last_poll(warehouse, landing_folder)
+    skipped = record.where((F.col("poll_id") == poll_id) & (F.col("outcome") != "landed"))
+    if log.isEnabledFor(logging.INFO):
+        table = warehouse.qualified(tables.POLL_REQUESTS)
+        log.info("Poll %d skipped %d corridors; see %s", poll_id, skipped.count(), table)
+    return skipped.select("corridor", "http_status", "error")
 
 
 def start_polling(

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lanecast import tables
 from lanecast.operators.weather_quality import classify_lines, summarize_lines, unusable_lines
@@ -13,6 +14,7 @@ from lanecast.sources.storage import materialize
 from lanecast.sources.warehouse import Warehouse
 from lanecast.streaming.control import CATCH_UP, RunMode, finish
 from lanecast.streaming.ingest import start_ingest
+from lanecast.streaming.live import start_latest_readings
 
 
 def ingest_readings(warehouse: Warehouse, readings: DataFrame, mode: RunMode = CATCH_UP) -> int:
@@ -23,7 +25,21 @@ def ingest_readings(warehouse: Warehouse, readings: DataFrame, mode: RunMode = C
 
 def ingest_landing(warehouse: Warehouse, landing_folder: str, mode: RunMode = CATCH_UP) -> int:
     """Store every landed file that the checkpoint has not seen. Returns the table's row count."""
-    return ingest_readings(warehouse, stream_landed_readings(warehouse.spark, landing_folder), mode)
+    landed = stream_landed_readings(warehouse.spark, landing_folder, mode.max_files_per_batch)
+    return ingest_readings(warehouse, landed, mode)
+
+
+def start_landing_streams(
+    warehouse: Warehouse, landing_folder: str, mode: RunMode = CATCH_UP
+) -> list[StreamingQuery]:
+    """Stream the landing folder into both the readings table and that of the newest readings."""
+    landed = stream_landed_readings(warehouse.spark, landing_folder, mode.max_files_per_batch)
+    storing = start_ingest(landed, warehouse, mode)
+    try:
+        return [storing, start_latest_readings(landed, warehouse, RunMode(mode.every))]
+    except BaseException:
+        storing.stop()
+        raise
 
 
 def replay_archive(

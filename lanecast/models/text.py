@@ -2,19 +2,19 @@
 
 import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.functions.text import extracted_fields, keyword_category
 from lanecast.models.features import with_features, words
 from lanecast.operators.incidents import Enricher
 from lanecast.rules import CATEGORIES, OTHER, SEVERITIES
+from lanecast.session import side_by_side
+from lanecast.sources import storage
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +23,8 @@ _FEATURES = 2**14
 _PENALTY = 0.01
 _ITERATIONS = 20
 _PREDICTED = "predicted_"
+# Stands in the place of a model for which there were no labels.
+_UNTRAINED = "untrained"
 
 
 @dataclass(frozen=True)
@@ -63,13 +65,18 @@ class TextClassifier:
 
     def save(self, folder: str) -> None:
         """Store the fitted model in a new subfolder that is named after the target."""
+        path = f"{folder}/{self.target.column}"
         if self.model is None:
-            raise ValueError(f"There were no labels to learn {self.target.column} from.")
-        self.model.save(f"{folder}/{self.target.column}")
+            log.warning("There were no labels to learn %s from", self.target.column)
+            storage.make_folder(SparkSession.active(), f"{path}/{_UNTRAINED}")
+        else:
+            self.model.save(path)
 
     @classmethod
     def load(cls, folder: str, target: Target) -> "TextClassifier":
         """The classifier that :meth:`save` stored for a target."""
+        if storage.exists(SparkSession.active(), f"{folder}/{target.column}/{_UNTRAINED}"):
+            return cls(target, None)
         return cls(target, LogisticRegressionModel.load(f"{folder}/{target.column}"))
 
     def apply(self, featured: DataFrame, name: str) -> DataFrame:
@@ -128,6 +135,12 @@ def learned_enricher(classifiers: Sequence[TextClassifier]) -> Enricher:
     return enrich
 
 
+def saved_enricher(folder: str) -> Enricher:
+    """The :func:`learned_enricher` of the classifiers that :func:`train_and_save` stored."""
+    load = partial(TextClassifier.load, folder)
+    return learned_enricher(side_by_side(SparkSession.active(), load, TARGETS))
+
+
 def accuracy(predicted: DataFrame, targets: Sequence[Target]) -> DataFrame:
     """Per ``target``, its known ``labels`` and the share that ``predicted_<target>`` equals."""
 
@@ -164,9 +177,13 @@ def rule_accuracy(labels: DataFrame) -> DataFrame:
 
 def train_and_report(labels: DataFrame, targets: Sequence[Target]) -> list[TextClassifier]:
     """Train a classifier for each target, all at the same time, and log its holdout accuracy."""
-    fit = inheritable_thread_target(labels.sparkSession)(partial(train, labels))
-    with ThreadPoolExecutor(len(targets)) as pool:
-        classifiers = list(pool.map(fit, targets))
+    classifiers = side_by_side(labels.sparkSession, partial(train, labels), targets)
     for target, count, share in holdout_accuracy(labels, classifiers).collect():
         log.info("Holdout accuracy for %s: %s over %d labels", target, share, count)
     return classifiers
+
+
+def train_and_save(labels: DataFrame, folder: str) -> None:
+    """Train the classifiers of all :data:`TARGETS` and store them in a folder that has none."""
+    classifiers = train_and_report(labels, TARGETS)
+    side_by_side(labels.sparkSession, lambda classifier: classifier.save(folder), classifiers)

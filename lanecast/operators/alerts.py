@@ -30,19 +30,20 @@ def generate_alerts(
     model: TextModel | None = None,
     k: int = ALERT_COUNT,
     prompt_template: str = PROMPT_TEMPLATE,
-    lazy: bool = False,
+    must_answer: bool = True,
 ) -> DataFrame:
     """An ``ai_alert`` for each of the ``k`` riskiest corridors, and who it was ``written_by``.
 
     The ranking comes first, so a model gets at most ``k`` prompts. The template is used without
-    a model, and wherever the model fails or says nothing. A corridor without a prompt keeps its
-    place and has a null alert. For ``lazy`` see :func:`ask_model`.
+    a model, and wherever the model says nothing or fails, which ``model_error`` records. With
+    ``must_answer`` it is an error if it fails on every prompt. A corridor without a prompt keeps
+    its place and has a null alert.
     """
     chosen = with_prompts(riskiest(risk, k), prompt_template)
     if model is None:
-        answered = chosen.withColumn("answer", F.lit(None).cast("string"))
+        answered = chosen.withColumns(dict.fromkeys(["answer", "failure"], F.expr("string(NULL)")))
     else:
-        answered = ask_model(chosen, "prompt", model, lazy=lazy)
+        answered = ask_model(chosen, "prompt", model, tasks=k, must_answer=must_answer)
     from_model = F.nullif(F.btrim("answer", F.lit(" \t\r\n")), F.lit(""))
     from_template = fill_template(ALERT_TEMPLATE)
     written_by = F.when(from_model.isNotNull(), "model").when(from_template.isNotNull(), "template")
@@ -52,6 +53,7 @@ def generate_alerts(
         "risk_score",
         F.coalesce(from_model, from_template).alias("ai_alert"),
         written_by.alias("written_by"),
+        F.col("failure").alias("model_error"),
     )
 
 

@@ -33,9 +33,13 @@ def classify_by_model(
     model: TextModel,
     labels: Sequence[str] = CATEGORIES,
     batch_size: int = DEFAULT_BATCH_SIZE,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add the ``incident_category`` that a model gives each description, or the ``error``.
 
+    This is for a classifier that already knows its labels and gets the bare text. To tell a
+    language model the task, use :func:`lanecast.operators.text_tasks.enrich_text`.
+
     The error is 'failed' if the model fails on that text alone, and 'invalid_label' if its answer
     is not one of ``labels``. One text's failure never affects another.
     """
@@ -45,7 +49,8 @@ def classify_by_model(
         .when(is_label, F.lit(None))
         .otherwise("invalid_label")
     )
-    return ask_model(descriptions, "description", model, batch_size).select(
+    answered = ask_model(descriptions, "description", model, batch_size, tasks, must_answer=False)
+    return answered.select(
         *descriptions.columns,
         F.when(is_label, F.col("answer")).alias("incident_category"),
         error.alias("error"),

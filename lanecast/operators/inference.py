@@ -1,18 +1,29 @@
 """Calling a caller's text model from Spark tasks."""
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.sources.storage import materialize
 
+log = logging.getLogger(__name__)
+
 # Takes a batch of texts and gives one answer for each. It may raise for the whole batch, or
 # put an exception in place of a single answer.
 TextModel = Callable[[list[str]], Sequence[str | Exception | None]]
 
+# Adds `answer` and `failure` for a named column of distinct texts, as :func:`ask_model` does.
+Asker = Callable[[DataFrame, str, TextModel], DataFrame]
+
 DEFAULT_BATCH_SIZE = 64
+TASKS_SETTING = "spark.lanecast.model.tasks"
+
+
+class ModelUnavailable(RuntimeError):
+    """A model failed on every text that it was sent."""
 
 
 def _answer_batch(model: TextModel, texts: list[str]) -> list[str | Exception | None]:
@@ -35,32 +46,53 @@ def _outcome(answer: str | Exception | None) -> tuple[str | None, str | None]:
     return None if answer is None else str(answer), None
 
 
+def report_failures(answered: DataFrame, text: str, must_answer: bool = True) -> None:
+    """Log how many texts failed. With ``must_answer``, raise if all of them did."""
+    sent, failed, reason = answered.agg(F.count(text), F.count("failure"), F.min("failure")).first()
+    if failed and failed == sent and must_answer:
+        raise ModelUnavailable(f"The model failed on all {sent} texts, for example with {reason}")
+    if failed:
+        log.warning("The model failed on %d of %d texts, for example with %s", failed, sent, reason)
+    else:
+        log.info("The model answered all %d texts", sent)
+
+
 def ask_model(
     rows: DataFrame,
     text: str,
     model: TextModel,
     batch_size: int = DEFAULT_BATCH_SIZE,
-    lazy: bool = False,
+    tasks: int | None = None,
+    must_answer: bool = True,
 ) -> DataFrame:
     """Add the model's ``answer`` to the column ``text``, or the ``failure`` it had on that text.
 
-    Null texts are not sent. The result is stored before it is returned, so that the model is
-    paid for once and a retried later stage cannot get different answers. A caller that writes the
-    result at once can set ``lazy`` instead.
+    Null texts are not sent. The calls are spread over exactly ``tasks`` tasks, however few bytes
+    the texts have, and that also limits the requests open at once. The default is the session's
+    ``spark.lanecast.model.tasks``, or else its parallelism.
+
+    The result is stored before it is returned, so that the model is paid for once and a retried
+    later stage cannot get different answers. For ``must_answer`` see :func:`report_failures`.
     """
 
-    @F.pandas_udf("answer string, failure string")
-    def ask(texts: pd.Series) -> pd.DataFrame:
-        present = texts.dropna()
-        values = present.tolist()
-        outcomes = [
-            _outcome(answer)
-            for start in range(0, len(values), batch_size)
-            for answer in _answer_batch(model, values[start : start + batch_size])
-        ]
-        replies = pd.DataFrame(outcomes, present.index, ["answer", "failure"], dtype=object)
-        return replies.reindex(texts.index)
-
-    replied = rows.withColumn("_reply", ask.asNondeterministic()(text))
-    answered = replied.select(*rows.columns, "_reply.answer", "_reply.failure")
-    return answered if lazy else materialize(answered)
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            present = batch[text].drop_null().to_pylist()
+            answers = (
+                answer
+                for start in range(0, len(present), batch_size)
+                for answer in _answer_batch(model, present[start : start + batch_size])
+            )
+            is_sent = batch[text].is_valid().to_pylist()
+            outcomes = [_outcome(next(answers) if sent else None) for sent in is_sent]
+            for place, name in enumerate(("answer", "failure")):
+                values = pa.array([outcome[place] for outcome in outcomes], pa.string())
+                batch = batch.append_column(name, values)
+            yield batch
+
+    spark = rows.sparkSession
+    tasks = tasks or int(spark.conf.get(TASKS_SETTING, str(spark.sparkContext.defaultParallelism)))
+    schema = f"{rows.schema.toDDL()}, answer string, failure string"
+    answered = materialize(rows.repartition(tasks, F.xxhash64(text)).mapInArrow(ask, schema))
+    report_failures(answered, text, must_answer)
+    return answered

@@ -47,11 +47,16 @@ def corridor_risk(
     return readings.sparkSession.sql(query, readings=readings, priors=priors)
 
 
+def score_latest_sql(latest: str, priors: str, rules: ScoreRules = DEFAULT_SCORING) -> str:
+    """SQL for :func:`score_latest` over two named tables, fit to be stored as a view."""
+    return _scored_sql(best_match_sql(latest, priors), rules)
+
+
 def score_latest(
     latest: DataFrame, priors: DataFrame, rules: ScoreRules = DEFAULT_SCORING
 ) -> DataFrame:
     """:func:`corridor_risk` for readings that are already down to one per corridor."""
-    query = _scored_sql(best_match_sql("{latest}", "{priors}"), rules)
+    query = score_latest_sql("{latest}", "{priors}", rules)
     return latest.sparkSession.sql(query, latest=latest, priors=priors)
 
 

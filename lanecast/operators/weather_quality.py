@@ -1,12 +1,14 @@
 """Checks on the weather feed: its requests, its landed files and its freshness."""
 
+import heapq
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.functions.times import minutes_between, reading_time
-from lanecast.operators.ranking import top_k
 from lanecast.operators.readings import current_conditions, timed_readings
 from lanecast.operators.sequences import find_runs, longest_gap, split_by_rank, split_by_time
 from lanecast.operators.skew import busy_keys
@@ -15,13 +17,27 @@ from lanecast.sources.storage import materialize
 
 UNUSABLE_LINES = ("malformed", "incomplete")
 LINE_CLASSES = (*UNUSABLE_LINES, "late", "timely")
+STALE_AFTER_MIN = 180
 
 
 def last_files(files: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` greatest file names of a listing, each with the ``file_count`` of all files."""
-    names = materialize(files.select("file_name"))
-    last = top_k(names, k, [F.desc("file_name")])
-    return last.withColumn("file_count", names.agg(F.count("*")).scalar())
+    """The ``k`` greatest file names of a listing, each with the ``file_count`` of all files.
+
+    The listing is read once, and each task passes on only its count and its own greatest names.
+    """
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count, greatest = 0, []
+        for batch in batches:
+            count += len(batch)
+            greatest = heapq.nlargest(k, greatest + batch["file_name"].to_pylist())
+        yield pa.record_batch({"n": [count], "names": pa.array([greatest], pa.list_(pa.string()))})
+
+    by_task = files.select("file_name").mapInArrow(summarize, "n bigint, names array<string>")
+    greatest = F.slice(F.sort_array(F.flatten(F.collect_list("names")), asc=False), 1, k)
+    overall = by_task.agg(F.sum("n").alias("file_count"), greatest.alias("names"))
+    numbered = overall.select(F.posexplode("names").alias("index", "file_name"), "file_count")
+    return numbered.select("file_name", (F.col("index") + 1).alias("position"), "file_count")
 
 
 def classify_lines(files: DataFrame, late_after: timedelta = timedelta(minutes=10)) -> DataFrame:
@@ -94,24 +110,25 @@ def poll_health(responses: DataFrame) -> DataFrame:
     )
 
 
-def corridor_freshness(
-    readings: DataFrame, corridors: DataFrame, stale_after_min: float = 180
-) -> DataFrame:
-    """The age of the last reading and the longest outage of each listed or polled corridor.
+def with_freshness(polled: DataFrame, stale_after_min: float = STALE_AFTER_MIN) -> DataFrame:
+    """Add the ``age_min`` of each corridor's ``last_at``, and its ``status``, fresh or stale.
 
     Ages are measured from the newest reading of any corridor, so a backfill is judged as it would
     have been at the time.
     """
+    age = minutes_between("last_at", polled.agg(F.max("last_at")).scalar())
+    status = F.when(F.col("age_min") > stale_after_min, "stale").otherwise("fresh")
+    return polled.withColumn("age_min", age).withColumn("status", status)
+
+
+def corridor_freshness(
+    readings: DataFrame, corridors: DataFrame, stale_after_min: float = STALE_AFTER_MIN
+) -> DataFrame:
+    """The age of the last reading and the longest outage of each listed or polled corridor."""
     instants = timed_readings(readings).select("corridor", "reading_time").distinct()
     timelines = split_by_time(instants, busy_keys(readings, ["corridor"]), "reading_time")
     polled = materialize(longest_gap(timelines, "corridor", "reading_time"))
-    now = polled.agg(F.max("last_at")).scalar()
-    aged = polled.withColumn("age_min", minutes_between("last_at", now))
-    status = (
-        F.when(F.isnull("last_at"), "never")
-        .when(F.col("age_min") > stale_after_min, "stale")
-        .otherwise("fresh")
-    )
+    aged = with_freshness(polled, stale_after_min)
     listed = corridors.select("corridor", F.lit(True).alias("_listed"))
     return aged.join(listed, "corridor", "full").select(
         "corridor",
@@ -119,5 +136,5 @@ def corridor_freshness(
         F.col("last_at").alias("last_reading"),
         "age_min",
         "longest_gap_min",
-        status.alias("status"),
+        F.coalesce("status", F.lit("never")).alias("status"),
     )

@@ -10,7 +10,7 @@ from lanecast.operators.priors import road_priors
 from lanecast.operators.risk import corridor_risk, corridor_roads
 from lanecast.operators.risk_history import hourly_outcomes
 from lanecast.session import configure
-from lanecast.sources.folders import restore_to_scratch
+from lanecast.sources.folders import OF_ANY_AGE, restore_to_scratch
 from lanecast.sources.incident_csv import read_incident_exports
 from lanecast.sources.storage import file_size, materialize
 
@@ -25,11 +25,6 @@ INPUT_TABLES = {
     "weather_readings": schemas.READINGS,
 }
 
-# The least compressed text that is worth a task of its own, and the most that Spark would still
-# leave to a single one.
-_TASK_BYTES = 2**18
-_ROW_GROUP_BYTES = 2**24
-
 
 class Dataset:
     """The input tables in one folder. Opening it configures the session."""
@@ -52,7 +47,7 @@ class Dataset:
         if file_size(self.spark, path) is not None:
             # A file stream takes a single file only in the form of a pattern.
             path = f"{self.folder}/{{{table}.parquet}}"
-        return self.spark.readStream.schema(INPUT_TABLES[table]).parquet(path)
+        return self.spark.readStream.schema(INPUT_TABLES[table]).options(**OF_ANY_AGE).parquet(path)
 
     def restored(self, archive: str) -> str:
         """A new scratch folder that holds the files of an archive table."""
@@ -68,7 +63,7 @@ class Dataset:
 
     def typed(self) -> DataFrame:
         """The history with parsed times."""
-        return type_incidents(self._on_all_cores("incidents"))
+        return type_incidents(self.read("incidents"))
 
     def enriched(self) -> DataFrame:
         """The described incidents, enriched by the offline rules."""
@@ -95,11 +90,3 @@ class Dataset:
     def outcomes(self) -> DataFrame:
         """Each corridor's score per hour, and whether an incident followed."""
         return hourly_outcomes(self.read("weather_readings"), self.roads(), self.enriched())
-
-    def _on_all_cores(self, table: str) -> DataFrame:
-        """A table, spread out if it is one small file, which a single task would have to parse."""
-        rows, size = self.read(table), file_size(self.spark, self.path(table))
-        if size is None or not 2 * _TASK_BYTES <= size <= _ROW_GROUP_BYTES:
-            return rows
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(min(size // _TASK_BYTES, cores))

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from lanecast import tables
 from lanecast.functions.text import extracted_fields
 from lanecast.jobs import history, merges
+from lanecast.jobs.enrichment import store_text_enrichment
 from lanecast.models.hosted import HostedModel
+from lanecast.models.literal import literal_model
 from lanecast.operators.descriptions import classify_by_whole_words, count_descriptions
 from lanecast.operators.incidents import (
     classify_by_keywords,
@@ -17,10 +19,31 @@ from lanecast.operators.incidents import (
 from lanecast.operators.model_enrichment import model_enricher
 from lanecast.operators.priors import pooled_priors
 from lanecast.operators.road_names import alias_groups
+from lanecast.operators.text_tasks import TextTask
 from lanecast.plans.dataset import Dataset
 from lanecast.schemas import INCIDENT_COLUMNS
 from lanecast.sources.storage import materialize
 from lanecast.sources.warehouse import Warehouse
+from lanecast.sql_functions import register_functions
+
+# By column of the incidents: the state of the lanes and where, and the kind of weather.
+_CUSTOM_TASKS = {
+    "description": TextTask(
+        ["closed", "blocked", "shoulder", "open", "unstated"], fields=["exit", "near"]
+    ),
+    "weather": TextTask(["snow", "rain", "fog", "other"]),
+}
+
+_DESCRIPTION_PROFILE = """
+    SELECT incident_category, fields.road AS extracted_road,
+           fields.direction AS extracted_direction, fields.severity AS extracted_severity,
+           fields.involves_emergency_vehicles, count(*) AS n
+    FROM (
+        SELECT classify_incident(description) AS incident_category,
+               extract_incident_fields(description) AS fields
+        FROM {incidents}
+    )
+    GROUP BY ALL"""
 
 
 def incident_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,11 +125,38 @@ def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_extracted_fields(texts.select("description", fields))
 
 
+def sql_text_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the incidents by category and extracted fields, in SQL as an analyst would."""
+    register_functions(spark)
+    return spark.sql(_DESCRIPTION_PROFILE, incidents=Dataset(spark, data_dir).read("incidents"))
+
+
+def custom_text_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label descriptions by lane state and weather notes by kind, with the literal model."""
+    incidents, warehouse = Dataset(spark, data_dir).read("incidents"), Warehouse.temporary(spark)
+
+    def answers_for(column: str) -> DataFrame:
+        task, table = _CUSTOM_TASKS[column], f"incidents_by_{column}"
+        stored = store_text_enrichment(warehouse, table, incidents, column, task, literal_model)
+        answers = [name for name in stored.columns if name not in incidents.columns]
+        counted = stored.dropna(subset=column).groupBy(column, *answers).count()
+        return counted.select(
+            F.lit(column).alias("source_column"),
+            F.col(column).alias("source_text"),
+            F.col("count").alias("n"),
+            "label",
+            *(F.col("extracted_fields")[name].alias(f"extracted_{name}") for name in task.fields),
+        )
+
+    lanes, weather = map(answers_for, _CUSTOM_TASKS)
+    return lanes.unionByName(weather, allowMissingColumns=True)
+
+
 def road_priors_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build priors from the history, then add the CSV exports without rereading the history."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     merges.seed_priors(warehouse, data.read("incidents"))
-    return merges.update_priors(warehouse, data.exports())
+    return merges.add_exports(warehouse, data.restored("incident_files"))
 
 
 def incident_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -191,3 +191,31 @@ SELECT description, {CATEGORY} AS incident_category, count(*) = count(source_fil
 FROM (FROM incidents UNION ALL BY NAME ({EXPORT_RECORDS_SQL}))
 WHERE description IS NOT NULL
 GROUP BY description"""
+
+SQL_TEXT_FUNCTIONS_SQL = f"""
+SELECT * EXCLUDE (description) REPLACE (
+    CASE WHEN description IS NOT NULL THEN involves_emergency_vehicles END
+    AS involves_emergency_vehicles
+), count(*) AS n
+FROM (SELECT description, {CATEGORY} AS incident_category, {_FIELDS} FROM incidents)
+GROUP BY 1, 2, 3, 4, 5"""
+
+
+def _literal_answers(column: str, labels: list[str], fields: str) -> str:
+    occurring = f"list_filter({labels}, lambda word: contains(lower({column}), word))"
+    return f"""
+    SELECT '{column}' AS source_column, {column} AS source_text, count(*) AS n,
+           coalesce({occurring}[1], '{labels[-1]}') AS label, {fields}
+    FROM incidents
+    WHERE {column} IS NOT NULL
+    GROUP BY {column}"""
+
+
+_PLACES = ", ".join(
+    f"nullif(regexp_extract(lower(description), '{name} ([a-z0-9]+)', 1), '') AS extracted_{name}"
+    for name in ("exit", "near")
+)
+
+CUSTOM_TEXT_ENRICHMENT_SQL = f"""
+{_literal_answers("description", ["closed", "blocked", "shoulder", "open", "unstated"], _PLACES)}
+UNION ALL {_literal_answers("weather", ["snow", "rain", "fog", "other"], "NULL, NULL")}"""

@@ -3,11 +3,17 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lanecast import tables
+from lanecast.jobs import history
 from lanecast.models import duration, text
 from lanecast.models.risk_weights import fit_risk_weights
+from lanecast.operators.incidents import flatten_extracted_fields, type_incidents
+from lanecast.operators.skew import lookup
 from lanecast.plans.dataset import Dataset
-from lanecast.sources.storage import materialize
+from lanecast.sources.storage import materialize, scratch_folder
+from lanecast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +33,30 @@ def field_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.predict(data.descriptions(), classifiers)
 
 
+def saved_model_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save classifiers, and store the history and the exports as enriched by them, with priors."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    saved = scratch_folder(spark)
+    text.train_and_save(data.read("description_labels"), saved)
+    typed = data.typed().unionByName(type_incidents(data.exports()))
+    history.store_enriched(warehouse, typed, text.saved_enricher(saved))
+    enriched = warehouse.table(tables.INCIDENTS_ENRICHED)
+    history.store_priors(warehouse, enriched)
+    on_roads = flatten_extracted_fields(enriched).withColumn("road", F.upper("road_inc"))
+    return lookup(on_roads, warehouse.table(tables.ROAD_PRIORS), ["road"], "left").select(
+        "incident_id",
+        "road_inc",
+        "start_time",
+        "duration_min",
+        "description",
+        "incident_category",
+        "extracted_severity",
+        "involves_emergency_vehicles",
+        "incident_count",
+        "observed_categories",
+    )
+
+
 def text_model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout accuracy of the learned classifiers beside the offline rules, to choose by."""
     labels = Dataset(spark, data_dir).read("description_labels")

@@ -2,10 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanecast import tables
+from lanecast.jobs import dashboard, history
 from lanecast.operators import reports
+from lanecast.operators.model_enrichment import hand_label_enricher
+from lanecast.operators.readings import latest_readings
 from lanecast.operators.risk import riskiest
 from lanecast.plans.dataset import Dataset
 from lanecast.rules import COLLISION
+from lanecast.sources.warehouse import Warehouse
 
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +65,18 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.headline_figures(data.enriched(), data.scores())
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All dashboard figures from stored tables, in which hand labels overrule the keywords."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    enricher = hand_label_enricher(data.read("description_labels"))
+    history.store_enriched(warehouse, data.typed(), enricher)
+    history.store_priors(warehouse, warehouse.table(tables.INCIDENTS_ENRICHED))
+    warehouse.register(tables.WEATHER_LIVE, data.path("weather_readings"), "parquet")
+    warehouse.replace(tables.WEATHER_LATEST, latest_readings(data.read("weather_readings")))
+    dashboard.refresh_dashboard(warehouse)
+    return dashboard.dashboard_figures(warehouse)
+
+
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows after each stage, to see where some were lost."""
     data = Dataset(spark, data_dir)

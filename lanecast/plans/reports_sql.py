@@ -63,3 +63,27 @@ SELECT 'raw' AS stage, count(*) AS row_count FROM incidents
 UNION ALL SELECT 'typed', count(*) FROM incidents
 UNION ALL SELECT 'enriched', count(description) FROM incidents
 UNION ALL SELECT 'weather', count(*) FROM weather_readings"""
+
+_HAND_LABELLED = f"""
+SELECT * REPLACE (coalesce(category, incident_category) AS incident_category)
+FROM ({DESCRIBED_INCIDENTS_SQL}) LEFT JOIN (
+    SELECT description, arg_max(category, label_id) AS category FROM description_labels GROUP BY ALL
+) USING (description)"""
+
+_FIGURES = [
+    ("category_summary", CATEGORY_SUMMARY_SQL, "incident_category", ["n", "avg_duration_min"]),
+    ("category_share", CATEGORY_SHARE_SQL, "incident_category", ["share"]),
+    ("hourly_histogram", HOURLY_HISTOGRAM_SQL, "coalesce(hour::VARCHAR, 'unknown')", ["n"]),
+    ("roads_by_collisions", ROADS_BY_COLLISIONS_SQL, "road", ["collisions"]),
+    ("risk_report", RISK_REPORT_SQL, "corridor", ["risk_score", "position"]),
+    ("dashboard_kpis", DASHBOARD_KPIS_SQL, "'all'", ["incident_count", "corridor_count"]),
+    ("dashboard_kpis", DASHBOARD_KPIS_SQL, "'all'", ["max_risk_score"]),
+]
+
+DASHBOARD_REFRESH_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS dataset, {item} AS item, '{measure}' AS measure, {measure}::DOUBLE AS value
+    FROM ({sql.replace(DESCRIBED_INCIDENTS_SQL, _HAND_LABELLED)})"""
+    for name, sql, item, measures in _FIGURES
+    for measure in measures
+)

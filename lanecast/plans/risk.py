@@ -9,6 +9,7 @@ from lanecast.jobs.weather import ingest_readings
 from lanecast.models.hosted import HostedModel
 from lanecast.operators import matching, risk
 from lanecast.operators.alerts import generate_alerts, mark_alerted, with_prompts
+from lanecast.operators.gap_fill import fill_weather_gaps
 from lanecast.operators.readings import parse_observations, polled_corridors
 from lanecast.operators.road_names import alias_groups, alias_priors
 from lanecast.plans.dataset import Dataset
@@ -46,6 +47,12 @@ def corridor_risk_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.corridor_risk(readings, priors, match="exact", keep_unmatched=True)
 
 
+def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the corridors with stale or no weather on the reading of the nearest fresh one."""
+    data = Dataset(spark, data_dir)
+    return fill_weather_gaps(data.read("corridors"), data.read("weather_readings"), data.priors())
+
+
 def containment_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every road whose name is contained in a corridor's name, ranked per corridor."""
     data = Dataset(spark, data_dir)
@@ -66,7 +73,7 @@ def alert_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corridor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sentence from the offline template for each of the eight riskiest corridors."""
-    return generate_alerts(Dataset(spark, data_dir).scores()).drop("written_by")
+    return generate_alerts(Dataset(spark, data_dir).scores()).drop("written_by", "model_error")
 
 
 def hosted_model_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

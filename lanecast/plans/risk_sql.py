@@ -11,6 +11,7 @@ from lanecast.plans.history_sql import (
 from lanecast.plans.weather_sql import (
     MEASUREMENTS,
     PARSE_OBSERVATIONS_SQL,
+    TIMED_READINGS_SQL,
     WEATHER_STREAM_INGEST_SQL,
     latest,
 )
@@ -47,28 +48,29 @@ def _candidates(readings: str, priors: str, condition: str, join: str = "JOIN")
     ON {condition}"""
 
 
-def _risk(
+def risk(
     readings: str = "weather_readings",
     priors: str = ROAD_PRIORS_SQL,
     condition: str = _CONTAINED,
     join: str = "JOIN",
 ) -> str:
+    """Each corridor's score from a table of readings and a query for priors."""
     return f"""
     SELECT corridor, road, ts, {MEASUREMENTS}, incident_count, avg_duration_min, risk_score
     FROM (SELECT *, {_POINTS} FROM ({_candidates(readings, priors, condition, join)}))
     WHERE match_rank = 1"""
 
 
-def with_alerted(risk: str) -> str:
+def with_alerted(scores: str) -> str:
     """Risk rows, and whether each is among the eight highest."""
-    return f"SELECT *, row_number() OVER ({RISKIEST_FIRST}) <= 8 AS alerted FROM ({risk})"
+    return f"SELECT *, row_number() OVER ({RISKIEST_FIRST}) <= 8 AS alerted FROM ({scores})"
 
 
-CORRIDOR_RISK_SQL = _risk()
+CORRIDOR_RISK_SQL = risk()
 
-CORRIDOR_RISK_KEEP_UNMATCHED_SQL = _risk(join="LEFT JOIN")
+CORRIDOR_RISK_KEEP_UNMATCHED_SQL = risk(join="LEFT JOIN")
 
-CORRIDOR_RISK_EXACT_SQL = _risk(condition=_EXACT)
+CORRIDOR_RISK_EXACT_SQL = risk(condition=_EXACT)
 
 _ALIAS_PRIORS = f"""
 WITH aliases AS ({ROAD_ALIAS_GROUPS_SQL})
@@ -80,7 +82,7 @@ FROM aliases JOIN (
     HAVING incident_count >= 5
 ) USING (group_key)"""
 
-CORRIDOR_RISK_POOLED_SQL = _risk(priors=_ALIAS_PRIORS, condition=_EXACT, join="LEFT JOIN")
+CORRIDOR_RISK_POOLED_SQL = risk(priors=_ALIAS_PRIORS, condition=_EXACT, join="LEFT JOIN")
 
 CONTAINMENT_JOIN_SQL = f"""
 SELECT corridor, road, corridor_key, road_key, incident_count, match_rank
@@ -112,12 +114,43 @@ WHERE alerted"""
 
 _ALL_LANDED = f"(({WEATHER_STREAM_INGEST_SQL}) UNION ALL BY NAME ({PARSE_OBSERVATIONS_SQL}))"
 
-RISK_END_TO_END_SQL = with_alerted(_risk(_ALL_LANDED, HISTORY_REFRESH_SQL))
+RISK_END_TO_END_SQL = with_alerted(risk(_ALL_LANDED, HISTORY_REFRESH_SQL))
 
 _HISTORY_AND_LANDED = f"(FROM weather_readings UNION ALL BY NAME ({WEATHER_STREAM_INGEST_SQL}))"
 
 RISK_VIEW_REFRESH_SQL = f"""
 SELECT corridor, later.road, earlier.ts AS ts_before, earlier.risk_score AS score_before,
        later.ts, later.risk_score, later.risk_score - earlier.risk_score AS score_change
-FROM ({_risk(_HISTORY_AND_LANDED)}) later
+FROM ({risk(_HISTORY_AND_LANDED)}) later
 LEFT JOIN ({CORRIDOR_RISK_SQL}) earlier USING (corridor)"""
+
+_AS_IF_POLLED = "(FROM corridors UNION ALL BY NAME (FROM weather_readings LIMIT 0))"
+
+WEATHER_GAP_FILL_SQL = f"""
+WITH timed AS ({TIMED_READINGS_SQL}),
+judged AS (
+    SELECT corridor, corridors.lat, corridors.lon, CASE
+        WHEN max(reading_time) IS NULL THEN 'never'
+        WHEN max(reading_time) + INTERVAL 3 HOURS < (SELECT max(reading_time) FROM timed)
+        THEN 'stale' ELSE 'fresh' END AS status
+    FROM corridors LEFT JOIN timed USING (corridor)
+    WHERE corridors.lat BETWEEN -90 AND 90
+    GROUP BY corridor, corridors.lat, corridors.lon
+),
+nearest AS (
+    SELECT gap.corridor, gap.status, other.corridor AS donor, CASE WHEN donor IS NOT NULL THEN
+        2 * 6371 * asin(sqrt(least(1, sin(radians(other.lat - gap.lat) / 2) ** 2
+            + cos(radians(gap.lat)) * cos(radians(other.lat))
+            * sin(radians(other.lon - gap.lon) / 2) ** 2))) END AS distance_km
+    FROM judged gap LEFT JOIN judged other ON other.status = 'fresh'
+    WHERE gap.status <> 'fresh'
+    QUALIFY row_number() OVER (PARTITION BY gap.corridor ORDER BY round(distance_km, 9), donor) = 1
+)
+SELECT corridor, status, donor, distance_km, ts, {MEASUREMENTS}, road,
+       CASE WHEN donor IS NOT NULL THEN risk_score END AS risk_score
+FROM (
+    SELECT *, {_POINTS}
+    FROM nearest
+    LEFT JOIN (SELECT * RENAME (corridor AS donor) FROM ({latest("timed")})) USING (donor)
+    LEFT JOIN (SELECT corridor, road, incident_count FROM ({risk(_AS_IF_POLLED)})) USING (corridor)
+)"""

@@ -1,8 +1,10 @@
 """Session settings that the jobs rely on."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 import lanecast
@@ -20,6 +22,8 @@ _REQUIRED = {
 # These can only be set when a session is created.
 _AT_START = {
     "spark.ui.enabled": "false",
+    # A session that remembers a table's files would miss what other sessions write to it.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     # A run has several hundred generated classes, and an evicted one is compiled and warmed anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression slows the building of plans.
@@ -54,3 +58,11 @@ def configure(spark: SparkSession) -> SparkSession:
     # no installed copy of this package.
     cloudpickle.register_pickle_by_value(lanecast)
     return spark
+
+
+def side_by_side(spark: SparkSession, work: Callable, items: Sequence) -> list:
+    """``work(item)`` for a few items whose Spark jobs are independent, all at the same time."""
+    in_thread = inheritable_thread_target(spark)(work)
+    with ThreadPoolExecutor(len(items)) as pool:
+        running = [pool.submit(copy_context().run, in_thread, item) for item in items]
+    return [future.result() for future in running]

@@ -1,16 +1,16 @@
 """Whole files in folders: restoring them from an archive table, and listing them.
 
-Spark's writers choose their own file names and its readers pass over empty files. Where a folder
-is mounted on the executors, tasks therefore use it directly. Any other file system is reached
-through Spark, at the price of handling each file's name, but never its content, in one place.
+Files that the library lands are spread over hashed subfolders, which tasks fill and list. Their
+names are escaped there, because Spark passes over or stumbles on many plain names, such as
+``_a.csv`` and ``10:00.csv``. Tasks use a mounted folder directly. Any other file system is reached
+through Spark's own writer and readers, with the same names and content.
 """
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from itertools import islice
 from pathlib import Path
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,65 +18,95 @@ from pyspark.sql import functions as F
 
 from lanecast.sources import storage
 
+SHARDS = 16
+# The read option that finds the files in those subfolders.
+WITH_SUBFOLDERS = {"recursiveFileLookup": "true"}
+# By default a file stream skips files that are over a week older than the newest one it has seen.
+OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 _MOUNTED = "file:"
 # Spark takes files with these first characters for bookkeeping and never reads them.
 _HIDDEN = ("_", ".")
 _NAMES_PER_BATCH = 10_000
 
 
-def _checked_name() -> Column:
-    name = F.col("file_name")
-    is_unfit = name.contains("/") | name.substr(1, 1).isin("", *_HIDDEN)
+def _escaped(name: Column) -> Column:
+    """URL encoding with ~ for %, also of whatever makes Spark hide, expand or unzip a file."""
+    encoded = F.translate(F.url_encode(name), "%", "~")
+    for pattern, escape in ((r"\*", "~2A"), ("^_", "~5F"), (r"^\.|\.(?!(csv|json)$)", "~2E")):
+        encoded = F.regexp_replace(encoded, pattern, escape)
     complaint = F.raise_error(F.concat(F.lit("Not the name of a data file: "), name))
-    return F.when(is_unfit, complaint).otherwise(name).alias("file_name")
+    return F.when(name.contains("/") | (name == ""), complaint).otherwise(encoded)
+
+
+def file_name_in(path: Column) -> Column:
+    """The name of the file at a path, as it was before any restoring."""
+    restored = F.regexp_extract(path, r"/shard=\d+/(?:file_name=)?([\w.+~-]+)(?:/part-[^/]*)?$", 1)
+    unescaped = F.try_url_decode(F.translate(F.nullif(restored, F.lit("")), "~", "%"))
+    return F.coalesce(unescaped, F.substring_index(path, "/", -1))
+
+
+def source_file_name() -> Column:
+    """The name of the file that a row was read from."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return file_name_in(path)
 
 
-def _put(target: Path, content: bytes) -> None:
-    if not target.exists():
-        draft = target.with_name(f".{uuid.uuid4().hex}")
-        draft.write_bytes(content)
-        draft.rename(target)
-    elif target.read_bytes() != content:
-        raise FileExistsError(f"{target} exists with other content")
+def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's non-empty files as an archive: ``file_name``, ``landed_at`` and ``content``."""
+    return spark.read.options(**WITH_SUBFOLDERS).text(folder, wholetext=True).select(
+        source_file_name().alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("content"),
+    )
 
 
-def _restore_from_tasks(files: DataFrame, folder: str) -> None:
+def _not_yet_in(folder: str, files: DataFrame) -> DataFrame:
+    present = read_whole_files(files.sparkSession, folder).select(
+        "file_name", F.sha2("content", 256).alias("digest")
+    )
+    conflict = F.raise_error(F.concat("file_name", F.lit(" exists with other content")))
+    differs = F.col("digest") != F.sha2("content", 256)
+    is_new = F.when(differs, conflict).otherwise(F.isnull("digest"))
+    return files.join(present, "file_name", "left").where(is_new).drop("digest")
+
+
+def _write_from_tasks(files: DataFrame, folder: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(batch["file_name"], batch["content"], strict=True):
-                _put(Path(folder, name.as_py()), content.as_buffer().to_pybytes())
+            for shard, name, lines in zip(*batch.columns, strict=True):
+                draft = Path(folder, f"shard={shard}", f".{uuid.uuid4().hex}")
+                draft.parent.mkdir(exist_ok=True)
+                draft.write_bytes(lines.as_buffer().to_pybytes() + b"\n")
+                draft.rename(draft.with_name(name.as_py()))
             yield batch.select(["file_name"])
 
     files.mapInArrow(write, "file_name string").write.save(format="noop", mode="append")
 
 
-def _restore_through_spark(files: DataFrame, folder: str) -> None:
-    spark = files.sparkSession
-    staging = storage.scratch_folder(spark, hidden_in=folder)
-    # The text writer ends every file with a line feed of its own.
-    unterminated = F.regexp_replace("content", r"\n\z", "")
-    files.select("file_name", unterminated).write.save(staging, "text", "append", "file_name")
-    for staged in storage.find(spark, staging, "file_name=*/part-*"):
-        target = f"{folder}/{unquote(staged.split('/')[-2].removeprefix('file_name='))}"
-        if not storage.exists(spark, target):
-            storage.rename(spark, staged, target)
-        elif storage.file_size(spark, target) != storage.file_size(spark, staged):
-            raise FileExistsError(f"{target} exists with other content")
-
-
 def restore_files(archive: DataFrame, folder: str) -> None:
     """Write the lines in each row's ``content`` to ``folder`` under its ``file_name``.
 
-    A file gets its name only when it is complete, so a stream never sees half of it. Restoring
-    again changes nothing, and a file that is already there is never replaced.
+    Every restored file ends with a line feed. A file gets its name only when it is complete, so a
+    stream never sees half of it. Restoring again changes nothing, and it is an error if a file of
+    that name is there with other content.
     """
-    target = storage.qualify(archive.sparkSession, folder)
-    storage.make_folder(archive.sparkSession, target)
-    files = archive.select(_checked_name(), "content")
+    spark, name = archive.sparkSession, F.col("file_name")
+    target = storage.qualify(spark, folder)
+    ending = F.when(F.col("content").endswith("\n"), "").otherwise("\n")
+    files = archive.select(name, F.concat("content", ending).alias("content"))
+    if storage.has_content(spark, target):
+        files = _not_yet_in(target, files)
+    storage.make_folder(spark, target)
+    placed = files.select(
+        F.pmod(F.hash(name), F.lit(SHARDS)).alias("shard"),
+        _escaped(name).alias("file_name"),
+        F.left("content", F.length("content") - 1),
+    )
     if target.startswith(_MOUNTED):
-        _restore_from_tasks(files, target.removeprefix(_MOUNTED))
+        _write_from_tasks(placed, target.removeprefix(_MOUNTED))
     else:
-        _restore_through_spark(files, target)
+        placed.write.save(target, "text", "append", ["shard", "file_name"], **storage.own_staging())
 
 
 def restore_to_scratch(archive: DataFrame) -> str:
@@ -86,22 +116,42 @@ def restore_to_scratch(archive: DataFrame) -> str:
     return folder
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of every data file in a folder, empty ones included. None is opened."""
-    target = storage.qualify(spark, folder)
-    if not target.startswith(_MOUNTED):
-        names = [unquote(uri.rpartition("/")[2]) for uri in spark.read.text(target).inputFiles()]
-        return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+def _walk(folder: str, skipped: Container[str] = ()) -> Iterator[str]:
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            if not entry.name.startswith(_HIDDEN) and entry.path not in skipped:
+                yield from _walk(entry.path) if entry.is_dir() else [entry.path]
 
-    def scan(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with os.scandir(target.removeprefix(_MOUNTED)) as entries:
-            names = (e.name for e in entries if e.is_file() and not e.name.startswith(_HIDDEN))
-            while some := list(islice(names, _NAMES_PER_BATCH)):
-                yield pa.record_batch({"file_name": some})
 
-    return spark.range(1, numPartitions=1).mapInArrow(scan, "file_name string")
+def _list_from_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    """One task per subfolder, and one for the files that others have put beside them."""
+    roots = [folder, *(f"{folder}/shard={shard}" for shard in range(SHARDS))]
 
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = (roots[number] for batch in batches for number in batch["id"].to_pylist())
+        paths = (path for root in own if os.path.isdir(root) for path in _walk(root, roots))
+        while some := list(islice(paths, _NAMES_PER_BATCH)):
+            yield pa.record_batch({"path": some})
 
-def source_file_name() -> Column:
-    """The name of the file that a row was read from, with Spark's URL escapes undone."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    tasks = min(len(roots), spark.sparkContext.defaultParallelism)
+    return spark.range(len(roots), numPartitions=tasks).mapInArrow(scan, "path string")
+
+
+def _list_through_spark(spark: SparkSession, folder: str) -> DataFrame:
+    """Of Spark's readers only this one reports empty files."""
+    text, option = "org.apache.hadoop.io.Text", "mapreduce.input.fileinputformat"
+    options = {f"{option}.input.dir.recursive": "true", f"{option}.split.maxsize": str(2**27)}
+    files = spark.sparkContext.newAPIHadoopFile(
+        folder, "org.apache.spark.input.WholeTextFileInputFormat", text, text, conf=options
+    )
+    return spark.createDataFrame(files.keys(), "string").toDF("path")
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of every data file in and below a folder, empty ones included."""
+    target = storage.qualify(spark, folder)
+    if target.startswith(_MOUNTED):
+        paths = _list_from_tasks(spark, target.removeprefix(_MOUNTED))
+    else:
+        paths = _list_through_spark(spark, target)
+    return paths.select(file_name_in(F.col("path")).alias("file_name"))

@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lanecast.schemas import INCIDENT_COLUMNS
-from lanecast.sources.folders import source_file_name
+from lanecast.sources.folders import WITH_SUBFOLDERS, file_name_in, source_file_name
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
+def _header(spark: SparkSession, path: str | list[str]) -> list[str]:
     """The column names in the first line of any one file; the required ones without files."""
     at_file_start = F.col("_metadata.file_block_start") == 0
-    first = spark.read.text(path).where(at_file_start & F.col("value").rlike(r"\S")).first()
+    lines = spark.read.options(**WITH_SUBFOLDERS).text(path)
+    first = lines.where(at_file_start & F.col("value").rlike(r"\S")).first()
     if first is None:
         return list(INCIDENT_COLUMNS)
     return next(csv.reader([first.value], escapechar="\\"))
 
 
-def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of a headed CSV file or a folder of them, with all columns as text.
+def read_incident_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Every record of headed CSV files or a folder of them, with all columns as text.
 
     Empty fields are null, short records are padded and surplus fields are dropped. Raises
     ValueError if a required column is missing. A file whose header differs from the others fails
@@ -37,10 +38,23 @@ def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:
     ]
     schema = StructType([StructField(name, StringType()) for name in names])
     # Spark can compare headers only if no blank or repeated name had to be replaced.
-    return spark.read.csv(path, schema, header=True, escape="\\", enforceSchema=names != header)
+    reader = spark.read.options(**WITH_SUBFOLDERS)
+    return reader.csv(path, schema, header=True, escape="\\", enforceSchema=names != header)
 
 
-def read_incident_exports(spark: SparkSession, path: str) -> DataFrame:
+def read_incident_exports(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The nine incident columns of every record, and the ``source_file`` that holds it."""
     records = read_incident_csv(spark, path)
     return records.select(*INCIDENT_COLUMNS, source_file_name().alias("source_file"))
+
+
+def unseen_exports(folder: str, seen: DataFrame, limit: int) -> dict[str, str]:
+    """The names, by path, of up to ``limit`` files that are no ``source_file`` in ``seen``.
+
+    No file is opened. Each path is escaped so that a reader does not take it for a pattern.
+    """
+    files = seen.sparkSession.read.options(**WITH_SUBFOLDERS).load(folder, "binaryFile")
+    literal_path = F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0").alias("path")
+    named = files.select(literal_path, file_name_in(F.col("path")).alias("source_file"))
+    unseen = named.join(seen, "source_file", "left_anti").orderBy("source_file").limit(limit)
+    return {row.path: row.source_file for row in unseen.collect()}

@@ -1,18 +1,36 @@
 """The landing folder, in which pollers leave weather readings as JSON lines."""
 
+import zlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.functions.strict_json import parse_object
 from lanecast.schemas import READING_COLUMNS, READINGS
-from lanecast.sources.folders import source_file_name
-from lanecast.sources.storage import own_staging
+from lanecast.sources import storage
+from lanecast.sources.folders import OF_ANY_AGE, SHARDS, WITH_SUBFOLDERS
+
 
+def _fingerprint(readings: DataFrame) -> str:
+    """The same name for the same rows, in any order."""
+    hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")
+    count, total = readings.agg(F.count("*"), F.sum(hashes)).first()
+    return f"{count}-{int(total or 0) % 2**64:x}"
 
-def land_readings(readings: DataFrame, folder: str) -> None:
-    """Add readings to the folder. Spark's committer shows a file only once it is complete."""
-    writer = readings.select(*READING_COLUMNS).write.options(**own_staging())
-    writer.json(folder, mode="append", ignoreNullFields=False)
+
+def land_readings(readings: DataFrame, folder: str, batch: str | None = None) -> None:
+    """Add a batch of readings to the folder, all at once, unless it is there already.
+
+    A batch is known by its name, or without one by its content.
+    """
+    spark, readings = readings.sparkSession, readings.select(*READING_COLUMNS)
+    batch = batch or _fingerprint(readings)
+    shard = f"{folder}/shard={zlib.crc32(batch.encode()) % SHARDS}"
+    if not storage.exists(spark, f"{shard}/batch={batch}"):
+        with storage.scratch_scope(spark):
+            draft = storage.scratch_folder(spark, hidden_in=shard)
+            readings.write.json(draft, mode="append", ignoreNullFields=False)
+            storage.rename(spark, draft, f"{shard}/batch={batch}")
 
 
 def is_not_blank(line: str) -> Column:
@@ -33,16 +51,7 @@ def stream_landed_readings(
     A malformed line gives an all-null row, and a field of the wrong type a null in its column.
     """
     limits = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
-    lines = spark.readStream.options(**limits).text(folder)
+    lines = spark.readStream.options(**WITH_SUBFOLDERS, **OF_ANY_AGE, **limits).text(folder)
     # As a generator the parse runs once. Later filters would each get a copy of a projection.
     fields = F.inline(F.array(parse_reading("value")))
     return lines.where(is_not_blank("value")).select(fields).select(*READING_COLUMNS)
-
-
-def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's non-empty files as an archive: ``file_name``, ``landed_at`` and ``content``."""
-    return spark.read.text(folder, wholetext=True).select(
-        source_file_name().alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("content"),
-    )

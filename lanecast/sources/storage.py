@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import cache
 from weakref import WeakKeyDictionary
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The scratch folders that this process made. No other path is ever removed.
+# The scratch folders that this process made, by the result they hold and by scope.
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _folders_in_scope: ContextVar[list[str] | None] = ContextVar("folders_in_scope", default=None)
 
@@ -61,7 +61,7 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file another path on the same file system."""
+    """Give a file or folder another path on the same file system."""
     file_system, location = _resolve(spark, source)
     if not file_system.rename(location, _resolve(spark, target)[1]):
         raise OSError(f"Could not rename {source} to {target}")
@@ -72,16 +72,29 @@ def has_partitions(spark: SparkSession, folder: str) -> bool:
     return bool(find(spark, folder, "*=*"))
 
 
-def write_marker(spark: SparkSession, folder: str, label: str, number: int) -> None:
-    """Note a number in a folder, as the name of an empty file that Spark's readers skip."""
-    file_system, location = _resolve(spark, f"{folder}/_{label}-{number}")
-    file_system.create(location, True).close()
+def write_marker(spark: SparkSession, folder: str, label: str, number: int, line: str) -> str:
+    """Put a line into a numbered file that Spark's readers skip, and return that file's name.
 
-
-def read_marker(spark: SparkSession, folder: str, label: str) -> int:
-    """The highest number that :func:`write_marker` noted in a folder, or -1."""
-    names = find(spark, folder, f"_{label}-*")
-    return max((int(name.rpartition("-")[2]) for name in names), default=-1)
+    The file appears only when it is complete, and never replaces one of the same number.
+    """
+    name, draft = f"_{label}-{number}", f"{folder}/_draft{uuid.uuid4().hex}"
+    if exists(spark, f"{folder}/{name}"):
+        raise FileExistsError(f"Another job has written {folder}/{name}")
+    file_system, location = _resolve(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(line.encode("ascii"))
+    rename(spark, draft, f"{folder}/{name}")
+    return name
+
+
+def read_marker(spark: SparkSession, folder: str, label: str) -> str | None:
+    """The line in the file of :func:`write_marker` with the highest number, if there is one."""
+    numbers = [int(path.rpartition("-")[2]) for path in find(spark, folder, f"_{label}-*")]
+    if not numbers:
+        return None
+    file_system, location = _resolve(spark, f"{folder}/_{label}-{max(numbers)}")
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode("ascii")
 
 
 def own_staging() -> dict[str, str]:
@@ -129,8 +142,9 @@ def scratch_folder(spark: SparkSession, hidden_in: str | None = None) -> str:
     return folder
 
 
-def _remove_scratch(spark: SparkSession, folder: str) -> None:
-    file_system, location = _resolve(spark, folder)
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller itself has made in this run."""
+    file_system, location = _resolve(spark, path)
     file_system.delete(location, True)
     file_system.cancelDeleteOnExit(location)
 
@@ -145,17 +159,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _folders_in_scope.reset(token)
         for folder in folders:
-            _remove_scratch(spark, folder)
+            remove_own(spark, folder)
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """Compute ``rows`` now, into the shared folder, and read them back.
+def materialize(
+    rows: DataFrame, compression: str | None = None, session: SparkSession | None = None
+) -> DataFrame:
+    """Compute ``rows`` now, into the shared folder, and read them back, in ``session`` if given.
 
     Later steps neither repeat the work nor depend on the executors that did it. Unlike a
     checkpoint, the files can be read by column and give the optimizer a measured size. They stay
     until :func:`release`, the end of a :func:`scratch_scope` or the end of the application.
     """
-    spark = rows.sparkSession
+    spark = session or rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.mode("append").parquet(folder, compression=compression)
     stored = spark.read.schema(rows.schema).parquet(folder)
@@ -167,4 +183,4 @@ def release(*stored: DataFrame) -> None:
     """Free the files of results of :func:`materialize`. Any other DataFrame is left alone."""
     for rows in stored:
         if folder := _folder_of.pop(rows, None):
-            _remove_scratch(rows.sparkSession, folder)
+            remove_own(rows.sparkSession, folder)

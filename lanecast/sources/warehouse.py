@@ -3,20 +3,33 @@
 import atexit
 import logging
 import re
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import timedelta
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lanecast.functions.wording import sql_literal
 from lanecast.session import configure
-from lanecast.sources import storage
+from lanecast.sources import storage, versions
+from lanecast.sources.versions import Version
 
 log = logging.getLogger(__name__)
 
+GRACE_SETTING = "spark.lanecast.tables.graceSeconds"
+_DEFAULT_GRACE_SECONDS = "900"
+# So many parts of one size are merged into a part of the next.
+_FAN_IN = 8
+_SOURCES = "Reads: "
+
+# A stream's thread must not point the catalog back at a version that another has just replaced.
+_catalog_lock = threading.RLock()
+
 
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"\w+(\.\w+)*", name, re.ASCII):
@@ -24,14 +37,14 @@ def _identifier(name: str) -> str:
     return name
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """A namespace whose tables lie side by side in one folder.
 
+    A table is either only appended to, or changed through :mod:`lanecast.sources.versions`. A
+    replaced version stays readable for ``spark.lanecast.tables.graceSeconds``, 15 minutes unless
+    set otherwise.
+
     A table that is in the folder but not in the catalog is registered on first use, so jobs also
     carry on from run to run with a catalog that lives only as long as its session.
     """
@@ -40,6 +53,7 @@ class Warehouse:
     namespace: str
     location: str
     table_format: str = "parquet"
+    _published: dict[str, Version] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def open(
@@ -51,7 +65,7 @@ class Warehouse:
     ) -> "Warehouse":
         """Use ``namespace``, creating it at ``location`` if it is missing."""
         configure(spark)
-        placed = f" LOCATION {_literal(storage.qualify(spark, location))}" if location else ""
+        placed = f" LOCATION {sql_literal(storage.qualify(spark, location))}" if location else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(namespace)}{placed}")
         folder = unquote(spark.catalog.getDatabase(namespace).locationUri).rstrip("/")
         return cls(spark, namespace, folder, _identifier(table_format))
@@ -81,26 +95,47 @@ class Warehouse:
         """Whether the table has been written, by this session or an earlier one."""
         return storage.has_content(self.spark, self.folder(name))
 
+    def in_catalog(self, name: str) -> bool:
+        """Whether the session's catalog knows a table or view."""
+        return self.spark.catalog.tableExists(self.qualified(name))
+
+    def version(self, name: str) -> Version | None:
+        """The last complete version of a table, if it has versions."""
+        return versions.current(self.spark, self.folder(name))
+
     def register(self, name: str, path: str | None = None, file_format: str | None = None) -> None:
         """Make files known as a table, unless the catalog has it. They stay where they are."""
-        catalog, qualified = self.spark.catalog, self.qualified(name)
-        if catalog.tableExists(qualified):
+        if self.in_catalog(name):
             return
-        path = path or AlternatingTable(self, name).current_folder() or self.folder(name)
-        location = storage.qualify(self.spark, path)
+        catalog, qualified = self.spark.catalog, self.qualified(name)
+        location = storage.qualify(self.spark, path or self.folder(name))
         catalog.createTable(qualified, location, file_format or self.table_format)
         if storage.has_partitions(self.spark, location):
             catalog.recoverPartitions(qualified)
 
     def refresh(self, name: str) -> None:
-        """Let SQL in this session see what a stream or another session wrote to a table."""
-        self.register(name)
-        self.spark.catalog.refreshTable(self.qualified(name))
+        """Let SQL in this session see what others wrote to a table, or to the tables of a view."""
+        catalog, qualified = self.spark.catalog, self.qualified(name)
+        with _catalog_lock:
+            if version := self.version(name):
+                self._point_at(name, version)
+            elif not self.in_catalog(name):
+                self.register(name)
+            elif (comment := catalog.getTable(qualified).description or "").startswith(_SOURCES):
+                for source in comment.removeprefix(_SOURCES).split():
+                    self.refresh(source)
+            catalog.refreshTable(qualified)
 
     def table(self, name: str) -> DataFrame:
         """The present content of a table or view."""
-        self.refresh(name)
-        return self.spark.table(self.qualified(name))
+        with _catalog_lock:
+            self.refresh(name)
+            return self.spark.table(self.qualified(name))
+
+    def read_parts(self, name: str, version: Version, parts: Sequence[str]) -> DataFrame:
+        """The rows in some parts of a version of a table."""
+        folders = [f"{self.folder(name)}/{part}" for part in parts]
+        return self.spark.read.load(folders, self.table_format, version.schema)
 
     def stored_so_far(self, name: str, schema: StructType) -> DataFrame | None:
         """What a table that grows step by step holds, also after a stop. None before any step."""
@@ -114,85 +149,111 @@ class Warehouse:
         log.info("%s holds %d rows", self.qualified(name), count)
         return count
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table's rows and schema, and return it as stored."""
-        writer = rows.write.format(self.table_format).option("path", self.folder(name))
-        writer.mode("overwrite").saveAsTable(self.qualified(name))
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        kept: Sequence[str] = (),
+        step: int | None = None,
+        note: str | None = None,
+        bucket: Column | None = None,
+    ) -> DataFrame:
+        """Replace a table's rows and schema, all at once or not at all, and return it as stored.
+
+        The new version has the number ``step``, or the next one. It consists of the ``kept`` parts
+        and a new part, or one new part for each value of ``bucket``.
+        """
+        folder, part, schema = self.folder(name), versions.new_part(), rows.schema.toNullable()
+        number = versions.number_after(self.version(name)) if step is None else step
+        if bucket is None:
+            rows.write.save(f"{folder}/{part}", self.table_format)
+        else:
+            dealt = rows.withColumn("hash_bucket", bucket).hint("rebalance", "hash_bucket")
+            dealt.write.save(f"{folder}/{part}", self.table_format, partitionBy="hash_bucket")
+        buckets = storage.find(self.spark, f"{folder}/{part}", "hash_bucket=*")
+        written = [f"{part}/{path.rpartition('/')[2]}" for path in buckets] or [part]
+        grace = timedelta(seconds=float(self.spark.conf.get(GRACE_SETTING, _DEFAULT_GRACE_SECONDS)))
+        version = Version(number, [*kept, *written], schema.toDDL(), note)
+        versions.switch(self.spark, folder, version, written, grace)
         return self.table(name)
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Add rows to a table, which is created if it is missing."""
-        self._extend(name, rows, partition_by, "append", **storage.own_staging())
+    def update(
+        self, name: str, build: Callable[[DataFrame | None], DataFrame], step: int | None = None
+    ) -> DataFrame:
+        """Replace a table by ``build(present rows)``, which gets None the first time.
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
-        """Replace the partitions in which ``rows`` fall and leave the others as they are."""
-        self._extend(name, rows, partition_by, "overwrite", partitionOverwriteMode="dynamic")
+        A stream passes its batch id as ``step``. A batch that is delivered again is then recognised
+        and changes nothing.
+        """
+        last = self.version(name)
+        if last and step is not None and step <= last.number:
+            return self.table(name)
+        stored = self.read_parts(name, last, last.parts) if last else None
+        return self.replace(name, build(stored), step=step)
+
+    def accumulate(
+        self,
+        name: str,
+        rows: DataFrame,
+        step: int,
+        compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Add the rows of a numbered step to a table exactly once, and return the table.
 
-    def publish_view(self, name: str, query: str) -> DataFrame:
-        """Store a SQL query under a name. It is evaluated anew on every read."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
-        return self.spark.table(self.qualified(name))
+        Steps count from 0, and each writes one part. Every eighth takes in the seven parts before
+        it, every 64th also the seven larger ones before those, and so on, so the parts stay few
+        and a row is rewritten a logarithmic number of times. ``compact`` sees all that is written.
+        """
+        last = self.version(name)
+        if last and step <= last.number:
+            return self.table(name)
+        parts, staying, steps = last.parts if last else [], len(last.parts) if last else 0, step + 1
+        while steps % _FAN_IN == 0:
+            staying, steps = max(0, staying - (_FAN_IN - 1)), steps // _FAN_IN
+        if absorbed := parts[staying:]:
+            rows = rows.unionByName(self.read_parts(name, last, absorbed))
+        return self.replace(name, compact(rows), parts[:staying], step)
 
-    def _extend(
-        self, name: str, rows: DataFrame, partition_by: str | None, mode: str, **options: str
-    ) -> None:
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Add rows to a table, which is created if it is missing."""
         folder, qualified = self.folder(name), self.qualified(name)
         # Without this every task would write a small file to every partition. Unlike a
         # repartition, it still spreads a large partition over several tasks.
         grouped = rows.hint("rebalance", partition_by) if partition_by else rows
         # The files are written by path, because an insert by table name ignores write options.
-        grouped.write.save(folder, self.table_format, mode, partition_by, **options)
+        writer = grouped.write.options(**storage.own_staging())
+        writer.save(folder, self.table_format, "append", partition_by)
         partitioning = f"PARTITIONED BY ({_identifier(partition_by)})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {qualified} ({rows.schema.toNullable().toDDL()}) "
-            f"USING {self.table_format} {partitioning} LOCATION {_literal(folder)}"
+            f"USING {self.table_format} {partitioning} LOCATION {sql_literal(folder)}"
         )
         if partition_by:
             self.spark.catalog.recoverPartitions(qualified)
         self.spark.catalog.refreshTable(qualified)
 
-
-@dataclass(frozen=True)
-class AlternatingTable:
-    """A table that can be rebuilt from its own content, in a format without transactions.
-
-    Generations go to two folders in turn, and the catalog points at the last complete one.
-    Readers never see half a generation, and a job that stops at any point leaves the generation
-    it started from untouched.
-    """
-
-    warehouse: Warehouse
-    name: str
-
-    def current_folder(self) -> str | None:
-        """The folder of the last complete generation, if there is one."""
-        generation, folder = max(self._generations())
-        return folder if generation >= 0 else None
-
-    def update(
-        self, build: Callable[[DataFrame | None], DataFrame], generation: int | None = None
-    ) -> DataFrame:
-        """Store ``build(present rows)``, which gets None the first time, and return the table.
-
-        A stream passes its batch id as ``generation``. A batch that is delivered again is then
-        recognised and changes nothing.
-        """
-        (_, spare_folder), (last, _) = sorted(self._generations())
-        generation = last + 1 if generation is None else generation
-        if generation > last:
-            rows = build(self._publish() if last >= 0 else None)
-            rows.write.save(spare_folder, self.warehouse.table_format, "overwrite")
-            storage.write_marker(self.warehouse.spark, spare_folder, "generation", generation)
-        return self._publish()
-
-    def _publish(self) -> DataFrame:
-        spark, qualified = self.warehouse.spark, self.warehouse.qualified(self.name)
-        if spark.catalog.tableExists(qualified):
-            spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_literal(self.current_folder())}")
-        return self.warehouse.table(self.name)
-
-    def _generations(self) -> list[tuple[int, str]]:
-        """Both folders, each after the generation that is complete in it, or -1."""
-        spark, parent = self.warehouse.spark, self.warehouse.folder(self.name)
-        folders = (f"{parent}/a", f"{parent}/b")
-        return [(storage.read_marker(spark, folder, "generation"), folder) for folder in folders]
+    def publish_view(self, name: str, query: str, sources: Sequence[str]) -> DataFrame:
+        """Store a SQL query over some tables under a name. It is evaluated anew on every read."""
+        comment = sql_literal(_SOURCES + " ".join(sources))
+        with _catalog_lock:
+            for source in sources:
+                self.refresh(source)
+            view = self.qualified(name)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {comment} AS {query}")
+            return self.spark.table(view)
+
+    def _point_at(self, name: str, version: Version) -> None:
+        """Make the catalog's entry, which owns no files, stand for a version."""
+        before, table = self._published.get(name), self.qualified(name)
+        if before == version:
+            return
+        location = sql_literal(versions.pattern_of(self.folder(name), version.parts))
+        if self.in_catalog(name):
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+            if self.spark.table(table).schema.toDDL() != version.schema:
+                self.spark.sql(f"DROP TABLE {table}")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({version.schema}) "
+            f"USING {self.table_format} LOCATION {location}"
+        )
+        self._published[name] = version

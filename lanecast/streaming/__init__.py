@@ -1,6 +1,5 @@
 """Structured Streaming jobs. Each resumes from its checkpoint without losing or doubling rows.
 
-Readings can arrive days late and must all count, so no stream has a watermark. Spark's state
-store is therefore used only where state is bounded by the number of corridors. Results that grow
-with time are merged into their day-partitioned table instead.
+Readings can arrive days late and must all count, so no stream has a watermark, and Spark's state
+store would grow for ever. Each batch is merged into the stream's own table instead.
 """

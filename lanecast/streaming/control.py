@@ -16,11 +16,13 @@ class RunMode:
     """How a stream runs.
 
     Without ``every`` it processes what is there and stops. Without ``checkpoint`` it keeps its
-    checkpoint in the namespace's folder.
+    checkpoint in the namespace's folder. Jobs that open the landing folder themselves work off a
+    backlog in batches of ``max_files_per_batch``.
     """
 
     every: timedelta | None = None
     checkpoint: str | None = None
+    max_files_per_batch: int | None = None
 
 
 CATCH_UP = RunMode()
@@ -58,13 +60,14 @@ def finish(*queries: StreamingQuery) -> None:
 
 
 @contextmanager
-def alongside(query: StreamingQuery) -> Iterator[None]:
-    """Let a stream catch up while a block runs, then wait for it. A failing block stops it."""
+def alongside(*queries: StreamingQuery) -> Iterator[None]:
+    """Let streams catch up while a block runs, then wait for them. A failing block stops them."""
     try:
         yield
-        query.awaitTermination()
+        finish(*queries)
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
 
 
 def stop_streams(warehouse: Warehouse) -> list[str]:

@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lanecast import tables
+from lanecast.functions.scoring import risk_score_sql
 from lanecast.operators.alerts import generate_alerts, mark_alerted
 from lanecast.operators.inference import TextModel
+from lanecast.operators.matching import best_match
 from lanecast.operators.readings import NEWEST_READING, latest_readings
-from lanecast.operators.risk import score_latest
 from lanecast.rules import DEFAULT_SCORING, ScoreRules
 from lanecast.schemas import MEASUREMENTS
-from lanecast.sources.warehouse import AlternatingTable, Warehouse
+from lanecast.sources.buckets import BucketedTable
+from lanecast.sources.storage import materialize, scratch_scope
+from lanecast.sources.warehouse import Warehouse
 from lanecast.streaming.control import CATCH_UP, RunMode, prepare
 
+_PAIRING = ("road", "incident_count", "avg_duration_min")
+
 
 def upsert_latest(warehouse: Warehouse, readings: DataFrame, batch_id: int) -> None:
     """Merge one batch into the table of newest readings. A repeated batch changes nothing."""
@@ -30,7 +35,7 @@ def upsert_latest(warehouse: Warehouse, readings: DataFrame, batch_id: int) -> N
         )
         return winners.select("corridor", "newest.*", "readings_seen")
 
-    AlternatingTable(warehouse, tables.WEATHER_LATEST).update(merged, batch_id)
+    warehouse.update(tables.WEATHER_LATEST, merged, batch_id)
 
 
 def start_latest_readings(
@@ -42,6 +47,56 @@ def start_latest_readings(
     return prepare(writer, warehouse, tables.WEATHER_LATEST, mode).start()
 
 
+def _with_roads(arrivals: DataFrame, stored: DataFrame, priors: DataFrame) -> DataFrame:
+    """Each corridor's newest reading and its road. Only new corridors are matched."""
+    known = stored.withColumn("pairing", F.struct(*_PAIRING))
+    merged = materialize(
+        known.unionByName(arrivals, allowMissingColumns=True)
+        .groupBy("corridor")
+        .agg(F.expr(NEWEST_READING).alias("newest"), F.max("pairing").alias("pairing"))
+    )
+    paired = merged.where("pairing IS NOT NULL").select("corridor", "newest.*", "pairing.*")
+    new = merged.where("pairing IS NULL").select("corridor", "newest.*")
+    if new.isEmpty():
+        return paired
+    return paired.unionByName(best_match(new, priors, keep_unmatched=True))
+
+
+def rescore(
+    warehouse: Warehouse, readings: DataFrame, batch_id: int, rules: ScoreRules = DEFAULT_SCORING
+) -> DataFrame:
+    """Merge one batch into the stored scores and return them. A repeated batch changes nothing.
+
+    Only the buckets of the batch's corridors are rewritten, and a corridor keeps its road. After
+    a change of the priors or the rules, all corridors are matched and scored again.
+    """
+    # A batch comes in its stream's own session, in which SQL could not name the priors.
+    arrivals = materialize(latest_readings(readings), session=warehouse.spark)
+    # Read before the priors, the version can only be too old, which costs one more full pass.
+    basis = f"{warehouse.version(tables.ROAD_PRIORS)} {rules}"
+    priors, last = warehouse.table(tables.ROAD_PRIORS), warehouse.version(tables.LIVE_SCORES)
+
+    def scored(stored: DataFrame | None) -> DataFrame:
+        if stored is None:
+            located = best_match(arrivals, priors, keep_unmatched=True)
+        elif last.note == basis:
+            located = _with_roads(arrivals, stored, priors)
+        else:
+            latest = latest_readings(arrivals.union(stored.select(arrivals.columns)))
+            located = best_match(latest, priors, keep_unmatched=True)
+        score = F.expr(risk_score_sql(rules)).alias("risk_score")
+        return located.select("corridor", "road", "ts", *MEASUREMENTS, *_PAIRING[1:], score)
+
+    table = BucketedTable(warehouse, tables.LIVE_SCORES, "corridor")
+    return table.merge(arrivals, scored, batch_id, basis).where("road IS NOT NULL")
+
+
+def _publish_live_risk(warehouse: Warehouse) -> None:
+    if not warehouse.in_catalog(tables.LIVE_RISK):
+        matched = f"SELECT * FROM {warehouse.qualified(tables.LIVE_SCORES)} WHERE road IS NOT NULL"
+        warehouse.publish_view(tables.LIVE_RISK, matched, [tables.LIVE_SCORES])
+
+
 def start_live_risk(
     readings: DataFrame,
     warehouse: Warehouse,
@@ -51,24 +106,22 @@ def start_live_risk(
 ) -> StreamingQuery:
     """Refresh the stored scores and alerts whenever readings arrive.
 
-    The state is one reading per corridor. The namespace's priors table is read anew for each
-    batch, so a history refresh takes effect without a restart.
+    Each batch reads the last complete priors, so a history refresh takes effect without a restart
+    and cannot disturb a batch. A model that is down is logged, and the template words the alerts.
     """
-    risk_table = AlternatingTable(warehouse, tables.LIVE_RISK)
-    alert_table = AlternatingTable(warehouse, tables.LIVE_ALERTS)
 
-    def refresh(latest: DataFrame, batch_id: int) -> None:
-        # A stateful batch runs without adaptive execution. Its stored copy gets that back for
-        # the join, in which many corridors can share one road.
-        conditions = warehouse.replace(tables.LIVE_CONDITIONS, latest)
-        scored = score_latest(conditions, warehouse.table(tables.ROAD_PRIORS), rules)
-        risk = risk_table.update(lambda _: scored, batch_id)
-        alert_table.update(lambda _: generate_alerts(risk, model, lazy=True), batch_id)
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(warehouse.spark):
+            risk = rescore(warehouse, batch, batch_id, rules)
+            _publish_live_risk(warehouse)
+            alerts = partial(generate_alerts, risk, model, must_answer=False)
+            warehouse.update(tables.LIVE_ALERTS, lambda _: alerts(), batch_id)
 
-    writer = latest_readings(readings).writeStream.outputMode("complete").foreachBatch(refresh)
-    return prepare(writer, warehouse, tables.LIVE_RISK, mode).start()
+    writer = readings.select("corridor", "ts", *MEASUREMENTS).writeStream.foreachBatch(refresh)
+    return prepare(writer, warehouse, tables.LIVE_SCORES, mode).start()
 
 
 def read_live_risk(warehouse: Warehouse) -> DataFrame:
     """The scores that :func:`start_live_risk` stored last, and whether each is ``alerted``."""
+    _publish_live_risk(warehouse)
     return mark_alerted(warehouse.table(tables.LIVE_RISK), warehouse.table(tables.LIVE_ALERTS))

@@ -1,16 +1,14 @@
-"""Folding micro-batches into a day-partitioned table of aggregates."""
+"""Keeping a table of aggregates current at the cost of what each micro-batch brings."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lanecast.operators.rows import merge_by_key
-from lanecast.operators.sequences import Merge
-from lanecast.sources import storage
 from lanecast.sources.warehouse import Warehouse
 from lanecast.streaming.control import RunMode, prepare
 
@@ -31,19 +29,29 @@ def days_of(rows: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class Rollup:
-    """A table with one row per value of ``keys`` and ``time``, kept current by a stream.
+    """A view with one row per value of ``keys`` and ``time``, kept current by a stream.
 
-    Each of ``measures`` is aggregated by a function that can also combine its own results, so a
-    stored row takes in late rows exactly. ``derived`` holds SQL over the measures. A batch reads
-    and rewrites only the days on which it has rows.
+    Each of ``measures`` is aggregated by a function that can also combine its own results. A batch
+    therefore only adds its own partial aggregates to a table, however late its rows are, and the
+    view combines them. ``derived`` holds SQL over the measures.
     """
 
     table: str
     keys: Sequence[str]
     time: str
-    measures: Mapping[str, Merge]
+    measures: Mapping[str, Literal["sum", "min", "max"]]
     derived: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def partials(self) -> str:
+        """The table of partial aggregates behind the view."""
+        return f"{self.table}_partials"
+
+    @property
+    def aggregates(self) -> list[str]:
+        """SQL that combines each measure under its own name."""
+        return [f"{function}({name}) AS {name}" for name, function in self.measures.items()]
+
     def start(
         self,
         stream: DataFrame,
@@ -61,35 +69,32 @@ class Rollup:
             self.merge(warehouse, complete(batch) if complete else batch, batch_id)
 
         needed = stream if complete else stream.select(*self.keys, self.time, *self.measures)
-        return prepare(needed.writeStream.foreachBatch(fold), warehouse, self.table, mode).start()
+        writer = needed.writeStream.foreachBatch(fold)
+        return prepare(writer, warehouse, self.partials, mode).start()
 
     def merge(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-        """Fold one batch in. Doing so again, also after a stop half-way, changes nothing more.
+        """Fold one batch in. Doing so again, also after a stop half-way, changes nothing more."""
+        rows = batch.select(*self.keys, self.time, *self.measures)
+        warehouse.accumulate(self.partials, rows, batch_id, self._combine)
+        self._publish(warehouse)
 
-        The merged days go to a journal before they replace the stored ones. A replay finds them
-        there, and does not add the batch to days that may already hold it.
-        """
-        if batch_id == 0:
-            warehouse.replace_partitions(self.table, self._combine(batch), "day")
-            return
-        journal = f"{self.table}_journal"
-        folder = warehouse.folder(journal)
-        if storage.read_marker(warehouse.spark, folder, "batch") != batch_id:
-            with cached(self._combine(batch)) as added:
-                warehouse.replace(journal, self._with_stored_days(warehouse, added))
-            storage.write_marker(warehouse.spark, folder, "batch", batch_id)
-        warehouse.replace_partitions(self.table, warehouse.table(journal), "day")
-
-    def _with_stored_days(self, warehouse: Warehouse, added: DataFrame) -> DataFrame:
-        stored = warehouse.stored_so_far(self.table, added.schema)
-        if stored is None:
-            return added
-        keys = added.select(*self.keys, self.time)
-        return merge_by_key(stored.where(days_of(added)), added, keys, self._combine)
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The view's present content."""
+        self._publish(warehouse)
+        return warehouse.table(self.table)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        combined = rows.groupBy(*self.keys, self.time).agg(
-            *(merge(name).alias(name) for name, merge in self.measures.items())
-        )
-        derived = {name: F.expr(sql) for name, sql in self.derived.items()}
-        return combined.withColumns({**derived, "day": F.to_date(self.time)})
+        combined = rows.groupBy(*self.keys, self.time).agg(*map(F.expr, self.aggregates))
+        # In time order, a file's statistics let a query for recent hours skip the rest.
+        return combined.sortWithinPartitions(self.time)
+
+    def _publish(self, warehouse: Warehouse) -> None:
+        if warehouse.in_catalog(self.table):
+            return
+        group = ", ".join([*self.keys, self.time])
+        columns = ", ".join(["*", *(f"{sql} AS {name}" for name, sql in self.derived.items())])
+        combined = f"""
+            SELECT {group}, {", ".join(self.aggregates)}
+            FROM {warehouse.qualified(self.partials)}
+            GROUP BY {group}"""
+        warehouse.publish_view(self.table, f"SELECT {columns} FROM ({combined})", [self.partials])

@@ -26,12 +26,12 @@ WEATHER_HOURS = Rollup(
     ["corridor"],
     "hour_start",
     {
-        "readings": F.sum,
-        "precip_readings": F.sum,
-        "total_precip_mm": F.sum,
-        "max_precip_mm": F.max,
-        "max_wind_kmh": F.max,
-        "min_temp_c": F.min,
+        "readings": "sum",
+        "precip_readings": "sum",
+        "total_precip_mm": "sum",
+        "max_precip_mm": "max",
+        "max_wind_kmh": "max",
+        "min_temp_c": "min",
     },
     {"avg_precip_mm": "try_divide(total_precip_mm, precip_readings)"},
 )
@@ -40,7 +40,7 @@ RISK_PERIODS = Rollup(
     tables.RISK_PERIODS,
     ["corridor", "road"],
     "period_start",
-    {"readings": F.sum, "total_risk_score": F.sum, "max_risk_score": F.max},
+    {"readings": "sum", "total_risk_score": "sum", "max_risk_score": "max"},
     {"avg_risk_score": "total_risk_score / readings"},
 )
 
@@ -49,11 +49,11 @@ STORM_SLOTS = Rollup(
     ["corridor"],
     "slot_start",
     {
-        "first_at": F.min,
-        "last_at": F.max,
-        "readings": F.sum,
-        "max_precip_mm": F.max,
-        "max_wind_kmh": F.max,
+        "first_at": "min",
+        "last_at": "max",
+        "readings": "sum",
+        "max_precip_mm": "max",
+        "max_wind_kmh": "max",
     },
 )
 
@@ -62,11 +62,11 @@ ROAD_HOURS = Rollup(
     ["road"],
     "hour_start",
     {
-        "incident_count": F.sum,
-        "collisions": F.sum,
-        "readings": F.sum,
-        "max_precip_mm": F.max,
-        "min_temp_c": F.min,
+        "incident_count": "sum",
+        "collisions": "sum",
+        "readings": "sum",
+        "max_precip_mm": "max",
+        "min_temp_c": "min",
     },
 )
 
@@ -101,7 +101,7 @@ def start_hourly_weather(
 
 def read_hourly_weather(warehouse: Warehouse) -> DataFrame:
     """What :func:`start_hourly_weather` has stored so far."""
-    return warehouse.table(WEATHER_HOURS.table).select(
+    return WEATHER_HOURS.read(warehouse).select(
         "corridor",
         "hour_start",
         "readings",
@@ -142,7 +142,7 @@ def start_risk_periods(
 
 def read_risk_periods(warehouse: Warehouse) -> DataFrame:
     """What :func:`start_risk_periods` has stored so far."""
-    return warehouse.table(RISK_PERIODS.table).select(
+    return RISK_PERIODS.read(warehouse).select(
         "corridor", "period_start", "road", "readings", "avg_risk_score", "max_risk_score"
     )
 
@@ -168,11 +168,11 @@ def read_storms(warehouse: Warehouse) -> DataFrame:
     in_order = Window.partitionBy("corridor").orderBy("slot_start")
     starts_anew = F.col("first_at") > F.lag("last_at").over(in_order) + STORM_GAP
     return (
-        warehouse.table(STORM_SLOTS.table)
+        STORM_SLOTS.read(warehouse)
         .withColumn("starts_anew", starts_anew)
         .withColumn("storm", F.count_if("starts_anew").over(in_order))
         .groupBy("corridor", "storm")
-        .agg(*(merge(name).alias(name) for name, merge in STORM_SLOTS.measures.items()))
+        .agg(*map(F.expr, STORM_SLOTS.aggregates))
         .drop("storm")
     )
 
@@ -211,5 +211,5 @@ def start_road_hours(
 
 def read_road_hours(warehouse: Warehouse) -> DataFrame:
     """The hours stored by :func:`start_road_hours` that have both incidents and readings."""
-    hours = warehouse.table(ROAD_HOURS.table).where("incident_count > 0 AND readings > 0")
+    hours = ROAD_HOURS.read(warehouse).where("incident_count > 0 AND readings > 0")
     return hours.select("road", "hour_start", *ROAD_HOURS.measures)

@@ -6,15 +6,21 @@ INCIDENTS_TYPED = "incidents_typed"
 INCIDENTS_ENRICHED = "incidents_enriched"
 ROAD_PRIORS = "road_priors"
 
-# The live side, and the view that joins the two.
-LAST_POLL = "last_poll"
+# The live side, and the views that join the two: over all readings, and over the newest only.
 WEATHER_LIVE = "weather_live"
 CORRIDOR_RISK = "corridor_risk"
+CURRENT_RISK = "current_risk"
+
+# The record of every poll.
+POLL_REQUESTS = "poll_requests"
+POLL_SCORES = "poll_scores"
+POLL_ALERTS = "poll_alerts"
 
 # Tables that new exports are merged into.
 INCIDENTS_CURRENT = "incidents_current"
 ROAD_TALLIES = "road_tallies"
 DESCRIPTION_CACHE = "description_cache"
+MODEL_ANSWERS = "model_answers"
 
 # Rows that were set aside.
 INCIDENT_QUARANTINE = "incident_quarantine"
@@ -22,13 +28,13 @@ INCIDENT_REJECTS = "incident_rejects"
 LANDING_QUARANTINE = "landing_quarantine"
 READING_QUARANTINE = "reading_quarantine"
 
-# Tables that streams keep current.
+# Tables and views that streams keep current.
 WEATHER_CLEAN = "weather_clean"
 WEATHER_LATEST = "weather_latest"
 WEATHER_HOURLY = "weather_hourly"
 RISK_PERIODS = "risk_periods"
 STORM_SLOTS = "storm_slots"
 ROAD_HOURS = "road_hours"
-LIVE_CONDITIONS = "live_conditions"
+LIVE_SCORES = "live_scores"
 LIVE_RISK = "live_risk"
 LIVE_ALERTS = "live_alerts"

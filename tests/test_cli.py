@@ -54,3 +54,34 @@ def test_the_separate_jobs_fit_together(warehouse, tmp_path, monkeypatch, capsys
     assert warehouse.table(tables.WEATHER_HOURLY).count() == 1
     alerts = warehouse.table(tables.LIVE_ALERTS).select("corridor", "risk_score")
     assert_rows(alerts, [("T-48 (Dale)", 26)])
+
+    cli.main(["monitor", *service, *landing, "--polls", "2", "--wait", "0", *namespace])
+    cli.main(["health", *namespace])
+    assert "T-48 (Sea)" in capsys.readouterr().out
+    assert warehouse.table(tables.WEATHER_LIVE).count() == 2
+    assert warehouse.table(tables.POLL_ALERTS).where("poll_id = 1").first().risk_score == 26
+
+
+def test_saved_classifiers_reach_the_dashboard(warehouse, sample_dir, tmp_path):
+    def command(name, *arguments):
+        cli.main([name, *arguments, "--namespace", warehouse.namespace])
+
+    without_keyword = incident(description="Car struck guardrail on T-48 northbound")
+    write_export(tmp_path / "csv" / "a.csv", [without_keyword] * 50)
+    land(tmp_path / "landing" / "a.json", [reading()])
+    csv = ["--csv", str(tmp_path / "csv"), "--classifiers", str(tmp_path / "models")]
+    landing = ["--landing", str(tmp_path / "landing")]
+    cli.main(["train", f"{sample_dir}/description_labels.parquet", str(tmp_path / "models")])
+    command("run", *csv, *landing)
+    command("dashboard")
+    assert_rows(warehouse.table("category_summary"), [("Collision", 50, 10.0, 1)])
+    assert_rows(warehouse.table("dashboard_kpis"), [(50, 1, 1)])
+
+    write_export(tmp_path / "csv" / "b.csv", [without_keyword] * 50)
+    land(tmp_path / "landing" / "b.json", [reading("09:00:00", weather_code=95)])
+    command("update", *csv)
+    command("ingest", *landing)
+    command("dashboard")
+    assert warehouse.table(tables.ROAD_PRIORS).first().observed_categories == ["Collision"]
+    assert warehouse.table("dashboard_kpis").first().max_risk_score == 42
+    assert warehouse.table("precip_series").count() == 2

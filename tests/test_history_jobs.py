@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from lanecast import schemas, tables
 from lanecast.jobs import history, merges
 from lanecast.operators.descriptions import classify_by_model
-from lanecast.operators.incidents import classify_by_keywords, enrich_incidents, type_incidents
+from lanecast.operators.incidents import (
+    classify_by_keywords,
+    enrich_by_rules,
+    enrich_incidents,
+    type_incidents,
+)
 from lanecast.sources import storage
 from lanecast.sources.incident_csv import read_incident_csv, read_incident_exports
 from lanecast.sources.warehouse import Warehouse
@@ -138,6 +143,35 @@ def test_priors_carry_on_after_a_stop_just_before_the_switch(
     assert_rows(update("b.csv").select("incident_count", "added_count"), [(7, 2)])
 
 
+def test_updates_carry_on_from_a_refresh_and_open_only_new_files(spark, warehouse, tmp_path):
+    def enricher(rows):
+        return enrich_by_rules(rows).withColumn("incident_category", F.lit("Debris"))
+
+    merges.seed_priors(warehouse, raw(spark, [incident()] * 5))
+    write_export(tmp_path / "a.csv", [incident()] * 500)
+    history.refresh_history(warehouse, str(tmp_path), enricher)
+    write_export(tmp_path / "b [1] %20+.csv", [incident(start_time="3/1/2024 1:00")])
+    write_export(tmp_path / "c.csv", [])
+    rebuilt = Warehouse.temporary(spark)
+    history.refresh_history(rebuilt, str(tmp_path), enricher)
+
+    # Made up for the test: a counted file that would fail the update if it were opened again.
+    (tmp_path / "a.csv").write_text("not,an,export\n")
+    for _ in range(2):
+        updated = merges.add_exports(warehouse, str(tmp_path), enricher, files_per_step=1)
+        assert_rows(updated.select("incident_count", "added_count"), [(501, 1)])
+        assert_rows(warehouse.table(tables.ROAD_PRIORS), rows_of(rebuilt.table(tables.ROAD_PRIORS)))
+    assert_rows(merges.add_exports(rebuilt, str(tmp_path)).select("incident_count"), [(501,)])
+
+
+def test_one_correction_rewrites_one_bucket(spark, warehouse):
+    known = raw(spark, [incident(incident_id=str(number)) for number in range(400)])
+    before = set(merges.upsert_incidents(warehouse, known, buckets=8).inputFiles())
+    current = merges.upsert_incidents(warehouse, raw(spark, [incident(end_time="3/9/2024 8:00")]))
+    assert (len(before), len(before - set(current.inputFiles()))) == (8, 1)
+    assert_rows(current.groupBy("end_time").count(), [("3/1/2024 8:10", 399), ("3/9/2024 8:00", 1)])
+
+
 def test_upserts_can_be_repeated_and_reordered(spark, tmp_path):
     known = raw(spark, [incident(end_time="3/9/2024 8:00"), incident(incident_id="2"), {}])
     write_export(tmp_path / "a.csv", [incident(weather="a"), incident(incident_id=None)] * 2)

@@ -128,7 +128,7 @@ def test_alerts_from_the_template(risk):
         "T-48 (A): risk 61/100 with 12.5 mm precipitation, 0.0 km/h wind, "
         "weather code 95 and 594 past incidents."
     )
-    assert second == ("T-48 (B)", "T-48", 51, None, None)
+    assert second == ("T-48 (B)", "T-48", 51, None, None, None)
     assert (third[0], third[4]) == ("T-48 (C)", "template")
 
 
@@ -142,4 +142,5 @@ def test_a_model_gets_only_the_top_prompts_and_only_once(risk, tmp_path):
     assert alerts.count() == 3
     assert [row[4] for row in rows_of(alerts)] == ["model", None, "template"]
     assert rows_of(alerts)[0][3] == "Slow down."
+    assert [row[5] for row in rows_of(alerts)] == [None, None, "TimeoutError: "]
     assert sorted(re.findall(r"\((.)\)", (tmp_path / "asked").read_text())) == ["A", "C"]

@@ -7,11 +7,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from lanecast.operators.weather_quality import last_files
+from lanecast.plans.risk import corridor_risk_pooled
 from lanecast.sources import storage
-from lanecast.sources.folders import list_files, restore_files
-from lanecast.sources.landing import read_landed_files
-from lanecast.sources.warehouse import AlternatingTable, Warehouse
-from tests.builders import frame
+from lanecast.sources.folders import SHARDS, list_files, read_whole_files, restore_files
+from lanecast.sources.warehouse import GRACE_SETTING, Warehouse
+from tests.builders import frame, session_settings
 from tests.comparison import assert_rows
 
 ARCHIVE = "file_name string, content string"
@@ -38,6 +39,16 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert all(shared in name for name in files)
 
 
+def test_scratch_folders_can_be_freed_and_inputs_cannot(spark, awkward_dir):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, given = set(shared.iterdir()), spark.read.parquet(f"{awkward_dir}/corridors.parquet")
+    with storage.scratch_scope(spark):
+        assert corridor_risk_pooled(spark, awkward_dir).collect()
+    storage.release(storage.materialize(given), given)
+    assert set(shared.iterdir()) == before
+    assert given.collect()
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -61,7 +72,7 @@ def test_replace_swaps_rows_and_schema(spark, tmp_path, table_format):
     warehouse = Warehouse.open(spark, f"swap_{table_format}", str(folder), table_format)
     warehouse.replace("t", spark.range(5))
     assert_rows(warehouse.replace("t", frame(spark, [("a", 1)], "x string, y int")), [("a", 1)])
-    assert list((folder / "t").glob(f"*.{table_format}"))
+    assert list((folder / "t").rglob(f"*.{table_format}"))
 
 
 def test_tables_are_found_again_by_a_new_catalog(spark, warehouse):
@@ -69,12 +80,12 @@ def test_tables_are_found_again_by_a_new_catalog(spark, warehouse):
         return frame(spark, list(rows), "n int, day string").withColumn("day", F.to_date("day"))
 
     warehouse.replace("plain", spark.range(2))
-    warehouse.replace_partitions("daily", days((1, "2024-03-01"), (2, "2024-03-02")), "day")
+    warehouse.append("daily", days((1, "2024-03-01"), (2, "2024-03-02")), "day")
     later = in_a_new_catalog(warehouse)
     assert later.table("plain").count() == 2
     assert later.table("daily").count() == 2
-    later.replace_partitions("daily", days((3, "2024-03-02")), "day")
-    assert_rows(later.table("daily").select("n"), [(1,), (3,)])
+    later.append("daily", days((3, "2024-03-02")), "day")
+    assert_rows(later.table("daily").select("n"), [(1,), (2,), (3,)])
     assert later.replace("plain", spark.range(7)).count() == 7
 
 
@@ -92,23 +103,60 @@ def add_one(spark):
     return lambda stored: spark.range(1) if stored is None else stored.selectExpr("id + 1 AS id")
 
 
+def failing(rows):
+    return rows.where(F.raise_error("stopped half-way").isNull())
+
+
+def test_a_failed_replacement_leaves_the_old_rows(spark, warehouse):
+    warehouse.replace("t", spark.range(2))
+    with pytest.raises(Exception, match="stopped half-way"):
+        warehouse.replace("t", failing(spark.range(9)))
+    assert spark.table(warehouse.qualified("t")).count() == 2
+    assert in_a_new_catalog(warehouse).table("t").count() == 2
+
+
+def test_readers_keep_their_version_and_other_catalogs_follow(spark, warehouse):
+    held, other = warehouse.update("counter", add_one(spark)), in_a_new_catalog(warehouse)
+    for value in range(3):
+        assert_rows(other.table("counter"), [(value,)])
+        warehouse.update("counter", add_one(spark))
+    assert_rows(held, [(0,)])
+
+
+def test_only_this_runs_own_versions_are_removed_after_their_grace(spark, warehouse):
+    folder = local(warehouse.folder("t"))
+    (folder / "from_another_run").mkdir(parents=True)
+    with session_settings(spark, {GRACE_SETTING: "0"}):
+        for _ in range(4):
+            warehouse.update("t", add_one(spark))
+    left = {path.name for path in folder.glob("[!.]*")}
+    assert left == {"from_another_run", "_version-3", *warehouse.version("t").parts}
+
+
+def test_steps_accumulate_once_each_in_few_parts(spark, warehouse):
+    parts = []
+    for step in (*range(8), 7, 2, 8):
+        table = warehouse.accumulate("log", spark.range(step, step + 1, 1, 1), step)
+        parts.append(len(warehouse.version("log").parts))
+    assert parts == [1, 2, 3, 4, 5, 6, 7, 1, 1, 1, 2]
+    assert_rows(table, [(step,) for step in range(9)])
+
+
 def test_a_failed_update_leaves_the_previous_generation(spark, warehouse):
-    table = AlternatingTable(warehouse, "counter")
     for _ in range(3):
-        table.update(add_one(spark))
+        warehouse.update("counter", add_one(spark))
     with pytest.raises(Exception, match="stopped half-way"):
-        table.update(lambda stored: stored.where(F.raise_error("stopped half-way").isNull()))
+        warehouse.update("counter", failing)
     assert_rows(warehouse.table("counter"), [(2,)])
 
     later = in_a_new_catalog(warehouse)
     assert_rows(later.table("counter"), [(2,)])
-    assert_rows(AlternatingTable(later, "counter").update(add_one(spark)), [(3,)])
+    assert_rows(later.update("counter", add_one(spark)), [(3,)])
 
 
 def test_a_generation_is_applied_once(spark, warehouse):
-    table = AlternatingTable(warehouse, "counter")
     for generation in (0, 0, 1, 2, 2, 1):
-        table.update(add_one(spark), generation)
+        warehouse.update("counter", add_one(spark), generation)
     assert_rows(warehouse.table("counter"), [(2,)])
 
 
@@ -130,16 +178,32 @@ def test_restored_files_are_exact_and_listed_even_when_empty(spark, tmp_path, fo
     (tmp_path / "empty.json").touch()
     (tmp_path / "_SUCCESS").touch()
     assert_rows(list_files(spark, folder), [("a b+%20=é.json",), ("empty.json",), ("log.json",)])
-    assert_rows(read_landed_files(spark, folder).drop("landed_at"), files)
+    assert_rows(read_whole_files(spark, folder).drop("landed_at"), files)
 
 
-def test_unterminated_and_empty_files_keep_their_lines(spark, tmp_path, folder):
+def test_unterminated_and_empty_files_are_the_same_on_every_file_system(spark, folder):
     restore_files(frame(spark, [("cut.json", "a\nb"), ("empty.json", "")], ARCHIVE), folder)
-    assert (tmp_path / "cut.json").read_text().split() == ["a", "b"]
-    assert (tmp_path / "empty.json").read_text().split() == []
+    restored = read_whole_files(spark, folder).drop("landed_at")
+    assert_rows(restored, [("cut.json", "a\nb\n"), ("empty.json", "\n")])
+
+
+def test_names_that_spark_would_skip_or_misread_come_back(spark, folder):
+    names = ["_a.csv", ".b", "..", "e_10:00.csv", "x.gz", "[c]*{d}?.csv", "~41%41", "a._COPYING_"]
+    restore_files(frame(spark, [(name, "x\n") for name in names], ARCHIVE), folder)
+    assert_rows(read_whole_files(spark, folder).drop("landed_at"), [(n, "x\n") for n in names])
+    assert_rows(list_files(spark, folder), [(name,) for name in names])
+
+
+def test_many_tasks_list_a_folder(spark, tmp_path):
+    archive = spark.range(200).selectExpr("concat(100 + id, '.json') AS file_name", "'' AS content")
+    restore_files(archive, str(tmp_path))
+    listing = list_files(spark, str(tmp_path))
+    assert len(list(tmp_path.iterdir())) == SHARDS
+    assert listing.select(F.spark_partition_id()).distinct().count() > 1
+    assert_rows(last_files(listing, 2), [("299.json", 1, 200), ("298.json", 2, 200)])
 
 
-@pytest.mark.parametrize("name", ["../escape.csv", "sub/file.csv", "_hidden.csv", ""])
+@pytest.mark.parametrize("name", ["../escape.csv", "sub/file.csv", ""])
 def test_a_file_that_could_not_be_read_back_is_refused(spark, folder, name):
     with pytest.raises(Exception, match="Not the name of a data file"):
         restore_files(frame(spark, [(name, "x")], ARCHIVE), folder)

@@ -1,5 +1,6 @@
 """Streams end up with the batch result, whatever the batches and wherever they were stopped."""
 
+import os
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -14,13 +15,14 @@ from lanecast.jobs.application import publish_risk_view
 from lanecast.operators.incidents import enrich_incidents, type_incidents
 from lanecast.plans import streams_sql
 from lanecast.plans.dataset import INPUT_TABLES, Dataset
+from lanecast.sources import storage
 from lanecast.sources.landing import stream_landed_readings
 from lanecast.sources.storage import materialize
 from lanecast.sources.warehouse import Warehouse
 from lanecast.streaming import live, windows
 from lanecast.streaming.control import RunMode, finish, stop_streams
 from lanecast.streaming.ingest import start_deduplication, start_ingest, start_quarantine
-from tests.builders import land, priors, reading
+from tests.builders import land, priors, reading, readings
 from tests.comparison import assert_matches_sql, assert_rows
 
 
@@ -130,37 +132,86 @@ def landed(spark, tmp_path):
     return stream_landed_readings(spark, str(tmp_path))
 
 
-def test_a_stop_while_a_day_is_replaced_loses_nothing(landed, warehouse, tmp_path, monkeypatch):
+def test_a_stop_before_the_switch_loses_nothing(landed, warehouse, tmp_path, monkeypatch):
     def run():
         finish(windows.start_hourly_weather(landed, warehouse))
 
+    def stop(*arguments):
+        raise RuntimeError("stopped half-way")
+
     land(tmp_path / "1.json", [reading("08:10:00"), reading("09:10:00")])
     run()
     land(tmp_path / "2.json", [reading("08:20:00")])
-    replace_partitions = Warehouse.replace_partitions
-
-    def replace_half(self, name, rows, partition_by):
-        replace_partitions(self, name, rows.limit(1), partition_by)
-        raise RuntimeError("stopped half-way")
-
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="half-way"):
-        patch.setattr(Warehouse, "replace_partitions", replace_half)
+        patch.setattr(storage, "write_marker", stop)
         run()
     run()
     hours = windows.read_hourly_weather(warehouse).selectExpr("hour(hour_start)", "readings")
     assert_rows(hours, [(8, 2), (9, 1)])
 
 
-def test_a_batch_rewrites_only_the_days_it_touches(landed, warehouse, tmp_path):
-    def run() -> set[str]:
+def test_one_late_reading_writes_one_row_in_a_full_day(spark, landed, warehouse, tmp_path):
+    def run() -> set[Path]:
         finish(windows.start_hourly_weather(landed, warehouse))
-        return set(warehouse.table(tables.WEATHER_HOURLY).inputFiles())
+        return set(Path(warehouse.location.removeprefix("file:")).rglob("*.parquet"))
 
-    land(tmp_path / "1.json", [reading(), reading(ts="2020-01-01T00:00:00")])
+    land(tmp_path / "1.json", [reading(corridor=str(number)) for number in range(500)])
     before = run()
-    land(tmp_path / "2.json", [reading(ts="2020-01-01T00:30:00")])
-    kept = before & run()
-    assert [Path(name).parent.name for name in kept] == ["day=2024-03-01"]
+    land(tmp_path / "2.json", [reading(corridor="7")])
+    assert spark.read.parquet(*map(str, run() - before)).count() == 1
+    hours = spark.table(warehouse.qualified(tables.WEATHER_HOURLY))
+    assert_rows(hours.groupBy("readings").count(), [(1, 499), (2, 1)])
+
+
+def test_a_table_stream_reads_files_of_any_age(spark, warehouse, tmp_path):
+    data, folder = Dataset(spark, tmp_path), tmp_path / "weather_readings.parquet"
+    folder.mkdir()
+    for name, times in (("new.parquet", None), ("old.parquet", (1, 1))):
+        pq.write_table(readings(spark, [reading()]).toArrow(), folder / name)
+        os.utime(folder / name, times)
+        finish(start_ingest(data.stream("weather_readings"), warehouse))
+    assert warehouse.table(tables.WEATHER_LIVE).count() == 2
+
+
+def test_known_corridors_are_not_matched_again(spark, warehouse, monkeypatch):
+    matched, best_match = [], live.best_match
+
+    def recording(corridors, *arguments, **options):
+        matched.append(corridors.count())
+        return best_match(corridors, *arguments, **options)
+
+    def files_after(batch_id, *names):
+        rows = [reading(f"08:0{batch_id}:00", corridor=name, weather_code=95) for name in names]
+        return set(live.rescore(warehouse, readings(spark, rows), batch_id).inputFiles())
+
+    monkeypatch.setattr(live, "best_match", recording)
+    warehouse.replace(tables.ROAD_PRIORS, priors(spark, {"T-48": 100}))
+    first = files_after(0, "roadless", *(f"T-48 ({number})" for number in range(99)))
+    assert len(files_after(1, "T-48 (7)") - first) == 1 < len(first)
+    files_after(2, "roadless", "T-48 (new)")
+    warehouse.replace(tables.ROAD_PRIORS, priors(spark, {"T-48": 500}))
+    files_after(3, "T-48 (7)")
+    assert matched == [100, 1, 101]
+    scores = warehouse.table(tables.LIVE_SCORES).groupBy("risk_score").count()
+    assert_rows(scores, [(40, 1), (50, 100)])
+
+
+def test_a_batch_survives_a_refresh_under_way(spark, landed, warehouse, tmp_path, monkeypatch):
+    def score_after(name, clock):
+        land(tmp_path / name, [reading(clock)])
+        finish(live.start_live_risk(landed, warehouse))
+        return warehouse.table(tables.LIVE_RISK).first().risk_score
+
+    def batch_then_switch(*arguments):
+        monkeypatch.undo()
+        during.append(score_after("1.json", "08:00:00"))
+        return storage.write_marker(*arguments)
+
+    during = []
+    warehouse.replace(tables.ROAD_PRIORS, priors(spark, {"T-48": 100}))
+    monkeypatch.setattr(storage, "write_marker", batch_then_switch)
+    warehouse.replace(tables.ROAD_PRIORS, priors(spark, {"T-48": 500}))
+    assert (*during, score_after("2.json", "09:00:00")) == (2, 10)
 
 
 def test_a_late_reading_joins_two_storms(landed, warehouse, tmp_path):

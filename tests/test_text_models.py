@@ -5,13 +5,17 @@ import json
 from urllib.error import HTTPError
 
 import pytest
+from pyspark import TaskContext
 
 from lanecast import schemas
+from lanecast.jobs.enrichment import remembering
 from lanecast.models import hosted
+from lanecast.models.literal import literal_model
 from lanecast.operators.descriptions import classify_by_model
 from lanecast.operators.incidents import enrich_incidents, flatten_extracted_fields, type_incidents
-from lanecast.operators.inference import ask_model
-from lanecast.operators.model_enrichment import INSTRUCTION, model_enricher
+from lanecast.operators.inference import ModelUnavailable, ask_model
+from lanecast.operators.model_enrichment import model_enricher
+from lanecast.operators.text_tasks import TextTask, enrich_text
 from lanecast.plans import history, history_sql, risk, risk_sql
 from tests.builders import frame, incident, session_settings
 from tests.comparison import assert_matches_sql, assert_rows
@@ -49,14 +53,14 @@ def test_null_texts_are_not_sent(spark):
 
 def test_enrichment_asks_once_per_text_and_falls_back_to_the_rules(spark, tmp_path):
     replies = {
-        "Car hit a wall": 'Sure! {"category": "collision", "road": " t-9", "direction": "up", '
-        '"severity": "Major", "involves_emergency_vehicles": true} Anything else?',
-        "Debris on T-48": '{"category": "Litter", "road": "X-1"}',
+        "Car hit a wall": 'Sure! {"label": "collision", "fields": {"road": " t-9", "direction": '
+        '"up", "severity": "Major", "involves_emergency_vehicles": true}} Anything else?',
+        "Debris on T-48": '{"label": "Litter", "fields": {"road": "X-1"}}',
         "Dense fog": ConnectionError("no route"),
     }
 
     def model(prompts):
-        texts = [prompt.removeprefix(INSTRUCTION) for prompt in prompts]
+        texts = [TextTask.from_prompt(prompt)[1] for prompt in prompts]
         with open(tmp_path / "asked", "a") as asked:
             asked.writelines(f"{text}\n" for text in texts)
         return [replies[text] for text in texts]
@@ -65,14 +69,65 @@ def test_enrichment_asks_once_per_text_and_falls_back_to_the_rules(spark, tmp_pa
     typed = type_incidents(frame(spark, rows, schemas.INCIDENTS))
     result = flatten_extracted_fields(enrich_incidents(typed, model_enricher(model)))
     expected = [
-        ("Collision", "model", "T-9", None, "MAJOR", "true"),
-        ("Debris", "rules", "T-48", None, None, "false"),
-        ("Weather Event", "rules", None, None, None, "false"),
+        ("Collision", "model", None, "T-9", None, "MAJOR", "true"),
+        ("Debris", "rules", "the reply has no listed label", "T-48", None, None, "false"),
+        ("Weather Event", "rules", "ConnectionError: no route", None, None, None, "false"),
     ]
-    assert_rows(result.select(result.columns[-6:]), expected * 2)
+    assert_rows(result.select(result.columns[-7:]), expected * 2)
     assert sorted((tmp_path / "asked").read_text().splitlines()) == sorted(replies)
 
 
+def test_calls_are_spread_over_the_requested_tasks(spark):
+    def task_numbers(texts):
+        return [TaskContext.get().partitionId()] * len(texts)
+
+    rows = spark.range(0, 300, 1, 1).selectExpr("string(id) AS text").distinct()
+    answered = ask_model(rows, "text", task_numbers, tasks=5)
+    assert_rows(answered.select("answer").distinct(), [(str(task),) for task in range(5)])
+
+
+def test_a_model_that_answers_nothing_is_an_error(spark, warehouse):
+    def dead(prompts):
+        raise PermissionError("refused")
+
+    typed = type_incidents(frame(spark, [incident()], schemas.INCIDENTS))
+    for ask in (ask_model, remembering(warehouse, "dead")):
+        with pytest.raises(ModelUnavailable, match="PermissionError: refused"):
+            enrich_incidents(typed, model_enricher(dead, ask))
+
+
+def test_remembered_answers_are_not_asked_for_again_but_failures_are(spark, warehouse, tmp_path):
+    def asked_for(texts, labels=("a", "b"), name="first"):
+        def model(prompts):
+            sent = [TextTask.from_prompt(prompt)[1] for prompt in prompts]
+            with open(tmp_path / "asked", "a") as asked:
+                asked.write("".join(sent))
+            answers = zip(sent, literal_model(prompts), strict=True)
+            return [OSError() if text == "x" else answer for text, answer in answers]
+
+        (tmp_path / "asked").write_text("")
+        rows = frame(spark, [(text,) for text in texts], "note string")
+        result = enrich_text(rows, "note", TextTask(labels), model, remembering(warehouse, name))
+        assert_rows(result.select("label"), [(None if text == "x" else text,) for text in texts])
+        return "".join(sorted((tmp_path / "asked").read_text()))
+
+    assert [asked_for("aax"), asked_for("abx"), asked_for("ab")] == ["ax", "bx", ""]
+    assert [asked_for("a", labels=("b", "a")), asked_for("a", name="second")] == ["a", "a"]
+
+
+def test_the_caller_chooses_column_labels_and_fields(spark):
+    notes = [(note, "mine", "old") for note in ("OPEN at Gate b7\nText: shut", "", None)]
+    rows = frame(spark, notes, "note string, text string, label string")
+    task = TextTask(["open", 'not "said"'], ["gate", "a.b"])
+    result = enrich_text(rows, "note", task, literal_model)
+    expected = [
+        ("mine", "open", {"gate": "b7", "a.b": None}, None),
+        ("mine", 'not "said"', {"gate": None, "a.b": None}, None),
+        ("mine", None, None, None),
+    ]
+    assert_rows(result.drop("note"), expected)
+
+
 def test_the_hosted_model_sends_one_chat_request_per_prompt():
     requests = []
 
@@ -114,7 +169,7 @@ def test_the_session_names_the_hosted_model(spark):
 
 def test_queries_use_the_hosted_model_when_there_is_one(spark, awkward_dir, monkeypatch):
     def endpoint(request, timeout):
-        reply = {"choices": [{"message": {"content": '{"category": "Roadwork"}'}}]}
+        reply = {"choices": [{"message": {"content": '{"label": "Roadwork"}'}}]}
         return io.BytesIO(json.dumps(reply).encode())
 
     class Settings:
@@ -127,14 +182,15 @@ def test_queries_use_the_hosted_model_when_there_is_one(spark, awkward_dir, monk
     enriched = history.hosted_model_enrichment(spark, awkward_dir)
     answers = enriched.select("incident_category", "enriched_by").distinct()
     assert_rows(answers, [("Roadwork", "model")])
-    alerts = risk.hosted_model_alerts(spark, awkward_dir).dropna()
+    alerts = risk.hosted_model_alerts(spark, awkward_dir).dropna(subset="ai_alert")
     assert_rows(alerts.select("written_by").distinct(), [("model",)])
 
 
 def test_queries_say_so_when_there_is_no_hosted_model(spark, awkward_dir):
     enriched = history.hosted_model_enrichment(spark, awkward_dir)
-    by_rules = enriched.where("enriched_by = 'rules'").drop("enriched_by")
+    by_rules = enriched.where("enriched_by = 'rules'").drop("enriched_by", "model_error")
     assert_matches_sql(by_rules, awkward_dir, history_sql.INCIDENTS_ENRICHED_SQL)
     alerts = risk.hosted_model_alerts(spark, awkward_dir)
     assert alerts.where("written_by = 'model'").isEmpty()
-    assert_matches_sql(alerts.drop("written_by"), awkward_dir, risk_sql.CORRIDOR_ALERTS_SQL)
+    worded = alerts.drop("written_by", "model_error")
+    assert_matches_sql(worded, awkward_dir, risk_sql.CORRIDOR_ALERTS_SQL)

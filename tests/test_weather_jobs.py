@@ -2,6 +2,7 @@
 
 import io
 import json
+import os
 import re
 import time
 from datetime import timedelta
@@ -12,9 +13,13 @@ import pytest
 
 from lanecast import tables
 from lanecast.jobs.application import publish_risk_view, run_application
+from lanecast.jobs.monitoring import monitoring_record, run_monitoring
 from lanecast.jobs.polling import poll_weather, start_polling
 from lanecast.jobs.weather import ingest_landing, validate_landing
-from lanecast.sources.landing import read_landed_files
+from lanecast.operators.weather_quality import poll_health
+from lanecast.sources import storage
+from lanecast.sources.folders import read_whole_files
+from lanecast.sources.warehouse import Warehouse
 from lanecast.sources.weather_service import Answer, HttpTransport, corridors_from
 from lanecast.streaming.control import RunMode, stop_streams
 from tests.builders import incident, land, priors, reading, readings, write_export
@@ -63,6 +68,58 @@ def test_a_poll_asks_once_per_corridor_and_skips_only_the_failures(spark, wareho
     assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}", stamp)
 
 
+def test_the_health_report_runs_on_the_pollers_own_record(spark, warehouse, tmp_path):
+    def transport(location, timeout):
+        if location["corridor"] == "slow":
+            raise TimeoutError("too slow")
+        return Answer('{"current": {}}' if location["corridor"] == "fine" else "{}", 200)
+
+    corridors = corridors_from(spark, dict.fromkeys(["fine", "empty", "slow"], (50, 8)))
+    for _ in range(2):
+        poll_weather(warehouse, corridors, transport, str(tmp_path))
+    record = warehouse.table(tables.POLL_REQUESTS)
+    expected = [("fine", 2, 2, 0, 0, 0), ("empty", 2, 0, 0, 2, 2), ("slow", 2, 0, 2, 0, 2)]
+    assert_rows(poll_health(record).drop("last_usable_at"), expected)
+    assert record.select("request_id").distinct().count() == 6
+    assert record.where("(error IS NULL) != (outcome = 'landed')").isEmpty()
+
+
+@pytest.mark.parametrize("table", [tables.POLL_REQUESTS, tables.WEATHER_LATEST, tables.POLL_SCORES])
+def test_monitoring_carries_on_wherever_it_stopped(spark, warehouse, tmp_path, monkeypatch, table):
+    write_marker, calls = storage.write_marker, tmp_path / "calls"
+
+    def transport(location, timeout):
+        with open(calls, "a") as log:
+            log.write(f"{location['lat']:.0f} ")
+        return Answer(["{}", '{"current": {"weather_code": 95}}', "{}"][int(location["lat"])])
+
+    def mark_and_stop(spark, folder, label, number, line):
+        name = write_marker(spark, folder, label, number, line)
+        if folder.endswith(table) and calls.read_text() == "0 1 ":
+            raise RuntimeError("stopped half-way")
+        return name
+
+    def run():
+        def corridors(poll_id):
+            return corridors_from(spark, {"T-48": (poll_id, 8)})
+
+        run_monitoring(warehouse, corridors, transport, str(tmp_path / "in"), 3, timedelta(0))
+
+    warehouse.replace(tables.ROAD_PRIORS, priors(spark, {"T-48": 100}))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="half-way"):
+        patch.setattr(storage, "write_marker", mark_and_stop)
+        run()
+    run()
+    run()
+    assert calls.read_text() == "0 1 2 "
+    assert warehouse.table(tables.WEATHER_LIVE).count() == 1
+    assert_rows(
+        monitoring_record(warehouse).select("poll_id", "outcome", "risk_score", "alerted"),
+        [(0, "bad_answer", None, False), (1, "landed", 42, True), (2, "bad_answer", 42, True)],
+    )
+    assert not spark.streams.active
+
+
 def test_polling_repeats_until_the_namespace_is_stopped(spark, warehouse, tmp_path):
     def transport(location, timeout):
         return Answer('{"current": {}}')
@@ -111,6 +168,22 @@ def test_ingestion_stores_each_file_once_and_every_line_of_it(spark, warehouse,
     assert not spark.streams.active
 
 
+def test_a_backfilled_file_from_a_year_ago_is_stored_once(warehouse, tmp_path):
+    land(tmp_path / "new.json", [reading()])
+    assert ingest_landing(warehouse, str(tmp_path)) == 1
+    land(tmp_path / "old.json", [reading()])
+    os.utime(tmp_path / "old.json", (time.time() - 365 * 86_400,) * 2)
+    assert [ingest_landing(warehouse, str(tmp_path)) for _ in range(2)] == [2, 2]
+
+
+def test_a_backlog_can_be_worked_off_in_batches(warehouse, tmp_path):
+    for number in range(3):
+        land(tmp_path / "landing" / f"{number}.json", [reading()])
+    mode = RunMode(checkpoint=str(tmp_path / "checkpoint"), max_files_per_batch=2)
+    assert ingest_landing(warehouse, str(tmp_path / "landing"), mode) == 3
+    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]"))) == 2
+
+
 def test_a_new_checkpoint_is_refused_for_a_filled_table(warehouse, tmp_path):
     landing = tmp_path / "landing"
     land(landing / "a.json", [reading()])
@@ -122,7 +195,7 @@ def test_a_new_checkpoint_is_refused_for_a_filled_table(warehouse, tmp_path):
 def test_unusable_lines_are_quarantined_with_their_place_and_reason(spark, warehouse, tmp_path):
     # The broken lines are made up for the test.
     (tmp_path / "a.json").write_text(f'{json.dumps(reading())}\n\nretrying\r\n{{"ts": "soon"}}')
-    summary = validate_landing(warehouse, read_landed_files(spark, str(tmp_path)))
+    summary = validate_landing(warehouse, read_whole_files(spark, str(tmp_path)))
     assert_rows(summary, [("a.json", 3, 1, 1, 1, 0)])
     assert_rows(
         warehouse.table(tables.LANDING_QUARANTINE),
@@ -130,14 +203,20 @@ def test_unusable_lines_are_quarantined_with_their_place_and_reason(spark, wareh
     )
 
 
-def test_the_risk_view_follows_both_of_its_tables(spark, warehouse, tmp_path):
+def test_every_reader_of_the_risk_view_follows_both_of_its_tables(spark, warehouse, tmp_path):
+    query, other_session = f"SELECT * FROM {warehouse.namespace}.corridor_risk", spark.newSession()
+    other_catalog = Warehouse.open(spark, f"{warehouse.namespace}_again", warehouse.location)
+
     def score():
-        return spark.sql(f"SELECT risk_score FROM {warehouse.namespace}.corridor_risk").first()[0]
+        views = [spark.sql(query), other_session.sql(query), other_catalog.table("corridor_risk")]
+        (agreed,) = {view.first().risk_score for view in views}
+        return agreed
 
     land(tmp_path / "1.json", [reading("08:00:00")])
     ingest_landing(warehouse, str(tmp_path))
     warehouse.replace(tables.ROAD_PRIORS, priors(spark, {"T-48": 100}))
     publish_risk_view(warehouse)
+    publish_risk_view(other_catalog)
     assert score() == 2
 
     land(tmp_path / "2.json", [reading("09:00:00", weather_code=45)])
@@ -159,7 +238,10 @@ def test_the_application_gives_the_same_scores_when_run_again(spark, warehouse,
     assert list(first.row_counts.values()) == [50, 50, 50, 1, 3, 2]
     assert_rows(first.alerts.select("corridor", "risk_score"), [("T-48 (A)", 1), ("T-48 (B)", 41)])
     second = run_application(warehouse, *folders, new_readings=polled)
+    assert second.row_counts == first.row_counts
     assert rows_of(second.risk) == rows_of(first.risk)
+    assert rows_of(warehouse.table(tables.CORRIDOR_RISK)) == rows_of(first.risk)
+    assert tables.WEATHER_LIVE not in str(warehouse.table(tables.CURRENT_RISK).inputFiles())
     assert not spark.streams.active
 
 
