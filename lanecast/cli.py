@@ -149,6 +149,12 @@ def dashboard(args: argparse.Namespace) -> None:
     refresh_dashboard(_warehouse(args))["dashboard_kpis"].show()
 
 
+def unused(args: argparse.Namespace) -> None:
+    """List the files of replaced table versions, which can be deleted while no job is running."""
+    for path in _warehouse(args).unused_paths():
+        print(path)
+
+
 def ingest(args: argparse.Namespace) -> None:
     """Stream the landing folder into the tables of all readings and of the newest ones."""
     mode = RunMode(args.every, args.checkpoint, args.max_files)
@@ -218,6 +224,7 @@ _COMMANDS = {
     "run": (run, ("--csv", "--classifiers", *_LANDING, "--checkpoint", *_NAMESPACE)),
     "monitor": (monitor, (*_SERVICE, "--polls", "--wait", *_NAMESPACE)),
     "dashboard": (dashboard, _NAMESPACE),
+    "unused": (unused, _NAMESPACE),
 }
 
 

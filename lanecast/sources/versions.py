@@ -57,6 +57,19 @@ def current(spark: SparkSession, folder: str) -> Version | None:
     return None if content is None else Version(**json.loads(content))
 
 
+def unused(spark: SparkSession, folder: str) -> list[str]:
+    """The parts and markers that the table's last version does not need.
+
+    A part that a running job is still writing is among them.
+    """
+    if (version := current(spark, folder)) is None:
+        return []
+    needed = {f"{folder}/{name}" for name in (*version.parts, f"_{_MARKER}-{version.number}")}
+    parents = {path.rpartition("/")[0] for path in needed}
+    found = {path for parent in parents for path in storage.find(spark, parent, "*")}
+    return sorted(found - needed - parents)
+
+
 def switch(
     spark: SparkSession, folder: str, version: Version, written: Sequence[str], grace: timedelta
 ) -> None:

@@ -242,6 +242,11 @@ class Warehouse:
             self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {comment} AS {query}")
             return self.spark.table(view)
 
+    def unused_paths(self) -> list[str]:
+        """What earlier runs left of replaced versions. It can go while no job is running."""
+        folders = storage.find(self.spark, self.location, "*")
+        return [path for folder in folders for path in versions.unused(self.spark, folder)]
+
     def _point_at(self, name: str, version: Version) -> None:
         """Make the catalog's entry, which owns no files, stand for a version."""
         before, table = self._published.get(name), self.qualified(name)

@@ -131,6 +131,7 @@ def test_only_this_runs_own_versions_are_removed_after_their_grace(spark, wareho
             warehouse.update("t", add_one(spark))
     left = {path.name for path in folder.glob("[!.]*")}
     assert left == {"from_another_run", "_version-3", *warehouse.version("t").parts}
+    assert warehouse.unused_paths() == [f"{warehouse.folder('t')}/from_another_run"]
 
 
 def test_steps_accumulate_once_each_in_few_parts(spark, warehouse):
