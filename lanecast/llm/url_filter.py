@@ -51,7 +51,7 @@ def _domains(host: Column) -> Column:
     """The host without user, port and final dot, and every domain above it."""
     name = F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:\d*)?\z", "")
     depths = F.sequence(F.lit(1), F.regexp_count(name, F.lit(r"\.")) + 1)
-    return F.transform(depths, lambda n: F.call_function("substring_index", name, F.lit("."), n))
+    return F.transform(depths, lambda n: F.call_function("substring_index", name, F.lit("."), -n))
 
 
 def _keys(host: Column, path: Column) -> Column:
