@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -150,12 +150,22 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders made in the block when it ends; store its results before that."""
-    folders: list[str] = []
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch folders made in the block when it ends.
+
+    The block gets a function that spares a result of :func:`materialize` and returns it.
+    """
+    outer, folders = _folders_in_scope.get(), []
+
+    def keep(stored: DataFrame) -> DataFrame:
+        folders.remove(_folder_of[stored])
+        if outer is not None:
+            outer.append(_folder_of[stored])
+        return stored
+
     token = _folders_in_scope.set(folders)
     try:
-        yield
+        yield keep
     finally:
         _folders_in_scope.reset(token)
         for folder in folders:

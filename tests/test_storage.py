@@ -42,9 +42,10 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
 def test_scratch_folders_can_be_freed_and_inputs_cannot(spark, awkward_dir):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before, given = set(shared.iterdir()), spark.read.parquet(f"{awkward_dir}/corridors.parquet")
-    with storage.scratch_scope(spark):
-        assert corridor_risk_pooled(spark, awkward_dir).collect()
-    storage.release(storage.materialize(given), given)
+    with storage.scratch_scope(spark) as keep:
+        result = keep(storage.materialize(corridor_risk_pooled(spark, awkward_dir)))
+    assert result.collect()
+    storage.release(result, given)
     assert set(shared.iterdir()) == before
     assert given.collect()
 
