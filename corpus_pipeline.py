@@ -14,7 +14,7 @@ from lanecast.llm.near_dedup import drop_near_duplicates
 from lanecast.llm.pseudonyms import pseudonymize
 from lanecast.llm.queries import piece_records, pseudonym_key, read_table
 from lanecast.llm.substring_dedup import remove_repeats
-from lanecast.sources.storage import release
+from lanecast.sources.storage import release, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.4
 
@@ -75,6 +75,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs, before = store(stage(spark, docs, sf_dir)), docs
+        with scratch_scope(spark) as keep:
+            docs, before = keep(store(stage(spark, docs, sf_dir))), docs
         release(before)
     return docs
