@@ -8,7 +8,7 @@ and allows for the sampling noise that remains.
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import islice, pairwise
 
 import numpy as np
@@ -102,10 +102,10 @@ def _repeated_words(words: Words, width: int) -> np.ndarray:
     """Per text, the words that lie in a window which occurs in it more than once."""
     firsts, owners = words.windows(width)
     keys = RunHasher(words)(firsts, width) + mix(owners.astype(np.uint64))
-    order = np.argsort(keys)
-    twins = np.flatnonzero(np.diff(keys[order]) == 0)
+    in_order = np.sort(keys)
+    twins = in_order[1:][in_order[1:] == in_order[:-1]]
     edges = np.zeros(len(words.starts) + width, np.int8)
-    edges[firsts[order[twins]]] = edges[firsts[order[twins + 1]]] = 1
+    edges[firsts] = pc.is_in(keys, pa.array(twins)).to_numpy(zero_copy_only=False)
     edges[width:] -= edges[:-width].copy()
     return row_sums(np.cumsum(edges) > 0, words.bounds)
 
@@ -117,8 +117,10 @@ def _repeated_lines(text: bytes) -> int:
 
 def _word_distances(texts: pa.Array, references: Sequence[LanguageReference]) -> np.ndarray:
     """The distance of the common-word histograms, by reference and text."""
-    words = Words.split(texts, fold_case=True)
     listed = list(dict.fromkeys(word for reference in references for word in reference.words))
+    if not listed:
+        return np.zeros((len(references), len(texts)))
+    words = Words.split(texts, fold_case=True)
     slots = pc.index_in(words.spellings(), pa.array(listed, pa.large_binary()))
     owners = words.owners()[slots.is_valid().to_numpy(zero_copy_only=False)]
     slots, slot_of = slots.drop_null().to_numpy(), {word: n for n, word in enumerate(listed)}
@@ -186,13 +188,14 @@ def _count_references(
     """References from the documents that ``judges`` keep."""
 
     def count_chunk(texts: pa.Array, languages: pa.Array) -> dict:
-        kept, tallies = pa.array(_judge(texts, judges, rules)["kept"]), []
+        judged, tallies = _judge(texts, judges, rules), []
         for language in languages.unique():
-            own = texts.filter(pc.and_(kept, pc.equal(languages, language)))
-            spellings = Words.split(own, fold_case=True).spellings()
+            rows = pc.indices_nonzero(pc.and_(judged["kept"], pc.equal(languages, language)))
+            own = texts.take(rows)
+            words = Words.split(own if rules.common_words else own[:0], fold_case=True)
             for kind, items, counts in (
-                ("word", *spellings.value_counts().flatten()),
-                ("total", [""], [len(spellings)]),
+                ("word", *words.spellings().value_counts().flatten()),
+                ("total", [""], [judged["n_words"][rows].sum()]),
                 ("class", list(_CLASSES), _class_counts(own).sum(axis=0)),
             ):
                 labels = [pa.repeat(label, len(items)) for label in (language, kind)]
@@ -224,21 +227,19 @@ def _count_references(
 
 
 def fit_references(
-    documents: DataFrame, rules: QualityRules = QualityRules(), passes: int = 2
+    documents: DataFrame, rules: QualityRules = QualityRules()
 ) -> list[LanguageReference]:
     """A reference for each non-null ``lang``, counted over all its sound documents.
 
-    The first pass trusts the base rules. Each further one leaves out what the references so far
-    reject, so that junk does not pull them its way; one pass is enough for a curated corpus.
+    A first pass counts the characters of whatever meets the base rules. The second leaves out what
+    is far even from those rough shares, so that junk does not pull the references its way.
 
     Common words consist of letters only, and ties go to the word that sorts first. Tasks count
     their chunks before the shuffle, and only a few dozen rows per language are collected.
     """
     labelled = documents.where(F.col("lang").isin(list(language_sizes(documents))))
-    references: list[LanguageReference] = []
-    for _ in range(passes):
-        references = _count_references(labelled, references, rules)
-    return references
+    rough = _count_references(labelled, [], replace(rules, common_words=0))
+    return _count_references(labelled, rough, rules)
 
 
 def judge_quality(
