@@ -22,18 +22,30 @@ def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(offsets_of(values)[offsets])
 
 
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """The index at which each run of equal values begins."""
-    changed = np.ones(len(values), bool)
-    np.not_equal(values[1:], values[:-1], out=changed[1:])
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The index at which each run of equal rows begins."""
+    changed = np.zeros(len(columns[0]), bool)
+    changed[:1] = True
+    for column in columns:
+        changed[1:] |= column[1:] != column[:-1]
     return np.flatnonzero(changed)
 
 
+def run_numbers(starts: np.ndarray, rows: int) -> np.ndarray:
+    """For each row, the number of the run that it is in."""
+    begins = np.zeros(rows, np.int64)
+    begins[starts[1:]] = 1
+    return np.cumsum(begins, out=begins)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one (the SplitMix64 finaliser)."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
+    return values
 
 
 def to_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -8,6 +8,9 @@ The model grows with the corpus, so it is never broadcast. Each block of documen
 distinct n-grams to the shards that own their contexts, packed as one *parcel* per shard, and gets
 two bytes back for each. A *busy* context is spread over several shards by its next word, and its
 total travels with the tasks. Scores therefore do not depend on the number of shards.
+
+A trie is a file in the shared folder that tasks map into memory. Where that folder is a store that
+cannot be mapped, the same image is kept inside the table of tries.
 """
 
 import mmap
@@ -15,7 +18,6 @@ import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +25,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanecast.llm.arrays import from_bytes, mix, offsets_of, row_sums, run_starts, to_bytes
+from lanecast.llm.arrays import (
+    from_bytes,
+    mix,
+    offsets_of,
+    row_sums,
+    run_numbers,
+    run_starts,
+    to_bytes,
+)
 from lanecast.llm.execution import arrow_schema, as_batch, as_table, store
 from lanecast.llm.ngram_trie import PROBABILITIES, NgramTrie, build_image, quantize
 from lanecast.llm.token_blocks import (
@@ -44,7 +54,10 @@ _MOST_BUSY_CONTEXTS = 2**22
 
 _PARCELS = "block long, shard long, content binary"
 _TALLY = "array<struct<key long, n long>>"
-_TRIES = f"shard long, path string, image binary, successors {_TALLY}, frequent {_TALLY}"
+_TRIES = f"""
+    shard long, path string, image binary, successors {_TALLY}, frequent {_TALLY},
+    blocks array<long>, answers array<binary>
+"""
 _SCORES = """
     doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double
 """
@@ -52,7 +65,7 @@ _SCORES = """
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The longest n-gram, what is taken off each count, and the training tokens per shard."""
+    """The longest n-gram, what is taken off each count, and the tokens per shard."""
 
     order: int = 3
     discount: float = 0.9
@@ -71,6 +84,12 @@ def _keys(columns: Sequence[np.ndarray]) -> np.ndarray:
     return (keys >> 1).view(np.int64)
 
 
+def _contexts(grams: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the contexts of sorted n-grams, and which of them each n-gram has."""
+    firsts = run_starts(*grams[:-1])
+    return _keys([column[firsts] for column in grams[:-1]]), run_numbers(firsts, len(grams[0]))
+
+
 @dataclass(frozen=True)
 class _Routing:
     """How the n-grams of one order are dealt to shards. Busy contexts are sorted by key."""
@@ -89,10 +108,12 @@ class _Routing:
 
     def deal(self, grams: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The stable order of the n-grams by shard, and their shards in that order."""
-        keys = _keys(grams[:-1])
-        shards, (rows, slots) = keys % self.shards, self.find_busy(keys)
-        parts = self.busy_totals[slots] // self.part_tokens + 1
-        shards[rows] = (shards[rows] + grams[-1][rows] % parts) % self.shards
+        keys, context_of_gram = _contexts(grams)
+        parts, (busy, slots) = np.ones(len(keys), np.int64), self.find_busy(keys)
+        parts[busy] = self.busy_totals[slots] // self.part_tokens + 1
+        shards, parts = (keys % self.shards)[context_of_gram], parts[context_of_gram]
+        rows = np.flatnonzero(parts > 1)
+        shards[rows] = (shards[rows] + grams[-1][rows] % parts[rows]) % self.shards
         by_shard = np.argsort(shards.astype(np.min_scalar_type(self.shards)), kind="stable")
         return by_shard, shards[by_shard]
 
@@ -116,18 +137,20 @@ class NgramModel:
     layers: Sequence[_Layer] = ()
 
 
-def _parcels(blocks: DataFrame, routing: _Routing, for_training: bool) -> DataFrame:
-    """Each block's distinct n-grams by shard; for training, with a last column of counts."""
+def _parcels(blocks: DataFrame, routing: _Routing) -> DataFrame:
+    """Each block's distinct n-grams by shard, with a last column of their training counts."""
     schema = arrow_schema(_PARCELS)
 
     def deal_block(row: pa.RecordBatch) -> pa.RecordBatch:
-        grams, gram_of_token = Block.from_row(row).grams(routing.order, for_training)
+        block = Block.from_row(row)
+        grams, gram_of_token = block.grams(routing.order)
+        learned = gram_of_token[np.repeat(block.training, block.lengths)]
+        columns = [*grams, np.bincount(learned, minlength=len(grams[0]))]
         by_shard, shards = routing.deal(grams)
-        counts = [np.bincount(gram_of_token)] if for_training else []
-        table, firsts = np.array([x[by_shard] for x in grams + counts]), run_starts(shards)
-        content = [pack(table[:, start:end]) for start, end in pairwise([*firsts, len(shards)])]
-        block = pa.repeat(row["block"][0], len(firsts))
-        return as_batch({"block": block, "shard": shards[firsts], "content": content}, schema)
+        firsts = run_starts(shards)
+        content = [pack([x.take(rows) for x in columns]) for rows in np.split(by_shard, firsts[1:])]
+        sender = pa.repeat(row["block"][0], len(firsts))
+        return as_batch({"block": sender, "shard": shards[firsts], "content": content}, schema)
 
     def deal_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (deal_block(batch[row:]) for batch in batches for row in range(len(batch)))
@@ -135,44 +158,72 @@ def _parcels(blocks: DataFrame, routing: _Routing, for_training: bool) -> DataFr
     return blocks.mapInArrow(deal_blocks, _PARCELS)
 
 
+class _Questions:
+    """The parcels that reached one shard, merged into sorted, distinct n-grams with counts."""
+
+    def __init__(self, parcels: pa.Table):
+        tables = [unpack(content.as_py()) for content in parcels["content"]]
+        self._offsets, tables = offsets_of([table.shape[1] for table in tables]), np.hstack(tables)
+        self.grams, self._places = distinct_rows(tables[:-1])
+        self.counts = np.bincount(self._places, tables[-1]).astype(np.int64)
+
+    def answer(self, trie: NgramTrie) -> pa.Array:
+        """For each parcel, the trie's two codes per n-gram."""
+        return from_bytes(trie.lookup(self.grams).take(self._places, axis=0), 2 * self._offsets)
+
+
+def _save_trie(image: bytes, folder: str) -> tuple[str | None, bytes | None]:
+    """The path of a new file with the image, or the image itself if the folder is not mounted."""
+    if not folder.startswith("file:"):
+        return None, image
+    # Each attempt writes under a new name, and only a finished one gets into the table.
+    path = f"{folder.removeprefix('file:')}/{uuid.uuid4().hex}.trie"
+    Path(path).write_bytes(image)
+    return path, None
+
+
+def _open_trie(path: str | None, image: bytes | None) -> NgramTrie:
+    if path is None:
+        return NgramTrie(image)
+    with open(path, "rb") as file:
+        return NgramTrie(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
+
+
 def _build_tries(
     blocks: DataFrame, routing: _Routing, discount: float, end_id: int, busy_limit: int
 ) -> DataFrame:
     """One row per shard: its trie, its successors of busy contexts and its frequent n-grams.
 
-    A trie is a file that tasks map into memory if the shared folder is mounted. A store that
-    cannot be mapped gets the same image inside the table.
+    While it has the blocks' parcels at hand, a shard also answers them from its finished trie.
     """
     schema, folder = arrow_schema(_TRIES), scratch_folder(blocks.sparkSession)
 
     def tally(keys: np.ndarray, numbers: np.ndarray) -> list:
-        return [list(zip(keys.tolist(), numbers.tolist(), strict=True))]
+        return list(zip(keys.tolist(), numbers.tolist(), strict=True))
 
     def build(parcels: pa.Table) -> pa.Table:
-        *grams, counts = np.hstack([unpack(content.as_py()) for content in parcels["content"]])
-        grams, places = distinct_rows(grams)
-        counts, keys = np.bincount(places, counts).astype(np.int64), _keys(grams[:-1])
-        firsts = run_starts(keys)
-        successors, totals = np.diff(firsts, append=len(keys)), np.add.reduceat(counts, firsts)
-        busy, slots = routing.find_busy(keys[firsts])
+        questions = _Questions(parcels)
+        seen = np.flatnonzero(questions.counts)
+        *grams, counts = (column.take(seen) for column in (*questions.grams, questions.counts))
+        keys, context_of_gram = _contexts(grams)
+        successors, totals = np.bincount(context_of_gram), np.bincount(context_of_gram, counts)
+        busy, slots = routing.find_busy(keys)
         totals[busy] = routing.busy_totals[slots]
-        shares = (counts - discount) / np.repeat(totals, successors)
-        path, image = None, build_image(grams, shares, discount * successors / totals)
-        if folder.startswith("file:"):
-            # Each attempt writes under a new name, and only a finished one gets into the table.
-            path = f"{folder.removeprefix('file:')}/{uuid.uuid4().hex}.trie"
-            Path(path).write_bytes(image)
-        frequent = (counts > busy_limit) & (grams[-1] != end_id)
-        columns = {
-            "shard": [parcels["shard"][0].as_py()],
-            "path": [path],
-            "image": [None if path else image],
+        shares = (counts - discount) / totals[context_of_gram]
+        path, image = _save_trie(build_image(grams, shares, discount * successors / totals), folder)
+        frequent = np.flatnonzero((counts > busy_limit) & (grams[-1] != end_id))
+        row = {
+            "shard": parcels["shard"][0].as_py(),
+            "path": path,
+            "image": image,
             "successors": tally(routing.busy_keys[slots], successors[busy]),
             "frequent": tally(_keys([column[frequent] for column in grams]), counts[frequent]),
+            "blocks": parcels["block"].to_pylist(),
+            "answers": questions.answer(_open_trie(path, image)).to_pylist(),
         }
-        return as_table(columns, schema)
+        return pa.Table.from_pylist([row], schema)
 
-    return store(_parcels(blocks, routing, True).groupBy("shard").applyInArrow(build, _TRIES))
+    return store(_parcels(blocks, routing).groupBy("shard").applyInArrow(build, _TRIES))
 
 
 def _summed(tries: DataFrame, tally: str) -> dict[int, int]:
@@ -181,8 +232,12 @@ def _summed(tries: DataFrame, tally: str) -> dict[int, int]:
     return dict(zip(*summed.to_pydict().values(), strict=True))
 
 
+def _token_count(blocks: DataFrame) -> int:
+    return blocks.select(F.explode("lengths")).groupBy().sum().first()[0] or 0
+
+
 def _train_layers(blocks: DataFrame, model: NgramModel, settings: ModelSettings) -> list[_Layer]:
-    shards, part = model.train_tokens // settings.shard_tokens + 1, settings.shard_tokens // 4 + 1
+    shards, part = _token_count(blocks) // settings.shard_tokens + 1, settings.shard_tokens // 4 + 1
     limit = max(part, model.train_tokens // _MOST_BUSY_CONTEXTS)
     common = model.vocabulary.where(f"count > {limit} OR word = {END_WORD}").toArrow()
     (end,) = common.slice(common["word"].index(END_WORD).as_py(), 1).to_pylist()
@@ -200,13 +255,6 @@ def _train_layers(blocks: DataFrame, model: NgramModel, settings: ModelSettings)
     return layers
 
 
-def _open_trie(tries: pa.Table) -> NgramTrie:
-    if (path := tries["path"][0].as_py()) is None:
-        return NgramTrie(tries["image"][0].as_buffer())
-    with open(path, "rb") as file:
-        return NgramTrie(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
-
-
 def _ask(blocks: DataFrame, layer: _Layer, copies: int) -> DataFrame:
     """The codes for every parcel. ``copies`` of each trie share the questions."""
     schema = arrow_schema(_PARCELS)
@@ -214,21 +262,25 @@ def _ask(blocks: DataFrame, layer: _Layer, copies: int) -> DataFrame:
     def answer(parcels: pa.Table, tries: pa.Table) -> pa.Table:
         if not parcels.num_rows:
             return schema.empty_table()
-        trie = _open_trie(tries) if tries.num_rows else NgramTrie.empty()
-        codes = [trie.lookup(unpack(content.as_py())) for content in parcels["content"]]
-        content = from_bytes(np.concatenate(codes), offsets_of([part.size for part in codes]))
+        saved = tries.select(["path", "image"]).to_pylist()
+        content = _Questions(parcels).answer(_open_trie(**saved[0]) if saved else NgramTrie())
         addresses = {name: parcels[name].combine_chunks() for name in ("block", "shard")}
         return as_table(addresses | {"content": content}, schema)
 
     copy = F.pmod(F.hash("block"), F.lit(copies))
-    parcels = _parcels(blocks, layer.routing, False).withColumn("copy", copy)
+    parcels = _parcels(blocks, layer.routing).withColumn("copy", copy)
     every_copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy")
     tries = layer.tries.select("shard", every_copy, "path", "image").groupBy("shard", "copy")
-    answers = parcels.groupBy("shard", "copy").cogroup(tries).applyInArrow(answer, _PARCELS)
-    return store(answers.withColumn("order", F.lit(layer.routing.order)))
+    return store(parcels.groupBy("shard", "copy").cogroup(tries).applyInArrow(answer, _PARCELS))
+
+
+def _answers_from_training(layer: _Layer) -> DataFrame:
+    answers = layer.tries.select("shard", F.inline(F.arrays_zip("blocks", "answers")))
+    return answers.selectExpr("blocks AS block", "shard", "answers AS content")
 
 
-def _score_blocks(blocks: DataFrame, model: NgramModel) -> DataFrame:
+def _score_blocks(blocks: DataFrame, model: NgramModel, by_order: Sequence[DataFrame]) -> DataFrame:
+    """Each document's scores, given the answers to the blocks' parcels for each order."""
     schema = arrow_schema(_SCORES)
     mass = model.train_tokens + UNSEEN_COUNT * (model.distinct_tokens + 1)
     layers = [(layer.routing, layer.busy_weights) for layer in model.layers]
@@ -243,9 +295,12 @@ def _score_blocks(blocks: DataFrame, model: NgramModel) -> DataFrame:
             grams, gram_of_token = block.grams(routing.order)
             codes = np.empty((len(grams[0]), 2), np.uint8)
             codes[routing.deal(grams)[0]], unread = np.split(unread, [len(codes)])
-            busy, slots = routing.find_busy(_keys(grams[:-1]))
-            codes[busy, 1] = busy_weights[slots]
-            shares, weights = (PROBABILITIES[code[gram_of_token]] for code in codes.T)
+            keys, context_of_gram = _contexts(grams)
+            weights, (busy, slots) = np.empty(len(keys), np.uint8), routing.find_busy(keys)
+            weights[context_of_gram] = codes[:, 1]
+            weights[busy] = busy_weights[slots]
+            codes[:, 1] = weights[context_of_gram]
+            shares, weights = PROBABILITIES.take(codes.take(gram_of_token, axis=0)).T
             chances = np.minimum(shares + weights * chances, 1)
         columns = {
             "doc_id": row["doc_ids"][0].values,
@@ -257,10 +312,9 @@ def _score_blocks(blocks: DataFrame, model: NgramModel) -> DataFrame:
         }
         return as_table(columns, schema)
 
-    tokens = blocks.select(F.explode("lengths")).groupBy().sum().first()[0] or 0
-    copies = max(1, round(tokens / max(1, model.train_tokens)))
     nothing = blocks.sparkSession.createDataFrame([], f"{_PARCELS}, order int").limit(0)
-    answers = reduce(DataFrame.union, [_ask(blocks, x, copies) for x in model.layers], nothing)
+    tagged = (rows.withColumn("order", F.lit(order)) for order, rows in enumerate(by_order, 2))
+    answers = reduce(lambda left, right: left.union(right), tagged, nothing)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
 
 
@@ -279,7 +333,7 @@ def train_and_score(
     model = NgramModel(vocabulary, tokens or 0, distinct)
     if tokens:
         model = replace(model, layers=_train_layers(blocks, model, settings))
-    return model, _score_blocks(blocks, model)
+    return model, _score_blocks(blocks, model, list(map(_answers_from_training, model.layers)))
 
 
 def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
@@ -293,4 +347,5 @@ def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
     split = split_into_blocks(documents, F.lit(False))
     blocks = number_blocks(split, model.vocabulary)
     release(split)
-    return _score_blocks(blocks, model)
+    copies = max(1, round(_token_count(blocks) / max(1, model.train_tokens)))
+    return _score_blocks(blocks, model, [_ask(blocks, layer, copies) for layer in model.layers])

@@ -10,13 +10,15 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from lanecast.llm.arrays import offsets_of, run_starts
+from lanecast.llm.arrays import offsets_of, run_numbers, run_starts
 from lanecast.llm.succinct import BitVector, EliasFano
 
 # A probability is one byte. The scale is finest near 1, and its last code means zero.
 _STEPS_PER_ROOT = 64
 PROBABILITIES = np.append(10 ** -((np.arange(255) / _STEPS_PER_ROOT) ** 2), 0)
 _CERTAIN, _IMPOSSIBLE = 0, 255
+# As many n-grams as keep a search in the processor's cache.
+_GRAMS_PER_SEARCH = 16_384
 
 
 def quantize(probabilities: np.ndarray) -> np.ndarray:
@@ -33,7 +35,7 @@ def build_image(grams: Sequence[np.ndarray], shares: np.ndarray, weights: np.nda
     """
     arrays = [quantize(shares), quantize(weights)]
     parents = np.zeros(len(shares), np.int64)
-    for column in grams:
+    for column in grams if len(shares) else ():
         is_node = (np.diff(parents, prepend=-1) != 0) | (np.diff(column, prepend=0) != 0)
         ids = column[is_node]
         pointers = np.append(run_starts(parents[is_node]), len(ids))
@@ -48,10 +50,13 @@ def build_image(grams: Sequence[np.ndarray], shares: np.ndarray, weights: np.nda
 
 
 class NgramTrie:
-    """A read-only view of an image of :func:`build_image`, in a mapped file or any buffer."""
+    """A read-only view of an image of :func:`build_image`, in a mapped file or any buffer.
 
-    def __init__(self, image):
-        data = np.frombuffer(image, np.uint8)
+    Without an image it is a trie in which nothing is found.
+    """
+
+    def __init__(self, image=None):
+        data = np.frombuffer(image or build_image([], np.ones(0), np.ones(0)), np.uint8)
         count = int(data[:8].view("<i8")[0])
         sizes = data[8 : 8 + 8 * count].view("<i8")
         starts = 8 + 8 * count + offsets_of(sizes + -sizes % 8)[:-1]
@@ -64,26 +69,31 @@ class NgramTrie:
             sequences.append(EliasFano(int(width[0]), lows, highs))
         self._levels = list(zip(sequences[::2], sequences[1::2], strict=True))
 
-    @classmethod
-    def empty(cls) -> "NgramTrie":
-        """A trie in which nothing is found."""
-        return cls(np.array([2, 0, 0], "<i8"))
-
     def lookup(self, grams: Sequence[np.ndarray]) -> np.ndarray:
-        """Per n-gram, the codes of its share and its context's weight; 0 and 1 where unseen."""
+        """Per n-gram, the codes of its share and its context's weight; 0 and 1 where unseen.
+
+        Sorted n-grams are fastest: they share their prefixes and read each level front to back.
+        """
         codes = np.tile(np.array([_IMPOSSIBLE, _CERTAIN], np.uint8), (len(grams[0]), 1))
-        rows = np.arange(len(codes) if self._levels else 0)
-        nodes = np.zeros_like(rows)
-        for depth, (pointers, children) in enumerate(self._levels):
+        for start in range(0, len(codes) if self._levels else 0, _GRAMS_PER_SEARCH):
+            some = slice(start, start + _GRAMS_PER_SEARCH)
+            self._search([column[some] for column in grams], codes[some])
+        return codes
+
+    def _search(self, grams: Sequence[np.ndarray], codes: np.ndarray) -> None:
+        rows, nodes = np.arange(len(codes)), np.zeros(len(codes), np.int64)
+        for depth, column in enumerate(grams):
             if depth == len(grams) - 1:
                 codes[rows, 1] = self._weights[nodes]
-            # Sorted n-grams ask about one parent many times in a row.
-            firsts = run_starts(nodes)
-            begins, ends = pointers[nodes[firsts]], pointers[nodes[firsts] + 1]
-            repeats = np.diff(firsts, append=len(nodes))
-            begins, ends, bases = (np.repeat(x, repeats) for x in (begins, ends, children[begins]))
-            places, exact = children.successor(bases + grams[depth][rows])
-            found = exact & (begins < places) & (places <= ends)
-            rows, nodes = rows[found], places[found] - 1
+            ids = column[rows]
+            firsts = run_starts(nodes, ids)
+            nodes = self._children(depth, nodes[firsts], ids[firsts])[run_numbers(firsts, len(ids))]
+            rows, nodes = rows[nodes >= 0], nodes[nodes >= 0]
         codes[rows, 0] = self._shares[nodes]
-        return codes
+
+    def _children(self, depth: int, parents: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Each parent's child with a word id, or -1."""
+        pointers, children = self._levels[depth]
+        begins, ends = pointers[np.stack([parents, parents + 1])]
+        places, exact = children.successor(children[begins] + ids)
+        return np.where(exact & (begins < places) & (places <= ends), places - 1, -1)

@@ -1,14 +1,13 @@
 """Compact sequences that are queried without being unpacked. Every query takes whole arrays."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 from lanecast.llm.arrays import offsets_of
 
 _BITS_BELOW = np.array([2**count - 1 for count in range(64)], np.uint64)
-# For each byte, the places of its set bits in ascending order.
-_SET_BITS = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, axis=1, kind="stable")
 
 
 def _packed_words(bits: np.ndarray) -> np.ndarray:
@@ -37,16 +36,21 @@ class BitVector:
         return self.ones_before.take(word) + within
 
     def select(self, bit: int, numbers: np.ndarray) -> np.ndarray:
-        """The place of the ones, or the zeros, with these numbers from 0."""
-        before = self.ones_before if bit else 64 * np.arange(len(self.words)) - self.ones_before
-        word = np.searchsorted(before, numbers, "right") - 1
-        rest = self.words[word] if bit else ~self.words[word]
-        left, place = (numbers - before[word]).astype(np.uint8), np.uint8(0)
-        for half in np.array([32, 16, 8], np.uint8):
-            lower = np.bitwise_count(rest & _BITS_BELOW[half])
-            beyond = lower <= left
-            left, place, rest = left - lower * beyond, place + half * beyond, rest >> half * beyond
-        return 64 * word + place + _SET_BITS[rest.astype(np.uint8), left]
+        """The place of the ones, or the zeros, with these numbers from 0.
+
+        Only the words between the smallest and the largest are read, so ask for near ones at once.
+        """
+        if not numbers.size:
+            return numbers
+        before = self.ones_before if bit else self._zeros_before
+        first, last = np.searchsorted(before, [numbers.min(), numbers.max()], "right") - 1
+        span = self.words[first : last + 1]
+        bits = np.unpackbits((span if bit else ~span).view(np.uint8), bitorder="little")
+        return np.flatnonzero(bits.view(bool))[numbers - before[first]] + 64 * first
+
+    @cached_property
+    def _zeros_before(self) -> np.ndarray:
+        return 64 * np.arange(len(self.words)) - self.ones_before
 
 
 class _WaveletTree:
@@ -126,12 +130,16 @@ class EliasFano:
         zeros = 64 * len(self.highs.words) - int(self.highs.ones_before[-1])
         buckets = np.minimum(values >> self.low_width, zeros - 2)
         wanted = values & (1 << self.low_width) - 1
-        first = self.highs.select(0, buckets) - buckets
-        end = self.highs.select(0, buckets + 1) - buckets - 1
-        last, searching = end.copy(), np.flatnonzero(first < end)
-        while len(searching):
-            middle = (first[searching] + last[searching]) >> 1
-            below = self._low(middle) < wanted[searching]
-            first[searching[below]], last[searching[~below]] = middle[below] + 1, middle[~below]
-            searching = searching[first[searching] < last[searching]]
+        edges = np.stack([buckets, buckets + 1])
+        first, end = self.highs.select(0, edges) - edges
+        # A binary search on the low bits within each bucket, which seldom has more than two values.
+        rows = np.flatnonzero(first < end)
+        low, high, sought = first[rows], end[rows], wanted[rows]
+        while len(rows):
+            middle = (low + high) >> 1
+            below = self._low(middle) < sought
+            low += below * (middle + 1 - low)
+            high = middle + below * (high - middle)
+            first[rows], going = low, np.flatnonzero(low < high)
+            rows, low, high, sought = rows[going], low[going], high[going], sought[going]
         return first, (first < end) & (self._low(first) == wanted)

@@ -14,10 +14,11 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanecast.llm.arrays import ranges, run_starts
+from lanecast.llm.arrays import offsets_of, run_numbers, run_starts
 from lanecast.llm.execution import MEGABYTE, arrow_schema, as_table, map_chunks, store, text_bytes
 from lanecast.llm.words import Words
 from lanecast.operators.ranking import number_rows
+from lanecast.sources.storage import release
 
 # The hash that stands for the end of a text.
 END_WORD = 0
@@ -51,18 +52,34 @@ def unpack(packed: bytes) -> np.ndarray:
     return values.view("<i8")[..., 0]
 
 
+def _rank(keys: np.ndarray, spare_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """A row with each distinct key, in key order, and each row's place among those."""
+    if int(keys.max(initial=0)) >> 63 - spare_bits:
+        order = np.argsort(keys)
+        keys = keys[order]
+    else:
+        # Sorting values with the row number in their low bits is several times faster.
+        keys = keys << spare_bits
+        keys |= np.arange(len(keys))
+        keys.sort()
+        order = keys & (1 << spare_bits) - 1
+        keys >>= spare_bits
+    firsts, places = run_starts(keys), np.empty(len(keys), np.int32)
+    places[order] = run_numbers(firsts, len(keys))
+    return order[firsts], places
+
+
 def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct rows of non-negative columns in sorted order, and each row's place there."""
-    keys = columns[0].astype(np.int64)
+    keys, row_bits = columns[0].astype(np.int64), len(columns[0]).bit_length()
     for column in columns[1:]:
-        base = int(column.max(initial=0)) + 1
-        if (int(keys.max(initial=0)) + 1) * base >= 2**63:
-            keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys * base + column
-    order = np.argsort(keys)
-    firsts, places = run_starts(keys[order]), np.empty(len(keys), np.int32)
-    places[order] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(keys)))
-    return [column[order[firsts]] for column in columns], places
+        largest, base = int(keys.max(initial=0)), int(column.max(initial=0)) + 1
+        if largest >> row_bits and (largest + 1) * base >> 63 - row_bits:
+            keys = _rank(keys, row_bits)[1].astype(np.int64)
+        keys *= base
+        keys += column
+    examples, places = _rank(keys, row_bits)
+    return [column.take(examples) for column in columns], places
 
 
 def _one_list(values) -> pa.Array:
@@ -95,9 +112,11 @@ def split_into_blocks(documents: DataFrame, training: Column) -> DataFrame:
 def count_vocabulary(blocks: DataFrame) -> DataFrame:
     """The hash ``word``, the ``count`` and the ``id`` of every token of the training documents."""
     tallies = blocks.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count")
-    counted = tallies.where("count > 0").groupBy("word").agg(F.sum("count").alias("count"))
+    counted = store(tallies.where("count > 0").groupBy("word").agg(F.sum("count").alias("count")))
     ranked = number_rows(counted, [F.desc("count"), "word"])
-    return store(ranked.withColumnRenamed("position", "id"))
+    vocabulary = store(ranked.withColumnRenamed("position", "id"))
+    release(counted)
+    return vocabulary
 
 
 def number_blocks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -137,16 +156,14 @@ class Block:
         tokens, gaps, counts = (unpack(row[n][0].as_py())[0] for n in ("tokens", "ids", "counts"))
         return cls(training, lengths, tokens.astype(np.int32), np.cumsum(gaps), counts)
 
-    def grams(self, order: int, training_only: bool = False) -> tuple[list[np.ndarray], np.ndarray]:
-        """The distinct n-grams as columns of ids, and which of them ends at each token.
+    def grams(self, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """The sorted, distinct n-grams as columns of ids, and which of them ends at each token.
 
         End tokens stand in for the missing context at the start of a text.
         """
-        places, end = ranges(np.zeros_like(self.lengths), self.lengths), self.tokens[-1]
-        wanted = np.repeat(self.training, self.lengths) if training_only else slice(None)
-        columns = [
-            np.where(places < back, end, np.roll(self.tokens, back))[wanted]
-            for back in reversed(range(order))
-        ]
+        columns = [self.tokens]
+        while len(columns) < order:
+            columns.insert(0, np.roll(columns[0], 1))
+            columns[0][offsets_of(self.lengths)[:-1]] = self.tokens[-1]
         slots, gram_of_token = distinct_rows(columns)
-        return [self.ids[column] for column in slots], gram_of_token
+        return [self.ids.take(column) for column in slots], gram_of_token
