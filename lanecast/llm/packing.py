@@ -41,7 +41,9 @@ def _encode_in_order(documents: DataFrame, codec: BytePairCodec, separator_id: i
     order = [F.col("doc_id"), F.xxhash64("text")]
     return (
         documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-        .repartitionByRange(*order)
+        # The input partition breaks ties, so that even identical rows spread over ranges.
+        .withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(*order, "origin")
         .sortWithinPartitions(*order)
         .mapInArrow(encode_partition, _ENCODED)
         .withColumn("token_ids", F.concat("token_ids", F.lit(_packed(separator_id))))
