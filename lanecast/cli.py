@@ -13,7 +13,7 @@ from lanecast import tables
 from lanecast.jobs import merges
 from lanecast.jobs.application import run_application
 from lanecast.jobs.dashboard import refresh_dashboard
-from lanecast.jobs.enrichment import remembering
+from lanecast.jobs.enrichment import remembering_enricher
 from lanecast.jobs.history import refresh_history
 from lanecast.jobs.monitoring import run_monitoring
 from lanecast.jobs.polling import poll_weather, start_polling
@@ -21,7 +21,6 @@ from lanecast.jobs.weather import start_landing_streams
 from lanecast.models.hosted import HostedModel
 from lanecast.models.text import saved_enricher, train_and_save
 from lanecast.operators.incidents import Enricher
-from lanecast.operators.model_enrichment import model_enricher
 from lanecast.operators.weather_quality import poll_health
 from lanecast.plans.catalog import QUERIES
 from lanecast.schemas import CORRIDORS, LABELS
@@ -52,9 +51,7 @@ def _enricher(args: argparse.Namespace, warehouse: Warehouse) -> Enricher:
     """Saved classifiers if they are given, else the session's hosted model, else the rules."""
     if args.classifiers:
         return saved_enricher(args.classifiers)
-    if model := HostedModel.from_session(warehouse.spark):
-        return model_enricher(model, remembering(warehouse, model.name))
-    return model_enricher(None)
+    return remembering_enricher(warehouse, HostedModel.from_session(warehouse.spark))
 
 
 def _corridors(args: argparse.Namespace, spark: SparkSession) -> DataFrame:

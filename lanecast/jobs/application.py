@@ -6,13 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lanecast import tables
+from lanecast.jobs.enrichment import remembering_enricher
 from lanecast.jobs.history import refresh_history
 from lanecast.jobs.weather import start_landing_streams
 from lanecast.operators.alerts import generate_alerts
 from lanecast.operators.incidents import Enricher
 from lanecast.operators.inference import TextModel
 from lanecast.operators.matching import Match
-from lanecast.operators.model_enrichment import model_enricher
 from lanecast.operators.risk import corridor_risk_sql, score_latest_sql
 from lanecast.rules import DEFAULT_SCORING, ScoreRules
 from lanecast.sources.landing import land_readings
@@ -71,9 +71,10 @@ def run_application(
     """
     if new_readings is not None:
         land_readings(new_readings, landing_folder)
+    enricher = enricher or remembering_enricher(warehouse, model)
     mode = RunMode(checkpoint=checkpoint, max_files_per_batch=max_files_per_batch)
     with alongside(*start_landing_streams(warehouse, landing_folder, mode)):
-        row_counts = refresh_history(warehouse, csv_folder, enricher or model_enricher(model))
+        row_counts = refresh_history(warehouse, csv_folder, enricher)
     row_counts[tables.WEATHER_LIVE] = warehouse.report_rows(tables.WEATHER_LIVE)
     publish_risk_view(warehouse)
     # One read of the view serves the count, the alerts and the caller.

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanecast import tables
+from lanecast.models.hosted import HostedModel
+from lanecast.operators.incidents import Enricher
 from lanecast.operators.inference import Asker, TextModel, ask_model, report_failures
+from lanecast.operators.model_enrichment import model_enricher
 from lanecast.operators.text_tasks import TextTask, enrich_text
 from lanecast.sources.storage import materialize
 from lanecast.sources.warehouse import Warehouse
@@ -35,6 +38,12 @@ def remembering(warehouse: Warehouse, model_name: str, tasks: int | None = None)
     return ask
 
 
+def remembering_enricher(warehouse: Warehouse, model: TextModel | None) -> Enricher:
+    """The :func:`model_enricher`, with the answers of a hosted model kept under its name."""
+    ask = remembering(warehouse, model.name) if isinstance(model, HostedModel) else ask_model
+    return model_enricher(model, ask)
+
+
 def store_text_enrichment(
     warehouse: Warehouse,
     table: str,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lanecast import tables
 from lanecast.functions.text import extracted_fields
 from lanecast.jobs import history, merges
-from lanecast.jobs.enrichment import store_text_enrichment
+from lanecast.jobs.enrichment import remembering_enricher, store_text_enrichment
 from lanecast.models.hosted import HostedModel
 from lanecast.models.literal import literal_model
 from lanecast.operators.descriptions import classify_by_whole_words, count_descriptions
@@ -16,7 +16,6 @@ from lanecast.operators.incidents import (
     flatten_extracted_fields,
     type_incidents,
 )
-from lanecast.operators.model_enrichment import model_enricher
 from lanecast.operators.priors import pooled_priors
 from lanecast.operators.road_names import alias_groups
 from lanecast.operators.text_tasks import TextTask
@@ -80,7 +79,8 @@ def hosted_model_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     ``enriched_by`` is 'rules' wherever the model gave no answer, so everywhere without a model.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    history.store_enriched(warehouse, data.typed(), model_enricher(HostedModel.from_session(spark)))
+    enricher = remembering_enricher(warehouse, HostedModel.from_session(spark))
+    history.store_enriched(warehouse, data.typed(), enricher)
     return flatten_extracted_fields(warehouse.table(tables.INCIDENTS_ENRICHED))
 
 
