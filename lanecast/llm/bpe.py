@@ -209,19 +209,21 @@ class BytePairCodec:
         return [part for part in parts if part >= 0]
 
 
-def encode(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
+def encode(documents: DataFrame, codec: BytePairCodec, round_trip: bool = False) -> DataFrame:
     """Add the packed ``token_ids`` of each whole ``text`` and their number, ``n_tokens``.
 
     A null or empty text has no ids. The spelling of a special token in a text gives its id, and no
-    id is added. Nothing is shuffled.
+    id is added. Nothing is shuffled. ``round_trip`` also adds the ``decoded`` text, which spares
+    each task the second Python worker that :func:`decode` would start.
     """
 
     def encode_chunk(texts: pa.Array) -> dict:
         packed = codec.encode(texts)
-        return {"token_ids": packed, "n_tokens": np.diff(to_bytes(packed)[1]) // ID_BYTES}
+        encoded = {"token_ids": packed, "n_tokens": np.diff(to_bytes(packed)[1]) // ID_BYTES}
+        return encoded | {"decoded": codec.decode(packed)} if round_trip else encoded
 
-    columns = "token_ids binary, n_tokens long"
-    return add_columns(documents, [text_bytes()], encode_chunk, columns, 8 * MEGABYTE)
+    columns = "token_ids binary, n_tokens long" + (", decoded string" if round_trip else "")
+    return add_columns(documents, [text_bytes()], encode_chunk, columns, 4 * MEGABYTE)
 
 
 def decode(rows: DataFrame, codec: BytePairCodec) -> DataFrame:

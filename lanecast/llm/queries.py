@@ -104,9 +104,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
-    codec = default_codec()
-    encoded = bpe.encode(read_table(spark, folder, "documents"), codec)
-    return bpe.decode(encoded.select("doc_id", "n_tokens", "token_ids"), codec).select(
+    documents = read_table(spark, folder, "documents")
+    return bpe.encode(documents, default_codec(), round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
