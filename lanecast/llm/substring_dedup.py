@@ -93,8 +93,10 @@ def _shared_passages(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     anchors = passages.groupBy("anchor").agg(
         F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")
     )
-    shared = store(passages.join(anchors.where("earliest < latest"), "anchor"))
-    release(passages)
+    # Stored, the anchors get a shuffle of their own, which lets Spark split a hot anchor's join.
+    anchors = store(anchors.where("earliest < latest"))
+    shared = store(passages.join(anchors, "anchor"))
+    release(passages, anchors)
     return shared
 
 
@@ -103,8 +105,10 @@ def _distinct_passages(shared: DataFrame, search: RepeatSearch) -> DataFrame:
     grouped = shared.groupBy("anchor", "digest", "length", "earliest", "latest").agg(
         F.min(F.struct("doc_id", "part", "start")).alias("first"), F.max("doc_id").alias("last_doc")
     )
-    crowded = (F.count_distinct("digest") > search.passages_per_anchor).alias("crowded")
-    return grouped.join(shared.groupBy("anchor").agg(crowded), "anchor").select(
+    variety = shared.groupBy("anchor").agg(F.count_distinct("digest").alias("variants"))
+    can_split = F.lit(search.anchor_words < search.window)
+    crowded = store(variety.where(can_split & (F.col("variants") > search.passages_per_anchor)))
+    return grouped.join(crowded, "anchor", "left").select(
         "anchor",
         "digest",
         "length",
@@ -113,7 +117,7 @@ def _distinct_passages(shared: DataFrame, search: RepeatSearch) -> DataFrame:
         "last_doc",
         (F.col("earliest") < F.col("first.doc_id")).alias("has_earlier"),
         (F.col("latest") > F.col("first.doc_id")).alias("has_later"),
-        (F.col("crowded") & F.lit(search.anchor_words < search.window)).alias("crowded"),
+        F.isnotnull("variants").alias("crowded"),
     )
 
 
@@ -129,7 +133,8 @@ def _excerpts(texts: DataFrame, passages: DataFrame) -> DataFrame:
 
     details = F.struct(*passages.drop("doc_id", "part").columns)
     by_text = passages.groupBy("doc_id", "part").agg(F.collect_list(details).alias("wanted"))
-    return map_chunks(texts.join(by_text, ["doc_id", "part"]), ["text", "wanted"], cut, _EXCERPTS)
+    holders = texts.dropDuplicates(["doc_id", "part"]).join(by_text, ["doc_id", "part"])
+    return map_chunks(holders, ["text", "wanted"], cut, _EXCERPTS)
 
 
 def _with_readers(passages: DataFrame) -> DataFrame:
@@ -199,6 +204,7 @@ def _find_repeats(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     by_passage = by_reader.join(matches, ["reader", "digest"])
     repeats = store(
         shared.drop("length")
+        .distinct()
         .join(by_passage, ["anchor", "digest"])
         .where("(doc_id = first_doc) = (reader = first_doc)")
         .selectExpr("doc_id", "part", "start + shift AS start", "length", "source_id")
