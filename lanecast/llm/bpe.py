@@ -11,10 +11,10 @@ slice and hash as it is and a trainer can read without parsing.
 import heapq
 import json
 from collections.abc import Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -112,12 +112,8 @@ class BytePairCodec:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         stretches = from_bytes(data, cuts).dictionary_encode()
-        split = [self._split(stretch) for stretch in stretches.dictionary.to_numpy(False)]
-        words = pa.array(chain.from_iterable(split), pa.large_string()).dictionary_encode()
-
-        word_ids = self._encode_words(words.dictionary).take(words.indices)
-        stretch_ids = _joined(word_ids, offsets_of(np.fromiter(map(len, split), np.int64)))
-        return _joined(stretch_ids.take(stretches.indices), np.searchsorted(cuts, offsets))
+        stretch_ids = self._encode_stretches(stretches.dictionary).take(stretches.indices)
+        return _joined(stretch_ids, np.searchsorted(cuts, offsets))
 
     def decode(self, packed: pa.Array) -> list[str]:
         """The text of each row of packed ids. Unknown ids are skipped; broken UTF-8 is U+FFFD."""
@@ -127,6 +123,19 @@ class BytePairCodec:
         texts = _joined(spellings.fill_null(b""), offsets // ID_BYTES)
         return [text.decode(errors="replace") for text in texts.to_pylist()]
 
+    def _encode_stretches(self, stretches: pa.Array) -> pa.Array:
+        """The packed ids of each stretch. Most are a single word, which Arrow can tell alone."""
+        is_word = pc.match_substring_regex(stretches.view(pa.large_string()), r"^ ?\pL+\z")
+        plain, mixed = pc.indices_nonzero(is_word), pc.indices_nonzero(pc.invert(is_word))
+        parts, counts = [], [1] * len(plain)
+        for words in map(self._split, stretches.take(mixed).to_numpy(zero_copy_only=False)):
+            parts += words
+            counts.append(len(words))
+        words = pa.concat_arrays([stretches.take(plain), pa.array(parts, pa.large_binary())])
+        words = words.dictionary_encode()
+        ids = _joined(self._encode_words(words.dictionary).take(words.indices), offsets_of(counts))
+        return ids.take(np.argsort(np.concatenate([plain, mixed]), kind="stable"))
+
     def _split(self, stretch: bytes) -> list[str]:
         text = stretch.decode(errors="replace")
         if not any(map(text.__contains__, self._added)):
@@ -145,7 +154,7 @@ class BytePairCodec:
         # A word has at most one id per byte, so its ids are written where its bytes begin.
         ids = np.full(len(data), -1, "<i4")
         for token, number in self._added.items():
-            if (word := words.index(token).as_py()) >= 0:
+            if (word := words.index(token.encode()).as_py()) >= 0:
                 ids[starts[word]], lengths[word] = number, 0
         for word in np.flatnonzero(lengths > _SHORT_WORD_BYTES):
             merged = self._merge_long(data[offsets[word] : offsets[word + 1]])

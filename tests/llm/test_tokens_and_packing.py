@@ -48,6 +48,11 @@ def test_every_character_is_split_as_in_the_library(codec, tokenizer):
     assert_same_ids(codec, tokenizer, texts)
 
 
+def test_broken_utf8_is_encoded_as_replacement_characters(codec):
+    # The corrupted bytes are made up for the test.
+    assert codec.decode(codec.encode(pa.array([b"a\xff b\xc3"]))) == ["a\ufffd b\ufffd"]
+
+
 def test_words_on_both_sides_of_the_short_limit(codec, tokenizer):
     rng = random.Random(4)
     sizes = [1, 2, 3, 63, 64, 65, 66, 5000]
