@@ -1,8 +1,8 @@
-"""An FM-index over the passages of one shard, and matching statistics by backward search.
+"""A compressed FM-index over the passages of one shard, and matching statistics by backward search.
 
-The index keeps neither the text nor its suffix array. It has the Burrows-Wheeler transform in a
-wavelet tree, the passage of each suffix in another, and the lengths of common prefixes, with which
-a match that cannot be extended is shortened (Ohlebusch, Gog and Kügel, 2010).
+The index keeps neither the text nor its suffix array. It has the Burrows-Wheeler transform in an
+entropy-coded wavelet tree, the passage of each suffix in a balanced one, and the lengths of common
+prefixes, with which a match that cannot be extended is shortened (Ohlebusch, Gog and Kügel, 2010).
 """
 
 import numpy as np

@@ -53,37 +53,84 @@ class BitVector:
         return 64 * np.arange(len(self.words)) - self.ones_before
 
 
-class _WaveletTree:
-    """A wavelet tree stored level by level, without pointers (Claude and Navarro, 2012)."""
-
-    def __init__(self, values: np.ndarray, bits: range):
-        self._levels = []
-        for bit in bits:
-            ones = (values & 1 << bit) != 0
-            self._levels.append((bit, BitVector.pack(ones), len(ones) - np.count_nonzero(ones)))
-            values = values[np.argsort(ones, kind="stable")]
-
-
-class RankTree(_WaveletTree):
-    """Splits by the lowest bit first, which leaves the last level in sorted order."""
+def _split(values: np.ndarray, bit: int) -> tuple[tuple[int, BitVector, int], np.ndarray]:
+    """One level of a wavelet tree without pointers, and the order of the values on the next."""
+    ones = (values & 1 << bit) != 0
+    level = bit, BitVector.pack(ones), len(ones) - np.count_nonzero(ones)
+    return level, values[np.argsort(ones, kind="stable")]
+
+
+def huffman_lengths(counts: np.ndarray) -> np.ndarray:
+    """The bits in each symbol's code in a shortest prefix code; 0 for one that never occurs."""
+    used, lengths = np.flatnonzero(counts), np.zeros(len(counts), np.uint8)
+    weights, trees = counts[used], np.arange(len(used))
+    while len(weights) > 1:
+        order = np.argsort(weights, kind="stable")
+        weights, trees = weights[order], np.argsort(order)[trees]
+        # All trees that are no heavier than the lightest pair get a partner before that pair does.
+        paired = np.searchsorted(weights, weights[0] + weights[1], "right") // 2 * 2
+        lengths[used] += trees < paired
+        trees = np.where(trees < paired, trees // 2, trees - paired // 2)
+        weights = np.append(weights[:paired:2] + weights[1:paired:2], weights[paired:])
+    return np.maximum(lengths, counts > 0)
+
+
+class RankTree:
+    """A Huffman-shaped wavelet tree, stored level by level (Claude, Navarro and Ordóñez, 2015).
+
+    Its levels hold less than one bit per value above the values' entropy, and a common symbol is
+    looked up in few of them. Codes are chosen so that the values which end on a level come last.
+    """
 
     def __init__(self, values: np.ndarray, largest: int):
-        super().__init__(values, range(largest.bit_length()))
+        counts = np.bincount(values, minlength=largest + 1)
+        self._lengths = huffman_lengths(counts)
+        depth = int(self._lengths.max())
+        self._codes = np.zeros(len(counts), np.min_scalar_type(2**depth))
+        nodes = self._codes[:1].copy()
+        for bit in range(depth):
+            leaves, nodes = np.flatnonzero(self._lengths == bit + 1), np.r_[nodes, nodes | 1 << bit]
+            nodes, self._codes[leaves] = np.split(nodes, [len(nodes) - len(leaves)])
+
+        self._levels, codes = [], self._codes[values]
+        for bit in range(depth):
+            level, codes = _split(codes[: counts[self._lengths > bit].sum()], bit)
+            self._levels.append(level)
+        starts = self._descend(np.arange(len(counts)), np.zeros(len(counts), np.int64))
+        self._shifts = (offsets_of(counts)[:-1] - starts).astype(np.int32)
+
+    @property
+    def coded_bits(self) -> int:
+        """The size of the levels, without their rank counters and the tables by symbol."""
+        return sum(8 * level.words.nbytes for _, level, _ in self._levels)
+
+    def _descend(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+        order = np.argsort(self._lengths.take(symbols), kind="stable")
+        codes, lengths = self._codes.take(symbols[order]), self._lengths.take(symbols[order])
+        places = places.take(order, axis=-1) * (lengths > 0)
+        ended = np.searchsorted(lengths, np.arange(len(self._levels), dtype=np.uint8), "right")
+        for bit, level, zeros in self._levels:
+            deeper = places[..., ended[bit] :]
+            ones = level.rank(deeper)
+            deeper -= ones
+            deeper += (codes[ended[bit] :] & 1 << bit != 0) * (zeros + ones - deeper)
+        found = np.empty_like(places)
+        found[..., order] = places
+        return found
 
     def sorted_place(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The number of values below each symbol, plus its occurrences before each place."""
-        for bit, level, zeros in self._levels:
-            ones = level.rank(places)
-            places = places - ones
-            places += (symbols >> bit & 1) * (zeros + ones - places)
-        return places
+        return self._descend(symbols, places) + self._shifts.take(symbols)
 
 
-class MinimumTree(_WaveletTree):
-    """Splits by the highest bit first, so that a range leads down to its smallest value."""
+class MinimumTree:
+    """A balanced wavelet tree, highest bit first, in which a range leads to its smallest value."""
 
     def __init__(self, values: np.ndarray):
-        super().__init__(values, range(int(values.max()).bit_length())[::-1])
+        self._levels = []
+        for bit in reversed(range(int(values.max()).bit_length())):
+            level, values = _split(values, bit)
+            self._levels.append(level)
 
     def minimum(self, spans: np.ndarray) -> np.ndarray:
         """The smallest value in each non-empty range from ``spans[0]`` to before ``spans[1]``."""

@@ -1,6 +1,7 @@
 """The numpy helpers that tasks use, each against the obvious way to get the same answer."""
 
 import bisect
+import heapq
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from lanecast.llm.arrays import offsets_of
 from lanecast.llm.fm_index import FmIndex
 from lanecast.llm.ngram_trie import PROBABILITIES, NgramTrie, build_image, quantize
-from lanecast.llm.succinct import BitVector, EliasFano
+from lanecast.llm.succinct import BitVector, EliasFano, RankTree, huffman_lengths
 from lanecast.llm.token_blocks import distinct_rows, pack, unpack
 from lanecast.llm.words import RunHasher, Words
 from tests.llm.corpus import words_of
@@ -52,6 +53,34 @@ def test_rank_and_select(bits):
         assert list(vector.select(bit, np.arange(len(places)))) == list(places)
 
 
+@many
+@given(st.lists(st.integers(1, 5) | st.integers(1, 10**9), min_size=2))
+def test_code_lengths_are_those_of_a_shortest_prefix_code(counts):
+    heap, shortest = sorted(counts), 0
+    while len(heap) > 1:
+        heapq.heappush(heap, merged := heapq.heappop(heap) + heapq.heappop(heap))
+        shortest += merged
+    lengths = huffman_lengths(np.array(counts))
+    assert lengths @ np.array(counts) == shortest
+    assert (0.5**lengths).sum() == 1
+
+
+@many
+@given(st.lists(st.integers(0, 2) | st.integers(0, 40), min_size=1, max_size=200))
+def test_a_rank_tree_counts_every_symbol_before_every_place(values):
+    symbols, places = np.indices((42, len(values) + 1)).reshape(2, -1)
+    before = np.arange(len(values)) < places[:, None]
+    expected = (np.array(values) < symbols[:, None] + before).sum(axis=1)
+    assert np.array_equal(RankTree(np.array(values), 41).sorted_place(symbols, places), expected)
+
+
+def test_a_rank_tree_is_as_small_as_the_entropy_of_its_values():
+    values = np.random.default_rng(0).zipf(1.3, 200_000) % 2**16
+    shares = np.unique_counts(values).counts / len(values)
+    entropy = -(shares * np.log2(shares)).sum()
+    assert RankTree(values, 2**16 - 1).coded_bits / len(values) < entropy + 0.1 < 8
+
+
 @many
 @given(st.lists(st.integers(0, 300) | st.integers(0, 2**50), min_size=1))
 def test_elias_fano_access_and_successor(values):
