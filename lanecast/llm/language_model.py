@@ -4,10 +4,10 @@ Nothing is pruned. Smoothing is interpolated absolute discounting over an additi
 
     P(word | context) = share(context, word) + weight(context) * P(word | shorter context)
 
-The model grows with the corpus, so it is never broadcast. Each block of documents sends its
-distinct n-grams to the shards that own their contexts, packed as one *parcel* per shard, and gets
-two bytes back for each. A *busy* context is spread over several shards by its next word, and its
-total travels with the tasks. Scores therefore do not depend on the number of shards.
+The model grows with the corpus, so it is never broadcast. Each block of documents asks the shards
+that own the contexts of its n-grams, through :mod:`lanecast.llm.parcels`. A *busy* context is
+spread over several shards by its next word, and its total travels with the tasks. Scores therefore
+do not depend on the number of shards.
 
 A trie is a file in the shared folder that tasks map into memory. Where that folder is a store that
 cannot be mapped, the same image is kept inside the table of tries.
@@ -15,36 +15,27 @@ cannot be mapped, the same image is kept inside the table of tries.
 
 import mmap
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanecast.llm.arrays import (
-    from_bytes,
-    mix,
-    offsets_of,
-    row_sums,
-    run_numbers,
-    run_starts,
-    to_bytes,
-)
-from lanecast.llm.execution import arrow_schema, as_batch, as_table, store
+from lanecast.llm.arrays import offsets_of, row_sums
+from lanecast.llm.execution import arrow_schema, as_table, store
 from lanecast.llm.ngram_trie import PROBABILITIES, NgramTrie, build_image, quantize
+from lanecast.llm.parcels import PARCELS, Delivery, Questions, Routing, contexts_of, row_keys
 from lanecast.llm.token_blocks import (
     END_WORD,
     Block,
     count_vocabulary,
-    distinct_rows,
     number_blocks,
-    pack,
     split_into_blocks,
-    unpack,
 )
 from lanecast.sources.storage import release, scratch_folder
 
@@ -52,11 +43,10 @@ UNSEEN_COUNT = 0.1
 # A busy context has more than one part in so many of all tokens, which bounds their number.
 _MOST_BUSY_CONTEXTS = 2**22
 
-_PARCELS = "block long, shard long, content binary"
 _TALLY = "array<struct<key long, n long>>"
 _TRIES = f"""
     shard long, path string, image binary, successors {_TALLY}, frequent {_TALLY},
-    blocks array<long>, answers array<binary>
+    senders array<long>, answers array<binary>
 """
 _SCORES = """
     doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double
@@ -65,64 +55,28 @@ _SCORES = """
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The longest n-gram, what is taken off each count, and the tokens per shard."""
+    """The longest n-gram and what is taken off each count.
+
+    The tokens per shard and the most parcels of a sender affect only how the work is dealt.
+    """
 
     order: int = 3
     discount: float = 0.9
     shard_tokens: int = 800_000
+    fan_out: int = 512
 
     def __post_init__(self):
         if self.order < 2 or not 0 < self.discount < 1:
             raise ValueError("The order must be at least 2, and the discount between 0 and 1.")
-
-
-def _keys(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """A hash of each row of word ids."""
-    keys = np.zeros(len(columns[0]), np.uint64)
-    for column in columns:
-        keys = mix(keys + np.asarray(column, np.uint64))
-    return (keys >> 1).view(np.int64)
-
-
-def _contexts(grams: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of the contexts of sorted n-grams, and which of them each n-gram has."""
-    firsts = run_starts(*grams[:-1])
-    return _keys([column[firsts] for column in grams[:-1]]), run_numbers(firsts, len(grams[0]))
-
-
-@dataclass(frozen=True)
-class _Routing:
-    """How the n-grams of one order are dealt to shards. Busy contexts are sorted by key."""
-
-    order: int
-    shards: int
-    part_tokens: int
-    busy_keys: np.ndarray
-    busy_totals: np.ndarray
-
-    def find_busy(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the contexts are busy, and where each of those is in the list."""
-        slots = np.searchsorted(self.busy_keys, keys)
-        rows = np.flatnonzero(np.append(self.busy_keys, -1)[slots] == keys)
-        return rows, slots[rows]
-
-    def deal(self, grams: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The stable order of the n-grams by shard, and their shards in that order."""
-        keys, context_of_gram = _contexts(grams)
-        parts, (busy, slots) = np.ones(len(keys), np.int64), self.find_busy(keys)
-        parts[busy] = self.busy_totals[slots] // self.part_tokens + 1
-        shards, parts = (keys % self.shards)[context_of_gram], parts[context_of_gram]
-        rows = np.flatnonzero(parts > 1)
-        shards[rows] = (shards[rows] + grams[-1][rows] % parts[rows]) % self.shards
-        by_shard = np.argsort(shards.astype(np.min_scalar_type(self.shards)), kind="stable")
-        return by_shard, shards[by_shard]
+        if self.fan_out < 2:
+            raise ValueError("The fan-out must be at least 2.")
 
 
 @dataclass(frozen=True)
 class _Layer:
     """The tries of one order, and the weights of its busy contexts, which no one trie knows."""
 
-    routing: _Routing
+    routing: Routing
     tries: DataFrame
     busy_weights: np.ndarray
 
@@ -137,41 +91,6 @@ class NgramModel:
     layers: Sequence[_Layer] = ()
 
 
-def _parcels(blocks: DataFrame, routing: _Routing) -> DataFrame:
-    """Each block's distinct n-grams by shard, with a last column of their training counts."""
-    schema = arrow_schema(_PARCELS)
-
-    def deal_block(row: pa.RecordBatch) -> pa.RecordBatch:
-        block = Block.from_row(row)
-        grams, gram_of_token = block.grams(routing.order)
-        learned = gram_of_token[np.repeat(block.training, block.lengths)]
-        columns = [*grams, np.bincount(learned, minlength=len(grams[0]))]
-        by_shard, shards = routing.deal(grams)
-        firsts = run_starts(shards)
-        content = [pack([x.take(rows) for x in columns]) for rows in np.split(by_shard, firsts[1:])]
-        sender = pa.repeat(row["block"][0], len(firsts))
-        return as_batch({"block": sender, "shard": shards[firsts], "content": content}, schema)
-
-    def deal_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (deal_block(batch[row:]) for batch in batches for row in range(len(batch)))
-
-    return blocks.mapInArrow(deal_blocks, _PARCELS)
-
-
-class _Questions:
-    """The parcels that reached one shard, merged into sorted, distinct n-grams with counts."""
-
-    def __init__(self, parcels: pa.Table):
-        tables = [unpack(content.as_py()) for content in parcels["content"]]
-        self._offsets, tables = offsets_of([table.shape[1] for table in tables]), np.hstack(tables)
-        self.grams, self._places = distinct_rows(tables[:-1])
-        self.counts = np.bincount(self._places, tables[-1]).astype(np.int64)
-
-    def answer(self, trie: NgramTrie) -> pa.Array:
-        """For each parcel, the trie's two codes per n-gram."""
-        return from_bytes(trie.lookup(self.grams).take(self._places, axis=0), 2 * self._offsets)
-
-
 def _save_trie(image: bytes, folder: str) -> tuple[str | None, bytes | None]:
     """The path of a new file with the image, or the image itself if the folder is not mounted."""
     if not folder.startswith("file:"):
@@ -190,40 +109,41 @@ def _open_trie(path: str | None, image: bytes | None) -> NgramTrie:
 
 
 def _build_tries(
-    blocks: DataFrame, routing: _Routing, discount: float, end_id: int, busy_limit: int
+    parcels: DataFrame, routing: Routing, discount: float, end_id: int, busy_limit: int
 ) -> DataFrame:
     """One row per shard: its trie, its successors of busy contexts and its frequent n-grams.
 
-    While it has the blocks' parcels at hand, a shard also answers them from its finished trie.
+    While it has its parcels at hand, a shard also answers them from its finished trie.
     """
-    schema, folder = arrow_schema(_TRIES), scratch_folder(blocks.sparkSession)
+    schema, folder = arrow_schema(_TRIES), scratch_folder(parcels.sparkSession)
 
     def tally(keys: np.ndarray, numbers: np.ndarray) -> list:
         return list(zip(keys.tolist(), numbers.tolist(), strict=True))
 
-    def build(parcels: pa.Table) -> pa.Table:
-        questions = _Questions(parcels)
+    def build(received: pa.Table) -> pa.Table:
+        questions = Questions(received)
         seen = np.flatnonzero(questions.counts)
         *grams, counts = (column.take(seen) for column in (*questions.grams, questions.counts))
-        keys, context_of_gram = _contexts(grams)
+        keys, context_of_gram = contexts_of(grams)
         successors, totals = np.bincount(context_of_gram), np.bincount(context_of_gram, counts)
         busy, slots = routing.find_busy(keys)
         totals[busy] = routing.busy_totals[slots]
         shares = (counts - discount) / totals[context_of_gram]
         path, image = _save_trie(build_image(grams, shares, discount * successors / totals), folder)
         frequent = np.flatnonzero((counts > busy_limit) & (grams[-1] != end_id))
+        answers = questions.answer(_open_trie(path, image).lookup(questions.grams))
         row = {
-            "shard": parcels["shard"][0].as_py(),
+            "shard": questions.receiver,
             "path": path,
             "image": image,
             "successors": tally(routing.busy_keys[slots], successors[busy]),
-            "frequent": tally(_keys([column[frequent] for column in grams]), counts[frequent]),
-            "blocks": parcels["block"].to_pylist(),
-            "answers": questions.answer(_open_trie(path, image)).to_pylist(),
+            "frequent": tally(row_keys([column[frequent] for column in grams]), counts[frequent]),
+            "senders": answers["sender"].to_pylist(),
+            "answers": answers["content"].to_pylist(),
         }
         return pa.Table.from_pylist([row], schema)
 
-    return store(_parcels(blocks, routing).groupBy("shard").applyInArrow(build, _TRIES))
+    return store(parcels.groupBy("receiver").applyInArrow(build, _TRIES))
 
 
 def _summed(tries: DataFrame, tally: str) -> dict[int, int]:
@@ -236,47 +156,52 @@ def _token_count(blocks: DataFrame) -> int:
     return blocks.select(F.explode("lengths")).groupBy().sum().first()[0] or 0
 
 
-def _train_layers(blocks: DataFrame, model: NgramModel, settings: ModelSettings) -> list[_Layer]:
+def _answers_in(tries: DataFrame) -> DataFrame:
+    answers = tries.select("shard", F.inline(F.arrays_zip("senders", "answers")))
+    return answers.selectExpr("senders AS sender", "shard AS receiver", "answers AS content")
+
+
+def _train_layers(
+    blocks: DataFrame, model: NgramModel, settings: ModelSettings
+) -> tuple[list[_Layer], list[DataFrame]]:
+    """For each order from 2, its layer and that layer's answers to the blocks."""
     shards, part = _token_count(blocks) // settings.shard_tokens + 1, settings.shard_tokens // 4 + 1
     limit = max(part, model.train_tokens // _MOST_BUSY_CONTEXTS)
     common = model.vocabulary.where(f"count > {limit} OR word = {END_WORD}").toArrow()
     (end,) = common.slice(common["word"].index(END_WORD).as_py(), 1).to_pylist()
-    busy = dict(zip(_keys([common["id"]]).tolist(), common["count"].to_pylist(), strict=True))
-    layers = []
+    busy = dict(zip(row_keys([common["id"]]).tolist(), common["count"].to_pylist(), strict=True))
+    layers, answers = [], []
     for order in range(2, settings.order + 1):
         if layers:
-            start_of_text = _keys([[end["id"]]] * (order - 1)).item()
+            start_of_text = row_keys([[end["id"]]] * (order - 1)).item()
             busy = _summed(layers[-1].tries, "frequent") | {start_of_text: end["count"]}
         keys, totals = np.array(sorted(busy.items())).T
-        routing = _Routing(order, shards, part, keys, totals)
-        tries = _build_tries(blocks, routing, settings.discount, end["id"], limit)
+        routing = Routing(order, shards, settings.fan_out, part, keys, totals)
+        delivery = Delivery(blocks, routing)
+        tries = _build_tries(delivery.parcels, routing, settings.discount, end["id"], limit)
+        answers.append(delivery.carry_back(_answers_in(tries)))
         successors = np.array([n for _, n in sorted(_summed(tries, "successors").items())])
         layers.append(_Layer(routing, tries, quantize(settings.discount * successors / totals)))
-    return layers
+    return layers, answers
 
 
 def _ask(blocks: DataFrame, layer: _Layer, copies: int) -> DataFrame:
-    """The codes for every parcel. ``copies`` of each trie share the questions."""
-    schema = arrow_schema(_PARCELS)
+    """A layer's answers to the blocks. ``copies`` of each trie share the questions."""
+    schema = arrow_schema(PARCELS)
 
     def answer(parcels: pa.Table, tries: pa.Table) -> pa.Table:
         if not parcels.num_rows:
             return schema.empty_table()
         saved = tries.select(["path", "image"]).to_pylist()
-        content = _Questions(parcels).answer(_open_trie(**saved[0]) if saved else NgramTrie())
-        addresses = {name: parcels[name].combine_chunks() for name in ("block", "shard")}
-        return as_table(addresses | {"content": content}, schema)
-
-    copy = F.pmod(F.hash("block"), F.lit(copies))
-    parcels = _parcels(blocks, layer.routing).withColumn("copy", copy)
-    every_copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy")
-    tries = layer.tries.select("shard", every_copy, "path", "image").groupBy("shard", "copy")
-    return store(parcels.groupBy("shard", "copy").cogroup(tries).applyInArrow(answer, _PARCELS))
-
+        questions, trie = Questions(parcels), _open_trie(**saved[0]) if saved else NgramTrie()
+        return as_table(questions.answer(trie.lookup(questions.grams)), schema)
 
-def _answers_from_training(layer: _Layer) -> DataFrame:
-    answers = layer.tries.select("shard", F.inline(F.arrays_zip("blocks", "answers")))
-    return answers.selectExpr("blocks AS block", "shard", "answers AS content")
+    delivery = Delivery(blocks, replace(layer.routing, copies=copies))
+    first = F.col("shard") * copies
+    every_copy = F.explode(F.sequence(first, first + copies - 1)).alias("receiver")
+    tries = layer.tries.select(every_copy, "path", "image").groupBy("receiver")
+    answers = delivery.parcels.groupBy("receiver").cogroup(tries).applyInArrow(answer, PARCELS)
+    return delivery.carry_back(store(answers))
 
 
 def _score_blocks(blocks: DataFrame, model: NgramModel, by_order: Sequence[DataFrame]) -> DataFrame:
@@ -289,13 +214,10 @@ def _score_blocks(blocks: DataFrame, model: NgramModel, by_order: Sequence[DataF
         block = Block.from_row(row)
         offsets = offsets_of(block.lengths)
         chances = alone = ((block.counts + UNSEEN_COUNT) / mass)[block.tokens]
-        answers = answers.sort_by([("order", "ascending"), ("shard", "ascending")])
-        unread = to_bytes(answers["content"].combine_chunks())[0].reshape(-1, 2)
         for routing, busy_weights in layers:
             grams, gram_of_token = block.grams(routing.order)
-            codes = np.empty((len(grams[0]), 2), np.uint8)
-            codes[routing.deal(grams)[0]], unread = np.split(unread, [len(codes)])
-            keys, context_of_gram = _contexts(grams)
+            codes = routing.unwrap(grams, answers.filter(pc.equal(answers["order"], routing.order)))
+            keys, context_of_gram = contexts_of(grams)
             weights, (busy, slots) = np.empty(len(keys), np.uint8), routing.find_busy(keys)
             weights[context_of_gram] = codes[:, 1]
             weights[busy] = busy_weights[slots]
@@ -312,10 +234,10 @@ def _score_blocks(blocks: DataFrame, model: NgramModel, by_order: Sequence[DataF
         }
         return as_table(columns, schema)
 
-    nothing = blocks.sparkSession.createDataFrame([], f"{_PARCELS}, order int").limit(0)
+    nothing = blocks.sparkSession.createDataFrame([], f"{PARCELS}, order int").limit(0)
     tagged = (rows.withColumn("order", F.lit(order)) for order, rows in enumerate(by_order, 2))
     answers = reduce(lambda left, right: left.union(right), tagged, nothing)
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
+    return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(score, _SCORES)
 
 
 def train_and_score(
@@ -331,9 +253,9 @@ def train_and_score(
     release(split)
     tokens, distinct = vocabulary.agg(F.sum("count"), F.count("*")).first()
     model = NgramModel(vocabulary, tokens or 0, distinct)
-    if tokens:
-        model = replace(model, layers=_train_layers(blocks, model, settings))
-    return model, _score_blocks(blocks, model, list(map(_answers_from_training, model.layers)))
+    layers, answers = _train_layers(blocks, model, settings) if tokens else ([], [])
+    model = replace(model, layers=layers)
+    return model, _score_blocks(blocks, model, answers)
 
 
 def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:

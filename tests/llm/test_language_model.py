@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from lanecast.llm import queries
 from lanecast.llm.language_model import ModelSettings, score_documents, train_and_score
 from lanecast.llm.ngram_trie import PROBABILITIES, quantize
+from lanecast.llm.parcels import Delivery, Routing
+from lanecast.llm.token_blocks import count_vocabulary, number_blocks, split_into_blocks, unpack
 from lanecast.sources import storage
 from tests.builders import AS_IF_LARGE, session_settings
 from tests.comparison import assert_rows
@@ -53,7 +55,12 @@ class PlainModel:
 
 @pytest.mark.parametrize(
     "settings",
-    [ModelSettings(), ModelSettings(shard_tokens=200), ModelSettings(4, 0.5, shard_tokens=150)],
+    [
+        ModelSettings(),
+        ModelSettings(shard_tokens=200),
+        ModelSettings(4, 0.5, shard_tokens=150),
+        ModelSettings(shard_tokens=200, fan_out=4),
+    ],
 )
 def test_scores_equal_the_plain_model_with_any_sharding(spark, settings):
     rng = random.Random(3)
@@ -92,6 +99,26 @@ def test_a_model_in_a_remote_store_scores_a_larger_new_corpus(spark, tmp_path, m
     assert not list(tmp_path.rglob("*.trie"))
 
 
+def test_a_larger_new_corpus_is_scored_through_relays(spark):
+    rng = random.Random(4)
+    known, new = ([corpus.prose(rng, 30, 6) for _ in range(texts)] for texts in (4, 12))
+    settings = ModelSettings(order=2, shard_tokens=15, fan_out=3)
+    model, _ = train_and_score(corpus.documents(spark, known), F.lit(True), settings)
+    assert model.layers[0].routing.spans == [3, 1]
+    expected = [(n, False, *PlainModel(known, settings).score(x)) for n, x in enumerate(new)]
+    assert_rows(score_documents(corpus.documents(spark, new), model), expected)
+
+
+def test_relays_spare_a_shard_the_parcels_of_all_blocks(spark):
+    texts = spark.range(64, numPartitions=64).selectExpr("id doc_id", "'a b c d e f g h i j' text")
+    split = split_into_blocks(texts, F.lit(True))
+    blocks, none = number_blocks(split, count_vocabulary(split)), np.zeros(0, np.int64)
+    parcels = Delivery(blocks, Routing(2, 64, 4, 100, none, none)).parcels.collect()
+    assert max(Counter(row.sender for row in parcels).values()) <= 4
+    assert max(Counter(row.receiver for row in parcels).values()) <= 4
+    assert sum(unpack(row.content)[-1].sum() for row in parcels) == 64 * 11
+
+
 def test_a_model_of_nothing(spark):
     _, scores = train_and_score(corpus.documents(spark, ["a b"]), F.lit(None).cast("boolean"))
     assert_rows(scores, [(0, False, 3, 0, 0.0, 0.0)])
