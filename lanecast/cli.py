@@ -30,6 +30,7 @@ from lanecast.sources.landing import stream_landed_readings
 from lanecast.sources.warehouse import Warehouse
 from lanecast.sources.weather_service import HttpTransport
 from lanecast.streaming.control import RunMode, finish
+from lanecast.streaming.exports import start_export_merges
 from lanecast.streaming.ingest import start_deduplication, start_quarantine
 from lanecast.streaming.live import start_latest_readings, start_live_risk
 from lanecast.streaming.windows import start_hourly_weather, start_storms
@@ -111,6 +112,12 @@ def upsert(args: argparse.Namespace) -> None:
     merges.upsert_incidents(warehouse, read_incident_exports(warehouse.spark, args.csv))
 
 
+def follow(args: argparse.Namespace) -> None:
+    """Merge CSV exports into the current incidents and the priors as they land."""
+    warehouse, mode = _warehouse(args), RunMode(args.every, args.checkpoint, args.max_files)
+    finish(start_export_merges(warehouse, args.csv, mode, _enricher(args, warehouse)))
+
+
 def poll(args: argparse.Namespace) -> None:
     """Ask the weather service about every corridor and land the readings."""
     warehouse, transport = _warehouse(args), HttpTransport(args.url)
@@ -207,6 +214,7 @@ _OPTIONS = {
 _NAMESPACE = ("--namespace", "--location", "--format", "--conf")
 _SERVICE = ("--corridors", "--url", "--landing")
 _LANDING = ("--landing", "--max-files")
+_RUN_MODE = ("--max-files", "--checkpoint", "--every")
 _COMMANDS = {
     "list": (list_queries, ()),
     "query": (run_query, ("name", "data_dir", "--output", "--rows", "--conf")),
@@ -214,9 +222,10 @@ _COMMANDS = {
     "history": (history, ("--csv", "--classifiers", "--fallback", *_NAMESPACE)),
     "update": (update, ("--csv", "--classifiers", *_NAMESPACE)),
     "upsert": (upsert, ("--csv", *_NAMESPACE)),
+    "follow": (follow, ("--csv", "--classifiers", *_RUN_MODE, *_NAMESPACE)),
     "poll": (poll, (*_SERVICE, "--every", *_NAMESPACE)),
     "health": (health, ("--rows", *_NAMESPACE)),
-    "ingest": (ingest, (*_LANDING, "--checkpoint", "--every", *_NAMESPACE)),
+    "ingest": (ingest, ("--landing", *_RUN_MODE, *_NAMESPACE)),
     "stream": (stream, ("kinds", *_LANDING, "--every", *_NAMESPACE)),
     "run": (run, ("--csv", "--classifiers", *_LANDING, "--checkpoint", *_NAMESPACE)),
     "monitor": (monitor, (*_SERVICE, "--polls", "--wait", *_NAMESPACE)),

@@ -22,7 +22,7 @@ from lanecast.operators.rows import merge_by_key, not_among, where_computed
 from lanecast.operators.skew import lookup
 from lanecast.schemas import INCIDENT_COLUMNS
 from lanecast.sources.buckets import BucketedTable
-from lanecast.sources.incident_csv import read_incident_exports, unseen_exports
+from lanecast.sources.incident_csv import FILES_PER_READ, read_incident_exports, unseen_exports
 from lanecast.sources.storage import materialize, scratch_scope
 from lanecast.sources.warehouse import Warehouse
 
@@ -110,7 +110,7 @@ def add_exports(
     warehouse: Warehouse,
     csv_folder: str,
     enricher: Enricher = enrich_by_rules,
-    files_per_step: int = 10_000,
+    files_per_step: int = FILES_PER_READ,
 ) -> DataFrame:
     """:func:`update_priors` for a folder, in which files that were counted are not even opened.
 

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lanecast import tables
+from lanecast.jobs import merges
 from lanecast.operators.incidents import enrich_incidents, type_incidents
 from lanecast.plans.dataset import Dataset
 from lanecast.schemas import READING_COLUMNS
 from lanecast.sources.warehouse import Warehouse
 from lanecast.streaming import live, windows
 from lanecast.streaming.control import finish
+from lanecast.streaming.exports import start_export_merges
 from lanecast.streaming.ingest import start_deduplication, start_quarantine
 
 
@@ -56,6 +58,15 @@ def stream_storm_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.read_storms(warehouse)
 
 
+def stream_incident_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one current row per incident, and the priors, up to date as CSV exports land."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    merges.seed_priors(warehouse, data.read("incidents"))
+    merges.upsert_incidents(warehouse, data.read("incidents"))
+    finish(start_export_merges(warehouse, data.restored("incident_files")))
+    return warehouse.table(tables.INCIDENTS_CURRENT)
+
+
 def stream_incident_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine an incident feed with the weather stream, per road and hour."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)

@@ -1,7 +1,7 @@
 """The final results of the streams in DuckDB SQL, over views named after the input tables."""
 
 from lanecast.plans.analysis_sql import ROAD_READINGS_SQL, TIMED_SCORES_SQL
-from lanecast.plans.history_sql import DESCRIBED_INCIDENTS_SQL
+from lanecast.plans.history_sql import DESCRIBED_INCIDENTS_SQL, INCIDENT_UPSERT_SQL
 from lanecast.plans.risk_sql import CORRIDOR_RISK_SQL, with_alerted
 from lanecast.plans.weather_sql import LATEST_WEATHER_SQL, TIMED_READINGS_SQL
 
@@ -60,3 +60,5 @@ JOIN (
     FROM ({ROAD_READINGS_SQL})
     GROUP BY road, hour_start
 ) USING (road, hour_start)"""
+
+STREAM_INCIDENT_UPSERT_SQL = INCIDENT_UPSERT_SQL

@@ -2,12 +2,15 @@
 
 import csv
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lanecast.schemas import INCIDENT_COLUMNS
-from lanecast.sources.folders import WITH_SUBFOLDERS, file_name_in, source_file_name
+from lanecast.sources.folders import OF_ANY_AGE, WITH_SUBFOLDERS, file_name_in, source_file_name
+
+# A backlog of new files is read so many at a time.
+FILES_PER_READ = 10_000
 
 
 def _header(spark: SparkSession, path: str | list[str]) -> list[str]:
@@ -48,13 +51,24 @@ def read_incident_exports(spark: SparkSession, path: str | list[str]) -> DataFra
     return records.select(*INCIDENT_COLUMNS, source_file_name().alias("source_file"))
 
 
+def _literal_path() -> Column:
+    """A file's path, escaped so that a reader does not take it for a pattern."""
+    return F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0").alias("path")
+
+
+def stream_export_paths(spark: SparkSession, folder: str, max_files_per_batch: int) -> DataFrame:
+    """The ``path`` of each non-empty file that lands in a folder. No file is opened."""
+    options = {**WITH_SUBFOLDERS, **OF_ANY_AGE, "maxFilesPerTrigger": max_files_per_batch}
+    columns = "path string, modificationTime timestamp, length long, content binary"
+    return spark.readStream.load(folder, "binaryFile", columns, **options).select(_literal_path())
+
+
 def unseen_exports(folder: str, seen: DataFrame, limit: int) -> dict[str, str]:
     """The names, by path, of up to ``limit`` files that are no ``source_file`` in ``seen``.
 
-    No file is opened. Each path is escaped so that a reader does not take it for a pattern.
+    No file is opened.
     """
     files = seen.sparkSession.read.options(**WITH_SUBFOLDERS).load(folder, "binaryFile")
-    literal_path = F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0").alias("path")
-    named = files.select(literal_path, file_name_in(F.col("path")).alias("source_file"))
+    named = files.select(_literal_path(), file_name_in(F.col("path")).alias("source_file"))
     unseen = named.join(seen, "source_file", "left_anti").orderBy("source_file").limit(limit)
     return {row.path: row.source_file for row in unseen.collect()}
