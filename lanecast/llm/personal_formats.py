@@ -8,6 +8,7 @@ however it is written.
 import re
 from collections.abc import Callable, Iterable
 from datetime import date, timedelta
+from ipaddress import IPv6Address
 from string import ascii_lowercase, digits
 
 from lanecast.llm.feistel import Permutation
@@ -21,6 +22,7 @@ _MONTH = f"(?:{'|'.join(_MONTHS)})"
 # The areas, groups and serial numbers from which social security numbers are issued.
 _SOCIAL_SECURITY_PARTS = ([n for n in range(1, 900) if n != 666], range(1, 100), range(1, 10_000))
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+_HEX, _HEX_LETTERS = "[0-9A-Fa-f]", "abcdef"
 
 
 def _signs(text: str) -> str:
@@ -36,10 +38,12 @@ def _refilled(template: str, signs: Iterable[str]) -> str:
     )
 
 
-def _permuted(text: str, permutation: Permutation, tweak: str) -> str:
+def _permuted(
+    text: str, permutation: Permutation, tweak: str, letters: str = ascii_lowercase
+) -> str:
     """The text with digits for digits and letters for letters."""
     signs = _signs(text)
-    alphabets = [digits if sign.isdigit() else ascii_lowercase for sign in signs]
+    alphabets = [digits if sign.isdigit() else letters for sign in signs]
     return _refilled(text, permutation.of_choices(signs, alphabets, tweak))
 
 
@@ -101,6 +105,31 @@ def _ip_address(text: str, permutation: Permutation) -> str | None:
     return ".".join(map(str, permutation.of_choices(octets, alphabets, "ip")))
 
 
+def _ipv6_address(text: str, permutation: Permutation) -> str | None:
+    try:
+        IPv6Address(text)
+    except ValueError:
+        return None
+    # The first group stays, and so do the leading zeros, which another notation would leave out.
+    first, *groups = filter(None, text.lower().split(":"))
+    if len(groups) < 2 or not "".join(groups).strip("0"):
+        return None
+    alphabets = list(first)
+    for group in groups:
+        zeros = len(group) - len(group.lstrip("0"))
+        for place, sign in enumerate(group):
+            numerals = "0" if place < zeros else digits[1:] if place == zeros else digits
+            alphabets.append(numerals if sign.isdigit() else _HEX_LETTERS)
+    return _refilled(text, permutation.of_choices(_signs(text), alphabets, f"ipv6 {first}"))
+
+
+def _hardware_address(text: str, permutation: Permutation) -> str | None:
+    # Six pairs of decimal digits are as likely a time stamp or a row of numbers.
+    if _signs(text).isdigit():
+        return None
+    return _permuted(text, permutation, "hardware", _HEX_LETTERS)
+
+
 def _date(text: str, permutation: Permutation) -> str | None:
     first, gap, second, next_gap, third = re.split(r"(\W+)", text)
     if first.isdigit() and len(first) == 4:
@@ -156,6 +185,14 @@ FORMATS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
         r"|(?i:password|passwd|secret|token|api_key)(?: ?= ?[\"']?|: ?[\"'])[^\W_][\w+/-]{7,511}",
         _credential,
     ),
+    "ipv6_address": (
+        rf"(?<![\w:])[23Ff]{_HEX}{{3}}(?:::?{_HEX}{{1,4}}){{2,7}}(?:::)?(?!\w|[.:]\w)",
+        _ipv6_address,
+    ),
+    "hardware_address": (
+        rf"(?<!\w)(?<!\b{_HEX}{{2}}[:-]){_HEX}{{2}}(?:[:-]{_HEX}{{2}}){{5}}(?!\w|[:-]\w)",
+        _hardware_address,
+    ),
     "iban": (r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban),
     "card": (
         _number(r"[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}"),

@@ -54,10 +54,10 @@ def _rewrite(documents: DataFrame, permutation: Permutation) -> DataFrame:
 def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
     """Rewrite each ``text``, and add ``n_replaced`` and the ``spans`` of its pseudonyms.
 
-    Card, bank account, social security and phone numbers, IPv4 addresses and dates are validated
-    first and become other valid values. E-mail addresses and credentials keep their pattern of
-    letters and digits. A value that fails its check, such as February 30, is left alone, and so
-    are null and empty texts. A span starts at a code point of the new text, counted from 0.
+    Card, bank account, social security and phone numbers, IP addresses and dates are validated
+    first and become other valid values. E-mail addresses, hardware addresses and credentials keep
+    their pattern of letters and digits. A value that fails its check, such as February 30, is left
+    alone, and so are null and empty texts. A span starts at a code point of the new text, from 0.
     """
     return _rewrite(documents, Permutation(key))
 
