@@ -25,7 +25,14 @@ def _packed(token_id: int) -> bytes:
     return token_id.to_bytes(ID_BYTES, "little")
 
 
-def _encode_in_order(documents: DataFrame, codec: BytePairCodec, separator_id: int) -> DataFrame:
+def _by_id(texts: DataFrame) -> DataFrame:
+    order = [F.col("doc_id"), F.xxhash64("text")]
+    # The input partition breaks ties, so that even identical rows spread over ranges.
+    placed = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    return placed.sortWithinPartitions(*order)
+
+
+def _encode_in_order(texts: DataFrame, codec: BytePairCodec, separator_id: int) -> DataFrame:
     schema = arrow_schema(_ENCODED)
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,14 +45,8 @@ def _encode_in_order(documents: DataFrame, codec: BytePairCodec, separator_id: i
             columns = [batch["doc_id"], ids, sizes, offsets[:-1]]
             yield as_batch(dict(zip(schema.names, columns, strict=True)), schema)
 
-    order = [F.col("doc_id"), F.xxhash64("text")]
     return (
-        documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-        # The input partition breaks ties, so that even identical rows spread over ranges.
-        .withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(*order, "origin")
-        .sortWithinPartitions(*order)
-        .mapInArrow(encode_partition, _ENCODED)
+        texts.mapInArrow(encode_partition, _ENCODED)
         .withColumn("token_ids", F.concat("token_ids", F.lit(_packed(separator_id))))
         .withColumn("partition", F.spark_partition_id())
     )
@@ -61,19 +62,25 @@ def _partition_offsets(encoded: DataFrame) -> DataFrame:
 
 
 def cut_pieces(
-    documents: DataFrame, codec: BytePairCodec, sequence_length: int = 1024, separator_id: int = 0
+    documents: DataFrame,
+    codec: BytePairCodec,
+    sequence_length: int = 1024,
+    separator_id: int = 0,
+    keep_order: bool = False,
 ) -> DataFrame:
     """Lay the documents end to end by ``doc_id``, each followed by the separator, and cut them.
 
     Returns one boundary record per piece: ``doc_id``, its ``start`` in the document, ``length``,
     packed ``token_ids``, the document's ``doc_tokens``, the ``sequence_id`` and the ``offset`` in
-    that sequence. The layout does not depend on how the input is partitioned.
+    that sequence. The layout does not depend on how the input is partitioned. With ``keep_order``
+    it follows the input instead, such as a mixture that the caller made, and no text is shuffled.
 
     A null or empty text is just the separator. Repeated rows are each packed, null ids come
     first, and other columns are ignored.
     """
+    texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     # Both passes read the same stored partition numbers, so a retried task cannot shift them.
-    encoded = store(_encode_in_order(documents, codec, separator_id))
+    encoded = store(_encode_in_order(texts if keep_order else _by_id(texts), codec, separator_id))
     begin = F.col("partition_offset") + F.col("local_offset")
     end = begin + F.col("doc_tokens")
     first, last = (F.call_function("div", at, F.lit(sequence_length)) for at in (begin, end - 1))

@@ -114,6 +114,13 @@ def test_sequences_hold_the_whole_stream_of_odd_rows(spark, codec, tokenizer):
         assert [*(piece.offset for piece in row.boundaries), row.n_tokens] == list(ends)
 
 
+def test_documents_can_be_packed_in_the_order_they_come_in(spark, codec):
+    rows = spark.range(9, numPartitions=4).selectExpr("id * 4 % 9 doc_id", "'a a' text")
+    firsts = cut_pieces(rows, codec, 4, keep_order=True).where("start = 0")
+    expected = [(n * 4 % 9, *divmod(3 * n, 4)) for n in range(9)]
+    assert_rows(firsts.select("doc_id", "sequence_id", "offset"), expected)
+
+
 @pytest.mark.parametrize(("texts", "ids"), [(3, [0, 0, 0, 7, 7, 7, 7, 7]), (4, [0, 0, 0, 0])])
 def test_a_short_sequence_is_padded_unless_it_is_a_power_of_two(spark, codec, texts, ids):
     pieces = cut_pieces(corpus.documents(spark, [""] * texts), codec, 8)
