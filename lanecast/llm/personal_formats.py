@@ -23,6 +23,28 @@ _MONTH = f"(?:{'|'.join(_MONTHS)})"
 _SOCIAL_SECURITY_PARTS = ([n for n in range(1, 900) if n != 666], range(1, 100), range(1, 10_000))
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _HEX, _HEX_LETTERS = "[0-9A-Fa-f]", "abcdef"
+# The further letters of Latin-1 as a pattern, and those of them whose capital is there too.
+_LATIN, _ACCENTED = "À-ÖØ-öø-ÿ", "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
+# Countries by the length of their international bank account numbers (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
 
 
 def _signs(text: str) -> str:
@@ -41,9 +63,9 @@ def _refilled(template: str, signs: Iterable[str]) -> str:
 def _permuted(
     text: str, permutation: Permutation, tweak: str, letters: str = ascii_lowercase
 ) -> str:
-    """The text with digits for digits and letters for letters."""
-    signs = _signs(text)
-    alphabets = [digits if sign.isdigit() else letters for sign in signs]
+    """The text with digits for digits, letters for letters and accents for accents."""
+    signs, kinds = _signs(text), (digits, letters, _ACCENTED)
+    alphabets = [next((kind for kind in kinds if sign in kind), sign) for sign in signs]
     return _refilled(text, permutation.of_choices(signs, alphabets, tweak))
 
 
@@ -174,10 +196,21 @@ def _number(pattern: str) -> str:
     return rf"(?<!\w)(?<!\d[.-])(?:{pattern})(?!\w|[.-]\d)"
 
 
+def _iban_pattern() -> str:
+    """A country's own length comes first, so that a word or amount after the number stays out."""
+    known = "|".join(
+        rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    )
+    other = r"\w{4}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"\b(?=[A-Z]{{2}}\d\d)(?:{known}|{other})\b"
+
+
 # By kind, the pattern and the rewriter. Where two patterns match at one place the first is tried.
 FORMATS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
     "email": (
-        r"(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}\b",
+        rf"(?<![\w.%+-])[\w{_LATIN}.%+-]{{1,64}}+"
+        rf"@(?:[A-Za-z{_LATIN}0-9-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}\b",
         _email,
     ),
     "credential": (
@@ -193,7 +226,7 @@ FORMATS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
         rf"(?<!\w)(?<!\b{_HEX}{{2}}[:-]){_HEX}{{2}}(?:[:-]{_HEX}{{2}}){{5}}(?!\w|[:-]\w)",
         _hardware_address,
     ),
-    "iban": (r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban),
+    "iban": (_iban_pattern(), _iban),
     "card": (
         _number(r"[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}"),
         _card,
