@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -65,6 +65,17 @@ def as_table(columns: Columns, schema: pa.Schema) -> pa.Table:
     return pa.Table.from_batches([as_batch(columns, schema)])
 
 
+def save_records(spark: SparkSession, records: Sequence[tuple], ddl: str, folder: str) -> None:
+    """Write the few records that describe a model to a new folder, in their order."""
+    table = as_table({"records": [records]}, arrow_schema(f"records array<struct<{ddl}>>"))
+    spark.createDataFrame(table).write.parquet(folder)
+
+
+def load_records(spark: SparkSession, folder: str) -> list[Row]:
+    """Read what :func:`save_records` wrote."""
+    return spark.read.parquet(folder).first().records
+
+
 def _chunks(arrays: Sequence[pa.Array], chunk_bytes: int) -> Iterator[list[pa.Array]]:
     """Even slices of rows with about ``chunk_bytes`` in the first array. No row is cut."""
     sizes = pc.binary_length(arrays[0]).fill_null(0).to_numpy().astype(np.int64) + 1

@@ -4,16 +4,17 @@ The network is fitted on a bounded sample and travels with the tasks. They cut e
 segments, label every byte, and average the probabilities over the document.
 """
 
+import io
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanecast.llm.arrays import ranges, to_bytes
-from lanecast.llm.execution import add_columns
+from lanecast.llm.execution import add_columns, load_records, save_records
 from lanecast.llm.gru import PADDING, ByteNetwork
 from lanecast.llm.languages import language_sizes
 
@@ -24,6 +25,7 @@ _SEGMENTS_PER_LESSON = 64
 # As many segments as keep one step's gates in the processor's cache.
 _SEGMENTS_PER_PASS = 512
 _LEARNING_RATE = 0.03
+_SAVED = "languages array<string>, weights binary, segment_bytes int"
 _FOLDED = np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.int16)
 
 
@@ -120,6 +122,20 @@ def fit_identifier(
     return LanguageIdentifier(languages.tolist(), network, segment_bytes)
 
 
+def save_identifier(spark: SparkSession, identifier: LanguageIdentifier, folder: str) -> None:
+    """Write an identifier to a new folder, so that unlabelled corpora can be judged later."""
+    np.savez(weights := io.BytesIO(), *(identifier.network.weights if identifier.network else []))
+    record = (identifier.languages, weights.getvalue(), identifier.segment_bytes)
+    save_records(spark, [record], _SAVED, folder)
+
+
+def load_identifier(spark: SparkSession, folder: str) -> LanguageIdentifier:
+    """Read what :func:`save_identifier` wrote."""
+    ((languages, content, segment_bytes),) = load_records(spark, folder)
+    weights = list(np.load(io.BytesIO(content)).values())
+    return LanguageIdentifier(languages, ByteNetwork(*weights) if weights else None, segment_bytes)
+
+
 def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """Add ``lang_pred`` and its pooled probability ``score``, from the whole ``text`` alone.
 

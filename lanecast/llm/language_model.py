@@ -15,7 +15,7 @@ cannot be mapped, the same image is kept inside the table of tries.
 
 import mmap
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from pathlib import Path
@@ -23,11 +23,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.llm.arrays import offsets_of, row_sums
-from lanecast.llm.execution import arrow_schema, as_table, store
+from lanecast.llm.execution import arrow_schema, as_table, load_records, save_records, store
 from lanecast.llm.ngram_trie import PROBABILITIES, NgramTrie, build_image, quantize
 from lanecast.llm.parcels import PARCELS, Delivery, Questions, Routing, contexts_of, row_keys
 from lanecast.llm.token_blocks import (
@@ -44,9 +44,15 @@ UNSEEN_COUNT = 0.1
 _MOST_BUSY_CONTEXTS = 2**22
 
 _TALLY = "array<struct<key long, n long>>"
+_IMAGES = "shard long, path string, image binary"
 _TRIES = f"""
-    shard long, path string, image binary, successors {_TALLY}, frequent {_TALLY},
-    senders array<long>, answers array<binary>
+    {_IMAGES}, successors {_TALLY}, frequent {_TALLY}, senders array<long>, answers array<binary>
+"""
+_SAVED = """
+    train_tokens long, distinct_tokens long, layers array<struct<
+        order int, shards long, fan_out long, part_tokens long,
+        busy_keys array<long>, busy_totals array<long>, busy_weights binary
+    >>
 """
 _SCORES = """
     doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double
@@ -83,7 +89,7 @@ class _Layer:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A trained model. Its tables and files lie in the shared folder until the application ends."""
+    """A trained model. It ends with the application, unless :func:`save_model` keeps it."""
 
     vocabulary: DataFrame
     train_tokens: int
@@ -271,3 +277,47 @@ def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
     release(split)
     copies = max(1, round(_token_count(blocks) / max(1, model.train_tokens)))
     return _score_blocks(blocks, model, [_ask(blocks, layer, copies) for layer in model.layers])
+
+
+def _moved_tries(tries: DataFrame, folder: str = "") -> DataFrame:
+    """The tries as new files in a mounted folder, or else inside their table."""
+    schema = arrow_schema(_IMAGES)
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            path, image = _save_trie(row["image"] or Path(row["path"]).read_bytes(), folder)
+            yield pa.RecordBatch.from_pylist([row | {"path": path, "image": image}], schema)
+
+    return tries.select(schema.names).mapInArrow(move, _IMAGES)
+
+
+def save_model(model: NgramModel, folder: str) -> None:
+    """Write a model to a new folder, as Parquet tables that can be copied to any file system.
+
+    Tasks write the vocabulary and the tries. The header comes last, so half a model never loads.
+    """
+    model.vocabulary.write.parquet(f"{folder}/vocabulary")
+    layers = []
+    for layer in model.layers:
+        routing = layer.routing
+        # A row is megabytes long, and by default the writer checks its buffer only every 100 rows.
+        writer = _moved_tries(layer.tries).write.option("parquet.page.size.row.check.min", 1)
+        writer.parquet(f"{folder}/order_{routing.order}")
+        sizes = (routing.order, routing.shards, routing.fan_out, routing.part_tokens)
+        busy = (routing.busy_keys, routing.busy_totals, layer.busy_weights.tobytes())
+        layers.append(sizes + busy)
+    header = (model.train_tokens, model.distinct_tokens, layers)
+    save_records(model.vocabulary.sparkSession, [header], _SAVED, f"{folder}/header")
+
+
+def load_model(spark: SparkSession, folder: str) -> NgramModel:
+    """Read what :func:`save_model` wrote. Tasks lay the tries out in the shared folder again."""
+    ((train_tokens, distinct_tokens, saved),) = load_records(spark, f"{folder}/header")
+    layers = []
+    for *sizes, keys, totals, weights in saved:
+        routing = Routing(*sizes, np.array(keys, np.int64), np.array(totals, np.int64))
+        tries = spark.read.parquet(f"{folder}/order_{routing.order}")
+        tries = store(_moved_tries(tries, scratch_folder(spark)))
+        layers.append(_Layer(routing, tries, np.frombuffer(weights, np.uint8)))
+    vocabulary = spark.read.parquet(f"{folder}/vocabulary")
+    return NgramModel(vocabulary, train_tokens, distinct_tokens, layers)

@@ -8,17 +8,24 @@ and allows for the sampling noise that remains.
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanecast.llm.arrays import mix, row_sums, to_bytes
-from lanecast.llm.execution import MEGABYTE, add_columns, map_chunks, text_bytes
+from lanecast.llm.execution import (
+    MEGABYTE,
+    add_columns,
+    load_records,
+    map_chunks,
+    save_records,
+    text_bytes,
+)
 from lanecast.llm.languages import language_sizes
 from lanecast.llm.words import RunHasher, Words
 
@@ -47,6 +54,7 @@ _CLASS_OF_BYTE = np.array([[b in leads for leads in _CLASSES.values()] for b in
 _IN_WORDS = np.array([name not in ("space", "line break") for name in _CLASSES])
 
 _TALLY = "lang string, kind string, item binary, n long"
+_SAVED = "language string, class_counts array<long>, words array<binary>, word_counts array<long>"
 _RESULT = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, kept boolean, nearest_lang string, char_distance double,
@@ -242,6 +250,21 @@ def fit_references(
     return _count_references(labelled, rough, rules)
 
 
+def save_references(
+    spark: SparkSession, references: Sequence[LanguageReference], folder: str
+) -> None:
+    """Write references to a new folder, so that a trusted corpus can be the measure of others."""
+    save_records(spark, [astuple(reference) for reference in references], _SAVED, folder)
+
+
+def load_references(spark: SparkSession, folder: str) -> list[LanguageReference]:
+    """Read what :func:`save_references` wrote."""
+    return [
+        LanguageReference(language, np.array(classes), list(map(bytes, words)), np.array(counts))
+        for language, classes, words, counts in load_records(spark, folder)
+    ]
+
+
 def judge_quality(
     documents: DataFrame,
     references: Sequence[LanguageReference],

@@ -5,10 +5,16 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 
 from lanecast.llm import queries
 from lanecast.llm.gru import PADDING, ByteNetwork
-from lanecast.llm.language_id import fit_identifier, identify_languages
+from lanecast.llm.language_id import (
+    fit_identifier,
+    identify_languages,
+    load_identifier,
+    save_identifier,
+)
 from tests.builders import frame
 from tests.comparison import assert_rows
 from tests.llm import corpus
@@ -91,3 +97,18 @@ def test_a_column_that_cannot_hold_languages_is_refused(spark):
     rows = spark.range(1000).selectExpr("id doc_id", "string(id) lang", "'a' text")
     with pytest.raises(ValueError, match="different values"):
         fit_identifier(rows)
+
+
+def test_a_saved_identifier_gives_the_same_scores_and_is_not_replaced(spark, identifier, tmp_path):
+    save_identifier(spark, identifier, folder := str(tmp_path / "model"))
+    loaded, texts = load_identifier(spark, folder), pa.array(["kala nömu " * 40, "mömu"])
+    assert loaded.languages == identifier.languages
+    assert np.array_equal(loaded.probabilities(texts), identifier.probabilities(texts))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        save_identifier(spark, identifier, folder)
+
+
+def test_an_identifier_of_nothing_can_be_saved(spark, tmp_path):
+    untrained = fit_identifier(frame(spark, [], LABELLED))
+    save_identifier(spark, untrained, folder := str(tmp_path / "model"))
+    assert load_identifier(spark, folder) == untrained

@@ -11,7 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanecast.llm import queries
-from lanecast.llm.language_model import ModelSettings, score_documents, train_and_score
+from lanecast.llm.language_model import (
+    ModelSettings,
+    load_model,
+    save_model,
+    score_documents,
+    train_and_score,
+)
 from lanecast.llm.ngram_trie import PROBABILITIES, quantize
 from lanecast.llm.parcels import Delivery, Routing
 from lanecast.llm.token_blocks import count_vocabulary, number_blocks, split_into_blocks, unpack
@@ -122,3 +128,14 @@ def test_relays_spare_a_shard_the_parcels_of_all_blocks(spark):
 def test_a_model_of_nothing(spark):
     _, scores = train_and_score(corpus.documents(spark, ["a b"]), F.lit(None).cast("boolean"))
     assert_rows(scores, [(0, False, 3, 0, 0.0, 0.0)])
+
+
+@pytest.mark.parametrize("known", [["a b c a b d " * 9, "b c d", None], []])
+def test_a_saved_model_outlives_its_scratch_files_and_can_be_moved(spark, tmp_path, known):
+    new, training = ["a b c", "d c z", None], corpus.documents(spark, known)
+    with storage.scratch_scope(spark):
+        model, _ = train_and_score(training, F.lit(True), ModelSettings(shard_tokens=16))
+        save_model(model, str(tmp_path / "saved"))
+    loaded = load_model(spark, str((tmp_path / "saved").rename(tmp_path / "moved")))
+    scores = score_documents(corpus.documents(spark, new), loaded)
+    assert_rows(scores, [(n, False, *PlainModel(known).score(x)) for n, x in enumerate(new)])

@@ -4,7 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lanecast.llm.quality import fit_references, jensen_shannon_distance, judge_quality
+from lanecast.llm.quality import (
+    fit_references,
+    jensen_shannon_distance,
+    judge_quality,
+    load_references,
+    save_references,
+)
 from lanecast.llm.queries import read_table
 from tests.comparison import assert_rows
 from tests.llm import corpus
@@ -65,3 +71,10 @@ def test_without_references_the_base_rules_decide(spark):
     corpus.assert_clashes_untouched(judged)
     verdicts = judged.groupBy("kept", "base_failed").count()
     assert_rows(verdicts, [(False, True, 14), (True, False, 2)])
+
+
+@pytest.mark.parametrize("languages", [4, 0])
+def test_saved_references_give_the_same_verdicts(spark, sample, references, tmp_path, languages):
+    save_references(spark, references[:languages], folder := str(tmp_path / "references"))
+    judged = judge_quality(sample, load_references(spark, folder))
+    assert judged.collect() == judge_quality(sample, references[:languages]).collect()
