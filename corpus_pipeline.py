@@ -2,19 +2,26 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of input
 tables. Its result is written to the session's shared folder as Parquet and read back, so a lost
-executor never repeats an earlier stage.
+executor never repeats an earlier stage. As a script, it keeps every stage's result as a table, and
+a run that was stopped carries on after the last stage that it finished.
 """
 
+import argparse
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.llm.execution import on_text_alone, store
 from lanecast.llm.language_id import UNDETERMINED, fit_identifier, identify_languages
 from lanecast.llm.near_dedup import drop_near_duplicates
+from lanecast.llm.packing import assemble_sequences
 from lanecast.llm.pseudonyms import pseudonymize
 from lanecast.llm.queries import piece_records, pseudonym_key, read_table
 from lanecast.llm.substring_dedup import remove_repeats
+from lanecast.session import create_session
 from lanecast.sources.storage import release, scratch_scope
+from lanecast.sources.warehouse import Warehouse
 
 MIN_LANGUAGE_SCORE = 0.4
 
@@ -79,3 +86,51 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs, before = keep(store(stage(spark, docs, sf_dir))), docs
         release(before)
     return docs
+
+
+def _state_of_files(table: DataFrame) -> str:
+    """A digest of the paths, sizes and times of a table's files. No column is read for it."""
+    file = table.metadataColumn("_metadata")
+    stamp = F.xxhash64(file["file_path"], file["file_size"], file["file_modification_time"])
+    return str(table.select(stamp.alias("stamp")).distinct().agg(F.bit_xor("stamp")).first()[0])
+
+
+def build_tables(warehouse: Warehouse, sf_dir: str) -> dict[str, int]:
+    """Keep each stage's result, and the padded ``sequences``, as tables; return their row counts.
+
+    A table notes what it was made from, and is made again only if that has changed: the files of
+    ``documents``, the table before it, or the key of its pseudonyms. After a change of the code or
+    the vocabulary, use a new namespace. The tables before ``pii`` still hold personal values.
+    """
+    spark = warehouse.spark
+    docs = read_table(spark, sf_dir, "documents")
+    counts, basis = {"documents": docs.count()}, _state_of_files(docs)
+    assembly = ("sequences", lambda spark, pieces, sf_dir: assemble_sequences(pieces))
+    for name, stage in [*STAGES, assembly]:
+        if stage is replace_personal_values:
+            # The note is readable, so it takes a digest that is slow to guess the key from.
+            key, salt = pseudonym_key(spark), basis.encode()
+            basis = hashlib.scrypt(key, salt=salt, n=2**14, r=8, p=1).hex()
+        last = warehouse.version(name)
+        if last is None or last.note != basis:
+            with scratch_scope(spark):
+                warehouse.replace(name, stage(spark, docs, sf_dir), note=basis)
+        docs, (basis,) = warehouse.table(name), warehouse.version(name).parts
+        counts[name] = warehouse.report_rows(name)
+    return counts
+
+
+def main() -> None:
+    """Build the tables for the folders on the command line, and print the rows of each."""
+    parser = argparse.ArgumentParser(description="From raw documents to training sequences.")
+    parser.add_argument("inputs", help="folder with documents.parquet")
+    parser.add_argument("location", help="folder for the tables")
+    parser.add_argument("--namespace", default="corpus", help="catalog namespace of the tables")
+    args = parser.parse_args()
+    warehouse = Warehouse.open(create_session(), args.namespace, args.location)
+    for name, rows in build_tables(warehouse, args.inputs).items():
+        print(f"{name:16}{rows:>16,}")
+
+
+if __name__ == "__main__":
+    main()
