@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +17,13 @@ from lanecast.operators.incidents import (
 )
 from lanecast.operators.priors import TALLY_COUNTS, TALLY_KEYS, priors_from_tallies, tally_incidents
 from lanecast.operators.ranking import first_per_key
-from lanecast.operators.rows import merge_by_key, not_among, where_computed
+from lanecast.operators.rows import not_among, where_computed
 from lanecast.operators.skew import lookup
 from lanecast.schemas import INCIDENT_COLUMNS
 from lanecast.sources.buckets import BucketedTable
-from lanecast.sources.incident_csv import FILES_PER_READ, read_incident_exports, unseen_exports
+from lanecast.sources.incident_csv import FILES_PER_READ, stage_exports, unseen_exports
 from lanecast.sources.storage import materialize, scratch_scope
-from lanecast.sources.warehouse import Warehouse
+from lanecast.sources.warehouse import BUCKET_COLUMN, Warehouse
 
 # Adds `incident_category` to distinct descriptions, and leaves it null where it cannot.
 Classifier = Callable[[DataFrame], DataFrame]
@@ -114,16 +113,15 @@ def add_exports(
 ) -> DataFrame:
     """:func:`update_priors` for a folder, in which files that were counted are not even opened.
 
-    The new files are taken a bounded number at a time, and each step is committed on its own.
+    The new files are read ``files_per_step`` at a time and committed together, so the tallies are
+    rewritten once however long the backlog is.
     """
-    spark, priors = warehouse.spark, None
-    while unseen := unseen_exports(csv_folder, _counted_files(warehouse), files_per_step):
-        files = spark.createDataFrame(pa.table({"source_file": list(unseen.values())}))
-        with scratch_scope(spark):
-            records = read_incident_exports(spark, list(unseen))
-            priors = _add_tallies(warehouse, records, files, enricher)
+    with scratch_scope(warehouse.spark):
+        unseen = unseen_exports(csv_folder, _counted_files(warehouse))
+        if (records := stage_exports(unseen, files_per_step)) is not None:
+            return _add_tallies(warehouse, records, unseen, enricher)
     # With nothing new, an earlier run may still have stopped between the tallies and the priors.
-    return _publish_priors(warehouse, _stored_tallies(warehouse)) if priors is None else priors
+    return _publish_priors(warehouse, _stored_tallies(warehouse))
 
 
 def upsert_incidents(warehouse: Warehouse, records: DataFrame, buckets: int = 32) -> DataFrame:
@@ -154,19 +152,21 @@ def upsert_incidents(warehouse: Warehouse, records: DataFrame, buckets: int = 32
         offered_again = F.col("source_file").eqNullSafe(F.col("offered"))
         return stored.join(sources, offered_again, "left_anti").unionByName(anonymous)
 
-    def newest(candidates: DataFrame) -> DataFrame:
-        return first_per_key(candidates, ["incident_id"], newest_first)
-
-    def current(stored: DataFrame | None) -> DataFrame:
-        if stored is None:
-            return newest(identified)
-        ids = materialize(identified.select("incident_id").distinct())
-        return merge_by_key(stored, identified, ids, newest)
-
-    with scratch_scope(warehouse.spark):
-        BucketedTable(warehouse, tables.INCIDENT_REJECTS, "source_file").merge(anonymous, rejects)
-        table = BucketedTable(warehouse, tables.INCIDENTS_CURRENT, "incident_id", buckets)
-        return table.merge(identified, current)
+    def candidates(stored: DataFrame | None) -> DataFrame:
+        offered = first_per_key(identified, ["incident_id"], newest_first)
+        return offered if stored is None else stored.unionByName(offered)
+
+    def newest_by_bucket(rows: DataFrame) -> DataFrame:
+        # One shuffle and sort serve both the choice and the writing of the buckets. An id has at
+        # most two candidates, so the ranges are even however often it was reported.
+        keys = [BUCKET_COLUMN, "incident_id"]
+        return first_per_key(rows.repartitionByRange(*keys), keys, newest_first)
+
+    BucketedTable(warehouse, tables.INCIDENT_REJECTS, "source_file").merge(anonymous, rejects)
+    table = BucketedTable(warehouse, tables.INCIDENTS_CURRENT, "incident_id", buckets)
+    if warehouse.version(table.name) is None:
+        return table.merge(identified, candidates)
+    return table.merge(identified, candidates, gather=newest_by_bucket)
 
 
 def _distinct_texts(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.sources.versions import Version
-from lanecast.sources.warehouse import Warehouse
+from lanecast.sources.warehouse import Warehouse, gather_buckets
 
 
 @dataclass(frozen=True)
@@ -25,12 +25,13 @@ class BucketedTable:
         resolve: Callable[[DataFrame | None], DataFrame],
         step: int | None = None,
         note: str | None = None,
+        gather: Callable[[DataFrame], DataFrame] = gather_buckets,
     ) -> DataFrame:
         """Replace the buckets of the arrivals' keys by ``resolve(their rows)``; return the table.
 
         ``resolve`` gets None the first time. A ``note`` other than the last one says that what the
         rows were derived from has changed, so all buckets are resolved. For ``step`` see
-        :meth:`Warehouse.update`.
+        :meth:`Warehouse.update`, and for ``gather`` :meth:`Warehouse.replace`.
         """
         last = self.warehouse.version(self.name)
         if last and step is not None and step <= last.number:
@@ -44,7 +45,7 @@ class BucketedTable:
             touched &= {row[0] for row in arrivals.select(bucket).distinct().collect()}
         stored = last and self.warehouse.read_parts(self.name, last, [parts[b] for b in touched])
         kept = [part for name, part in parts.items() if name not in touched]
-        return self.warehouse.replace(self.name, resolve(stored), kept, step, note, bucket)
+        return self.warehouse.replace(self.name, resolve(stored), kept, step, note, bucket, gather)
 
     @staticmethod
     def _parts_by_bucket(version: Version | None) -> dict[str, str]:

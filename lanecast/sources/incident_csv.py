@@ -1,6 +1,8 @@
 """The CSV exports of the incident reporting system."""
 
 import csv
+import math
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from lanecast.schemas import INCIDENT_COLUMNS
 from lanecast.sources.folders import OF_ANY_AGE, WITH_SUBFOLDERS, file_name_in, source_file_name
+from lanecast.sources.storage import materialize, scratch_folder
 
 # A backlog of new files is read so many at a time.
 FILES_PER_READ = 10_000
@@ -56,19 +59,44 @@ def _literal_path() -> Column:
     return F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0").alias("path")
 
 
-def stream_export_paths(spark: SparkSession, folder: str, max_files_per_batch: int) -> DataFrame:
+def stream_export_paths(
+    spark: SparkSession, folder: str, max_files_per_batch: int | None = None
+) -> DataFrame:
     """The ``path`` of each non-empty file that lands in a folder. No file is opened."""
-    options = {**WITH_SUBFOLDERS, **OF_ANY_AGE, "maxFilesPerTrigger": max_files_per_batch}
+    limits = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
+    options = {**WITH_SUBFOLDERS, **OF_ANY_AGE, **limits}
     columns = "path string, modificationTime timestamp, length long, content binary"
     return spark.readStream.load(folder, "binaryFile", columns, **options).select(_literal_path())
 
 
-def unseen_exports(folder: str, seen: DataFrame, limit: int) -> dict[str, str]:
-    """The names, by path, of up to ``limit`` files that are no ``source_file`` in ``seen``.
+def store_listing(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """Fix a list of files in scratch space. Names need far fewer tasks than contents would."""
+    return materialize(files.coalesce(spark.sparkContext.defaultParallelism), session=spark)
+
+
+def unseen_exports(folder: str, seen: DataFrame) -> DataFrame:
+    """The ``path`` and ``source_file`` of the present files that ``seen`` does not name.
 
     No file is opened.
     """
-    files = seen.sparkSession.read.options(**WITH_SUBFOLDERS).load(folder, "binaryFile")
+    spark = seen.sparkSession
+    files = spark.read.options(**WITH_SUBFOLDERS).load(folder, "binaryFile")
     named = files.select(_literal_path(), file_name_in(F.col("path")).alias("source_file"))
-    unseen = named.join(seen, "source_file", "left_anti").orderBy("source_file").limit(limit)
-    return {row.path: row.source_file for row in unseen.collect()}
+    return materialize(store_listing(spark, named).join(seen, "source_file", "left_anti"))
+
+
+def stage_exports(files: DataFrame, files_per_read: int = FILES_PER_READ) -> DataFrame | None:
+    """:func:`read_incident_exports` for each ``path`` in a stored list; None if that is empty.
+
+    The records are gathered in a scratch folder, so that a backlog of any length can be merged at
+    once although no read names more than ``files_per_read`` files.
+    """
+    spark, reads = files.sparkSession, math.ceil(files.count() / files_per_read)
+    if not reads:
+        return None
+    folder = scratch_folder(spark)
+    paths = (row.path for row in files.select("path").repartition(reads).toLocalIterator())
+    while some := list(islice(paths, files_per_read)):
+        records = read_incident_exports(spark, some)
+        records.write.parquet(folder, "append")
+    return spark.read.schema(records.schema).parquet(folder)

@@ -21,6 +21,7 @@ from lanecast.sources.versions import Version
 
 log = logging.getLogger(__name__)
 
+BUCKET_COLUMN = "hash_bucket"
 GRACE_SETTING = "spark.lanecast.tables.graceSeconds"
 _DEFAULT_GRACE_SECONDS = "900"
 # So many parts of one size are merged into a part of the next.
@@ -37,6 +38,11 @@ def _identifier(name: str) -> str:
     return name
 
 
+def gather_buckets(rows: DataFrame) -> DataFrame:
+    """Bring each bucket's rows together, in as many tasks as its size calls for."""
+    return rows.hint("rebalance", BUCKET_COLUMN)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A namespace whose tables lie side by side in one folder.
@@ -157,20 +163,22 @@ class Warehouse:
         step: int | None = None,
         note: str | None = None,
         bucket: Column | None = None,
+        gather: Callable[[DataFrame], DataFrame] = gather_buckets,
     ) -> DataFrame:
         """Replace a table's rows and schema, all at once or not at all, and return it as stored.
 
         The new version has the number ``step``, or the next one. It consists of the ``kept`` parts
-        and a new part, or one new part for each value of ``bucket``.
+        and a new part, or one new part for each value of ``bucket``. In that case ``gather`` gets
+        the rows with their :data:`BUCKET_COLUMN`, and what it returns is written.
         """
         folder, part, schema = self.folder(name), versions.new_part(), rows.schema.toNullable()
         number = versions.number_after(self.version(name)) if step is None else step
         if bucket is None:
             rows.write.save(f"{folder}/{part}", self.table_format)
         else:
-            dealt = rows.withColumn("hash_bucket", bucket).hint("rebalance", "hash_bucket")
-            dealt.write.save(f"{folder}/{part}", self.table_format, partitionBy="hash_bucket")
-        buckets = storage.find(self.spark, f"{folder}/{part}", "hash_bucket=*")
+            dealt = gather(rows.withColumn(BUCKET_COLUMN, bucket))
+            dealt.write.save(f"{folder}/{part}", self.table_format, partitionBy=BUCKET_COLUMN)
+        buckets = storage.find(self.spark, f"{folder}/{part}", f"{BUCKET_COLUMN}=*")
         written = [f"{part}/{path.rpartition('/')[2]}" for path in buckets] or [part]
         grace = timedelta(seconds=float(self.spark.conf.get(GRACE_SETTING, _DEFAULT_GRACE_SECONDS)))
         version = Version(number, [*kept, *written], schema.toDDL(), note)

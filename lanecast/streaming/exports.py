@@ -5,8 +5,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lanecast.jobs.merges import update_priors, upsert_incidents
 from lanecast.operators.incidents import Enricher, enrich_by_rules
-from lanecast.sources.incident_csv import FILES_PER_READ, read_incident_exports, stream_export_paths
-from lanecast.sources.storage import materialize, scratch_scope
+from lanecast.sources.incident_csv import (
+    FILES_PER_READ,
+    stage_exports,
+    store_listing,
+    stream_export_paths,
+)
+from lanecast.sources.storage import scratch_scope
 from lanecast.sources.warehouse import Warehouse
 from lanecast.streaming.control import CATCH_UP, RunMode, prepare
 
@@ -24,15 +29,18 @@ def start_export_merges(
     The history must have been built, with the same ``enricher``. Both merges recognise what they
     have had before, so a replayed batch, a lost checkpoint and a file that the history already
     holds change nothing. Move a file into the folder only when it is complete.
+
+    A batch takes all files that are waiting, because a merge rewrites the tallies and every bucket
+    that it touches. ``mode.max_files_per_batch`` commits more often, at that cost for each batch.
     """
     spark = warehouse.spark
 
     def merge(files: DataFrame, batch_id: int) -> None:
-        if paths := [row.path for row in files.collect()]:
-            with scratch_scope(spark):
-                records = materialize(read_incident_exports(spark, paths))
+        with scratch_scope(spark):
+            records = stage_exports(store_listing(spark, files), FILES_PER_READ)
+            if records is not None:
                 update_priors(warehouse, records, enricher)
                 upsert_incidents(warehouse, records)
 
-    landed = stream_export_paths(spark, csv_folder, mode.max_files_per_batch or FILES_PER_READ)
+    landed = stream_export_paths(spark, csv_folder, mode.max_files_per_batch)
     return prepare(landed.writeStream.foreachBatch(merge), warehouse, _STREAM_NAME, mode).start()
