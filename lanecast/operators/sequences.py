corridor_freshness: shuffle most readings only once

Symptom: corridor_freshness shuffled about three times the size of its input.
Evidence: On 0.05 GB (3 million readings) a distinct over all readings wrote 63 MB to drop under 2% of them, and the gap window then wrote 75 MB more, with each time in two columns.
Fix: longest_gap now ignores repeated times and shuffles each time once, into the session's number of partitions. Only busy corridors are still deduplicated first, so copies of one reading cannot swamp a task; that takes one more scan of two columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 519 -> 424 s, shuffle 1.45 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.61 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 336 -> 105 MB; at 6 GB of input CPU 2001 -> 691 s, shuffle 9.05 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 3.69 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 403 -> 201 MB; with hot keys, at 1 GB of input CPU 511 -> 263 s, shuffle 1.39 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.60 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 336 -> 105 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lanecast.functions.times import floor_time, minutes_between
 from lanecast.operators.rows import none_is_null
+from lanecast.session import shuffle_partitions
 
 # An aggregate, such as F.sum or F.max, that can also combine its own partial results.
 Merge = Callable[[str], Column]
@@ -41,28 +42,24 @@ def split_by_rank(points: DataFrame, key: str, order: Sequence[str]) -> DataFram
 
 
 def longest_gap(timelines: DataFrame, key: str, time: str) -> DataFrame:
-    """Per key, its ``last_at`` and the ``longest_gap_min`` between consecutive points."""
+    """Per key, its ``last_at`` and the ``longest_gap_min`` between consecutive distinct times.
 
-    def combine(stretches: DataFrame, groups: list[str]) -> DataFrame:
-        previous_end = F.lag("last_at").over(Window.partitionBy(*groups).orderBy("first_at"))
-        return (
-            stretches.withColumn("_gap", minutes_between(previous_end, "first_at"))
-            .groupBy(*groups)
-            .agg(
-                F.min("first_at").alias("first_at"),
-                F.max("last_at").alias("last_at"),
-                F.max(F.greatest("_gap", "longest_gap_min")).alias("longest_gap_min"),
-            )
-        )
-
-    stretches = timelines.select(
-        key,
-        "block",
-        F.col(time).alias("first_at"),
-        F.col(time).alias("last_at"),
-        F.lit(None).cast("double").alias("longest_gap_min"),
+    A key with a single time has a null gap, however often that time is repeated.
+    """
+    # Without a count, Spark would merge these well-compressed partitions into fewer, larger sorts.
+    spread = timelines.repartition(shuffle_partitions(timelines.sparkSession), key, "block")
+    previous = F.lag(time).over(Window.partitionBy(key, "block").orderBy(time))
+    points = spread.withColumn("_gap", minutes_between(previous, time))
+    blocks = points.groupBy(key, "block").agg(
+        F.min(time).alias("first_at"), F.max(time).alias("last_at"), F.max("_gap").alias("_inside")
+    )
+    previous_end = F.lag("last_at").over(Window.partitionBy(key).orderBy("first_at"))
+    longest = F.nullifzero(F.max(F.greatest("_before", "_inside")))
+    return (
+        blocks.withColumn("_before", minutes_between(previous_end, "first_at"))
+        .groupBy(key)
+        .agg(F.max("last_at").alias("last_at"), longest.alias("longest_gap_min"))
     )
-    return combine(combine(stretches, [key, "block"]), [key]).drop("first_at")
 
 
 def find_runs(

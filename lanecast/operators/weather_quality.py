@@ -125,8 +125,16 @@ def corridor_freshness(
     readings: DataFrame, corridors: DataFrame, stale_after_min: float = STALE_AFTER_MIN
 ) -> DataFrame:
     """The age of the last reading and the longest outage of each listed or polled corridor."""
-    instants = timed_readings(readings).select("corridor", "reading_time").distinct()
-    timelines = split_by_time(instants, busy_keys(readings, ["corridor"]), "reading_time")
+    busy = materialize(busy_keys(readings, ["corridor"]))
+
+    def instants(how: str) -> DataFrame:
+        chosen = readings.join(F.broadcast(busy), "corridor", how)
+        return timed_readings(chosen).select("corridor", "reading_time")
+
+    # Repeats change no gap, and dropping them takes a shuffle. That is worth it only for a busy
+    # corridor, whose copies of one reading would all share a block and could swamp its task.
+    points = instants("left_anti").unionByName(instants("left_semi").distinct())
+    timelines = split_by_time(points, busy, "reading_time")
     polled = materialize(longest_gap(timelines, "corridor", "reading_time"))
     aged = with_freshness(polled, stale_after_min)
     listed = corridors.select("corridor", F.lit(True).alias("_listed"))

@@ -60,6 +60,11 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, work: Callable, items: Sequence) -> list:
     """``work(item)`` for a few items whose Spark jobs are independent, all at the same time."""
     in_thread = inheritable_thread_target(spark)(work)
