corridor_freshness: find busy corridors by hash slot

Symptom: The shuffle of corridor_freshness grew faster than its input.
Evidence: Counting readings by name sent nearly every corridor from every input partition: 105,658 rows for 18,571 corridors on 0.05 GB. That grows with corridors times partitions.
Fix: Count by hash slot, with 32 slots for each shuffle partition. The slot only decides how rows are routed; gaps are still grouped by exact name.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 519 -> 424 s, shuffle 1.45 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.61 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 336 -> 105 MB; at 6 GB of input CPU 2001 -> 691 s, shuffle 9.05 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 3.69 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 403 -> 201 MB; with hot keys, at 1 GB of input CPU 511 -> 263 s, shuffle 1.39 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.60 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 336 -> 105 MB.

@@ -12,12 +12,15 @@ from lanecast.functions.times import minutes_between, reading_time
 from lanecast.operators.readings import current_conditions, timed_readings
 from lanecast.operators.sequences import find_runs, longest_gap, split_by_rank, split_by_time
 from lanecast.operators.skew import busy_keys
+from lanecast.session import shuffle_partitions
 from lanecast.sources.landing import is_not_blank, parse_reading
 from lanecast.sources.storage import materialize
 
 UNUSABLE_LINES = ("malformed", "incomplete")
 LINE_CLASSES = (*UNUSABLE_LINES, "late", "timely")
 STALE_AFTER_MIN = 180
+# Enough that the quiet corridors of a hash slot fill only a small part of a partition.
+_SLOTS_PER_PARTITION = 32
 
 
 def last_files(files: DataFrame, k: int = 5) -> DataFrame:
@@ -125,11 +128,15 @@ def corridor_freshness(
     readings: DataFrame, corridors: DataFrame, stale_after_min: float = STALE_AFTER_MIN
 ) -> DataFrame:
     """The age of the last reading and the longest outage of each listed or polled corridor."""
-    busy = materialize(busy_keys(readings, ["corridor"]))
+    # Counting by name would shuffle nearly every name from every input partition. So readings are
+    # counted by hash slot, and the few corridors that share a busy one's slot are treated like it.
+    slots = _SLOTS_PER_PARTITION * shuffle_partitions(readings.sparkSession)
+    slotted = readings.withColumn("_slot", F.pmod(F.xxhash64("corridor"), F.lit(slots)))
+    busy = materialize(busy_keys(slotted.where(F.isnotnull("corridor")), ["_slot"]))
 
     def instants(how: str) -> DataFrame:
-        chosen = readings.join(F.broadcast(busy), "corridor", how)
-        return timed_readings(chosen).select("corridor", "reading_time")
+        chosen = slotted.join(F.broadcast(busy), "_slot", how)
+        return timed_readings(chosen).select("_slot", "corridor", "reading_time")
 
     # Repeats change no gap, and dropping them takes a shuffle. That is worth it only for a busy
     # corridor, whose copies of one reading would all share a block and could swamp its task.

@@ -49,6 +49,11 @@ def test_a_reading_is_shuffled_once_and_a_flood_of_copies_not_at_all(spark, shuf
     assert 20_000 <= shuffled_rows(usual.union(copies)) < 25_000
 
 
+def test_finding_the_busy_corridors_does_not_shuffle_every_name(spark, shuffled_rows):
+    # Every input partition has one reading of each corridor. Each corridor adds a summary row.
+    assert 80_000 <= shuffled_rows(polls(spark, 80_000, "id % 10000", "id")) < 100_000
+
+
 # With one partition no corridor is busy, and with a hundred all are.
 @pytest.mark.parametrize("partitions", ["1", "4", "100"])
 def test_repeats_and_broken_rows_change_no_gap(spark, partitions):
